@@ -1,0 +1,37 @@
+"""Writing rows out as files of their own from the executors, which no Spark sink does."""
+
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+
+from wardlens.runtime.parallel import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def file_writer(folder: str) -> Callable[[Batches], Batches]:
+    """A task body that writes ``(name, content)`` rows into ``folder`` and counts them.
+
+    A task that is run again writes the same bytes to the same names.
+    """
+
+    def write(batches: Batches) -> Batches:
+        storage, path = _open(folder)
+        storage.create_dir(path)
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                with storage.open_output_stream(f"{path}/{name}") as file:
+                    file.write(content.as_buffer())
+            yield pa.record_batch({"files": [len(batch)]})
+
+    return write
+
+
+def _open(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path in Hadoop's spelling."""
+    if folder.startswith("file:"):
+        return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
