@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,11 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def nearly(values: dict) -> dict:
+    """For comparing numbers to eight digits, and None exactly."""
+    return {key: v if v is None else pytest.approx(v, rel=1e-8) for key, v in values.items()}
+
+
 def run_sql(statement: str, data_dir, **replaced: pa.Table) -> pa.Table:
     """Run DuckDB over a folder's tables, some of which may be replaced."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -57,7 +63,7 @@ def run_sql(statement: str, data_dir, **replaced: pa.Table) -> pa.Table:
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         for name, rows in replaced.items():
             connection.register(name, rows)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
