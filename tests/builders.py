@@ -87,14 +87,16 @@ def xlsx(sheets: dict[str, str | list[list]], settings: str = "", **parts: str)
         archive.writestr("xl/_rels/workbook.xml.rels", _links(links))
         archive.writestr(
             "xl/workbook.xml",
-            f'<workbook {_MAIN} xmlns:r="{_LINK_TYPES}">{settings}<sheets>{tabs}</sheets></workbook>',
+            f'<workbook {_MAIN} xmlns:r="{_LINK_TYPES}">'
+            f"{settings}<sheets>{tabs}</sheets></workbook>",
         )
         for member, rows in members.items():
             data = rows if isinstance(rows, str) else "".join(map(_row_xml, rows))
             sheet = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
             archive.writestr(f"xl/{member}.xml", sheet)
         for part, body in parts.items():
-            archive.writestr(f"xl/{part}.xml", f"<part {_MAIN}>{body}</part>")
+            root = {"sharedStrings": "sst", "styles": "styleSheet"}[part]
+            archive.writestr(f"xl/{part}.xml", f"<{root} {_MAIN}>{body}</{root}>")
     return content.getvalue()
 
 

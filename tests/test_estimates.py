@@ -57,7 +57,8 @@ def test_audit_sample_is_stratified_even_and_repeatable(spark, data_dir):
         FROM observations GROUP BY ALL"""
     strata = {key: ids for key, (ids,) in by_key(statement, data_dir, 3).items()}
     sample = quality.audit_sample(spark, data_dir).collect()
-    assert Counter(row[1:4] for row in set(sample)) == {k: min(10, len(v)) for k, v in strata.items()}
+    drawn = Counter(row[1:4] for row in set(sample))
+    assert drawn == {stratum: min(10, len(ids)) for stratum, ids in strata.items()}
 
     early = []
     for row in sample:

@@ -39,14 +39,14 @@ def test_german_number_text(spark):
         ",5": 0.5,
         "+12,": 12.0,
         "2E-1": 0.2,
-        "  3　\x1f": 3.0,
+        "\u00a0 3\u3000\x1f": 3.0,
     }
     parsed = read_cells(spark, [(text, None) for text in expected])
     assert parsed == [(value, None) for value in expected.values()]
 
 
 def test_anything_else_is_flagged_and_never_zero(spark):
-    junk = ["n/a", "X", "..", "1 000", "nan", "Infinity", "1_000", "1e999", "1d", "0x1p3", "١٢", "1,2,3"]
+    junk = "n/a|X|..|1 000|nan|Infinity|1_000|1e999|1d|0x1p3|\u0661\u0662|1,2,3".split("|")
     expected = {
         "-": "nil",
         ".": "unknown",
@@ -71,7 +71,7 @@ def test_any_text_trims_like_python_and_gets_a_value_or_a_flag(spark, texts):
 
 
 def test_years_are_plain_digits_that_fit(spark):
-    texts = ["2023", "0007", "2023.0", "2022/23", "-5", "2023²", "٢٠٢٣", "99999999999", ""]
+    texts = ["2023", "0007", "2023.0", "2022/23", "-5", "2023²", "\u0662\u0660\u0662\u0663", "99999999999", ""]
     years = evaluate(spark, "text string", zip(texts), cells.parse_year(F.col("text")))
     assert years == [2023, 7] + [None] * 7
 
@@ -124,6 +124,6 @@ def test_sentences(spark):
 
 
 def test_spelling_variants_fold_alike(spark):
-    variants = ["Großmühl", "GROSSMUEHL", "Großmühl", " großmühl  12)", "Großmühl 1) 2)"]
+    variants = ["Großmühl", "GROSSMUEHL", "Großmu\u0308hl", " großmühl  12)", "Großmühl 1) 2)"]
     folded = evaluate(spark, "label string", zip(variants), fold_label("label"))
     assert folded == ["grossmuehl"] * 4 + ["grossmuehl 1)"]

@@ -18,12 +18,12 @@ def both_ways(paths: dict[int, list[str]]) -> list[tuple]:
 
 
 def test_components_take_the_smallest_label_by_code_point(spark, either_size):
-    edges = both_ways({1: ["kdäqZmbx", "uvwu", "\U0001f3e5￮"], 2: ["kq"]})
+    edges = both_ways({1: ["kdäqZmbx", "uvwu", "\U0001f3e5\uffee"], 2: ["kq"]})
     found = tuples(graphs.connected_components(local_table(spark, edges, EDGES)))
     assert found == sorted(
         [(1, node, "Z") for node in "kdäqZmbx"]
         + [(1, node, "u") for node in "uvw"]
-        + [(1, node, "￮") for node in "\U0001f3e5￮"]
+        + [(1, node, "\uffee") for node in "\U0001f3e5\uffee"]
         + [(2, node, "k") for node in "kq"]
     )
 
@@ -75,7 +75,8 @@ def test_raking(spark, either_size):
         2: {("a", "x"): 5.0},
     }
     cells = [(t, r, c, v, rows[r], columns[c]) for t in tables for (r, c), v in tables[t].items()]
-    schema = "t int, row string, column string, start double, row_target double, column_target double"
+    schema = """t int, row string, column string,
+        start double, row_target double, column_target double"""
     raked = rake(local_table(spark, cells, schema), ["t"], sweeps=2).collect()
     assert {cell[:3]: cell.estimate for cell in raked} == pytest.approx(
         {

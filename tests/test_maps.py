@@ -47,7 +47,8 @@ def test_geojson_scan(spark, data_dir, delivered_features):
 
 
 def test_only_wholly_valid_files_are_read(spark, tmp_path):
-    whole = collection(feature("ä", [square(0, 0)]), None, {"properties": 3, "geometry": {"type": "X"}})
+    misshapen = {"properties": 3, "geometry": {"type": "X"}}
+    whole = collection(feature("ä", [square(0, 0)]), None, misshapen)
     # The damage is made up for the test.
     damaged = [whole[:-1], f"{whole} x", f"{whole}}}", f"{whole},{whole}", f"[{whole}]", "", "{}"]
     damaged += [whole.replace('"', "'"), whole.replace("0", "NaN", 1), '{"features": {}}']
@@ -136,7 +137,7 @@ def rings_of(kind, coordinates) -> list[list[tuple]]:
     return [[tuple(point[:2]) for point in ring] for rings in polygons for ring in rings if ring]
 
 
-def test_simplified_boundaries_stay_close_and_keep_common_borders(spark, data_dir, delivered_features):
+def test_thinned_boundaries_stay_close_and_keep_common_borders(spark, data_dir, delivered_features):
     simplified = queries.simplify_boundaries(spark, data_dir).collect()
     assert sorted(row[:2] for row in simplified) == sorted(delivered_features)
     fates = defaultdict(set)
@@ -158,7 +159,8 @@ def test_simplified_boundaries_stay_close_and_keep_common_borders(spark, data_di
 def test_an_enclave_still_fills_its_hole_exactly(spark):
     border = [[2, 2], [3, 2.01], [4, 2], [4.5, 3], [4, 4], [3, 4.01], [2, 4], [2.01, 3]]
     turned = (border[3:] + border[:3])[::-1]
-    features = features_of(spark, feature("Land", [square(0, 0, 9), border]), feature("City", [turned]))
+    land = feature("Land", [square(0, 0, 9), border])
+    features = features_of(spark, land, feature("City", [turned]))
     shapes = dict(tuples(simplify_boundaries(features, tolerance=0.1), "name", "coordinates"))
     hole, city = json.loads(shapes["Land"])[1], json.loads(shapes["City"])[0]
     assert sorted(hole[1:]) == sorted(city[1:]) == [[2, 2], [2, 4], [4, 2], [4, 4], [4.5, 3]]

@@ -40,7 +40,8 @@ def profiles(data_dir):
 
 
 def supply_of(spark, *feature_rows):
-    schema = "publisher_id bigint, region string, " + " double, ".join(typology.FEATURES) + " double"
+    columns = ", ".join(f"{feature} double" for feature in typology.FEATURES)
+    schema = f"publisher_id bigint, region string, {columns}"
     return local_table(spark, [(1, str(n), *row) for n, row in enumerate(feature_rows)], schema)
 
 
@@ -53,9 +54,11 @@ def test_staffing_model_is_least_squares_on_earlier_years(spark, data_dir, yearl
 
     data = Tables(spark, data_dir)
     result = as_pandas(staffing.staffing_model(data.observations, data.states, str(tmp_path)))
-    assert result.expected_fte.to_dict() == pytest.approx(np.exp(design[current] @ weights).to_dict())
+    expected = np.exp(design[current] @ weights)
+    assert result.expected_fte.to_dict() == pytest.approx(expected.to_dict())
     assert np.allclose(result.staffing_ratio * result.expected_fte, rows.fte_nursing[current])
-    saved = VersionedFolder(spark, str(tmp_path)).current().read("staffing_model", staffing.COEFFICIENTS)
+    models = VersionedFolder(spark, str(tmp_path)).current()
+    saved = models.read("staffing_model", staffing.COEFFICIENTS)
     assert tuples(saved, "training_rows") == [(earlier.sum(),)] * 4
 
 
@@ -64,7 +67,7 @@ def test_staffing_model_expects_nothing_if_the_fit_is_not_unique(spark, tmp_path
     rows = []
     for year in range(first_year, 2024):
         size = float(year % 7 + 1)
-        values = {"beds": 100 * size, "icu_beds": size, "utilization_pct": year % 50, "fte_nursing": 9}
+        values = dict(beds=100 * size, icu_beds=size, utilization_pct=year % 50, fte_nursing=9)
         rows += builders.figures(labels.SUPPLY_MEASURES, values, year=year)
     observations, states = builders.observations(spark, rows), builders.states(spark, Bremen=1)
     result = staffing.staffing_model(observations, states, str(tmp_path))
@@ -86,15 +89,21 @@ def test_nowcast_never_sees_the_year_it_predicts(spark, data_dir, tmp_path):
     hidden = F.expr("if(year < 2023 OR (year = 2023 AND unit = 'Anzahl'), value, 1d)")
     predictions = [
         tuples(nowcast.nowcast_utilization(rows, data.states, str(tmp_path)).drop("actual_pct"))
-        for rows in (data.observations, data.observations.withColumn("value", hidden).repartition(3))
+        for rows in (
+            data.observations,
+            data.observations.withColumn("value", hidden).repartition(3),
+        )
     ]
     assert predictions[0] == predictions[1]
 
 
 def test_nowcast_answers_without_any_history(spark, tmp_path):
-    observations, states = builders.observations(spark, [{}]), builders.states(spark, Bremen=0)
+    rows = builders.figures(labels.SUPPLY_MEASURES, {"utilization_pct": 62.0})
+    observations, states = builders.observations(spark, rows), builders.states(spark, Bremen=0)
     result = nowcast.nowcast_utilization(observations, states, str(tmp_path))
-    assert tuples(result) == [(1, "Bremen", None, 50.0)]
+    assert tuples(result) == [(1, "Bremen", 62.0, 50.0)]
+    saved = VersionedFolder(spark, str(tmp_path)).current()
+    assert tuples(saved.read("nowcast_accuracy", nowcast.ACCURACY)) == [(1, 12.0)]
 
 
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, data_dir, profiles):

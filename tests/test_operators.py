@@ -63,7 +63,8 @@ def test_groups_are_split_only_if_one_is_too_large(spark, as_large):
 def test_group_columns_match_brute_force(spark, either_size):
     draw = random.Random(2)
     keys = ["hot"] * 120 + [None] * 31 + ["pair"] * 2 + ["lone"]
-    rows = [(key, float(draw.choice([0, 0, draw.randint(-9, 99)])), n) for n, key in enumerate(keys)]
+    values = [float(draw.choice([0, 0, draw.randint(-9, 99)])) for _ in keys]
+    rows = list(zip(keys, values, range(len(keys))))
     order = [F.desc("score"), "n"]
     result = (
         grouped(local_table(spark, rows, "key string, score double, n int"), ["key"])

@@ -129,7 +129,8 @@ def test_decoy_rows_do_not_reach_the_capacity_table(spark):
     ]
     states = builders.states(spark, Bremen=1000, Empty=0, Other=10, Silent=10)
     capacity = tables.regional_capacity(builders.observations(spark, rows), states)
-    assert tuples(tables.capacity_by_state(capacity), "place", "region", "beds", "beds_per_100k") == [
+    placed = tables.capacity_by_state(capacity)
+    assert tuples(placed, "place", "region", "beds", "beds_per_100k") == [
         (1, "Bremen", 20.0, 2000.0),
         (2, "Empty", 5.0, None),
         (3, "Other", None, None),
@@ -169,7 +170,7 @@ def test_dashboard_copes_with_missing_exports(spark, official_report, tmp_path):
     assert refresh() == [(1, True, 5, 6, 0, 0, 0, 16)]
 
 
-def test_a_restarted_run_decodes_again_only_if_the_input_changed(spark, tmp_path, monkeypatch, capsys):
+def test_a_restart_decodes_again_only_if_the_input_changed(spark, tmp_path, monkeypatch, capsys):
     landing, store, output = (tmp_path / name for name in ("in", "store", "out"))
     landing.mkdir()
     (landing / "first.xlsx").write_bytes(bed_workbook(Bremen=4131))

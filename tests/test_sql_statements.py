@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same, run_sql
 from wardlens.catalog import all_queries, sql_statements
 from wardlens.runtime.scratch import scratch_scope
@@ -29,8 +30,22 @@ def test_query_matches_its_statement(spark, data_dir, name):
         assert_same(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_on_odd_rows(spark, odd_dir, name):
+    # A line through values from zero to ten million cancels seven of a double's sixteen digits.
+    tolerance = 1e-7 if name == "series_forecast" else 1e-9
+    with scratch_scope():
+        assert_same(QUERIES[name](spark, odd_dir), run_sql(STATEMENTS[name], odd_dir), tolerance)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_data_matches_too(spark, data_root, as_large, name):
-    data_dir = str(data_root / "sf0.001")
+def test_plan_for_large_data_matches_too(spark, odd_dir, as_large, name):
     with scratch_scope():
-        assert_same(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+        assert_same(QUERIES[name](spark, odd_dir), run_sql(STATEMENTS[name], odd_dir))

@@ -87,7 +87,7 @@ def test_replaced_folders_are_listed_as_retired_and_left_in_place(spark, tmp_pat
 
 
 def test_csv_keeps_awkward_text_for_any_reader(spark, tmp_path):
-    texts = [" a ", "a,b", 'say "hi"', '"', "a\\", '\\"', "a\r\nb", "\r", "\n", "null", "#1", "größer"]
+    texts = [" ä ", "a,b", 'say "hi"', '"', "a\\", '\\"', "a\r\nb", "\r", "\n", "null", "#1"]
     rows = local_table(spark, enumerate([*texts, "", None]), "n int, text string").coalesce(1)
     published = VersionedFolder(spark, str(tmp_path)).publish(export=csv_writer(rows))
     assert tuples(read_csv(published, "export", rows.schema)) == [*enumerate([*texts, None, None])]

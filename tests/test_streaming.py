@@ -81,7 +81,8 @@ def test_each_alert_is_raised_once_across_a_crash(spark, folder, deliver, crash)
 def test_a_late_older_figure_does_not_revive_a_withdrawn_cell(folder, deliver):
     feed = deliver(revision(2, 60, action="withdraw"), revision(3, 0, year=None, value=1.0))
     corrections.track_current_cells(feed, folder).awaitTermination()
-    feed = deliver(revision(9, 0, value=5.0), revision(4, 0, year=None, value=2.0), revision(5, None))
+    older, undated = revision(9, 0, value=5.0), revision(5, None)
+    feed = deliver(older, revision(4, 0, year=None, value=2.0), undated)
     corrections.track_current_cells(feed, folder).awaitTermination()
     corrections.quarantine_invalid(feed, folder).awaitTermination()
     assert tuples(corrections.read_current_cells(folder), "revision_id", "value") == [(4, 2.0)]
@@ -106,7 +107,8 @@ def test_capacity_follows_each_batch(spark, folder, deliver):
 def test_a_late_revision_merges_the_releases_around_it(folder, deliver):
     def sizes_after(*rows):
         monitoring.track_releases(deliver(*rows), folder).awaitTermination()
-        return [size for _, size in tuples(monitoring.read_releases(folder), "started_at", "revision_count")]
+        releases = monitoring.read_releases(folder)
+        return [size for _, size in tuples(releases, "started_at", "revision_count")]
 
     first = [revision(1, 0), revision(2, 30), revision(3, 90), revision(4, 120.001)]
     assert sizes_after(*first) == [2, 1, 1]

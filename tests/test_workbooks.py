@@ -60,7 +60,8 @@ def test_cell_types(spark, tmp_path):
 
 
 def test_positions_keep_gaps_and_follow_the_tab_order(spark, tmp_path):
-    sparse = '<row r="7"><c r="AB7" s="1"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>'
+    sparse = """<row r="7"><c r="AB7" s="1"><v>1</v></c><c><v>2</v></c></row>
+        <row><c><v>3</v></c></row>"""
     content = xlsx({"empty": "", "R&D": sparse}, '<workbookPr date1904="1"/>', styles=STYLES)
     assert tuples(sheet_cells(scan(spark, tmp_path, content).sheet_rows).drop("num")) == [
         (1, 2, 7, 28, "R&D", "1904-01-02 00:00:00"),
@@ -69,6 +70,12 @@ def test_positions_keep_gaps_and_follow_the_tab_order(spark, tmp_path):
     ]
 
 
+def test_a_long_sheet_is_read_to_its_end(spark, tmp_path):
+    decoded = scan(spark, tmp_path, xlsx({"long": [[f"ä{n}", n] for n in range(1, 20_001)]}))
+    rows = decoded.sheet_rows.selectExpr("row_index", "cells[0].text", "cells[1].num")
+    assert tuples(rows) == [(n, f"ä{n}", n) for n in range(1, 20_001)]
+
+
 def test_damaged_files_give_a_reason_and_no_rows(spark, tmp_path):
     # The damage is made up for the test: cut off, empty, a web page, and a broken second sheet.
     whole = bed_workbook(Bremen=1)
@@ -103,7 +110,7 @@ def test_load_reads_tags_from_paths_and_reports_counts(spark, tmp_path):
 
 def test_a_missing_folder_fails_before_the_store_is_touched(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        load_workbooks(spark, str(tmp_path / "absent"), str(tmp_path / "store"), federal_states(spark))
+        load_workbooks(spark, f"{tmp_path}/absent", f"{tmp_path}/store", federal_states(spark))
     assert not (tmp_path / "store").exists()
 
 

@@ -87,7 +87,8 @@ def locate(spark: SparkSession, args: Arguments) -> None:
     """Print where each current dataset of a store or output folder is, and what is retired."""
     folder = VersionedFolder(spark, args.folder)
     version = folder.current()
-    listing = {name: version.paths(name) for name in version.folders} | {"retired": folder.retired()}
+    listing = {name: version.paths(name) for name in version.folders}
+    listing["retired"] = folder.retired()
     for name, paths in listing.items():
         for path in paths:
             print(f"{name}\t{path}")

@@ -70,6 +70,6 @@ def ring_edges(ring: Column) -> Column:
 
 
 def map_aspect(south: Column, north: Column) -> Column:
-    """How much taller than wide to draw a degree, so that shapes between the latitudes look true."""
+    """How much taller than wide to draw a degree, for true shapes between the latitudes."""
     cosine = F.abs(F.cos(F.radians((south + north) / 2)))
     return F.when(cosine.isNotNull(), 1 / F.greatest(F.lit(_SMALLEST_COSINE), cosine))

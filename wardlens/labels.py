@@ -51,6 +51,7 @@ SUPPLY_MEASURES = {
     ),
 }
 ADMISSIONS = Measure(BED_TABLE, "Aufnahmen im Berichtsjahr")
+BED_DAYS = Measure(TREND_TABLE, "Belegte Bettentage im Berichtsjahr")
 WARD_BEDS = Measure(WARD_TABLE, "Betten nach Stationsart")
 
 # Data sheets are named with this prefix; without the tag, the name is the table code.

@@ -4,8 +4,9 @@ MLlib's version draws its start by partition and offers no way to refill an empt
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Centres = dict[int, list[float]]
@@ -15,71 +16,60 @@ _DECIMALS = 12
 
 
 def k_means(
-    points: DataFrame, features: Sequence[str], max_misplaced: float = 0.005
+    rows: DataFrame, features: Sequence[str], max_misplaced: float = 0.005
 ) -> tuple[DataFrame, Centres]:
-    """Improve the ``cluster_id`` of materialized ``points``, and add the ``distance`` to its mean.
+    """Improve the ``cluster_id`` of materialized ``rows``, and add the ``distance`` to its mean.
 
     Each step is one aggregate and can only lower the sum of squared distances. The search ends
-    when at most ``max_misplaced`` of the points are nearer to another cluster's mean.
+    when at most ``max_misplaced`` of the rows are nearer to another cluster's mean.
     """
-    points = points.withColumn("_point", F.array(*features))
-    assigned = F.col("cluster_id")
-    centres, _ = _summarise(points, features, assigned, F.lit(False))
+    points, assigned = _Points(rows, features), "cluster_id"
+    centres, _ = points.means(assigned)
     while centres:
-        own = _squared_distance(_centre_of(assigned, centres), features)
-        nearest = _nearest(centres, features)
-        moved, misplaced = _summarise(points, features, nearest["id"], nearest["squared"] < own)
+        nearest = points.nearest(centres)
+        is_misplaced = f"{nearest}.squared < {points.to_own_centre(assigned, centres)}"
+        moved, misplaced = points.means(f"{nearest}.id", is_misplaced)
         if misplaced <= max_misplaced:
-            done = {"distance": F.sqrt(own), "cluster_id": assigned}
-            return points.withColumns(done).drop("_point"), centres
-        assigned = nearest["id"]
+            distance = F.sqrt(F.expr(points.to_own_centre(assigned, centres)))
+            return rows.withColumns({"cluster_id": F.expr(assigned), "distance": distance}), centres
+        assigned = f"{nearest}.id"
         for emptied in sorted(centres.keys() - moved.keys()):
-            assigned = _refill(points, features, assigned, moved, emptied)
-            moved, _ = _summarise(points, features, assigned, F.lit(False))
+            assigned = f"if({points.is_farthest(assigned, moved)}, {emptied}, {assigned})"
+            moved, _ = points.means(assigned)
         centres = moved
-    return points.withColumn("distance", F.lit(0.0)).drop("_point"), centres
-
-
-def _summarise(
-    points: DataFrame, features: Sequence[str], assigned: Column, flagged: Column
-) -> tuple[Centres, float]:
-    """The mean of each cluster, and the share of all points that are ``flagged``."""
-    clusters = (
-        points.select(assigned.alias("id"), flagged.alias("flagged"), *features)
-        .groupBy("id")
-        .agg(F.array(*map(F.avg, features)), F.count_if("flagged"), F.count("*"))
-        .collect()
-    )
-    centres = {row[0]: [round(mean, _DECIMALS) for mean in row[1]] for row in sorted(clusters)}
-    return centres, sum(row[2] for row in clusters) / max(1, sum(row[3] for row in clusters))
-
-
-def _refill(
-    points: DataFrame, features: Sequence[str], assigned: Column, centres: Centres, emptied: int
-) -> Column:
-    """Move the point that is farthest from its own centre, and its copies, to an empty cluster."""
-    own = _squared_distance(_centre_of(assigned, centres), features)
-    _, farthest = points.agg(F.max(F.struct(own, "_point"))).first()[0]
-    return F.when(F.col("_point") == F.lit(farthest), emptied).otherwise(assigned)
-
-
-def _centre_of(assigned: Column, centres: Centres) -> Column:
-    entries = ", ".join(f"{cluster}, {_array(centre)}" for cluster, centre in centres.items())
-    return F.expr(f"map({entries})")[assigned]
-
-
-def _squared_distance(centre: Column, features: Sequence[str]) -> Column:
-    gaps = [F.col(feature) - centre[index] for index, feature in enumerate(features)]
-    return sum(gap * gap for gap in gaps)
-
-
-def _nearest(centres: Centres, features: Sequence[str]) -> Column:
-    options = []
-    for cluster, centre in centres.items():
-        squares = [f"({name} - {at!r}d) * ({name} - {at!r}d)" for name, at in zip(features, centre)]
-        options.append(f"struct({' + '.join(squares)} AS squared, {cluster} AS id)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
-
-
-def _array(numbers: Sequence[float]) -> str:
-    return f"array({', '.join(f'{number!r}d' for number in numbers)})"
+    return rows.withColumn("distance", F.lit(0.0)), centres
+
+
+@dataclass(frozen=True)
+class _Points:
+    """Rows in feature space. Assignments and squared distances are SQL expressions over them."""
+
+    rows: DataFrame
+    features: Sequence[str]
+
+    def means(self, assigned: str, flagged: str = "false") -> tuple[Centres, float]:
+        """The mean of each cluster, and the share of all rows that are ``flagged``."""
+        judged = self.rows.selectExpr(f"{assigned} AS id", f"{flagged} AS flagged", *self.features)
+        mean = F.expr(f"array({', '.join(f'avg({name})' for name in self.features)})")
+        summary = judged.groupBy("id").agg(mean, F.count_if("flagged"), F.count("*"))
+        clusters = sorted(summary.collect())
+        centres = {row[0]: [round(value, _DECIMALS) for value in row[1]] for row in clusters}
+        return centres, sum(row[2] for row in clusters) / max(1, sum(row[3] for row in clusters))
+
+    def nearest(self, centres: Centres) -> str:
+        options = [f"struct({self._to(at)} AS squared, {n} AS id)" for n, at in centres.items()]
+        return f"array_min(array({', '.join(options)}))"
+
+    def to_own_centre(self, assigned: str, centres: Centres) -> str:
+        ids = range(max(centres) + 1)
+        squares = [self._to(centres[n]) if n in centres else "NULL" for n in ids]
+        return f"array({', '.join(squares)})[{assigned}]"
+
+    def is_farthest(self, assigned: str, centres: Centres) -> str:
+        """A test for the point that is farthest from its own centre, and for its copies."""
+        ranked = f"struct({self.to_own_centre(assigned, centres)}, {', '.join(self.features)})"
+        _, *farthest = self.rows.selectExpr(f"max({ranked})").first()[0]
+        return f"{self._to(farthest)} = 0"
+
+    def _to(self, centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({name} - {at!r}d, 2)" for name, at in zip(self.features, centre))

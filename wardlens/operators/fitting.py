@@ -1,6 +1,6 @@
-"""Small models fitted from aggregates. Only sums, whose number the data cannot change, are collected."""
+"""Small models fitted from aggregates. Only a fixed number of sums is ever collected."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,19 +30,18 @@ class Fit(NamedTuple):
     is_unique: bool
 
 
-def least_squares(
-    rows: DataFrame, target: str, features: Sequence[str], weight: str = "1d"
-) -> Fit:
-    """Regress ``target`` on the features with an intercept, in one pass. All are SQL expressions."""
+def least_squares(rows: DataFrame, target: str, features: Sequence[str], weight: str = "1d") -> Fit:
+    """Regress ``target`` on the features and an intercept in one pass. All are SQL expressions."""
     terms = ["1d", *features]
     sums = [f"sum(({weight}) * ({a}) * ({b}))" for a in terms for b in [*terms, target]]
-    count, totals = rows.selectExpr("count(*)", f"array({', '.join(sums)})").first()
+    count, totals = rows.selectExpr("count(*)", _array(sums)).first()
     moments = np.array([total or 0.0 for total in totals]).reshape(len(terms), -1)
     gram, response = moments[:, :-1], moments[:, -1]
     size = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
     solution, _, rank, _ = np.linalg.lstsq(gram / np.outer(size, size), response / size, _SINGULAR)
     intercept, *weights = (solution / size).tolist()
-    return Fit(LinearModel(intercept, dict(zip(features, weights))), count, bool(rank == len(terms)))
+    model = LinearModel(intercept, dict(zip(features, weights)))
+    return Fit(model, count, is_unique=bool(rank == len(terms)))
 
 
 class Scaling(NamedTuple):
@@ -64,9 +63,9 @@ class Scaling(NamedTuple):
 def fit_scaling(rows: DataFrame, features: Sequence[str]) -> Scaling:
     """Measure the non-null feature columns in one pass."""
     means, varies, covariances = rows.selectExpr(
-        f"array({', '.join(f'zeroifnull(avg({a}))' for a in features)})",
-        f"array({', '.join(f'min({a}) < max({a})' for a in features)})",
-        f"array({', '.join(f'zeroifnull(covar_pop({a}, {b}))' for a in features for b in features)})",
+        _array(f"zeroifnull(avg({a}))" for a in features),
+        _array(f"min({a}) < max({a})" for a in features),
+        _array(f"zeroifnull(covar_pop({a}, {b}))" for a in features for b in features),
     ).first()
     varies = np.array(varies, dtype=bool)
     covariance = np.reshape(covariances, (len(features), -1)) * np.outer(varies, varies)
@@ -87,3 +86,7 @@ def first_component(scaling: Scaling) -> tuple[LinearModel, float | None]:
     total = scaling.correlation.trace()
     model = LinearModel(0.0, dict(zip(scaling.features, weights.tolist())))
     return model, float(variances[-1] / total) if total else None
+
+
+def _array(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})"

@@ -57,7 +57,8 @@ def harmonic_values(edges: DataFrame) -> DataFrame:
 
     def solve(rows: DataFrame, by: tuple[str, ...], with_joins) -> DataFrame:
         schema = "graph bigint, node string, estimate double"
-        return solve_groups(rows, by, schema, in_task=kernels.harmonic_values, with_joins=with_joins)
+        kernel = kernels.harmonic_values
+        return solve_groups(rows, by, schema, in_task=kernel, with_joins=with_joins)
 
     def area_by_area(large: DataFrame) -> DataFrame:
         areas = connected_components(large.where("known IS NULL").drop("known"))
@@ -82,7 +83,8 @@ def _components_by_stars(edges: DataFrame) -> DataFrame:
         links = materialize(rewired.toDF(*NODE, "neighbour").distinct())
 
         downward = lookup(links, _smallest_neighbours(links), NODE)
-        rewired = downward.selectExpr("graph", "if(neighbour = smallest, node, neighbour)", "smallest")
+        moved = "if(neighbour = smallest, node, neighbour)"
+        rewired = downward.selectExpr("graph", moved, "smallest")
         links = materialize(rewired.toDF(*NODE, "neighbour").distinct())
     nodes = edges.select(*NODE).distinct().join(links, list(NODE), "left")
     return nodes.select(*NODE, F.coalesce("neighbour", "node").alias("component"))

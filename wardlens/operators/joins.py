@@ -10,6 +10,7 @@ from wardlens.runtime.sizing import SHUFFLE_PARTITIONS, fits_broadcast, is_small
 
 # Bounds the number of hot keys as well as the copies made of each one's dimension rows.
 _MAX_SALTS = 1000
+_MAX_FILTER_VALUES = 1000
 
 
 def lookup(
@@ -27,7 +28,7 @@ def lookup(
     """
     if is_small(facts) and is_small(dimension):
         return join_on(facts, dimension, on, how, nulls_match=nulls_match)
-    dimension = reusable(dimension)
+    dimension = reusable(dimension.select(*on) if how in ("left_semi", "left_anti") else dimension)
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, nulls_match=nulls_match)
     facts, dimension = _salted(facts, dimension, on)
@@ -45,6 +46,21 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed(facts: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Before a join with ``wanted``, drop facts that cannot match, by filters that reach the scan.
+
+    Spark then skips whole partitions and row groups. A column with many values adds no filter.
+    """
+    if is_small(facts):
+        return facts
+    for column in columns:
+        values = [row[0] for row in wanted.select(column).distinct().take(_MAX_FILTER_VALUES + 1)]
+        if len(values) <= _MAX_FILTER_VALUES:
+            is_wanted = F.col(column).isin([value for value in values if value is not None])
+            facts = facts.where(is_wanted | F.col(column).isNull() if None in values else is_wanted)
+    return facts
+
+
 def _salted(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

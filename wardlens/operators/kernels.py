@@ -73,7 +73,8 @@ def nearest_sources(edges: pa.Table) -> pa.Table:
 
 def harmonic_values(edges: pa.Table) -> pa.Table:
     is_known = pc.is_valid(edges["known"])
-    nodes, tails, heads = _index_edges(edges, pc.if_else(is_known, edges["node"], edges["neighbour"]))
+    unknown_or_self = pc.if_else(is_known, edges["node"], edges["neighbour"])
+    nodes, tails, heads = _index_edges(edges, unknown_or_self)
     size, outer = len(nodes), is_known.to_numpy()
     known = edges["known"].to_numpy()[outer]
     roots, degree = _roots(size, tails, heads), np.bincount(tails)

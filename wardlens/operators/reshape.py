@@ -5,6 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.runtime.sizing import is_small
+
+
+def colocated(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Prepare for an aggregate by a finer key than ``by``, followed by work on the ``by`` groups.
+
+    A small input is shuffled once for both steps. A large one is left to shuffle twice, because
+    only so are the copies of a hot key combined before they travel.
+    """
+    return rows.repartition(*by) if is_small(rows) else rows
+
 
 def pivot_largest(
     rows: DataFrame, by: Sequence[str], columns: Mapping[str, Column], *extras: Column

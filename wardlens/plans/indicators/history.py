@@ -1,4 +1,4 @@
-"""Regional bed supply over the years, and by type of owner."""
+"""Bed supply over the years, and by type of owner."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from wardlens import labels
 from wardlens.functions.numbers import per_100k
 from wardlens.operators.groups import grouped
 from wardlens.operators.joins import lookup
+from wardlens.operators.reshape import first_and_last
 from wardlens.plans.indicators.regions import in_known_regions, in_populated_regions
 from wardlens.plans.indicators.selection import is_measure, is_owner_total
 from wardlens.plans.indicators.tables import league_order, pivot_measures
@@ -74,7 +75,8 @@ def rank_movement(observations: DataFrame, states: DataFrame) -> DataFrame:
     rates = regions.withColumn("beds_per_100k", per_100k("beds", digits=1))
     years = grouped(rates, PUBLISHER_YEAR, members=states)
     placed = years.with_place(league_order(F.desc("beds_per_100k"))).rows
-    year_before = Window.partitionBy(*REGION).orderBy(F.col("year").cast("long")).rangeBetween(-1, -1)
+    by_year = Window.partitionBy(*REGION).orderBy(F.col("year").cast("long"))
+    year_before = by_year.rangeBetween(-1, -1)
     return placed.withColumn("previous_place", F.max("place").over(year_before)).selectExpr(
         *REGION,
         "year",
@@ -100,5 +102,36 @@ def staffing_by_owner(observations: DataFrame, states: DataFrame) -> DataFrame:
     )
     shares = grouped(owners, PUBLISHER_YEAR).with_stats(all_beds=F.sum("beds")).rows
     return shares.selectExpr(
-        *owners.columns, "beds / all_beds AS bed_share", "beds / fte_nursing AS beds_per_nursing_fte"
+        *owners.columns,
+        "beds / all_beds AS bed_share",
+        "beds / fte_nursing AS beds_per_nursing_fte",
     )
+
+
+def bed_change_factors(trends: DataFrame) -> DataFrame:
+    """Split each publisher's change in beds into the effects of cases, stays and occupancy.
+
+    Beds are cases times length of stay over occupancy, up to a constant. The logarithmic mean
+    Divisia index turns that product into effects in beds which add up to the change. Figures that
+    contradict the identity leave an ``unexplained`` rest. The period runs from the first to the
+    last year in which all four indicators are positive.
+    """
+    exponents = {"cases": 1, "stay": 1, "occupancy": -1}
+    years = trends.withColumnsRenamed(
+        {"avg_length_of_stay_days": "stay", "bed_occupancy_pct": "occupancy"}
+    ).where("year IS NOT NULL AND beds > 0 AND cases > 0 AND stay > 0 AND occupancy > 0")
+    first, last = first_and_last(["year"], ["beds", *exponents])
+    ends = years.groupBy("publisher_id").agg(first.alias("a"), last.alias("z"))
+    mean_beds = "coalesce(try_divide(z.beds - a.beds, ln(z.beds / a.beds)), a.beds)"
+    effects = ends.where("a.year < z.year").selectExpr(
+        "publisher_id",
+        "a.year AS first_year",
+        "z.year AS last_year",
+        "z.beds - a.beds AS bed_change",
+        *[
+            f"{exponent} * {mean_beds} * ln(z.{name} / a.{name}) AS {name}_effect"
+            for name, exponent in exponents.items()
+        ],
+    )
+    rest = F.expr("bed_change - cases_effect - stay_effect - occupancy_effect")
+    return effects.withColumn("unexplained", rest)

@@ -75,6 +75,11 @@ def staffing_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.staffing_by_owner(data.observations, data.states)
 
 
+def bed_change_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the change in beds is owed to more cases, shorter stays and emptier wards."""
+    return history.bed_change_factors(national_trends(spark, data_dir))
+
+
 def named_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per 100,000 inhabitants, from a bundled SQL file with bound parameters."""
     parameters = {

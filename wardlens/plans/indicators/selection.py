@@ -1,12 +1,20 @@
-"""Conditions that pick observations out of the long table. All reach the Parquet scan."""
+"""Picking figures out of the long table. All conditions here reach the Parquet scan."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.labels import Measure
+from wardlens.operators.reshape import colocated
+from wardlens.schemas import CELL, without
+
+
+def cell_values(observations: DataFrame, compared_along: str) -> DataFrame:
+    """The largest ``value`` of each cell, ready for grouping by all but one of its key columns."""
+    cells = colocated(observations, without(CELL, compared_along)).groupBy(*CELL)
+    return cells.agg(F.max("value").alias("value"))
 
 
 def is_measure(measure: Measure) -> Column:

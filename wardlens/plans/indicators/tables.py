@@ -96,8 +96,13 @@ def regional_capacity(
     observations: DataFrame, states: DataFrame, year: int = labels.REPORTING_YEAR
 ) -> DataFrame:
     """Only the ``CAPACITY`` columns, for readers that have no use for a scan of the staff table."""
-    beds = observations.where(F.col("table_code") == labels.BED_TABLE)
-    return regional_supply(beds, states, year).select(*CAPACITY)
+    return regional_supply(capacity_cells(observations, year), states, year).select(*CAPACITY)
+
+
+def capacity_cells(rows: DataFrame, year: int = labels.REPORTING_YEAR) -> DataFrame:
+    """The observations or revisions that the capacity table of a year depends on."""
+    in_year = (F.col("table_code") == labels.BED_TABLE) & (F.col("year") == year)
+    return rows.where(in_year & is_owner_total())
 
 
 def league_order(metric: Column) -> list[Column | str]:

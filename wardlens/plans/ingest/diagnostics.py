@@ -1,6 +1,6 @@
 """What the loader makes of a delivery, shown before anything is stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import labels
@@ -74,3 +74,27 @@ def frequent_unparsed_texts(sheet_rows: DataFrame, min_percent: int = 1) -> Data
     total = counts.agg(F.sum("count")).scalar()
     frequent = counts.where(F.col("count") * 100 >= total * min_percent)
     return frequent.toDF("cell_text", "estimated_count")
+
+
+def delivery_audit(workbooks: DataFrame) -> DataFrame:
+    """Each workbook with the earlier one that it repeats, and whether it arrived outdated.
+
+    A repeat has the same publisher and bytes, and doubles rows when loaded. A workbook is
+    outdated if its publisher had delivered a higher edition before it.
+    """
+    files = materialize(workbooks.withColumn("digest", F.sha2("content", 256)).drop("content"))
+    originals = files.groupBy("publisher_id", "digest").agg(
+        F.expr("min_by(workbook_id, struct(received_at, workbook_id)) AS original_id")
+    )
+    editions = files.groupBy("publisher_id", "edition").agg(F.min("received_at").alias("arrival"))
+    newest_first = Window.partitionBy("publisher_id").orderBy(F.desc("edition"))
+    higher = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = editions.withColumn("overtaken_at", F.min("arrival").over(higher))
+    files = lookup(files, originals, ["publisher_id", "digest"])
+    return lookup(files, overtaken, ["publisher_id", "edition"]).selectExpr(
+        "workbook_id",
+        "publisher_id",
+        "edition",
+        "nullif(original_id, workbook_id) AS repeat_of",
+        "coalesce(overtaken_at < received_at, false) AS outdated",
+    )

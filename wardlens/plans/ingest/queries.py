@@ -64,6 +64,11 @@ def frequent_unparsed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.frequent_unparsed_texts(Tables(spark, data_dir).sheet_rows)
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find workbooks that were delivered twice, or after a newer edition."""
+    return diagnostics.delivery_audit(Tables(spark, data_dir).workbooks)
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all observations as CSV and read them back in their own types."""
     exports = VersionedFolder(spark, scratch_folder(spark, "export"))

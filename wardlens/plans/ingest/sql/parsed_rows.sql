@@ -18,7 +18,8 @@ SELECT
             AND isfinite(try_cast(plain AS DOUBLE)) THEN NULL
         ELSE 'unparsed'
     END AS value_flag,
-    if(value_flag IS NULL, coalesce(cells[value_pos].num, try_cast(plain AS DOUBLE)), NULL) AS value,
+    if(value_flag IS NULL, coalesce(cells[value_pos].num, try_cast(plain AS DOUBLE)), NULL)
+        AS value,
     if(regexp_full_match(year_text, '[0-9]+'), try_cast(year_text AS INT), NULL) AS year,
     starts_with(sheet, 'csv-23111-') AND region_pos IS NOT NULL AS loadable
 FROM trimmed_sheet_rows

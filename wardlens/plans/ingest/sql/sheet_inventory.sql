@@ -12,7 +12,11 @@ SELECT
     if(status = 'not_data', NULL, replace(sheet, 'csv-', '')) AS table_code,
     body_rows,
     coalesce(kept, 0) AS kept_rows
-FROM (SELECT workbook_id, sheet, count(*) FILTER (row_index > 1) AS body_rows FROM sheet_rows GROUP BY ALL)
+FROM (
+    SELECT workbook_id, sheet, count(*) FILTER (row_index > 1) AS body_rows
+    FROM sheet_rows
+    GROUP BY ALL
+)
 LEFT JOIN header_positions USING (workbook_id, sheet)
 LEFT JOIN (
     SELECT workbook_id, sheet, count(*) AS kept

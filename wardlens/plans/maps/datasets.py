@@ -8,7 +8,7 @@ from wardlens.operators.joins import lookup
 from wardlens.operators.reshape import stack_rows
 from wardlens.plans.maps import outlines
 from wardlens.runtime.scratch import materialize, reusable
-from wardlens.schemas import FEATURE, PUBLISHER
+from wardlens.schemas import FEATURE, PUBLISHER, REGION
 from wardlens.sources.versions import Writer
 
 # The metrics that a reader can shade the map by, and the flag of the table that holds each.
@@ -73,6 +73,20 @@ def metric_map(features: DataFrame, supply: DataFrame) -> DataFrame:
     )
 
 
+def boundary_coverage(features: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Each region or feature name with the reason why it would be missing or wrong on the map."""
+    drawn = outlines.with_rings(features).where("name IS NOT NULL AND size(flatten(rings)) > 0")
+    shapes = drawn.groupBy("publisher_id", F.col("name").alias("region")).count()
+    status = """CASE
+        WHEN count IS NULL THEN 'no_outline'
+        WHEN beds_per_100k IS NULL THEN 'no_rate'
+        WHEN count > 1 THEN 'repeated_outline'
+        ELSE 'shaded'
+    END AS status"""
+    both = capacity.join(shapes, list(REGION), "full")
+    return both.selectExpr(*REGION, "zeroifnull(count) AS outlines", "beds_per_100k", status)
+
+
 def geojson_writer(mapped: DataFrame) -> Writer:
     """Write ``metric_map`` as one GeoJSON feature per line, in a folder per metric.
 
@@ -91,4 +105,5 @@ def geojson_writer(mapped: DataFrame) -> Writer:
         F.to_json(F.coalesce(F.map_concat(kept, added), added)),
         F.coalesce("source.geometry", F.lit("null")),
     )
-    return mapped.withColumn("source", source).select("metric", line).write.partitionBy("metric").text
+    lines = mapped.withColumn("source", source).select("metric", line)
+    return lines.write.partitionBy("metric").text

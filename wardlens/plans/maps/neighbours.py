@@ -23,18 +23,27 @@ _FROM_GRAPH = dict(zip(graphs.NODE, REGION))
 def region_neighbours(features: DataFrame, states: DataFrame) -> DataFrame:
     """Known regions of one publisher that share an outline edge, in both directions.
 
-    Regions meet in an equi-join on their edges, so only true neighbours are ever paired.
+    An edge normally has two regions at most, so an aggregate by edge yields the pair. Only edges
+    that overlapping outlines give to more regions need a join.
     """
     known = in_known_regions(features.withColumnRenamed("name", "region"), states)
     rings = with_rings(known).select(*REGION, F.explode("rings").alias("ring"))
     edges = rings.select(*REGION, F.inline(geometry.ring_edges(F.col("ring")))).where("low != high")
     sides = edges.selectExpr(*REGION, "low.x AS x1", "low.y AS y1", "high.x AS x2", "high.y AS y2")
-    sides = materialize(sides.distinct())
-    return (
-        lookup(sides, sides.withColumnRenamed("region", "neighbour"), _EDGE, "inner")
-        .where("region != neighbour")
-        .groupBy(*REGION, "neighbour")
-        .agg(F.count("*").alias("shared_edges"))
+    shared = materialize(
+        sides.distinct()
+        .groupBy(*_EDGE)
+        .agg(F.min("region").alias("a"), F.max("region").alias("b"), F.count("*").alias("regions"))
+        .where("regions > 1")
+    )
+    pairs, crowded = shared.where("regions = 2").drop("regions"), shared.where("regions > 2")
+    if crowded.count():
+        crowd = materialize(lookup(sides, crowded, _EDGE, "left_semi").distinct())
+        a, b = (crowd.withColumnRenamed("region", end) for end in "ab")
+        pairs = pairs.unionByName(lookup(a, b, _EDGE, "inner").where("a < b"))
+    borders = pairs.groupBy("publisher_id", "a", "b").count()
+    return borders.selectExpr(
+        "publisher_id", "stack(2, a, b, b, a) AS (region, neighbour)", "count AS shared_edges"
     )
 
 
@@ -60,6 +69,35 @@ def neighbour_supply(capacity: DataFrame, borders: DataFrame) -> DataFrame:
     )
 
 
+def supply_autocorrelation(capacity: DataFrame, borders: DataFrame) -> DataFrame:
+    """Moran's I of each publisher's bed rates: do regions resemble their neighbours?
+
+    Rates placed at random give ``expected_i``; well above it, rich and poor regions form blocks.
+    Every border between two rated regions weighs the same. I is null if all rates are equal.
+    """
+    rated = reusable(capacity.selectExpr(*REGION, "beds_per_100k AS rate").na.drop())
+    publishers = rated.groupBy("publisher_id").agg(
+        F.count("*").alias("regions"),
+        F.avg("rate").alias("mean"),
+        F.var_pop("rate").alias("spread"),
+    )
+    near = lookup(borders.where("region < neighbour"), rated, REGION, "inner")
+    pairs = lookup(near, _as_neighbour(rated, "rate AS their_rate"), NEIGHBOUR, "inner")
+    moments = pairs.groupBy("publisher_id").agg(
+        F.count("*").alias("borders"),
+        F.covar_pop("rate", "their_rate").alias("covariance"),
+        F.avg("rate").alias("near_mean"),
+        F.avg("their_rate").alias("far_mean"),
+    )
+    return publishers.join(moments, "publisher_id").selectExpr(
+        "publisher_id",
+        "regions",
+        "borders",
+        "try_divide(covariance + (near_mean - mean) * (far_mean - mean), spread) AS morans_i",
+        "try_divide(-1, regions - 1) AS expected_i",
+    )
+
+
 def undersupplied_clusters(
     capacity: DataFrame, borders: DataFrame, states: DataFrame | None = None
 ) -> DataFrame:

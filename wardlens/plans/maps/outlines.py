@@ -50,7 +50,12 @@ def label_points(features: DataFrame, states: DataFrame) -> DataFrame:
     outlined = with_rings(features).where("size(flatten(rings)) > 0")
     labelled = with_label(outlined, states).where("code IS NOT NULL")
     return labelled.selectExpr(
-        *FEATURE, "code", "ring_index", "bigint(size(main_ring)) AS vertex_count", "label_x", "label_y"
+        *FEATURE,
+        "code",
+        "ring_index",
+        "bigint(size(main_ring)) AS vertex_count",
+        "label_x",
+        "label_y",
     )
 
 

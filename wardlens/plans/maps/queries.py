@@ -57,6 +57,12 @@ def metric_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.drop("feature")
 
 
+def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find regions that the map would leave out, leave unshaded or draw twice."""
+    data = Tables(spark, data_dir)
+    return datasets.boundary_coverage(read_features(data.boundary_files), _capacity(data))
+
+
 def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin all boundaries so that neighbours still share their borders exactly."""
     return simplification.simplify_boundaries(read_features(Tables(spark, data_dir).boundary_files))
@@ -73,6 +79,12 @@ def neighbour_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.neighbour_supply(_capacity(data), _borders(data))
 
 
+def supply_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a publisher's well and poorly supplied regions lie together or at random."""
+    data = Tables(spark, data_dir)
+    return neighbours.supply_autocorrelation(_capacity(data), _borders(data))
+
+
 def undersupplied_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contiguous areas in which every region is short of beds."""
     data = Tables(spark, data_dir)

@@ -42,7 +42,8 @@ def simplify_boundaries(features: DataFrame, tolerance: float = 0.05) -> DataFra
         .groupBy(*FEATURE)
         .agg(F.sort_array(F.collect_list(F.struct("polygon_at", "ring_at", "thin"))).alias("rings"))
     )
-    polygons = "transform(array_distinct(rings.polygon_at), p -> filter(rings, r -> r.polygon_at = p).thin)"
+    polygons = """transform(array_distinct(rings.polygon_at), polygon ->
+        filter(rings, ring -> ring.polygon_at = polygon).thin)"""
     as_text = F.expr("if(geometry_type = 'Polygon', to_json(polygons[0]), to_json(polygons))")
     before = geometry.position_count(F.col("coordinates"))
     return (
@@ -75,7 +76,8 @@ def _open_rings(features: DataFrame) -> DataFrame:
 
 def _pinned_points(rings: DataFrame) -> DataFrame:
     """Points that rings pass through in different ways, and three that keep each ring an area."""
-    spanned = with_computed_once(rings, "far", _best_point("hypot(p.x - ring[0].x, p.y - ring[0].y)"))
+    distance = "hypot(p.x - ring[0].x, p.y - ring[0].y)"
+    spanned = with_computed_once(rings, "far", _best_point(distance))
     area = "abs((far.x - p.x) * (ring[0].y - p.y) - (far.y - p.y) * (ring[0].x - p.x))"
     visits = (
         with_computed_once(spanned, "wide", _best_point(area))

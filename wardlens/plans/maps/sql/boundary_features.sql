@@ -9,7 +9,7 @@ SELECT
 FROM (
     SELECT *, unnest(features) AS feature, generate_subscripts(features, 1) AS feature_index
     FROM (
-        SELECT file_id, publisher_id, json_extract(try_cast(content AS JSON), '$.features[*]') AS features
+        SELECT *, json_extract(try_cast(content AS JSON), '$.features[*]') AS features
         FROM boundary_files
     )
 )

@@ -27,7 +27,8 @@ def staffing_model(
 
     def complete_rows(years: DataFrame) -> DataFrame:
         positive = " AND ".join(f"{name} > 0" for name in (*_PREDICTORS, "fte_nursing"))
-        return in_known_regions(pivot_measures(years.where(is_owner_total())).where(positive), states)
+        totals = pivot_measures(years.where(is_owner_total()))
+        return in_known_regions(totals.where(positive), states)
 
     earlier = complete_rows(observations.where(F.col("year") < year))
     fit = least_squares(earlier, "ln(fte_nursing)", [f"ln({name})" for name in _PREDICTORS])

@@ -60,7 +60,7 @@ def supply_index(supply: DataFrame, model_folder: str) -> DataFrame:
 def _standardised_profiles(supply: DataFrame) -> tuple[DataFrame, Scaling]:
     """The standardised logarithms of the features, for regions where all are positive."""
     complete = supply.where(" AND ".join(f"{feature} > 0" for feature in FEATURES))
-    logs = materialize(complete.selectExpr(*REGION, *[f"ln({name}) AS {name}" for name in FEATURES]))
+    logs = materialize(complete.select(*REGION, *[F.log(name).alias(name) for name in FEATURES]))
     scaling = fit_scaling(logs, FEATURES)
     return logs.withColumns(scaling.standardised()), scaling
 

@@ -17,7 +17,8 @@ def rake_ward_beds(
 ) -> DataFrame:
     """Last year's beds by owner and ward, scaled to this year's totals for each owner and ward."""
     beds = observations.where(is_measure(labels.WARD_BEDS) & F.col("year").isin(year - 1, year))
-    beds = beds.where("value > 0").withColumnsRenamed({"dimension_1": "row", "dimension_2": "column"})
+    axes = {"dimension_1": "row", "dimension_2": "column"}
+    beds = beds.where("value > 0").withColumnsRenamed(axes)
     years = {"start": F.col("year") == year - 1, "target": F.col("year") == year}
     grid = reusable(pivot_largest(beds, [*REGION, "row", "column"], years))
 

@@ -11,7 +11,7 @@ from wardlens.functions.numbers import per_100k, unit_scaled
 from wardlens.operators.groups import grouped
 from wardlens.operators.reshape import first_and_last
 from wardlens.plans.indicators.regions import in_populated_regions
-from wardlens.plans.indicators.selection import is_count
+from wardlens.plans.indicators.selection import cell_values, is_count
 from wardlens.plans.indicators.tables import league_order
 from wardlens.schemas import CELL, without
 
@@ -21,8 +21,8 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def region_scores(observations: DataFrame, states: DataFrame) -> DataFrame:
-    """Each region's ``code`` and ``score`` in each peer group; null if its cells are all flagged."""
-    cells = observations.groupBy(*CELL).agg(F.max("value").alias("value"))
+    """Each region's ``code`` and ``score`` in each peer group; null if all cells are flagged."""
+    cells = cell_values(observations, compared_along="region")
     score = F.when(is_count(), per_100k("value")).otherwise(F.col("value"))
     scored = in_populated_regions(cells, states).withColumn("score", score)
     return scored.select(*PEER_GROUP, "region", "code", "score")
@@ -83,7 +83,7 @@ def rate_quantiles(observations: DataFrame, states: DataFrame, accuracy: int = 1
     whose rank is off by at most ``1 / accuracy`` of the group.
     """
     key = without(PEER_GROUP, "publisher_id", "unit")
-    counts = in_populated_regions(observations.where(is_count() & F.col("value").isNotNull()), states)
+    counts = in_populated_regions(observations.where(is_count()).where("value IS NOT NULL"), states)
     sketch = F.percentile_approx(per_100k("value"), list(QUANTILES.values()), accuracy)
     groups = counts.groupBy(*key).agg(F.count("*").alias("rate_count"), sketch.alias("quantiles"))
     named = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]

@@ -59,7 +59,8 @@ def indicator_coverage(
 
 def measure_label_audit(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Labels that the catalogue lacks, each with its table's nearest label by edit distance."""
-    used = observations.groupBy("publisher_id", *MEASURE).agg(F.count("*").alias("observation_rows"))
+    by_label = observations.groupBy("publisher_id", *MEASURE)
+    used = by_label.agg(F.count("*").alias("observation_rows"))
     unknown = lookup(used, catalog.select(*MEASURE), MEASURE, "left_anti")
     choices = catalog.groupBy("table_code").agg(
         F.collect_list(F.struct("measure_id", "measure")).alias("choices")
@@ -69,5 +70,6 @@ def measure_label_audit(observations: DataFrame, catalog: DataFrame) -> DataFram
     return (
         lookup(unknown, choices, ["table_code"])
         .withColumn("nearest", nearest)
-        .selectExpr(*used.columns, "nearest.choice.measure AS suggested_measure", "nearest.distance")
+        .withColumn("suggested_measure", F.col("nearest.choice.measure"))
+        .select(*used.columns, "suggested_measure", "nearest.distance")
     )

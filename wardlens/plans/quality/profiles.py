@@ -39,7 +39,8 @@ def duplicate_cells(observations: DataFrame) -> DataFrame:
 
 
 def _varies(column: str) -> str:
-    return f"(count({column}) > 0 AND (count({column}) < count(*) OR min({column}) < max({column})))"
+    """Whether a group holds more than one value, null being a value of its own."""
+    return f"(count({column}) BETWEEN 1 AND count(*) - 1 OR NOT min({column}) <=> max({column}))"
 
 
 def series_counts(observations: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def audit_sample(observations: DataFrame, per_stratum: int = 10, seed: int = 0)
     stratum = ["publisher_id", "table_code", "flagged"]
     rows = observations.withColumn("flagged", F.col("value").isNull())
     lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_stratum)
+    numbered = rows.withColumn("draw", F.row_number().over(lottery))
+    drawn = numbered.where(F.col("draw") <= per_stratum)
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
     return drawn.join(sizes, stratum).select(

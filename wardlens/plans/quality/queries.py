@@ -38,6 +38,11 @@ def reconcile_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.owner_totals(Tables(spark, data_dir).observations)
 
 
+def reconcile_derived_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the published length of stay and occupancy with those that the counts imply."""
+    return reconciliation.derived_rates(Tables(spark, data_dir).observations)
+
+
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine observations that the measure catalogue makes implausible, and list them."""
     data, folder = Tables(spark, data_dir), scratch_folder(spark, "validation")

@@ -1,39 +1,58 @@
-"""Checking that published counts add up to their published totals."""
+"""Checking published totals and rates against the counts that they are made of."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import labels
+from wardlens.functions.numbers import ratio
 from wardlens.operators.joins import lookup
-from wardlens.plans.indicators.selection import is_count
+from wardlens.operators.reshape import stack_rows
+from wardlens.plans.indicators.selection import cell_values, is_count
+from wardlens.plans.indicators.tables import national_trends
 from wardlens.schemas import CELL, without
 
-_COUNT_CELL = without(CELL, "unit")
-
 
 def region_totals(observations: DataFrame, states: DataFrame) -> DataFrame:
     """The national figure against the sum of the known regions."""
     listed = states.select("region", F.lit(True).alias("listed"))
-    cells = lookup(_counts(observations), listed, ["region"])
+    cells = lookup(cell_values(observations.where(is_count()), "region"), listed, ["region"])
     counted = cells.where(F.col("listed") | (F.col("region") == labels.NATION))
     return _reconcile(counted, "region", labels.NATION, part="region")
 
 
 def owner_totals(observations: DataFrame) -> DataFrame:
     """The figure for all hospitals against the sum of the owner types."""
-    cells = _counts(observations.where("dimension_1 IS NOT NULL"))
+    counts = observations.where(is_count() & F.col("dimension_1").isNotNull())
+    cells = cell_values(counts, "dimension_1")
     return _reconcile(cells, "dimension_1", labels.ALL_OWNERS, part="owner")
 
 
-def _counts(observations: DataFrame) -> DataFrame:
-    return observations.where(is_count()).groupBy(*_COUNT_CELL).agg(F.max("value").alias("value"))
+def derived_rates(observations: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """The national length of stay and occupancy against what occupied bed days imply.
+
+    The relative ``tolerance`` leaves room for rounding and for the extra day of a leap year.
+    """
+    years = national_trends(observations, {**labels.TREND_MEASURES, "bed_days": labels.BED_DAYS})
+    implied = {
+        "avg_length_of_stay_days": ratio("bed_days", "cases"),
+        "bed_occupancy_pct": ratio("bed_days * 100", "beds * 365"),
+    }
+    lines = [(name, F.col(name), value) for name, value in implied.items()]
+    names = ["indicator", "published", "implied"]
+    rates = stack_rows(years, ["publisher_id", "year"], names, lines)
+    status = F.expr(f"""CASE
+        WHEN published IS NULL OR implied IS NULL THEN 'incomplete'
+        WHEN abs(implied - published) <= abs(published) * {tolerance}d THEN 'match'
+        ELSE 'mismatch'
+    END""")
+    return rates.where("year IS NOT NULL").withColumn("status", status)
 
 
 def _reconcile(cells: DataFrame, axis: str, total_label: str, part: str) -> DataFrame:
     """Compare the total along ``axis`` with its parts, allowing one part in a million."""
     groups = (
         cells.withColumn("is_total", F.col(axis) == total_label)
-        .groupBy(*without(_COUNT_CELL, axis))
+        .groupBy(*without(CELL, axis))
         .agg(
             F.expr("bool_or(is_total) AS has_total"),
             F.expr("max(value) FILTER (WHERE is_total) AS total_value"),
@@ -47,4 +66,5 @@ def _reconcile(cells: DataFrame, axis: str, total_label: str, part: str) -> Data
         WHEN abs({part}_sum - total_value) <= abs(total_value) / 1e6 THEN 'match'
         ELSE 'mismatch'
     END""")
-    return groups.where(f"has_total AND {part}s > 0").drop("has_total").withColumn("status", status)
+    comparable = groups.where(f"has_total AND {part}s > 0").drop("unit", "has_total")
+    return comparable.withColumn("status", status)

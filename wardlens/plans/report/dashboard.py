@@ -52,7 +52,8 @@ def refresh_dashboard(
         for name in ("capacity_by_state", "staffing_by_state")
     )
     supply = reusable(_side_by_side(capacity, staffing))
-    mapped = lookup(supply, boundary_files.select("publisher_id").distinct(), PUBLISHER, "left_semi")
+    with_boundaries = boundary_files.select("publisher_id").distinct()
+    mapped = lookup(supply, with_boundaries, PUBLISHER, "left_semi")
     headlines = findings.from_documents(read_documents(exports)).where("first_year IS NOT NULL")
     views = save_tables(
         view_folder,
@@ -79,7 +80,10 @@ def _side_by_side(capacity: DataFrame, staffing: DataFrame) -> DataFrame:
 
 
 def _status(listed: dict[str, DataFrame]) -> DataFrame:
-    mentions = [rows.selectExpr("publisher_id", f"'{name}' AS list") for name, rows in listed.items()]
-    counts = [F.expr(f"count_if(list = '{view}') AS {name}") for view, name in _COUNT_COLUMNS.items()]
+    """Count how often each publisher occurs in each of the listed tables."""
+    mentions = [listed[name].select("publisher_id", F.lit(name).alias("list")) for name in listed]
+    counts = [
+        F.count_if(F.col("list") == view).alias(name) for view, name in _COUNT_COLUMNS.items()
+    ]
     publishers = reduce(DataFrame.union, mentions).groupBy("publisher_id")
     return publishers.agg(F.expr("bool_or(list = 'ready') AS ready"), *counts)

@@ -57,11 +57,12 @@ def publish_report(
         return read_table(published, name)
 
     headlines = [
-        written(name).selectExpr("publisher_id", f"'{name}' AS output_name", f"{column} AS headline")
+        written(name).select("publisher_id", F.lit(name), column)
         for name, column in _HEADLINES.items()
     ]
     return (
         reduce(DataFrame.union, headlines)
+        .toDF("publisher_id", "output_name", "headline")
         .groupBy("publisher_id", "output_name")
         .agg(
             F.count("*").alias("row_count"),
@@ -88,7 +89,8 @@ def workbooks_to_report(
     if not store.holds_load_of(source):
         load_workbooks(spark, workbook_folder, store_path, states, source)
     with scratch_scope():
-        published = VersionedFolder(spark, output_folder).publish(**Analysis(store).result_writers())
+        results = Analysis(store).result_writers()
+        published = VersionedFolder(spark, output_folder).publish(**results)
     loaded = (
         store.observations()
         .groupBy("publisher_id")

@@ -28,7 +28,8 @@ def published_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each publisher's findings as a JSON document, and list its fields as read back."""
     documents = findings.to_documents(_all_findings(Tables(spark, data_dir)))
     exports = VersionedFolder(spark, scratch_folder(spark, "findings"))
-    return findings.document_fields(read_documents(exports.publish(findings=json_writer(documents))))
+    published = exports.publish(findings=json_writer(documents))
+    return findings.document_fields(read_documents(published))
 
 
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

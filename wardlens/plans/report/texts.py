@@ -1,7 +1,6 @@
 """Findings worded for readers."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wardlens.functions.display import sentence
 from wardlens.functions.numbers import round_half_even
@@ -29,7 +28,7 @@ _SUMMARY = (
 
 def kpi_tiles(trend_findings: DataFrame) -> DataFrame:
     """Five tiles per publisher. A text is null if a number that it needs is missing."""
-    derived: dict[str, Column] = {
+    derived = {
         "million_cases": round_half_even("cases_last / 1e6", 1),
         "stay_change": round_half_even("stay_last - stay_first", 1),
         "occupancy_change": round_half_even("occupancy_last - occupancy_first", 1),

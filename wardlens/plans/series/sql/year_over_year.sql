@@ -14,7 +14,8 @@ WITH years AS (
 )
 SELECT
     * EXCLUDE (unit, published_pct),
-    if(previous_value = 0, 0, printf('%.1f', (value - previous_value) / previous_value * 100)::DOUBLE)
+    if(previous_value = 0, 0,
+        printf('%.1f', (value - previous_value) / previous_value * 100)::DOUBLE)
         + 0 AS change_pct,
     published_pct,
     abs(change_pct - published_pct) < 0.15 AS agrees

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.functions.numbers import indexed, pct_change, round_half_even
-from wardlens.operators.reshape import pivot_largest
-from wardlens.plans.indicators.selection import is_count, is_level
+from wardlens.operators.reshape import colocated, pivot_largest
+from wardlens.plans.indicators.selection import cell_values, is_count, is_level
 from wardlens.schemas import CELL, SERIES, without
 
 MIN_YEARS = 5
@@ -18,7 +18,7 @@ MIN_YEARS = 5
 
 def yearly_values(observations: DataFrame) -> DataFrame:
     """The largest ``value`` of each series and year; null for a year with only flagged cells."""
-    return observations.where("year IS NOT NULL").groupBy(*CELL).agg(F.max("value").alias("value"))
+    return cell_values(observations.where("year IS NOT NULL"), compared_along="year")
 
 
 def known_values(observations: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def year_over_year(observations: DataFrame, tolerance: float = 0.15) -> DataFram
     key = without(SERIES, "unit")
     rows = observations.where(F.col("unit").isin(labels.COUNT_UNIT, labels.CHANGE_UNIT))
     years = pivot_largest(
-        rows.where("year IS NOT NULL AND value IS NOT NULL"),
+        colocated(rows.where("year IS NOT NULL AND value IS NOT NULL"), key),
         [*key, "year"],
         {"value": is_count(), "published_pct": ~is_count()},
     )
@@ -117,7 +117,7 @@ def value_outliers(observations: DataFrame, factor: float = 5.0) -> DataFrame:
 
 
 def forecast(observations: DataFrame) -> DataFrame:
-    """The least-squares line of each long enough series of levels, at its last year and the next."""
+    """The least-squares line of each long enough level series, at its last year and the next."""
     lines = (
         known_values(observations.where(is_level()))
         .groupBy(*SERIES)

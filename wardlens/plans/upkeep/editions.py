@@ -7,11 +7,9 @@ from wardlens.operators.joins import lookup
 from wardlens.operators.reshape import pivot_largest
 from wardlens.plans.ingest.sheets import number_observations, tidy_rows
 from wardlens.runtime.scratch import materialize
-from wardlens.schemas import CELL, PUBLISHER
+from wardlens.schemas import CELL, PUBLISHER, SLICE
 from wardlens.sources.store import Store, table_codes_of
 
-SLICE = ("publisher_id", "table_code", "year")
-
 
 def with_newest_editions(sheet_rows: DataFrame) -> DataFrame:
     """Tidy rows with their publisher's ``new_edition`` and, if there is one, ``old_edition``."""
@@ -19,7 +17,9 @@ def with_newest_editions(sheet_rows: DataFrame) -> DataFrame:
     editions = tidy.groupBy("publisher_id").agg(
         F.sort_array(F.collect_set("edition"), asc=False).alias("years")
     )
-    newest = editions.selectExpr("publisher_id", "years[0] new_edition", "get(years, 1) old_edition")
+    newest = editions.selectExpr(
+        "publisher_id", "years[0] AS new_edition", "get(years, 1) AS old_edition"
+    )
     return lookup(tidy, newest, PUBLISHER, "inner")
 
 
@@ -38,7 +38,7 @@ def edition_diff(sheet_rows: DataFrame) -> DataFrame:
         *CELL,
         "old_edition",
         "new_edition",
-        "CASE WHEN only_new THEN 'added' WHEN only_old THEN 'removed' ELSE 'restated' END change_kind",
+        "if(only_new, 'added', if(only_old, 'removed', 'restated')) AS change_kind",
         "old_value",
         "new_value",
     )

@@ -23,6 +23,12 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_tables(scratch_folder(spark, "history"), history=history)["history"]
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview which bed rates and places the corrections would change."""
+    data = Tables(spark, data_dir)
+    return revisions.revision_impact(data.observations, data.states, data.revisions)
+
+
 def reload_latest_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each publisher's newest edition over the tables and years that it covers."""
     sheet_rows = Tables(spark, data_dir).sheet_rows

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -55,3 +55,11 @@ class TemporaryFolder(SharedPath):
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+def listed_files(frame: DataFrame) -> DataFrame:
+    """``frame.inputFiles()`` as a table of ``path``, without fetching the names into Python."""
+    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")

@@ -9,6 +9,11 @@ TUNING = {
     "spark.ui.enabled": "false",
     # Label-heavy Parquet expands a hundredfold when read, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams remember every revision, which is more than belongs on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.runtime.filesystem import SharedPath
+from wardlens.runtime.filesystem import SharedPath, listed_files
 from wardlens.runtime.sizing import is_small
 from wardlens.sources import unpacking
-from wardlens.sources.tables import local_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,7 +26,7 @@ class FileKind:
     tags: Mapping[str, str]
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The tags, ``path``, ``length``, ``modified_at`` and ``content`` of each non-empty file."""
+        """The tags, ``path``, ``length``, ``modified_at`` and ``content`` of non-empty files."""
         return self._load(spark, spark.read, folder)
 
     def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -36,9 +35,8 @@ class FileKind:
         return self._load(spark, reader, folder)
 
     def empty_files(self, files: DataFrame) -> DataFrame:
-        """The tags and ``path`` of the zero-byte files that ``read`` listed and Spark then skips."""
-        listed = local_table(files.sparkSession, zip(files.inputFiles()), "path string")
-        listed = listed.select(F.regexp_replace("path", "^file:/+", "file:/").alias("path"))
+        """The tags and ``path`` of the zero-byte files, which ``read`` lists but Spark skips."""
+        listed = listed_files(files).select(F.regexp_replace("path", ":///", ":/").alias("path"))
         return listed.join(files, "path", "left_anti").select(*self._tag_columns(), "path")
 
     def unpack(self, archive: DataFrame, folder: str) -> int:

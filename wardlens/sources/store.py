@@ -63,8 +63,6 @@ class Store(VersionedFolder):
         version = self.current()
         if (noted := version.notes.get("append", {})).get("version") == version.number:
             return noted["last_id"]
-        if "observations" not in version.folders and not self._has_seed("observations"):
-            return 0
         return self.observations().agg(F.max("id")).first()[0] or 0
 
     def holds_load_of(self, source: str) -> bool:
@@ -99,11 +97,17 @@ class Store(VersionedFolder):
         log.info("Loaded %s: %s", self.root, counts)
         return counts
 
+    def open_for_appends(self) -> None:
+        """Give the store a fact table of its own if it has none: the seed's rows, or no rows."""
+        if "observations" not in self.current().folders:
+            with self.next_version() as draft:
+                draft.folders["observations"] = []
+                if self._has_seed("observations"):
+                    draft.append(observations=observation_writer(self.observations()))
+
     def append(self, draft: Version, observations: DataFrame, **side_tables: DataFrame) -> None:
-        """Add observations that are numbered on from ``last_id``, and rows to the ``side_tables``."""
+        """Add observations numbered on from ``last_id``, and add rows to the ``side_tables``."""
         last_id = observations.agg(F.max("id")).first()[0] or self.last_id()
-        if "observations" not in draft.folders and self._has_seed("observations"):
-            observations = self.observations().unionByName(observations, allowMissingColumns=True)
         draft.append(observations=observation_writer(observations), **parquet_writers(side_tables))
         draft.notes["append"] = {"last_id": last_id, "version": draft.number}
 
@@ -128,7 +132,8 @@ class Store(VersionedFolder):
         untouched = [
             folder for folder, code in self._partitions(draft).items() if code not in table_codes
         ]
-        draft.replace(observations=observation_writer(change(before)), **parquet_writers(side_tables))
+        after = observation_writer(change(before))
+        draft.replace(observations=after, **parquet_writers(side_tables))
         draft.folders["observations"] += untouched
 
     def _partitions(self, version: Version) -> dict[str, str]:
@@ -150,11 +155,12 @@ class Store(VersionedFolder):
 
 
 def observation_writer(rows: DataFrame) -> Writer:
-    """Write one folder per table code, sorted by year so that readers can skip row groups.
+    """Write one folder per table code, sorted so that readers can skip years and publishers.
 
     There is no shuffle, so a table that holds most of the rows is written by all tasks.
     """
-    return rows.sortWithinPartitions("table_code", "year").write.partitionBy("table_code").parquet
+    ordered = rows.sortWithinPartitions("table_code", "year", "publisher_id")
+    return ordered.write.partitionBy("table_code").parquet
 
 
 def table_codes_of(rows: DataFrame) -> set[str]:

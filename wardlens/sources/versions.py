@@ -85,7 +85,7 @@ class VersionedFolder:
         return draft
 
     def retired(self) -> list[str]:
-        """The folders that earlier versions or stopped jobs left and the current one does not use."""
+        """The folders that earlier versions or stopped jobs left and that are no longer in use."""
         current = self.current()
         used = {"/".join(f.split("/")[:2]) for held in current.folders.values() for f in held}
         present = [f"{name}/{f}" for name in current.folders for f in self._path(name).children()]

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens import labels, schemas
-from wardlens.operators.joins import lookup
-from wardlens.plans.indicators.selection import is_owner_total
-from wardlens.plans.indicators.tables import capacity_by_state, regional_capacity
+from wardlens.operators.joins import lookup, narrowed
+from wardlens.plans.indicators.tables import capacity_by_state, capacity_cells, regional_capacity
 from wardlens.plans.report.results import TABLE_SCHEMAS
 from wardlens.plans.upkeep import revisions
 from wardlens.runtime.scratch import materialize, scratch_scope
-from wardlens.schemas import CELL, PUBLISHER, REGION
+from wardlens.schemas import CELL, PUBLISHER, REGION, SLICE
 from wardlens.sources.versions import Version, VersionedFolder
+from wardlens.streaming.feed import first_deliveries
 from wardlens.streaming.sinks import KeyedTable, start_writing
 
 ALERTS = """revision_id bigint, publisher_id bigint, region string, measure string, year int,
@@ -61,8 +61,6 @@ def track_capacity(
     The first start copies the few cells that the table depends on. Each batch then rebuilds the
     rows of just the publishers that it touches, since one change can shift all their places.
     """
-    in_year = (F.col("table_code") == labels.BED_TABLE) & (F.col("year") == year)
-    relevant = in_year & is_owner_total()
 
     def table_of(cells: DataFrame) -> DataFrame:
         return capacity_by_state(regional_capacity(cells, states, year), states)
@@ -76,14 +74,14 @@ def track_capacity(
         stored = lookup(base_cells(draft), publishers, PUBLISHER, "left_semi")
         winning = lookup(_CAPACITY_WINNERS.read(draft), publishers, PUBLISHER, "left_semi")
         rebuilt = table_of(revisions.overlay(stored, winning))
-        # A region whose last cell was withdrawn gets a row without a place, which hides its old one.
+        # A region that lost its last cell gets a row without a place, which hides its old one.
         _CAPACITY.update(rebuilt.join(changed.select(*REGION).distinct(), [*REGION], "full"), draft)
 
     if not folder.current().paths("capacity_cells"):
         with scratch_scope(), folder.next_version() as first:
-            first.replace(capacity_cells=observations.where(relevant).write.parquet)
+            first.replace(capacity_cells=capacity_cells(observations, year).write.parquet)
             _CAPACITY.update(table_of(base_cells(first)), first)
-    winners = revisions.winners(feed.where(relevant))
+    winners = revisions.winners(capacity_cells(feed, year))
     return start_writing(winners, folder, _CAPACITY.name, update, every)
 
 
@@ -96,14 +94,14 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` each correction that moves a stored figure by more than a tenth.
 
-    The batch's cells filter the store as it is scanned, so only their rows are ever shuffled.
+    To look its cells up, a batch reads only the tables, years and publishers that it names.
     """
 
     def append(batch: DataFrame, draft: Version) -> None:
         news = materialize(batch, folder.spark)
         cells = news.select(*CELL).distinct()
         stored = (
-            lookup(observations, cells, CELL, "left_semi", nulls_match=True)
+            lookup(narrowed(observations, news, SLICE), cells, CELL, "left_semi", nulls_match=True)
             .groupBy(*CELL)
             .agg(F.max("value").alias("stored_value"))
         )
@@ -114,7 +112,7 @@ def raise_alerts(
         draft.append(alerts=alerts.write.parquet)
 
     figures = revisions.valid_revisions(feed).where("action = 'set' AND value IS NOT NULL")
-    first_seen = figures.select("revision_id", *CELL, "value").dropDuplicates(["revision_id"])
+    first_seen = first_deliveries(figures.select("revision_id", *CELL, "value"))
     return start_writing(first_seen, folder, "alerts", append, every)
 
 

@@ -1,6 +1,7 @@
 """The corrections as a stream: a folder in which Parquet files of revisions arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens import schemas
 from wardlens.runtime.sizing import SHUFFLE_PARTITIONS, is_small
@@ -13,8 +14,18 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) ->
 
 
 def replay(revisions: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Stream an archive of revisions through a new ``folder``, to build or rebuild a stream's tables."""
+    """Stream archived revisions through a new ``folder``, to build or rebuild a stream's tables."""
     spark = revisions.sparkSession
     files_per_batch = 1 if is_small(revisions) else SHUFFLE_PARTITIONS.of(spark)
     revisions.repartition(batches * files_per_batch).write.parquet(folder)
     return read_feed(spark, folder, files_per_batch)
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch where it first arrives. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a much repeated row to one task. An aggregate
+    combines the copies before the shuffle. In a stream, the current timestamp names the batch.
+    """
+    seen = stream.withColumn("batch", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg(F.expr("min(batch) = max(batch) AS is_new")).where("is_new").drop("is_new")

@@ -1,14 +1,15 @@
 """When corrections are issued: activity per day, and releases.
 
 A correction counts however late it comes, so these streams set no watermark. Their state is one
-id per revision and one row per publisher and stretch of time.
+short row per revision, by which a repeated delivery is recognised.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.sources.versions import VersionedFolder
+from wardlens.sources.versions import Version, VersionedFolder
+from wardlens.streaming.feed import first_deliveries
 from wardlens.streaming.sinks import KeyedTable, start_writing
 
 ACTIVITY = KeyedTable(
@@ -16,12 +17,14 @@ ACTIVITY = KeyedTable(
     """publisher_id bigint, issued_day date, revision_count bigint, withdrawals bigint,
     late_count bigint, last_received_at timestamp""",
     ("publisher_id", "issued_day"),
+    {"revision_count": "sum", "withdrawals": "sum", "late_count": "sum", "last_received_at": "max"},
 )
 _BURSTS = KeyedTable(
     "revision_bursts",
     """publisher_id bigint, slot bigint, started_at timestamp, ended_at timestamp,
     revision_count bigint""",
     ("publisher_id", "slot"),
+    {"started_at": "min", "ended_at": "max", "revision_count": "sum"},
 )
 
 _MINUTE_MICROS = 60 * 10**6
@@ -35,14 +38,13 @@ def track_activity(
     """Keep ``ACTIVITY``: revisions, withdrawals and those over a day late, per UTC day of issue."""
     day = F.expr(f"date_from_unix_date(int({_issue_period(_DAY_MICROS)})) AS issued_day")
     delay = "unix_micros(received_at) - unix_micros(issued_at)"
-    days = _each_once(feed).groupBy("publisher_id", day)
-    activity = days.agg(
+    figures = [
         F.count("*").alias("revision_count"),
         F.expr("count_if(action = 'withdraw') AS withdrawals"),
         F.expr(f"count_if({delay} > {_DAY_MICROS}) AS late_count"),
         F.max("received_at").alias("last_received_at"),
-    )
-    return start_writing(activity, folder, ACTIVITY.name, ACTIVITY.update, every)
+    ]
+    return _keep_totals(feed, ACTIVITY, day, figures, folder, every)
 
 
 def track_releases(
@@ -54,13 +56,12 @@ def track_releases(
     spreads a busy publisher over many tasks and needs no watermark.
     """
     slot = F.expr(f"{_issue_period(_RELEASE_GAP_MICROS)} AS slot")
-    slots = _each_once(feed).groupBy("publisher_id", slot)
-    bursts = slots.agg(
+    figures = [
         F.min("issued_at").alias("started_at"),
         F.max("issued_at").alias("ended_at"),
         F.count("*").alias("revision_count"),
-    )
-    return start_writing(bursts, folder, _BURSTS.name, _BURSTS.update, every)
+    ]
+    return _keep_totals(feed, _BURSTS, slot, figures, folder, every)
 
 
 def read_releases(folder: VersionedFolder) -> DataFrame:
@@ -84,9 +85,22 @@ def read_releases(folder: VersionedFolder) -> DataFrame:
     )
 
 
-def _each_once(feed: DataFrame) -> DataFrame:
+def _keep_totals(
+    feed: DataFrame,
+    table: KeyedTable,
+    period: Column,
+    figures: list[Column],
+    folder: VersionedFolder,
+    every: str | None,
+) -> StreamingQuery:
+    """Add the ``figures`` of each batch's new revisions to the table, by publisher and period."""
+
+    def add(batch: DataFrame, draft: Version) -> None:
+        table.update(batch.groupBy("publisher_id", period).agg(*figures), draft)
+
     timing = feed.select("revision_id", "publisher_id", "action", "issued_at", "received_at")
-    return timing.where("issued_at IS NOT NULL").dropDuplicates(["revision_id"])
+    news = first_deliveries(timing.where("issued_at IS NOT NULL"))
+    return start_writing(news, folder, table.name, add, every)
 
 
 def _issue_period(micros: int) -> str:

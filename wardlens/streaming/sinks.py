@@ -1,9 +1,9 @@
 """Writing micro-batches exactly once, also when one batch changes several tables."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,20 +49,21 @@ def start_writing(
 class KeyedTable:
     """A table that a stream updates by key, at the cost of the changed rows alone.
 
-    Updates are appended, and readers take each key's newest row. Every so often the updates are
-    folded into one table again, so reading does not get slower as the stream runs on.
+    Updates are appended, and readers combine each key's rows: a column takes its newest value,
+    unless ``totals`` names an aggregate function for it. Every so often the updates are folded into
+    one table again, so reading does not get slower as the stream runs on.
     """
 
     name: str
     schema: str
     key: Sequence[str]
+    totals: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, version: Version) -> DataFrame:
         rows = version.read(self.name, f"{self.schema}, written_in bigint")
         columns = rows.columns[:-1]
-        content = F.struct(*[column for column in columns if column not in self.key])
-        newest = rows.groupBy(*self.key).agg(F.max_by(content, "written_in").alias("newest"))
-        return newest.select(*self.key, "newest.*").select(*columns)
+        combined = [self._combined(column) for column in columns if column not in self.key]
+        return rows.groupBy(*self.key).agg(*combined).select(*columns)
 
     def update(self, changed: DataFrame, draft: Version) -> DataFrame:
         """Store one new row per changed key, and return those rows as read back."""
@@ -71,6 +72,11 @@ class KeyedTable:
         draft.append(**self._writer(changed, draft.number))
         return draft.spark.read.schema(self.schema).parquet(draft.paths(self.name)[-1])
 
+    def _combined(self, column: str) -> Column:
+        if column in self.totals:
+            return F.expr(f"{self.totals[column]}({column}) AS {column}")
+        return F.expr(f"max_by({column}, written_in) AS {column}")
+
     def _writer(self, rows: DataFrame, version_number: int) -> dict:
         stamped = rows.withColumn("written_in", F.lit(version_number).cast("long"))
         return {self.name: stamped.write.parquet}

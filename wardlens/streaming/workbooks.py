@@ -33,6 +33,7 @@ def follow_workbooks(
         store.append(draft, observations, unreadable_files=unreadable)
 
     files = WORKBOOK_FILES.read_stream(store.spark, landing_folder, files_per_batch)
+    store.open_for_appends()
     decoded = decode_rows(files, labels.DATA_SHEET_PREFIX)
     return start_writing(decoded, store, "workbook_stream", append, every)
 
