@@ -17,6 +17,7 @@ LARGE_INPUT_SETTINGS = {
     sizing.SMALL_INPUT_BYTES.setting: "0",
     sizing.BROADCAST_BYTES.setting: "0",
     sizing.GROUP_ROWS.setting: "3",
+    sizing.SOLVER_ROWS.setting: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

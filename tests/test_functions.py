@@ -71,7 +71,8 @@ def test_any_text_trims_like_python_and_gets_a_value_or_a_flag(spark, texts):
 
 
 def test_years_are_plain_digits_that_fit(spark):
-    texts = ["2023", "0007", "2023.0", "2022/23", "-5", "2023²", "\u0662\u0660\u0662\u0663", "99999999999", ""]
+    arabic_2023 = "\u0662\u0660\u0662\u0663"
+    texts = ["2023", "0007", "2023.0", "2022/23", "-5", "2023²", arabic_2023, "99999999999", ""]
     years = evaluate(spark, "text string", zip(texts), cells.parse_year(F.col("text")))
     assert years == [2023, 7] + [None] * 7
 

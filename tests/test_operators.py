@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import settings, tuples
 from wardlens.operators.constraints import ConstraintError, Constraints
-from wardlens.operators.groups import SplitGroups, WholeGroups, grouped
+from wardlens.operators.groups import grouped
 from wardlens.operators.joins import lookup
 from wardlens.operators.numbering import with_row_number
 from wardlens.runtime import sizing
@@ -54,10 +54,19 @@ def test_lookup_broadcasts_only_below_the_measured_limit(spark, as_large):
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
-def test_groups_are_split_only_if_one_is_too_large(spark, as_large):
+def test_only_groups_that_are_too_large_are_split(spark, as_large):
     rows = spark.range(12).selectExpr("id", "id % 4 AS even", "least(id, 1) AS skewed")
-    assert isinstance(grouped(rows, ["even"]), WholeGroups)
-    assert isinstance(grouped(rows, ["skewed"]), SplitGroups)
+    assert grouped(rows, ["even"]).oversized is None
+    assert grouped(rows, ["skewed"]).oversized.count() == 11
+
+
+def test_no_task_ranks_a_hot_group_alone_even_if_all_scores_tie(spark, as_large):
+    rows = spark.range(8000).selectExpr("id", "'hot' AS key", "0d AS score")
+    with settings(spark, KEEP_PARTITIONS):
+        placed = grouped(rows, ["key"]).with_place(["score", "id"]).rows
+        seen = placed.select("id", "place", F.spark_partition_id().alias("task")).collect()
+    assert all(row.place == row.id + 1 for row in seen)
+    assert len({row.task for row in seen}) > 1
 
 
 def test_group_columns_match_brute_force(spark, either_size):

@@ -8,7 +8,7 @@ from wardlens.schemas import CONTENT
 
 ODD_SHEETS = {
     "csv-23111-csv-02": [
-        ["Wert", "Merkmal_9", "\u00a0Gebiet ", "Merkmal_1", "Merkmal_2", "Jahr", "Masseinheit", "Wert"],
+        "Wert|Merkmal_9|\u00a0Gebiet |Merkmal_1|Merkmal_2|Jahr|Masseinheit|Wert".split("|"),
         [1, "first", " Bremen\n", " ", "third", 2023, None, "1.234,5"],
         [1, "first", "", "second", "third", "soon", "Anzahl", "junk"],
         [],

@@ -10,27 +10,33 @@ from wardlens.runtime.parallel import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def thinned(line: Column, tolerance: float) -> Column:
-    """The ``[x, y]`` positions needed to stay within ``tolerance`` of a line.
+def thinned(line: Column, pinned: Column, tolerance: float) -> Column:
+    """The ``[x, y]`` positions needed to stay within ``tolerance`` of a non-empty line of points.
 
-    The line is an array of structs with ``x``, ``y`` and ``pinned``. Pinned points always stay,
-    and both ends must be pinned. A stretch between two pins is thinned alike in either direction.
+    Its ends and the points at the ``pinned`` indexes always stay. A stretch between two of those
+    is thinned alike in either direction.
     """
 
-    def thin(lines: pa.Array) -> pa.Array:
-        points = lines.flatten()
-        x, y, pinned = (np.asarray(points.field(name)) for name in ("x", "y", "pinned"))
-        keep = _needed(x + 1j * y, pinned.copy(), tolerance)
-        flat = np.column_stack([x[keep], y[keep]]).ravel()
-        positions = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, 2), flat)
-        sizes = np.bincount(lines.value_parent_indices().to_numpy()[keep], minlength=len(lines))
-        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), positions)
+    def thin(lines: pa.Array, pins: pa.Array) -> pa.Array:
+        x, y = (lines.flatten().field(axis).to_numpy() for axis in "xy")
+        starts = np.append(0, lines.value_lengths().to_numpy().cumsum())
+        keep = np.zeros(len(x), dtype=bool)
+        keep[starts[:-1]] = keep[starts[1:] - 1] = True
+        keep[starts[:-1].repeat(pins.value_lengths()) + pins.flatten().to_numpy()] = True
+        keep = _needed(x + 1j * y, keep, tolerance)
 
-    return F.arrow_udf(thin, "array<array<double>>")(line)
+        numbers = np.column_stack([x[keep], y[keep]]).ravel()
+        positions = pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, 2), numbers)
+        return pa.ListArray.from_arrays(np.append(0, keep.cumsum())[starts], positions)
+
+    return F.arrow_udf(thin, "array<array<double>>")(line, pinned)
 
 
 def _needed(points: np.ndarray, keep: np.ndarray, tolerance: float) -> np.ndarray:
-    """Split all stretches between kept points at their farthest point, until none is too far."""
+    """Split all stretches between kept points at their farthest point, until none is too far.
+
+    Points are complex numbers. A stretch's ends are sorted, so that its direction cannot matter.
+    """
     undecided = np.flatnonzero(~keep)
     while len(undecided):
         kept = np.flatnonzero(keep)

@@ -1,21 +1,20 @@
 """Comparing each row with its group: places, running sums, medians and group statistics.
 
-A window gives a whole group to one task. ``grouped`` allows that only after checking the group
-sizes; otherwise the same results come from plans that spread every group over the cluster.
+A window gives a whole group to one task. ``grouped`` allows that only for groups whose size it has
+checked. Larger ones get the same columns from plans that spread them over the cluster.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_on, lookup
 from wardlens.runtime.scratch import materialize
-from wardlens.runtime.sizing import SHUFFLE_PARTITIONS, groups_fit_tasks, is_small
+from wardlens.runtime.sizing import GROUP_ROWS, SHUFFLE_PARTITIONS, Limit, is_small
 
 Order = Sequence[str | Column]
 
@@ -27,102 +26,79 @@ def grouped(rows: DataFrame, by: Sequence[str], members: DataFrame | None = None
     groups of regions. While that table is small, the groups need not be measured.
     """
     if is_small(rows if members is None else members):
-        return WholeGroups(rows, tuple(by))
+        return Groups(by, rows, None)
+    return Groups(by, *split_by_size(rows, by, GROUP_ROWS))
+
+
+def split_by_size(
+    rows: DataFrame, by: Sequence[str], limit: Limit
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups within the limit, and those of the larger groups if there are any."""
     rows = materialize(rows)
-    return (WholeGroups if groups_fit_tasks(rows, by) else SplitGroups)(rows, tuple(by))
+    sizes = rows.groupBy(*by).count()
+    large = materialize(sizes.where(F.col("count") > limit.of(rows.sparkSession)))
+    if large.isEmpty():
+        return rows, None
+    return (
+        lookup(rows, large, by, "left_anti", nulls_match=True),
+        lookup(rows, large, by, "left_semi", nulls_match=True),
+    )
 
 
 @dataclass(frozen=True)
-class Groups(ABC):
-    """Grouped rows. Each method adds columns; ``rows`` is the result."""
+class Groups:
+    """The rows of groups that fit a task and of those that do not. Each method adds columns."""
 
-    rows: DataFrame
-    by: tuple[str, ...]
+    by: Sequence[str]
+    fitting: DataFrame
+    oversized: DataFrame | None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.fitting if self.oversized is None else self.fitting.unionByName(self.oversized)
 
     def with_place(self, order: Order, name: str = "place") -> Groups:
         """Number each group's rows from 1. The order must have no ties."""
         return self.with_running_sum(order, F.lit(1), name)
 
-    @abstractmethod
     def with_running_sum(self, order: Order, amount: str | Column, name: str) -> Groups:
         """Add up a non-null amount through the current row. The order must have no ties."""
+        return self._add(
+            {name: _running_sum(amount, self.by, order)},
+            lambda rows: _running_sum_in_slices(rows, self.by, order, amount, name),
+        )
 
-    @abstractmethod
     def with_stats(self, **aggregates: Column) -> Groups:
         """Repeat aggregates of the whole group on each of its rows."""
+        group = Window.partitionBy(*self.by)
+        return self._add(
+            {name: aggregate.over(group) for name, aggregate in aggregates.items()},
+            lambda rows: _join_aggregates(rows, rows, self.by, aggregates),
+        )
 
-    @abstractmethod
     def with_median(self, column: str, name: str) -> Groups:
         """Repeat the exact median, the mean of the middle two for an even count, on each row."""
 
-    @abstractmethod
-    def with_next(self, place: str, column: str, name: str) -> Groups:
-        """Fetch a column from the row at the next ``place``; null for the group's last row."""
-
-
-class WholeGroups(Groups):
-    """Groups that are known to fit a task, so that one shuffle serves any number of windows."""
-
-    def with_running_sum(self, order: Order, amount: str | Column, name: str) -> Groups:
-        total = _running_sum(amount, self.by, order)
-        return replace(self, rows=self.rows.withColumn(name, total))
-
-    def with_stats(self, **aggregates: Column) -> Groups:
-        group = Window.partitionBy(*self.by)
-        stats = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-        return replace(self, rows=self.rows.withColumns(stats))
+        def by_counting(rows: DataFrame) -> DataFrame:
+            middle = _middle_values(rows, self.by, column)
+            return _join_aggregates(rows, middle, self.by, {name: F.avg(column)})
 
-    def with_median(self, column: str, name: str) -> Groups:
-        return self.with_stats(**{name: F.median(column)})
+        return self._add({name: F.median(column).over(Window.partitionBy(*self.by))}, by_counting)
 
     def with_next(self, place: str, column: str, name: str) -> Groups:
-        following = F.lead(column).over(Window.partitionBy(*self.by).orderBy(place))
-        return replace(self, rows=self.rows.withColumn(name, following))
-
-
-class SplitGroups(Groups):
-    """Groups of any size. No task sees more than its even share of the rows."""
-
-    def with_running_sum(self, order: Order, amount: str | Column, name: str) -> Groups:
-        # Range boundaries are sampled, so the slices are written down before they are read twice.
-        slices = SHUFFLE_PARTITIONS.of(self.rows.sparkSession)
-        ranged = self.rows.repartitionByRange(slices, *self.by, *order)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        piece = (*self.by, "_slice")
-
-        # Only a slice's first group can continue from an earlier slice: one carry each at most.
-        carries = (
-            sliced.groupBy(*piece)
-            .agg(F.sum(amount).alias("_total"))
-            .select(*piece, _running_sum("_total", self.by, ["_slice"], end=-1).alias("_carry"))
-            .where(F.col("_carry").isNotNull())
-        )
-        carried = join_on(sliced, F.broadcast(carries), piece, "left", nulls_match=True)
-        total = _running_sum(amount, piece, order) + F.zeroifnull("_carry")
-        return replace(self, rows=carried.withColumn(name, total).drop("_slice", "_carry"))
-
-    def with_stats(self, **aggregates: Column) -> Groups:
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self._attach(self.rows.groupBy(*self.by).agg(*named))
+        """Fetch a column from the row at the next ``place``; null for the group's last row."""
 
-    def with_median(self, column: str, name: str) -> Groups:
-        tally = self.rows.na.drop(subset=column).groupBy(*self.by, column).count()
-        positions = (
-            SplitGroups(materialize(tally), self.by)
-            .with_running_sum([column], "count", "through")
-            .with_stats(size=F.sum("count"))
-        )
-        middle = positions.rows.where("size BETWEEN 2 * (through - count) AND 2 * through")
-        return self._attach(middle.groupBy(*self.by).agg(F.avg(column).alias(name)))
+        def by_joining(rows: DataFrame) -> DataFrame:
+            rows = materialize(rows)
+            moved_up = rows.selectExpr(*self.by, f"{place} - 1 AS {place}", f"{column} AS {name}")
+            return join_on(rows, moved_up, [*self.by, place], "left", nulls_match=True)
 
-    def with_next(self, place: str, column: str, name: str) -> Groups:
-        rows = materialize(self.rows)
-        moved_up = rows.select(*self.by, (F.col(place) - 1).alias(place), F.col(column).alias(name))
-        joined = join_on(rows, moved_up, [*self.by, place], "left", nulls_match=True)
-        return replace(self, rows=joined)
+        following = F.lead(column).over(Window.partitionBy(*self.by).orderBy(place))
+        return self._add({name: following}, by_joining)
 
-    def _attach(self, per_group: DataFrame) -> Groups:
-        return replace(self, rows=lookup(self.rows, per_group, self.by, nulls_match=True))
+    def _add(self, windows: dict[str, Column], split: Callable[[DataFrame], DataFrame]) -> Groups:
+        oversized = None if self.oversized is None else split(self.oversized)
+        return Groups(self.by, self.fitting.withColumns(windows), oversized)
 
 
 def _running_sum(
@@ -130,3 +106,39 @@ def _running_sum(
 ) -> Column:
     frame = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     return F.sum(amount).over(frame)
+
+
+def _running_sum_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Order, amount: str | Column, name: str
+) -> DataFrame:
+    """Cut the sorted rows into even slices, sum within each, and carry the earlier totals over."""
+    # Range boundaries are sampled, so the slices are written down before they are read twice.
+    ranged = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), *by, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    piece = (*by, "_slice")
+
+    # Only a slice's first group can continue from an earlier slice: one carry per slice at most.
+    carries = (
+        sliced.groupBy(*piece)
+        .agg(F.sum(amount).alias("_total"))
+        .select(*piece, _running_sum("_total", by, ["_slice"], end=-1).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
+    carried = join_on(sliced, F.broadcast(carries), piece, "left", nulls_match=True)
+    total = _running_sum(amount, piece, order) + F.zeroifnull("_carry")
+    return carried.withColumn(name, total).drop("_slice", "_carry")
+
+
+def _join_aggregates(
+    rows: DataFrame, source: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return lookup(rows, source.groupBy(*by).agg(*named), by, nulls_match=True)
+
+
+def _middle_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Each group's one or two distinct values at the middle positions, found by running counts."""
+    tally = materialize(rows.na.drop(subset=column).groupBy(*by, column).count())
+    counted = _running_sum_in_slices(tally, by, [column], "count", "through")
+    sized = _join_aggregates(counted, tally, by, {"size": F.sum("count")})
+    return sized.where("size BETWEEN 2 * (through - count) AND 2 * through")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.operators.joins import lookup
+from wardlens.operators.groups import split_by_size
 from wardlens.runtime.scratch import materialize
-from wardlens.runtime.sizing import GROUP_ROWS, is_small
+from wardlens.runtime.sizing import SOLVER_ROWS, is_small
 
 
 def solve_groups(
@@ -20,26 +20,16 @@ def solve_groups(
     in_task: Callable[[pa.Table], pa.Table],
     with_joins: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Solve each group of non-null ``by`` columns in the cheapest way that its size allows.
+    """Solve each group in the cheapest way that its size allows.
 
-    Groups that fit a task are shuffled once and solved, many at a time, by ``in_task``. Larger
-    ones go to ``with_joins``, which pays a shuffle per step but has no size limit.
+    Groups that fit a task are shuffled once and solved, a bucket of them at a time, by ``in_task``.
+    Larger ones go to ``with_joins``, which pays a shuffle per step but has no size limit.
     """
     spark = rows.sparkSession
-    limit = GROUP_ROWS.of(spark)
-
-    def in_buckets(fitting: DataFrame, buckets: int = 1) -> DataFrame:
-        buckets = max(buckets, spark.sparkContext.defaultParallelism)
-        bucketed = fitting.withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
-        return bucketed.groupBy("_bucket").applyInArrow(lambda table: in_task(table), schema)
-
-    if is_small(rows):
-        return in_buckets(rows)
-    rows = materialize(rows)
-    oversized = materialize(rows.groupBy(*by).count().where(F.col("count") > limit))
-    oversized_rows = oversized.agg(F.sum("count")).first()[0] or 0
-    buckets = (rows.count() - oversized_rows) // limit + 1
-    if not oversized_rows:
-        return in_buckets(rows, buckets)
-    large = with_joins(materialize(lookup(rows, oversized, by, "left_semi")))
-    return in_buckets(lookup(rows, oversized, by, "left_anti"), buckets).unionByName(large)
+    fitting, oversized, buckets = rows, None, spark.sparkContext.defaultParallelism
+    if not is_small(rows):
+        fitting, oversized = split_by_size(rows, by, SOLVER_ROWS)
+        buckets += fitting.count() // SOLVER_ROWS.of(spark)
+    bucketed = fitting.withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
+    solved = bucketed.groupBy("_bucket").applyInArrow(lambda table: in_task(table), schema)
+    return solved if oversized is None else solved.unionByName(with_joins(materialize(oversized)))

@@ -9,10 +9,11 @@ from wardlens.runtime.sizing import is_small
 
 
 def colocated(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Prepare for an aggregate by a finer key than ``by``, followed by work on the ``by`` groups.
+    """Shuffle a small input by key up front, and leave a large one as it is.
 
-    A small input is shuffled once for both steps. A large one is left to shuffle twice, because
-    only so are the copies of a hot key combined before they travel.
+    A small file is a single split. This spreads its work over the cores, and serves all later
+    groupings by ``by`` or a finer key. A large input is parallel already, and the copies of its
+    hot keys must be combined before they travel.
     """
     return rows.repartition(*by) if is_small(rows) else rows
 

@@ -11,9 +11,12 @@ from wardlens.operators.reshape import colocated
 from wardlens.schemas import CELL, without
 
 
-def cell_values(observations: DataFrame, compared_along: str) -> DataFrame:
-    """The largest ``value`` of each cell, ready for grouping by all but one of its key columns."""
-    cells = colocated(observations, without(CELL, compared_along)).groupBy(*CELL)
+def cell_values(observations: DataFrame, compared_along: str, *carried: str) -> DataFrame:
+    """The largest ``value`` of each cell, ready for grouping by all but one of its key columns.
+
+    ``carried`` columns, which must follow from the cell, are kept.
+    """
+    cells = colocated(observations, without(CELL, compared_along)).groupBy(*CELL, *carried)
     return cells.agg(F.max("value").alias("value"))
 
 

@@ -34,26 +34,25 @@ def simplify_boundaries(features: DataFrame, tolerance: float = 0.05) -> DataFra
         .groupBy(*_RING)
         .agg(F.collect_list("vertex_at").alias("pins"))
     )
-    closed = F.expr("""transform(array_append(ring, ring[0]), (point, i) ->
-        struct(point.x AS x, point.y AS y, array_contains(pins, i % size(ring)) AS pinned))""")
+    closed = F.expr("array_append(ring, ring[0])")
     shapes = (
         rings.join(pins, list(_RING))
-        .withColumn("thin", thinned(closed, tolerance))
+        .select(*_RING, thinned(closed, F.col("pins"), tolerance).alias("ring"))
+        .repartition(*FEATURE)
+        .groupBy(*FEATURE, "polygon_at")
+        .agg(F.expr("sort_array(collect_list(struct(ring_at, ring))).ring AS polygon"))
         .groupBy(*FEATURE)
-        .agg(F.sort_array(F.collect_list(F.struct("polygon_at", "ring_at", "thin"))).alias("rings"))
+        .agg(F.expr("sort_array(collect_list(struct(polygon_at, polygon))).polygon AS polygons"))
     )
-    polygons = """transform(array_distinct(rings.polygon_at), polygon ->
-        filter(rings, ring -> ring.polygon_at = polygon).thin)"""
-    as_text = F.expr("if(geometry_type = 'Polygon', to_json(polygons[0]), to_json(polygons))")
+    thin = F.expr("if(geometry_type = 'Polygon', to_json(polygons[0]), to_json(polygons))")
     before = geometry.position_count(F.col("coordinates"))
     return (
         features.join(shapes, list(FEATURE), "left")
-        .withColumns({"polygons": F.expr(polygons), "positions_before": before})
-        .withColumn("coordinates", F.coalesce(as_text, "coordinates"))
+        .withColumns({"positions_before": before, "coordinates": F.coalesce(thin, "coordinates")})
         .selectExpr(
             *features.columns,
             "positions_before",
-            "coalesce(array_size(flatten(rings.thin)), positions_before) AS positions_after",
+            "coalesce(array_size(flatten(flatten(polygons))), positions_before) AS positions_after",
         )
     )
 

@@ -22,10 +22,10 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 def region_scores(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each region's ``code`` and ``score`` in each peer group; null if all cells are flagged."""
-    cells = cell_values(observations, compared_along="region")
     score = F.when(is_count(), per_100k("value")).otherwise(F.col("value"))
-    scored = in_populated_regions(cells, states).withColumn("score", score)
-    return scored.select(*PEER_GROUP, "region", "code", "score")
+    scored = in_populated_regions(observations, states).withColumn("value", score)
+    cells = cell_values(scored, "region", "code")
+    return cells.selectExpr(*PEER_GROUP, "region", "code", "value AS score")
 
 
 def member_scores(observations: DataFrame, states: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import labels
+from wardlens.operators.reshape import colocated
 from wardlens.schemas import CELL, SERIES
 
 # 2^14 registers give a standard error of 0.8 % in 8 to 16 KB per group.
@@ -26,14 +27,16 @@ def load_profile(observations: DataFrame) -> DataFrame:
 
 def duplicate_cells(observations: DataFrame) -> DataFrame:
     """Cells that were delivered more than once, and whether their copies disagree."""
-    cells = observations.groupBy(*CELL).agg(
+    copies = colocated(observations, CELL).groupBy(*CELL)
+    cells = copies.agg(
         F.count("*").alias("copies"),
         F.expr("count_if(value IS NULL) AS null_copies"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
-        F.expr(f"{_varies('value')} OR {_varies('value_flag')} AS conflict"),
+        # Comparing the flags by hash keeps this a hash aggregate; min of a text would sort.
+        F.expr(f"{_varies('value')} OR {_varies('xxhash64(value_flag)')} AS conflict"),
     )
     return cells.where("copies > 1")
 

@@ -15,16 +15,15 @@ from wardlens.schemas import CELL, without
 def region_totals(observations: DataFrame, states: DataFrame) -> DataFrame:
     """The national figure against the sum of the known regions."""
     listed = states.select("region", F.lit(True).alias("listed"))
-    cells = lookup(cell_values(observations.where(is_count()), "region"), listed, ["region"])
-    counted = cells.where(F.col("listed") | (F.col("region") == labels.NATION))
+    counts = lookup(observations.where(is_count()), listed, ["region"])
+    counted = counts.where(F.col("listed") | (F.col("region") == labels.NATION))
     return _reconcile(counted, "region", labels.NATION, part="region")
 
 
 def owner_totals(observations: DataFrame) -> DataFrame:
     """The figure for all hospitals against the sum of the owner types."""
     counts = observations.where(is_count() & F.col("dimension_1").isNotNull())
-    cells = cell_values(counts, "dimension_1")
-    return _reconcile(cells, "dimension_1", labels.ALL_OWNERS, part="owner")
+    return _reconcile(counts, "dimension_1", labels.ALL_OWNERS, part="owner")
 
 
 def derived_rates(observations: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -48,10 +47,11 @@ def derived_rates(observations: DataFrame, tolerance: float = 0.005) -> DataFram
     return rates.where("year IS NOT NULL").withColumn("status", status)
 
 
-def _reconcile(cells: DataFrame, axis: str, total_label: str, part: str) -> DataFrame:
+def _reconcile(counts: DataFrame, axis: str, total_label: str, part: str) -> DataFrame:
     """Compare the total along ``axis`` with its parts, allowing one part in a million."""
     groups = (
-        cells.withColumn("is_total", F.col(axis) == total_label)
+        cell_values(counts, compared_along=axis)
+        .withColumn("is_total", F.col(axis) == total_label)
         .groupBy(*without(CELL, axis))
         .agg(
             F.expr("bool_or(is_total) AS has_total"),

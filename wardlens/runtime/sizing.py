@@ -1,6 +1,5 @@
 """Size checks that choose between a direct plan and one that splits its hot keys."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ class Limit(NamedTuple):
 SMALL_INPUT_BYTES = Limit("spark.wardlens.smallInputBytes", 16 << 20)
 BROADCAST_BYTES = Limit("spark.wardlens.broadcastBytes", 64 << 20)
 GROUP_ROWS = Limit("spark.wardlens.groupRows", 200_000)
+SOLVER_ROWS = Limit("spark.wardlens.solverRows", 1_000_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 
@@ -47,9 +47,3 @@ def fits_broadcast(frame: DataFrame) -> bool:
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     size = frame.agg(F.sum(row_bytes)).first()[0] or 0
     return size < BROADCAST_BYTES.of(frame.sparkSession)
-
-
-def groups_fit_tasks(frame: DataFrame, by: Sequence[str]) -> bool:
-    """Measure the largest group of ``frame`` and compare it with what one task may be given."""
-    largest = frame.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    return largest <= GROUP_ROWS.of(frame.sparkSession)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.runtime.filesystem import SharedPath, listed_files
-from wardlens.runtime.sizing import is_small
 from wardlens.sources import unpacking
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -73,10 +72,3 @@ class FileKind:
 
 WORKBOOK_FILES = FileKind("xlsx", "workbook_id", {"publisher_id": "bigint", "edition": "int"})
 BOUNDARY_FILES = FileKind("json", "file_id", {"publisher_id": "bigint"})
-
-
-def spread(files: DataFrame, id_column: str) -> DataFrame:
-    """Deal a small archive out to all cores: it is a single split, yet slow to parse."""
-    if not is_small(files):
-        return files
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, id_column)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens import schemas
 from wardlens.operators.constraints import Constraints
+from wardlens.operators.reshape import colocated
 from wardlens.runtime.filesystem import SharedPath
 from wardlens.sources.versions import Version, VersionedFolder, Writer, parquet_writers
 
@@ -157,9 +158,10 @@ class Store(VersionedFolder):
 def observation_writer(rows: DataFrame) -> Writer:
     """Write one folder per table code, sorted so that readers can skip years and publishers.
 
-    There is no shuffle, so a table that holds most of the rows is written by all tasks.
+    A large input is not shuffled, so a table that holds most of it is written by all tasks.
     """
-    ordered = rows.sortWithinPartitions("table_code", "year", "publisher_id")
+    layout = ["table_code", "year"]
+    ordered = colocated(rows, layout).sortWithinPartitions(*layout, "publisher_id")
     return ordered.write.partitionBy("table_code").parquet
 
 
