@@ -7,11 +7,11 @@ import pytest
 
 from tests.builders import observations
 from tests.support import run_sql, tuples
+from wardlens.catalog import sql_statement
 from wardlens.plans.peers import queries as peers
 from wardlens.plans.peers.comparison import QUANTILES
 from wardlens.plans.quality import profiles
 from wardlens.plans.quality import queries as quality
-from wardlens.schemas import SERIES
 from wardlens.sources.tables import Tables
 
 
@@ -21,9 +21,7 @@ def by_key(statement: str, data_dir: str, key_length: int) -> dict:
 
 
 def test_quantiles_are_real_rates_at_nearly_the_right_rank(spark, data_dir):
-    statement = """SELECT table_code, dimension_1, dimension_2, measure, year,
-        list_sort(list(value * 1e5 / population)) FROM observations JOIN states USING (region)
-        WHERE unit = 'Anzahl' AND value IS NOT NULL AND population > 0 GROUP BY ALL"""
+    statement = sql_statement("sorted_rates")
     exact = by_key(statement, data_dir, 5)
     groups = peers.approx_value_quantiles(spark, data_dir).collect()
     assert len(groups) == len(exact)
@@ -36,9 +34,7 @@ def test_quantiles_are_real_rates_at_nearly_the_right_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    statement = f"""SELECT ['year', 'table', '', 'all'][grouping(table_code, year) + 1],
-        table_code, year, count(*), count(DISTINCT ({", ".join(SERIES)})), count(DISTINCT region)
-        FROM observations GROUP BY ROLLUP (table_code, year)"""
+    statement = sql_statement("exact_series_counts")
     exact = by_key(statement, data_dir, 3)
     scopes = quality.approx_series_counts(spark, data_dir).collect()
     assert {scope[:3]: scope.row_count for scope in scopes} == {k: v[0] for k, v in exact.items()}
@@ -53,8 +49,7 @@ def test_series_that_differ_only_in_where_the_null_is_count_apart(spark):
 
 
 def test_audit_sample_is_stratified_even_and_repeatable(spark, data_dir):
-    statement = """SELECT publisher_id, table_code, value IS NULL, list(id ORDER BY id)
-        FROM observations GROUP BY ALL"""
+    statement = sql_statement("sample_strata")
     strata = {key: ids for key, (ids,) in by_key(statement, data_dir, 3).items()}
     sample = quality.audit_sample(spark, data_dir).collect()
     drawn = Counter(row[1:4] for row in set(sample))

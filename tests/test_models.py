@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tests import brute_force, builders
 from tests.support import run_sql, tuples
 from wardlens import labels
-from wardlens.catalog import sql_statements
+from wardlens.catalog import sql_statement
+from wardlens.operators.fitting import least_squares
 from wardlens.plans.models import nowcast, queries, staffing, typology
 from wardlens.sources.tables import Tables, local_table
 from wardlens.sources.versions import VersionedFolder
 
-STATEMENTS = sql_statements()
 KEY = ["publisher_id", "region"]
 
 
@@ -24,16 +24,13 @@ def as_pandas(frame):
 
 @pytest.fixture(scope="module")
 def yearly_totals(data_dir):
-    statement = f"""FROM ({STATEMENTS["pivot_measures"]}) SEMI JOIN states USING (region)
-        WHERE dimension_1 = '{labels.ALL_OWNERS}' ORDER BY publisher_id, region, year"""
-    return run_sql(statement, data_dir).to_pandas().set_index(KEY)
+    statement = sql_statement("yearly_totals")
+    return run_sql(statement, data_dir).to_pandas().sort_values([*KEY, "year"]).set_index(KEY)
 
 
 @pytest.fixture(scope="module")
 def profiles(data_dir):
-    statement = f"""SELECT publisher_id, region, {", ".join(typology.FEATURES)}
-        FROM ({STATEMENTS["capacity_by_state"]})
-        JOIN ({STATEMENTS["staffing_by_state"]}) USING (publisher_id, region)"""
+    statement = sql_statement("supply_features")
     features = run_sql(statement, data_dir).to_pandas().set_index(KEY).sort_index()
     logs = np.log(features[(features > 0).all(axis=1)])
     return (logs - logs.mean()) / logs.std(ddof=0)
@@ -74,9 +71,15 @@ def test_staffing_model_expects_nothing_if_the_fit_is_not_unique(spark, tmp_path
     assert tuples(result) == [(1, "Bremen", 9.0, None, None)]
 
 
+def test_a_constant_feature_is_noticed_despite_the_noise_of_long_sums(spark):
+    rows = spark.range(1, 500_000, 1, 1).selectExpr("ln(id) AS x", "ln(73.3d) AS constant")
+    assert not least_squares(rows, "2 * x", ["x", "constant"]).is_unique
+    assert least_squares(rows, "2 * x", ["x"]).is_unique
+
+
 def test_nowcast_beats_carrying_the_last_figure_forward(spark, data_dir, yearly_totals):
     result = as_pandas(queries.nowcast_utilization(spark, data_dir))
-    capacity = run_sql(STATEMENTS["capacity_by_state"], data_dir).to_pandas().set_index(KEY)
+    capacity = run_sql(sql_statement("capacity_by_state"), data_dir).to_pandas().set_index(KEY)
     assert result.actual_pct.equals(capacity.utilization_pct.sort_index())
     assert result.predicted_pct.between(0, 100).all()
     carried = yearly_totals[yearly_totals.year < 2023].utilization_pct.groupby(KEY).last()
@@ -143,9 +146,7 @@ def test_constant_features_carry_no_weight(spark, tmp_path):
 
 
 def test_rake_ward_beds(spark, data_dir):
-    statement = """SELECT publisher_id, region, year, dimension_1, dimension_2, max(value)
-        FROM observations WHERE table_code = '23111-05' AND measure = 'Betten nach Stationsart'
-        AND value > 0 AND dimension_1 IS NOT NULL AND dimension_2 IS NOT NULL GROUP BY ALL"""
+    statement = sql_statement("ward_beds")
     regions = defaultdict(lambda: defaultdict(dict))
     for row in run_sql(statement, data_dir).to_pylist():
         publisher, region, year, owner, ward, beds = row.values()

@@ -3,6 +3,7 @@
 import csv
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.builders import observations, states
 from tests.support import tuples
 from wardlens.operators.constraints import ConstraintError
 from wardlens.plans.ingest.jobs import describe_store
-from wardlens.runtime.scratch import scratch_folder, scratch_scope, shared_root
+from wardlens.runtime.scratch import Iteration, scratch_folder, scratch_scope, shared_root
 from wardlens.sources.exports import csv_writer, json_writer, read_csv, read_json
 from wardlens.sources.named_sql import run_named_query
 from wardlens.sources.store import Store
@@ -132,3 +133,19 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
     assert lasting.parent == Path(shared_root(spark).removeprefix("file:"))
+
+
+def test_an_iteration_keeps_only_its_last_step(spark):
+    iteration, made = Iteration(), []
+    with scratch_scope():
+        for _ in range(3):
+            with iteration.step():
+                made.append(Path(scratch_folder(spark, "test").removeprefix("file:")))
+        assert [folder.exists() for folder in made] == [False, False, True]
+    assert not made[-1].exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,12 +1,15 @@
 """Merging corrections, editions and register entries into a store, more than once."""
 
+from datetime import date
+
 import pytest
 
 from tests import builders
 from tests.builders import HEADER, revision, revisions
-from tests.support import tuples
+from tests.support import table, tuples
 from wardlens.plans.upkeep import editions, register
 from wardlens.plans.upkeep.revisions import QUARANTINE, apply_revisions
+from wardlens.schemas import REGION_REGISTER
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables
 
@@ -73,6 +76,31 @@ def test_an_edition_replaces_its_slices_and_a_second_load_adds_nothing(spark, st
     assert twice[:4] == once[:4] and [value for _, value in twice] == [value for _, value in once]
 
 
+def test_the_id_of_a_withdrawn_cell_is_not_given_out_again(spark, store):
+    last_cell = {"table_code": "23111-01"}
+    apply_revisions(store, revisions(spark, [revision(1, 0, action="withdraw", **last_cell)]))
+    delivery = builders.sheet_rows(spark, {"csv-23111-14": [["Gebiet", "Wert"], ["Bayern", 6]]})
+    editions.reload_latest_edition(store, delivery)
+    apply_revisions(store, revisions(spark, [revision(2, 1, value=5.0, **last_cell)]))
+    store.compact()
+    assert tuples(store.observations(), "id", "value") == [(n, n) for n in range(1, 7)]
+    assert len(store.current().paths("observations")) == 1
+
+
+def test_regions_that_lack_an_attribute_are_listed_apart(spark, tmp_path):
+    rows = [
+        {"region": "A", "code": "old", "name_en": "A", "population": 5},
+        {"region": "A", "code": "new", "as_of": date(2010, 1, 1)},
+        {"region": "A", "population": 0},
+        {"region": "B", "name_en": "B"},
+    ]
+    entries = table(spark, REGION_REGISTER, [{"entry_id": n, **row} for n, row in enumerate(rows)])
+    assert tuples(register.build_dimension(entries, str(tmp_path))) == [("A", "new", "A", 0, None)]
+    stored = Store(spark, str(tmp_path)).current()
+    incomplete = stored.read("incomplete_regions", "region string, lacks array<string>")
+    assert tuples(incomplete) == [("B", ["code", "population"])]
+
+
 def test_merging_the_register_again_changes_nothing(spark, data_dir, tmp_path):
     store = Store(spark, str(tmp_path), seed=data_dir)
     entries = Tables(spark, data_dir).region_register

@@ -12,14 +12,14 @@ from tests import brute_force
 from tests.builders import HEADER, bed_workbook, xlsx
 from tests.support import assert_same, run_sql, tuples
 from wardlens import schemas
-from wardlens.catalog import all_queries, sql_statements
+from wardlens.catalog import all_queries, sql_statement
 from wardlens.plans.ingest.jobs import load_workbooks
 from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.store import LoadCounts, Store
 from wardlens.sources.tables import federal_states
 from wardlens.sources.workbooks import UNREADABLE_FILES, decode_workbooks, sheet_cells
 
-QUERIES, STATEMENTS = all_queries(), sql_statements()
+QUERIES = all_queries()
 
 STYLES = r"""<numFmts>
     <numFmt numFmtId="164" formatCode="[$-407]dd\.mm\.yyyy hh:mm"/>
@@ -129,7 +129,7 @@ def delivered_observations(spark, data_dir, delivered_cells) -> pa.Table:
         rows[key][column - 1] = (text, number)
     columns = [*zip(*rows), list(rows.values())]
     sheet_rows = pa.table(columns, schema=to_arrow_schema(StructType.fromDDL(schemas.SHEET_ROWS)))
-    return run_sql(STATEMENTS["ingest_observations"], data_dir, sheet_rows=sheet_rows)
+    return run_sql(sql_statement("ingest_observations"), data_dir, sheet_rows=sheet_rows)
 
 
 def test_workbook_scan(spark, data_dir, delivered_cells):
@@ -142,17 +142,12 @@ def test_ingest_workbooks(spark, data_dir, delivered_observations):
 
 
 def test_stream_workbook_ingest(spark, data_dir, delivered_observations):
-    statement = """SELECT workbook_id, table_code, publisher_id, count(*) AS stored_rows,
-        count(value) AS numeric_rows, max(value) AS max_value FROM observations GROUP BY ALL"""
+    statement = sql_statement("rows_by_workbook")
     expected = run_sql(statement, data_dir, observations=delivered_observations)
     assert_same(QUERIES["stream_workbook_ingest"](spark, data_dir), expected)
 
 
 def test_workbooks_to_report(spark, data_dir, delivered_observations):
     result = QUERIES["workbooks_to_report"](spark, data_dir)
-    statement = f"""SELECT {", ".join(result.columns)}
-        FROM (SELECT publisher_id, count(*) AS loaded_rows, count(value_flag) AS flagged_rows
-              FROM observations GROUP BY ALL)
-        LEFT JOIN ({STATEMENTS["trend_findings"]}) USING (publisher_id)
-        LEFT JOIN ({STATEMENTS["regional_findings"]}) USING (publisher_id)"""
+    statement = sql_statement("loaded_findings")
     assert_same(result, run_sql(statement, data_dir, observations=delivered_observations))

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from importlib.resources import files
 
@@ -26,22 +27,29 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_statements() -> dict[str, str]:
-    """A DuckDB statement over the input tables for each query that has a ``sql/<name>.sql``.
+    """The ``sql_statement`` of each query whose whole result SQL can state."""
+    return {name: sql_statement(name) for name in all_queries() if name in _sql_files()}
+
+
+def sql_statement(name: str) -> str:
+    """The file ``sql/<name>.sql`` as one DuckDB statement over the input tables.
 
     A file builds on the others named in its ``-- uses:`` lines, which become its CTEs.
     """
-    texts = {
+    parts = dict.fromkeys(_with_used(name))
+    ctes = ",\n".join(f"{part} AS (\n{_sql_files()[part]})" for part in parts)
+    return f"WITH {ctes}\nSELECT * FROM {name}"
+
+
+def _with_used(name: str) -> list[str]:
+    used = " ".join(re.findall(r"^-- uses:(.*)", _sql_files()[name], re.MULTILINE)).split()
+    return [*(needed for other in used for needed in _with_used(other)), name]
+
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _PACKAGES
         for file in (files(package) / "sql").iterdir()
     }
-
-    def with_used(name: str) -> list[str]:
-        used = " ".join(re.findall(r"^-- uses:(.*)", texts[name], re.MULTILINE)).split()
-        return [*(needed for other in used for needed in with_used(other)), name]
-
-    def statement(name: str) -> str:
-        ctes = ",\n".join(f"{used} AS (\n{texts[used]})" for used in dict.fromkeys(with_used(name)))
-        return f"WITH {ctes}\nSELECT * FROM {name}"
-
-    return {name: statement(name) for name in all_queries() if name in texts}

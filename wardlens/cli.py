@@ -40,7 +40,7 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
-    """Append the workbooks that have arrived since the last call to the store."""
+    """Append to the store the workbooks that no earlier ``follow`` has seen."""
     follow_workbooks(args.workbooks, Store(spark, args.store), every=args.every).awaitTermination()
 
 
@@ -50,6 +50,11 @@ def revise(spark: SparkSession, args: Arguments) -> None:
     apply_revisions(Store(spark, args.store), feed)
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that ``follow`` leaves in the store."""
+    Store(spark, args.store).compact()
+
+
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the result tables, findings and chart datasets of a store."""
     return publish_report(spark, args.store, args.output, _boundaries(spark, args))
@@ -98,6 +103,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     load: "workbooks store --states",
     follow: "workbooks store --every",
     revise: "revisions store",
+    compact: "store",
     report: "store output --boundaries --save",
     run: "workbooks store output --states --save",
     dashboard: "exports views --states --boundaries --save",

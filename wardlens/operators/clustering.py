@@ -57,10 +57,12 @@ class _Points:
         return centres, sum(row[2] for row in clusters) / max(1, sum(row[3] for row in clusters))
 
     def nearest(self, centres: Centres) -> str:
+        """A struct of the ``squared`` distance to the nearest centre and that centre's ``id``."""
         options = [f"struct({self._to(at)} AS squared, {n} AS id)" for n, at in centres.items()]
         return f"array_min(array({', '.join(options)}))"
 
     def to_own_centre(self, assigned: str, centres: Centres) -> str:
+        """The squared distance to the centre of the assigned cluster."""
         ids = range(max(centres) + 1)
         squares = [self._to(centres[n]) if n in centres else "NULL" for n in ids]
         return f"array({', '.join(squares)})[{assigned}]"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Below this share of the largest eigenvalue, a direction holds nothing but summation noise.
-_SINGULAR = 1e-13
+_SINGULAR = 1e-10
 
 
 class LinearModel(NamedTuple):

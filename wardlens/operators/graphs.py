@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.operators import kernels
 from wardlens.operators.iterative import solve_groups
 from wardlens.operators.joins import lookup
-from wardlens.runtime.scratch import materialize
+from wardlens.runtime.scratch import Iteration, materialize
 
 NODE = ("graph", "node")
 AREA = ("graph", "component")
@@ -76,20 +76,28 @@ def _components_by_stars(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), so a long chain takes logarithmically many steps.
     """
-    links = edges.where("neighbour < node")
+    iteration, links = Iteration(), edges.where("neighbour < node")
     while not _are_stars(links):
-        upward = lookup(_reversed(links), _smallest_neighbours(links), NODE)
-        rewired = upward.selectExpr("graph", "neighbour", "coalesce(smallest, node)")
-        links = materialize(rewired.toDF(*NODE, "neighbour").distinct())
-
-        downward = lookup(links, _smallest_neighbours(links), NODE)
-        moved = "if(neighbour = smallest, node, neighbour)"
-        rewired = downward.selectExpr("graph", moved, "smallest")
-        links = materialize(rewired.toDF(*NODE, "neighbour").distinct())
+        with iteration.step():
+            links = _small_star(_large_star(links))
     nodes = edges.select(*NODE).distinct().join(links, list(NODE), "left")
     return nodes.select(*NODE, F.coalesce("neighbour", "node").alias("component"))
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it. Links point downward."""
+    upward = lookup(_reversed(links), _smallest_neighbours(links), NODE)
+    rewired = upward.selectExpr("graph", "neighbour", "coalesce(smallest, node)")
+    return materialize(rewired.toDF(*NODE, "neighbour").distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    downward = lookup(links, _smallest_neighbours(links), NODE)
+    rewired = downward.selectExpr("graph", "if(neighbour = smallest, node, neighbour)", "smallest")
+    return materialize(rewired.toDF(*NODE, "neighbour").distinct())
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("graph", "neighbour AS node", "node AS neighbour")
 
@@ -146,19 +154,11 @@ def _conjugate_gradients(edges: DataFrame) -> DataFrame:
         *NODE, "degree", "0d AS estimate", "known_sum / scale AS residual", "0d AS direction"
     )
     error = previous = _total(state, "residual * residual / degree")
-    goal = error * kernels.RESIDUAL_DROP
+    iteration, goal = Iteration(), error * kernels.RESIDUAL_DROP
     while error > goal:
         direction = F.expr("residual / degree") + error / previous * F.col("direction")
-        state = state.withColumn("direction", direction)
-        pulls = (
-            lookup(inner, state.select(*NODE, "direction"), NODE, "inner")
-            .groupBy("graph", F.col("neighbour").alias("node"))
-            .agg(F.sum("direction").alias("pull"))
-        )
-        effect = F.expr("degree * direction - zeroifnull(pull)")
-        state = materialize(
-            state.join(pulls, list(NODE), "left").withColumn("effect", effect).drop("pull")
-        )
+        with iteration.step():
+            state = materialize(_with_effect(state.withColumn("direction", direction), inner))
         step = error / _total(state, "direction * effect")
         state = state.withColumns(
             {
@@ -174,5 +174,16 @@ def _conjugate_gradients(edges: DataFrame) -> DataFrame:
     )
 
 
+def _with_effect(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Multiply the nodes' ``direction`` by the graph Laplacian."""
+    pulls = (
+        lookup(edges, state.select(*NODE, "direction"), NODE, "inner")
+        .groupBy("graph", F.col("neighbour").alias("node"))
+        .agg(F.sum("direction").alias("pull"))
+    )
+    effect = F.expr("degree * direction - zeroifnull(pull)")
+    return state.join(pulls, list(NODE), "left").withColumn("effect", effect).drop("pull")
+
+
 def _total(rows: DataFrame, expression: str) -> float:
     return rows.agg(F.sum(F.expr(expression))).first()[0] or 0.0

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wardlens.runtime.scratch import reusable
 from wardlens.runtime.sizing import SHUFFLE_PARTITIONS, fits_broadcast, is_small
 
-# Bounds the number of hot keys as well as the copies made of each one's dimension rows.
-_MAX_SALTS = 1000
+_MAX_HOT_KEYS = 1000
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
 _MAX_FILTER_VALUES = 1000
 
 
@@ -69,9 +70,9 @@ def _salted(
     The salt is the fact's input partition. A hash of the row would keep identical rows together,
     and a random number would change when a lost task is run again.
     """
-    salts = max(2, min(SHUFFLE_PARTITIONS.of(facts.sparkSession), _MAX_SALTS))
+    salts = SHUFFLE_PARTITIONS.of(facts.sparkSession) * _SALTS_PER_TASK
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in on])
-    is_hot = _is_frequent(facts, key_hash, share=1 / salts)
+    is_hot = _is_frequent(facts, key_hash, share=1 / min(salts, _MAX_HOT_KEYS))
     fact_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (

@@ -43,12 +43,14 @@ def _roots(size: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
 
 
 def components(edges: pa.Table) -> pa.Table:
+    """``graphs.connected_components`` for one bucket of graphs."""
     nodes, tails, heads = _index_edges(edges, edges["neighbour"])
     smallest = nodes["node"].take(_roots(len(nodes), tails, heads))
     return nodes.select(["graph", "node"]).append_column("component", smallest)
 
 
 def nearest_sources(edges: pa.Table) -> pa.Table:
+    """``graphs.nearest_sources`` for one bucket of graphs, by breadth-first search."""
     nodes, tails, heads = _index_edges(edges, edges["neighbour"])
     neighbours = heads[np.argsort(tails)].tolist()
     starts = [0, *np.bincount(tails).cumsum().tolist()]
@@ -72,6 +74,7 @@ def nearest_sources(edges: pa.Table) -> pa.Table:
 
 
 def harmonic_values(edges: pa.Table) -> pa.Table:
+    """``graphs.harmonic_values`` for one bucket of graphs or of connected areas."""
     is_known = pc.is_valid(edges["known"])
     unknown_or_self = pc.if_else(is_known, edges["node"], edges["neighbour"])
     nodes, tails, heads = _index_edges(edges, unknown_or_self)
@@ -104,6 +107,7 @@ def harmonic_values(edges: pa.Table) -> pa.Table:
 
 
 def raked(cells: pa.Table, by: Sequence[str], sweeps: int) -> pa.Table:
+    """``raking.rake`` for one bucket of tables."""
     table = pa.chunked_array([_dense_ids(*cells.select(by).columns)])
     margins = [
         (_dense_ids(table, cells[side]), cells[f"{side}_target"].to_numpy())

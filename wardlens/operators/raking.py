@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.operators import kernels
 from wardlens.operators.iterative import solve_groups
 from wardlens.operators.joins import lookup
-from wardlens.runtime.scratch import materialize
+from wardlens.runtime.scratch import Iteration, materialize
 
 
 def rake(cells: DataFrame, by: Sequence[str], sweeps: int) -> DataFrame:
@@ -22,13 +22,13 @@ def rake(cells: DataFrame, by: Sequence[str], sweeps: int) -> DataFrame:
     result = [*by, "row", "column", "start", "estimate"]
 
     def with_joins(large: DataFrame) -> DataFrame:
-        fitted = large.withColumn("estimate", F.col("start"))
+        iteration, fitted = Iteration(), large.withColumn("estimate", F.col("start"))
         for side in ("row", "column") * sweeps:
             sums = fitted.groupBy(*by, side).agg(F.sum("estimate").alias("line_sum"))
-            scaled = lookup(fitted, sums, [*by, side]).withColumn(
-                "estimate", F.expr(f"estimate / line_sum * {side}_target")
-            )
-            fitted = materialize(scaled.drop("line_sum"))
+            estimate = F.expr(f"estimate / line_sum * {side}_target")
+            with iteration.step():
+                scaled = lookup(fitted, sums, [*by, side]).withColumn("estimate", estimate)
+                fitted = materialize(scaled.drop("line_sum"))
         return fitted.select(*result)
 
     return solve_groups(

@@ -35,14 +35,40 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the scratch folders made inside the block, so that a stream does not pile them up."""
-    made_in_scope: list[TemporaryFolder] = []
-    token = _scope.set(made_in_scope)
+    with _tracking() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.discard()
+
+
+class Iteration:
+    """Scratch space for a loop in which each step reads only what the step before it wrote."""
+
+    def __init__(self) -> None:
+        self._previous: list[TemporaryFolder] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Run one step, then discard the tables of the one before."""
+        with _tracking() as made:
+            yield
+        for folder in self._previous:
+            folder.discard()
+        self._previous = made
+        if (enclosing := _scope.get()) is not None:
+            enclosing += made
+
+
+@contextmanager
+def _tracking() -> Iterator[list[TemporaryFolder]]:
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
-        for folder in made_in_scope:
-            folder.discard()
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -45,6 +45,7 @@ class Store(VersionedFolder):
         self._seed = seed or self.root
 
     def observations(self) -> DataFrame:
+        """The fact table as it is now. Later changes do not show in the returned DataFrame."""
         reader = self.spark.read.schema(schemas.STORED_OBSERVATIONS)
         version = self.current()
         if "observations" not in version.folders:
@@ -56,15 +57,18 @@ class Store(VersionedFolder):
         return rows.withColumn("table_code", F.coalesce("table_code", F.lit("")))
 
     def states(self) -> DataFrame:
+        """The region dimension as it is now."""
         paths = self.current().paths("states") or [self._seed_path("states")]
         return self.spark.read.schema(schemas.STATES).parquet(*paths)
 
     def last_id(self) -> int:
-        """The highest id in use, or 0. A run of appends keeps it on record and scans nothing."""
-        version = self.current()
-        if (noted := version.notes.get("append", {})).get("version") == version.number:
-            return noted["last_id"]
-        return self.observations().agg(F.max("id")).first()[0] or 0
+        """The highest id given out since the last load, even if its row is gone; else 0."""
+        noted = self.current().notes.get("last_id")
+        return _highest_id(self.observations()) if noted is None else noted
+
+    def reserve_ids(self, draft: Version, rows: DataFrame) -> None:
+        """Record that the ids of ``rows``, and all given out before, must not be used again."""
+        draft.notes["last_id"] = max(self.last_id(), _highest_id(rows))
 
     def holds_load_of(self, source: str) -> bool:
         """Whether the last change to the store was a finished ``load`` from ``source``."""
@@ -84,7 +88,10 @@ class Store(VersionedFolder):
         """
         writers = {"observations": observation_writer(observations), **parquet_writers(side_tables)}
         given = OBSERVATION_RULES.enforce(
-            observations, F.count("*").alias("rows"), F.count("value").alias("numeric")
+            observations,
+            F.count("*").alias("rows"),
+            F.count("value").alias("numeric"),
+            F.max("id").alias("last_id"),
         )
         if states is not None:
             STATE_RULES.enforce(states)
@@ -93,6 +100,7 @@ class Store(VersionedFolder):
             draft.folders.update({name: [] for name in draft.folders if name != "states"})
             draft.replace(**writers)
             draft.notes["load"] = {"source": source, "version": draft.number}
+            draft.notes["last_id"] = given.last_id or 0
         stored = self.observations().count()
         counts = LoadCounts(given.rows, given.numeric, given.rows - given.numeric, stored)
         log.info("Loaded %s: %s", self.root, counts)
@@ -108,11 +116,16 @@ class Store(VersionedFolder):
 
     def append(self, draft: Version, observations: DataFrame, **side_tables: DataFrame) -> None:
         """Add observations numbered on from ``last_id``, and add rows to the ``side_tables``."""
-        last_id = observations.agg(F.max("id")).first()[0] or self.last_id()
+        self.reserve_ids(draft, observations)
         draft.append(observations=observation_writer(observations), **parquet_writers(side_tables))
-        draft.notes["append"] = {"last_id": last_id, "version": draft.number}
+
+    def compact(self) -> None:
+        """Rewrite the observations into one folder, after many appends have left small files."""
+        with self.next_version() as draft:
+            draft.replace(observations=observation_writer(self.observations()))
 
     def replace_states(self, states: DataFrame) -> None:
+        """Check the dimension, then replace the stored one."""
         STATE_RULES.enforce(states)
         self.publish(states=states.write.parquet)
 
@@ -168,3 +181,7 @@ def observation_writer(rows: DataFrame) -> Writer:
 def table_codes_of(rows: DataFrame) -> set[str]:
     """The partitions that ``rows`` belong to: as many values as the store has folders for them."""
     return {row.table_code for row in rows.select("table_code").distinct().collect()}
+
+
+def _highest_id(rows: DataFrame) -> int:
+    return rows.agg(F.max("id")).first()[0] or 0

@@ -22,34 +22,42 @@ class Tables:
 
     @cached_property
     def observations(self) -> DataFrame:
+        """The long fact table: one row per delivered value cell, repeats included."""
         return self._read("observations", schemas.OBSERVATIONS)
 
     @cached_property
     def states(self) -> DataFrame:
+        """The regions by exact label, with code, English name and population."""
         return self._read("states", schemas.STATES)
 
     @cached_property
     def workbooks(self) -> DataFrame:
+        """An archive of delivered .xlsx files, one per row."""
         return self._read("workbooks", schemas.WORKBOOKS)
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
+        """Deliveries that came as cells instead of files, one sheet row per row."""
         return self._read("sheet_rows", schemas.SHEET_ROWS)
 
     @cached_property
     def boundary_files(self) -> DataFrame:
+        """An archive of GeoJSON files, whose features are named by region label."""
         return self._read("boundary_files", schemas.BOUNDARY_FILES)
 
     @cached_property
     def revisions(self) -> DataFrame:
+        """Corrections that set or withdraw a cell, each delivered at least once."""
         return self._read("revisions", schemas.REVISIONS)
 
     @cached_property
     def region_register(self) -> DataFrame:
+        """Dated entries that each give some attribute of a region."""
         return self._read("region_register", schemas.REGION_REGISTER)
 
     @cached_property
     def measure_catalog(self) -> DataFrame:
+        """The expected measure labels of each table, with their plausible ranges."""
         return self._read("measure_catalog", schemas.MEASURE_CATALOG)
 
 

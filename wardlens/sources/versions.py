@@ -65,6 +65,7 @@ class VersionedFolder:
         self.root = root.rstrip("/")
 
     def current(self) -> Version:
+        """The last published version; an empty version 0 if there is none."""
         names = self._version_files()
         saved = json.loads(self._path(names[-1]).read_text()) if names else {}
         return Version(self.spark, self.root, **saved)

@@ -86,6 +86,7 @@ def track_capacity(
 
 
 def read_capacity(folder: VersionedFolder) -> DataFrame:
+    """The capacity table as of the last finished batch."""
     return _CAPACITY.read(folder.current()).where("place IS NOT NULL")
 
 
@@ -117,4 +118,5 @@ def raise_alerts(
 
 
 def read_alerts(folder: VersionedFolder) -> DataFrame:
+    """All alerts raised so far."""
     return folder.current().read("alerts", ALERTS)

@@ -60,6 +60,7 @@ class KeyedTable:
     totals: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, version: Version) -> DataFrame:
+        """One row per key."""
         rows = version.read(self.name, f"{self.schema}, written_in bigint")
         columns = rows.columns[:-1]
         combined = [self._combined(column) for column in columns if column not in self.key]
