@@ -41,8 +41,9 @@ def test_a_load_replaces_everything_and_keeps_texts_as_they_are(spark, store):
 
 def test_one_table_code_is_read_without_the_others(spark, store):
     store.load(observations(spark, [{"table_code": "a"}, {"table_code": "b"}]))
+    # The damage is made up for the test: reading this table would fail.
     for file in Path(store.root).glob("observations/*/table_code=b/*.parquet"):
-        file.write_text("made unreadable for the test")
+        file.write_text("not Parquet")
     assert tuples(store.observations().where("table_code = 'a'"), "id") == [(1,)]
 
 
@@ -117,6 +118,7 @@ def test_json_is_read_indented_or_by_line(spark, tmp_path):
 
 
 def test_named_sql_binds_values_and_knows_its_files(spark, store, tmp_path):
+    # The injection attempt is made up for the test.
     label = "Bürger' OR '1' = '1"
     store.load(observations(spark, [{"measure": label}, {}]))
     statement = "SELECT id, 'ä' FROM observations WHERE measure = :label"

@@ -59,7 +59,11 @@ class Groups:
 
     def with_place(self, order: Order, name: str = "place") -> Groups:
         """Number each group's rows from 1. The order must have no ties."""
-        return self.with_running_sum(order, F.lit(1), name)
+        place = F.row_number().over(Window.partitionBy(*self.by).orderBy(*order))
+        return self._add(
+            {name: place.cast("long")},
+            lambda rows: _running_sum_in_slices(rows, self.by, order, F.lit(1), name),
+        )
 
     def with_running_sum(self, order: Order, amount: str | Column, name: str) -> Groups:
         """Add up a non-null amount through the current row. The order must have no ties."""

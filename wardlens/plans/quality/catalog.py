@@ -49,8 +49,8 @@ def indicator_coverage(
         )
     )
     checklist = catalog.agg(F.collect_list("measure_id")).scalar()
-    publishers = observations.select("publisher_id").distinct().withColumn("checklist", checklist)
-    expected = publishers.select("publisher_id", F.explode("checklist").alias("measure_id"))
+    publishers = observations.select("publisher_id").distinct()
+    expected = publishers.select("publisher_id", F.explode(checklist).alias("measure_id"))
     status = F.expr("""CASE
         WHEN all_rows = 0 THEN 'absent' WHEN numeric_rows = 0 THEN 'all_flagged' ELSE 'present'
     END""")

@@ -10,6 +10,7 @@ from wardlens import labels
 from wardlens.functions.spelling import fold_label
 from wardlens.operators.constraints import Constraints
 from wardlens.operators.joins import lookup
+from wardlens.operators.reshape import with_computed_once
 from wardlens.runtime.scratch import reusable
 from wardlens.sources.store import OBSERVATION_RULES, STATE_RULES
 from wardlens.sources.versions import save_tables
@@ -38,7 +39,7 @@ def region_label_repair(observations: DataFrame, states: DataFrame) -> DataFrame
     used = observations.where(F.col("region") != labels.NATION).groupBy("region").count()
     unknown = used.join(states, "region", "left_anti").withColumn("folded", fold_label("region"))
     spellings = (
-        states.withColumn("folded", fold_label("region"))
+        with_computed_once(states, "folded", fold_label("region"))
         .groupBy("folded")
         .agg(F.count("*").alias("candidates"), F.min("region").alias("candidate"))
     )

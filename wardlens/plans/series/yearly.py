@@ -1,10 +1,10 @@
 """Analyses of every yearly series in the store.
 
-Each starts by reducing repeated cells to one row per series and year. A series is then no longer
-than the calendar, so a window over it is safe however many copies were delivered.
+Repeated cells are reduced to one row per series and year before any window. A series is then no
+longer than the calendar, so it fits a task however many copies were delivered.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens import labels
@@ -28,15 +28,18 @@ def known_values(observations: DataFrame) -> DataFrame:
 
 def period_endpoints(observations: DataFrame) -> DataFrame:
     """Each series' first and last year and the change between them. No other year steps in."""
-    ends = (
-        yearly_values(observations)
-        .groupBy(*SERIES)
-        .agg(
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.min_by("value", "year").alias("first_value"),
-            F.max_by("value", "year").alias("last_value"),
-        )
+    # Structs compare by year first and put a null value lowest, so one aggregate finds both ends.
+    series = colocated(observations.where("year IS NOT NULL"), SERIES).groupBy(*_hash_first(SERIES))
+    extremes = series.agg(
+        F.expr("max(struct(-bigint(year), value, year)) AS earliest"),
+        F.expr("max(struct(year, value)) AS latest"),
+    )
+    ends = extremes.selectExpr(
+        *SERIES,
+        "earliest.year AS first_year",
+        "latest.year AS last_year",
+        "earliest.value AS first_value",
+        "latest.value AS last_value",
     )
     difference = round_half_even("last_value", 1) - round_half_even("first_value", 1)
     return ends.withColumn("absolute_change", difference).withColumns(
@@ -98,19 +101,16 @@ def fill_gaps(observations: DataFrame, max_span: int = 5) -> DataFrame:
 
 def value_outliers(observations: DataFrame, factor: float = 5.0) -> DataFrame:
     """Levels more than ``factor`` times above or below the positive median of their series."""
-    series = (
-        known_values(observations.where(is_level()))
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("value", "year"))).alias("years"))
-        .where(F.size("years") >= MIN_YEARS)
+    series = Window.partitionBy(*_hash_first(SERIES))
+    years = known_values(observations.where(is_level())).withColumns(
+        {"median_value": F.median("value").over(series), "points": F.count("*").over(series)}
     )
-    median = "(years[int((size(years) - 1) / 2)].value + years[int(size(years) / 2)].value) / 2"
-    years = series.selectExpr(*SERIES, f"{median} AS median_value", "inline(years)")
     value, median_value = F.col("value"), F.col("median_value")
     direction = F.when(value > median_value * factor, "high").when(
         value * factor < median_value, "low"
     )
-    judged = years.where(median_value > 0).withColumn("direction", direction)
+    comparable = years.where((F.col("points") >= MIN_YEARS) & (median_value > 0))
+    judged = comparable.withColumn("direction", direction)
     return judged.where("direction IS NOT NULL").selectExpr(
         *CELL, "value", "median_value", "value / median_value AS ratio", "direction"
     )
@@ -138,5 +138,10 @@ def forecast(observations: DataFrame) -> DataFrame:
     )
 
 
-def _by_year(key: tuple[str, ...]):
-    return Window.partitionBy(*key).orderBy("year")
+def _by_year(key: tuple[str, ...]) -> WindowSpec:
+    return Window.partitionBy(*_hash_first(key)).orderBy("year")
+
+
+def _hash_first(key: tuple[str, ...]) -> list[Column | str]:
+    """The same groups, led by a hash that spares the sort most comparisons of long labels."""
+    return [F.xxhash64(*key), *key]

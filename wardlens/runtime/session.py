@@ -9,6 +9,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     # Label-heavy Parquet expands a hundredfold when read, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Every micro-batch and iteration step runs the same plans, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams remember every revision, which is more than belongs on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

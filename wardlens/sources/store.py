@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 OBSERVATION_RULES = Constraints("observations", ("id", "table_code", "region", "measure"), ("id",))
 STATE_RULES = Constraints("states", ("region", "code", "name_en", "population"), ("region",))
 
+# Side tables that describe the stored observations, and so start afresh with each load.
+_ABOUT_THE_LOAD = ("unreadable_files", "revision_ledger", "revision_quarantine")
+
 # Spark files an empty partition value under this name and reads it back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -82,9 +85,9 @@ class Store(VersionedFolder):
         source: str | None = None,
         **side_tables: DataFrame,
     ) -> LoadCounts:
-        """Check the tables, then make them and the ``side_tables`` all that the store holds.
+        """Check the tables, then replace the stored ones and the ``side_tables`` with them.
 
-        Only the stored states outlast a load, and only if no new ones are given.
+        Without ``states``, the stored states stay.
         """
         writers = {"observations": observation_writer(observations), **parquet_writers(side_tables)}
         given = OBSERVATION_RULES.enforce(
@@ -97,7 +100,7 @@ class Store(VersionedFolder):
             STATE_RULES.enforce(states)
             writers["states"] = states.write.parquet
         with self.next_version() as draft:
-            draft.folders.update({name: [] for name in draft.folders if name != "states"})
+            draft.folders.update({name: [] for name in _ABOUT_THE_LOAD})
             draft.replace(**writers)
             draft.notes["load"] = {"source": source, "version": draft.number}
             draft.notes["last_id"] = given.last_id or 0
