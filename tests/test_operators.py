@@ -100,6 +100,16 @@ def test_row_numbers_have_no_gaps_across_ranges(spark, size):
     assert tuples(numbered) == [(n, size - n) for n in range(size)]
 
 
+def test_results_survive_the_loss_of_all_shuffle_output(spark, as_large):
+    rows = spark.range(0, 3000, 1, 6).selectExpr("id", "least(id % 7, 2) AS key")
+    groups = grouped(with_row_number(rows, [F.desc("id")], "number"), ["key"])
+    result = groups.with_place(["number"]).with_stats(size=F.count("*")).rows
+    before = tuples(result)
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert tuples(result) == before
+
+
 def test_constraints(spark):
     rules = Constraints("t", required=("key", "text"), unique=("key",))
     rows = [(1, ""), (1, "b"), (1, None), (None, "c"), (None, "d"), (2, "e")]

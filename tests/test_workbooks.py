@@ -16,7 +16,8 @@ from wardlens.catalog import all_queries, sql_statement
 from wardlens.plans.ingest.jobs import load_workbooks
 from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.store import LoadCounts, Store
-from wardlens.sources.tables import federal_states
+from wardlens.sources.tables import Tables, federal_states
+from wardlens.sources.unpacking import write_through_spark
 from wardlens.sources.workbooks import UNREADABLE_FILES, decode_workbooks, sheet_cells
 
 QUERIES = all_queries()
@@ -108,6 +109,18 @@ def test_load_reads_tags_from_paths_and_reports_counts(spark, tmp_path):
     assert unreadable.path.endswith("empty.xlsx")
 
 
+def test_an_archive_unpacked_through_spark_decodes_alike(spark, data_dir, tmp_path):
+    archive = Tables(spark, data_dir).workbooks
+    WORKBOOK_FILES.unpack(archive, f"{tmp_path}/mounted")
+    write_through_spark(archive, ["publisher_id", "edition", "workbook_id"], f"{tmp_path}/remote")
+    mounted, remote = (
+        decode_workbooks(WORKBOOK_FILES.read(spark, f"{tmp_path}/{name}"))
+        for name in ("mounted", "remote")
+    )
+    assert tuples(mounted.sheet_rows) == tuples(remote.sheet_rows)
+    assert tuples(mounted.unreadable, "workbook_id") == tuples(remote.unreadable, "workbook_id")
+
+
 def test_a_missing_folder_fails_before_the_store_is_touched(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_workbooks(spark, f"{tmp_path}/absent", f"{tmp_path}/store", federal_states(spark))

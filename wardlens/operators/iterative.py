@@ -31,5 +31,6 @@ def solve_groups(
         fitting, oversized = split_by_size(rows, by, SOLVER_ROWS)
         buckets += fitting.count() // SOLVER_ROWS.of(spark)
     bucketed = fitting.withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
+    # Spark inspects the signature to decide what to pass; the lambda makes it the table alone.
     solved = bucketed.groupBy("_bucket").applyInArrow(lambda table: in_task(table), schema)
     return solved if oversized is None else solved.unionByName(with_joins(materialize(oversized)))

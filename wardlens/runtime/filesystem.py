@@ -32,6 +32,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def create_text(self, text: str) -> None:
         """Make a new file appear with its whole content. An existing file is never replaced."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
@@ -49,7 +52,7 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent}/wardlens-{purpose}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.create_folder()
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:

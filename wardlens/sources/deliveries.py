@@ -18,9 +18,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 @dataclass(frozen=True)
 class FileKind:
-    """A kind of delivered file: its name ending, its id column and the types of its other tags."""
+    """A kind of delivered file: its name endings, its id column and its other tags with types."""
 
-    suffix: str
+    suffixes: tuple[str, ...]
     id_column: str
     tags: Mapping[str, str]
 
@@ -38,22 +38,25 @@ class FileKind:
         listed = listed_files(files).select(F.regexp_replace("path", ":///", ":/").alias("path"))
         return listed.join(files, "path", "left_anti").select(*self._tag_columns(), "path")
 
-    def unpack(self, archive: DataFrame, folder: str) -> int:
-        """Restore archived deliveries, one row of tags and ``content`` each, as tagged files."""
-        tags = [F.concat(F.lit(f"{tag}="), F.col(tag)) for tag in (*self.tags, self.id_column)]
-        name = F.concat_ws(".", *tags, F.lit(self.suffix))
-        files = archive.select(name.alias("name"), F.col("content").cast("binary"))
-        written = files.mapInArrow(unpacking.file_writer(folder), "files bigint")
-        return written.agg(F.sum("files")).first()[0] or 0
+    def unpack(self, archive: DataFrame, folder: str) -> None:
+        """Restore archived deliveries, one row of tags and ``content`` each, into a new folder."""
+        tags, target = [*self.tags, self.id_column], SharedPath(archive.sparkSession, folder)
+        if str(target).startswith("file:"):
+            target.create_folder()
+            mounted = str(target).removeprefix("file:")
+            unpacking.write_to_mount(archive, tags, self.suffixes[0], mounted)
+        else:
+            unpacking.write_through_spark(archive, tags, folder)
 
     def _load(self, spark: SparkSession, reader, folder: str) -> DataFrame:
         if not SharedPath(spark, folder).exists():
             raise FileNotFoundError(f"There are no deliveries at {folder}")
+        names = [*(f"*.{suffix}" for suffix in self.suffixes), unpacking.PART_FILES]
         files = reader.load(
             folder,
             format="binaryFile",
             schema=_BINARY_FILE,
-            pathGlobFilter=f"*{self.suffix}",
+            pathGlobFilter="{" + ",".join(names) + "}",
             recursiveFileLookup=True,
         )
         described = files.selectExpr(
@@ -70,5 +73,5 @@ class FileKind:
         return [tag(self.id_column, "bigint", F.xxhash64("path")), *others]
 
 
-WORKBOOK_FILES = FileKind("xlsx", "workbook_id", {"publisher_id": "bigint", "edition": "int"})
-BOUNDARY_FILES = FileKind("json", "file_id", {"publisher_id": "bigint"})
+WORKBOOK_FILES = FileKind(("xlsx",), "workbook_id", {"publisher_id": "bigint", "edition": "int"})
+BOUNDARY_FILES = FileKind(("geojson", "json"), "file_id", {"publisher_id": "bigint"})

@@ -1,37 +1,39 @@
-"""Writing rows out as files of their own from the executors, which no Spark sink does."""
+"""Writing rows out as files of their own, from the executors."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlens.runtime.parallel import ship_with_tasks
+PART_FILES = "part-*.txt"
 
-ship_with_tasks(__name__)
 
-Batches = Iterator[pa.RecordBatch]
+def write_to_mount(rows: DataFrame, tags: Sequence[str], suffix: str, mounted_folder: str) -> None:
+    """Write each row's ``content`` to a file named by its tags, in a folder that all hosts mount.
 
-
-def file_writer(folder: str) -> Callable[[Batches], Batches]:
-    """A task body that writes ``(name, content)`` rows into ``folder`` and counts them.
-
-    A task that is run again writes the same bytes to the same names.
+    Files appear whole, and a task that is run again gives the same names the same bytes.
     """
 
-    def write(batches: Batches) -> Batches:
-        storage, path = _open(folder)
-        storage.create_dir(path)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with storage.open_output_stream(f"{path}/{name}") as file:
-                    file.write(content.as_buffer())
-            yield pa.record_batch({"files": [len(batch)]})
+            for name, content in zip(*batch.columns):
+                pending = Path(mounted_folder, f".{uuid4().hex}.pending")
+                pending.write_bytes(content.as_buffer())
+                pending.replace(pending.with_name(name.as_py()))
+            yield batch.select(["name"])
 
-    return write
+    name = F.concat_ws(".", *[F.concat(F.lit(f"{tag}="), tag) for tag in tags], F.lit(suffix))
+    files = rows.select(name.alias("name"), F.col("content").cast("binary"))
+    files.mapInArrow(write, "name string").write.save(format="noop", mode="append")
 
 
-def _open(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path in Hadoop's spelling."""
-    if folder.startswith("file:"):
-        return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+def write_through_spark(rows: DataFrame, tags: Sequence[str], folder: str) -> None:
+    """Write each row's ``content`` to a folder named by its tags, on any Hadoop file system.
+
+    Spark has no binary sink, but its text sink passes bytes through. It names the files
+    ``PART_FILES`` and ends them with a line break, which zip and JSON readers ignore.
+    """
+    rows.select(*tags, F.col("content").cast("string")).write.partitionBy(*tags).text(folder)

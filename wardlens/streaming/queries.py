@@ -19,8 +19,10 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks as a stream of files, and count what each added to the store."""
     folder = scratch_folder(spark, "stream")
     landing, store = f"{folder}/landing", Store(spark, f"{folder}/store")
-    files = WORKBOOK_FILES.unpack(Tables(spark, data_dir).workbooks, landing)
-    workbooks.follow_workbooks(landing, store, ceil(files / _BATCHES) or 1).awaitTermination()
+    archive = Tables(spark, data_dir).workbooks
+    WORKBOOK_FILES.unpack(archive, landing)
+    files_per_batch = ceil(archive.count() / _BATCHES) or 1
+    workbooks.follow_workbooks(landing, store, files_per_batch).awaitTermination()
     save_tables(folder, unreadable_files=workbooks.unreadable_workbooks(landing, store))
     return workbooks.rows_by_workbook(store)
 
