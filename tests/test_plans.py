@@ -35,7 +35,7 @@ def test_salting_keeps_the_scan_narrow(plan_of, as_large):
 
 
 @pytest.mark.parametrize("name", ["period_endpoints", "duplicate_cells", "reconcile_breakdowns"])
-def test_large_inputs_are_aggregated_before_their_first_shuffle(plan_of, as_large, name):
+def test_repeats_are_combined_before_the_first_shuffle(plan_of, either_size, name):
     assert "partial_max" in plan_of(name).rpartition("Exchange")[2]
 
 

@@ -24,7 +24,9 @@ def _dense_ids(*columns: pa.ChunkedArray) -> np.ndarray:
     return ids
 
 
-def _index_edges(edges: pa.Table, far_end: pa.ChunkedArray) -> tuple[pa.Table, np.ndarray, ...]:
+def _index_edges(
+    edges: pa.Table, far_end: pa.ChunkedArray
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """One row per node in label order, and the two ends of each edge as positions in it."""
     graphs = pa.chunked_array(edges["graph"].chunks * 2)
     ends = pa.chunked_array(edges["node"].chunks + far_end.chunks)

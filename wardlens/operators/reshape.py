@@ -5,18 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.runtime.sizing import is_small
-
-
-def colocated(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shuffle a small input by key up front, and leave a large one as it is.
-
-    A small file is a single split. This spreads its work over the cores, and serves all later
-    groupings by ``by`` or a finer key. A large input is parallel already, and the copies of its
-    hot keys must be combined before they travel.
-    """
-    return rows.repartition(*by) if is_small(rows) else rows
-
 
 def pivot_largest(
     rows: DataFrame, by: Sequence[str], columns: Mapping[str, Column], *extras: Column

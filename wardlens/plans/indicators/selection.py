@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.labels import Measure
-from wardlens.operators.reshape import colocated
-from wardlens.schemas import CELL, without
+from wardlens.schemas import CELL
 
 
-def cell_values(observations: DataFrame, compared_along: str, *carried: str) -> DataFrame:
-    """The largest ``value`` of each cell, ready for grouping by all but one of its key columns.
-
-    ``carried`` columns, which must follow from the cell, are kept.
-    """
-    cells = colocated(observations, without(CELL, compared_along)).groupBy(*CELL, *carried)
-    return cells.agg(F.max("value").alias("value"))
+def cell_values(observations: DataFrame, *carried: str) -> DataFrame:
+    """The largest ``value`` of each cell, with any ``carried`` columns that follow from its key."""
+    return observations.groupBy(*CELL, *carried).agg(F.max("value").alias("value"))
 
 
 def is_measure(measure: Measure) -> Column:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.reshape import colocated
 from wardlens.plans.ingest import diagnostics, jobs
+from wardlens.runtime.parallel import spread
 from wardlens.runtime.scratch import scratch_folder
 from wardlens.schemas import CONTENT, OBSERVATIONS
 from wardlens.sources.deliveries import WORKBOOK_FILES
@@ -73,6 +73,6 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all observations as CSV and read them back in their own types."""
     exports = VersionedFolder(spark, scratch_folder(spark, "export"))
-    observations = colocated(Tables(spark, data_dir).observations, ["id"])
+    observations = spread(Tables(spark, data_dir).observations, "id")
     published = exports.publish(observations=csv_writer(observations))
     return read_csv(published, "observations", OBSERVATIONS)

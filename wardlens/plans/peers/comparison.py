@@ -24,8 +24,7 @@ def region_scores(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each region's ``code`` and ``score`` in each peer group; null if all cells are flagged."""
     score = F.when(is_count(), per_100k("value")).otherwise(F.col("value"))
     scored = in_populated_regions(observations, states).withColumn("value", score)
-    cells = cell_values(scored, "region", "code")
-    return cells.selectExpr(*PEER_GROUP, "region", "code", "value AS score")
+    return cell_values(scored, "code").selectExpr(*PEER_GROUP, "region", "code", "value AS score")
 
 
 def member_scores(observations: DataFrame, states: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def derived_rates(observations: DataFrame, tolerance: float = 0.005) -> DataFram
 def _reconcile(counts: DataFrame, axis: str, total_label: str, part: str) -> DataFrame:
     """Compare the total along ``axis`` with its parts, allowing one part in a million."""
     groups = (
-        cell_values(counts, compared_along=axis)
+        cell_values(counts)
         .withColumn("is_total", F.col(axis) == total_label)
         .groupBy(*without(CELL, axis))
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.functions.numbers import indexed, pct_change, round_half_even
-from wardlens.operators.reshape import colocated, pivot_largest
+from wardlens.operators.reshape import pivot_largest
 from wardlens.plans.indicators.selection import cell_values, is_count, is_level
 from wardlens.schemas import CELL, SERIES, without
 
@@ -18,7 +18,7 @@ MIN_YEARS = 5
 
 def yearly_values(observations: DataFrame) -> DataFrame:
     """The largest ``value`` of each series and year; null for a year with only flagged cells."""
-    return cell_values(observations.where("year IS NOT NULL"), compared_along="year")
+    return cell_values(observations.where("year IS NOT NULL"))
 
 
 def known_values(observations: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def known_values(observations: DataFrame) -> DataFrame:
 def period_endpoints(observations: DataFrame) -> DataFrame:
     """Each series' first and last year and the change between them. No other year steps in."""
     # Structs compare by year first and put a null value lowest, so one aggregate finds both ends.
-    series = colocated(observations.where("year IS NOT NULL"), SERIES).groupBy(*_hash_first(SERIES))
+    series = observations.where("year IS NOT NULL").groupBy(*_hash_first(SERIES))
     extremes = series.agg(
         F.expr("max(struct(-bigint(year), value, year)) AS earliest"),
         F.expr("max(struct(year, value)) AS latest"),
@@ -64,7 +64,7 @@ def year_over_year(observations: DataFrame, tolerance: float = 0.15) -> DataFram
     key = without(SERIES, "unit")
     rows = observations.where(F.col("unit").isin(labels.COUNT_UNIT, labels.CHANGE_UNIT))
     years = pivot_largest(
-        colocated(rows.where("year IS NOT NULL AND value IS NOT NULL"), key),
+        rows.where("year IS NOT NULL AND value IS NOT NULL"),
         [*key, "year"],
         {"value": is_count(), "published_pct": ~is_count()},
     )

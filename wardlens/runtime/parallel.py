@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, and sending helper code to the executors."""
+"""Keeping the cores busy, and sending helper code to the executors."""
 
 import sys
 from collections.abc import Callable, Sequence
@@ -7,10 +7,14 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlens.runtime.sizing import input_bytes, is_small
 
 T = TypeVar("T")
 
+_BYTES_PER_TASK = 100_000
+
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit the actions at once, under the caller's job group, and wait for all of them."""
@@ -24,6 +28,16 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal a small input out to several tasks, where it would be one split on one core.
+
+    A large input is parallel already and is not shuffled.
+    """
+    size = input_bytes(rows)
+    tasks = min(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, unique_column) if tasks > 1 and is_small(rows) else rows
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,7 +1,5 @@
 """The Spark session that the command line starts."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 # Tuning only: every job gives the same result in a session without these settings.
@@ -20,6 +18,6 @@ TUNING = {
 }
 
 
-def build_session(name: str = "wardlens", settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(name: str = "wardlens", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **settings}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=TUNING | (settings or {})).getOrCreate()

@@ -31,12 +31,15 @@ SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 def is_small(frame: DataFrame) -> bool:
     """Whether all files behind ``frame`` together are less than a single task reads anyway.
 
-    Skew cannot hurt such an input, so it needs no measuring. This runs no job. A source of
-    unknown size counts as large.
+    No group of such an input can overwhelm a task, so it needs no measuring.
     """
+    return input_bytes(frame) < SMALL_INPUT_BYTES.of(frame.sparkSession)
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all sources of ``frame``, without running a job. An unknown size is huge."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
-    return size < SMALL_INPUT_BYTES.of(frame.sparkSession)
+    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.reshape import with_computed_once
-from wardlens.runtime.sizing import is_small
+from wardlens.runtime.parallel import spread
 from wardlens.sources.deliveries import BOUNDARY_FILES
 
-_MAX_TASKS_FOR_SMALL_ARCHIVE = 32
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "documents array<struct<features: array<string>>>, closed boolean"
 
@@ -21,11 +19,7 @@ def read_features(files: DataFrame) -> DataFrame:
 
     ``feature`` is the feature's whole JSON text, for writers that must pass it on unchanged.
     """
-    if is_small(files):
-        # A small archive is a single split, yet slow to parse.
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        files = files.repartition(min(cores, _MAX_TASKS_FOR_SMALL_ARCHIVE), "file_id")
-    features = files.select(
+    features = spread(files, "file_id").select(
         "file_id", "publisher_id", F.posexplode(_feature_texts()).alias("offset", "feature")
     )
     return with_computed_once(features, "parsed", F.from_json("feature", _FEATURE)).selectExpr(

@@ -1,6 +1,5 @@
 """Indicators that users add as Spark SQL files, without changing any Python."""
 
-from collections.abc import Mapping
 from importlib.resources import files
 from pathlib import Path
 
@@ -10,7 +9,7 @@ from wardlens.sources.store import Store
 
 
 def run_named_query(
-    store: Store, name: str, parameters: Mapping[str, object] = {}, folder: str | None = None
+    store: Store, name: str, parameters: dict | None = None, folder: str | None = None
 ) -> DataFrame:
     """Run ``<name>.sql`` from ``folder``, or from the bundled queries, against the store.
 
@@ -23,4 +22,4 @@ def run_named_query(
         raise LookupError(f"Unknown query {name!r}; {source} has: {', '.join(sorted(known))}")
     store.observations().createOrReplaceTempView("observations")
     store.states().createOrReplaceTempView("states")
-    return store.spark.sql(known[name].read_text(encoding="utf-8"), args=dict(parameters))
+    return store.spark.sql(known[name].read_text(encoding="utf-8"), args=parameters)

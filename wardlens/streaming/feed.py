@@ -1,10 +1,14 @@
 """The corrections as a stream: a folder in which Parquet files of revisions arrive."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import schemas
-from wardlens.runtime.sizing import SHUFFLE_PARTITIONS, is_small
+from wardlens.runtime.filesystem import listed_files
+
+_MAX_ROWS_PER_FILE = 5_000_000
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -16,9 +20,10 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) ->
 def replay(revisions: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Stream archived revisions through a new ``folder``, to build or rebuild a stream's tables."""
     spark = revisions.sparkSession
-    files_per_batch = 1 if is_small(revisions) else SHUFFLE_PARTITIONS.of(spark)
-    revisions.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_feed(spark, folder, files_per_batch)
+    rows_per_file = min(ceil(revisions.count() / batches), _MAX_ROWS_PER_FILE)
+    revisions.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = listed_files(spark.read.schema(schemas.REVISIONS).parquet(folder)).count()
+    return read_feed(spark, folder, files_per_batch=ceil(files / batches))
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
