@@ -6,25 +6,30 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens import schemas
+from wardlens import labels, schemas
 from wardlens.catalog import all_queries
 from wardlens.operators.constraints import ConstraintError
 from wardlens.plans.ingest.jobs import load_workbooks
 from wardlens.plans.report.dashboard import refresh_dashboard
 from wardlens.plans.report.jobs import publish_report, workbooks_to_report
 from wardlens.plans.report.texts import summary_lines
+from wardlens.plans.upkeep.editions import reload_latest_edition
 from wardlens.plans.upkeep.revisions import apply_revisions
 from wardlens.runtime.session import build_session
-from wardlens.sources.deliveries import BOUNDARY_FILES
+from wardlens.sources.deliveries import BOUNDARY_FILES, WORKBOOK_FILES
 from wardlens.sources.named_sql import run_named_query
 from wardlens.sources.store import Store
 from wardlens.sources.tables import federal_states, local_table
-from wardlens.sources.versions import VersionedFolder
+from wardlens.sources.versions import VersionedFolder, save_tables
+from wardlens.sources.workbooks import decode_workbooks
+from wardlens.streaming import corrections, monitoring
+from wardlens.streaming.feed import read_feed
 from wardlens.streaming.workbooks import follow_workbooks
 
 Arguments = argparse.Namespace
 
 _OPTIONS = {
+    "table": {"choices": ["cells", "quarantine", "capacity", "alerts", "activity", "releases"]},
     "--states": {"help": "Parquet table of regions (default: the 16 German states)"},
     "--boundaries": {"help": "folder of GeoJSON files (default: no maps)"},
     "--every": {"help": "keep looking at this interval, such as '5 minutes'"},
@@ -50,6 +55,35 @@ def revise(spark: SparkSession, args: Arguments) -> None:
     apply_revisions(Store(spark, args.store), feed)
 
 
+def reload(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load each publisher's newest edition over just the tables and years that it covers."""
+    files = WORKBOOK_FILES.read(spark, args.workbooks)
+    sheet_rows, unreadable = decode_workbooks(files, labels.DATA_SHEET_PREFIX)
+    outcomes = reload_latest_edition(Store(spark, args.store), sheet_rows)
+    save_tables(args.store, unreadable_files=unreadable)
+    return outcomes.where("outcome != 'kept'")
+
+
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep one table in the output folder up to date as Parquet files of corrections arrive."""
+    store, feed = Store(spark, args.store), read_feed(spark, args.revisions)
+    target = VersionedFolder(spark, args.output), args.every
+    match args.table:
+        case "cells":
+            stream = corrections.track_current_cells(feed, *target)
+        case "quarantine":
+            stream = corrections.quarantine_invalid(feed, *target)
+        case "capacity":
+            stream = corrections.track_capacity(feed, store.observations(), store.states(), *target)
+        case "alerts":
+            stream = corrections.raise_alerts(feed, store.observations(), *target)
+        case "activity":
+            stream = monitoring.track_activity(feed, *target)
+        case "releases":
+            stream = monitoring.track_releases(feed, *target)
+    stream.awaitTermination()
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files that ``follow`` leaves in the store."""
     Store(spark, args.store).compact()
@@ -103,6 +137,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     load: "workbooks store --states",
     follow: "workbooks store --every",
     revise: "revisions store",
+    reload: "workbooks store --save",
+    watch: "table revisions store output --every",
     compact: "store",
     report: "store output --boundaries --save",
     run: "workbooks store output --states --save",
