@@ -60,6 +60,13 @@ def test_only_groups_that_are_too_large_are_split(spark, as_large):
     assert grouped(rows, ["skewed"]).oversized.count() == 11
 
 
+def test_the_row_limit_holds_for_an_input_of_few_bytes_too(spark):
+    rows = spark.range(12).selectExpr("id", "least(id, 1) AS skewed")
+    with settings(spark, {sizing.GROUP_ROWS.setting: "3"}):
+        assert sizing.is_small(rows)
+        assert grouped(rows, ["skewed"]).oversized.count() == 11
+
+
 def test_no_task_ranks_a_hot_group_alone_even_if_all_scores_tie(spark, as_large):
     rows = spark.range(8000).selectExpr("id", "'hot' AS key", "0d AS score")
     with settings(spark, KEEP_PARTITIONS):

@@ -23,9 +23,11 @@ def grouped(rows: DataFrame, by: Sequence[str], members: DataFrame | None = None
     """Group ``rows`` by one or more columns, nulls equal.
 
     ``members`` may name a table that no group can outgrow, such as the region dimension for
-    groups of regions. While that table is small, the groups need not be measured.
+    groups of regions. If all its rows would fit a task, the groups need not be measured.
     """
-    if is_small(rows if members is None else members):
+    if members is None and is_small(rows):
+        members = rows
+    if members is not None and members.count() <= GROUP_ROWS.of(rows.sparkSession):
         return Groups(by, rows, None)
     return Groups(by, *split_by_size(rows, by, GROUP_ROWS))
 
