@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ["graph"],
         "graph bigint, node string, component string",
         in_task=kernels.components,
-        with_joins=_components_by_stars,
+        with_joins=components_by_stars,
     )
 
 
@@ -70,11 +70,12 @@ def harmonic_values(edges: DataFrame) -> DataFrame:
     return solve(edges, ("graph",), area_by_area)
 
 
-def _components_by_stars(edges: DataFrame) -> DataFrame:
-    """Rewire the edges until each component is a star around its smallest node.
+def components_by_stars(edges: DataFrame) -> DataFrame:
+    """``connected_components`` by joins alone, for nodes of any ordered type.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), so a long chain takes logarithmically many steps.
+    The edges are rewired until each component is a star around its smallest node. This alternates
+    the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), so a long chain takes logarithmically many steps.
     """
     iteration, links = Iteration(), edges.where("neighbour < node")
     while not _are_stars(links):
