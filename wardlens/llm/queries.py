@@ -1,12 +1,43 @@
 """Each corpus operator on the whole tables of a data folder, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import covering, importance, lines, packing, repeats, simhash, tokenizing
+from wardlens.llm import (
+    covering,
+    divergence,
+    importance,
+    licenses,
+    lines,
+    packing,
+    repeats,
+    segmentation,
+    simhash,
+    tokenizing,
+    warc,
+)
 from wardlens.llm.documents import read_table, whole_text
+from wardlens.runtime.scratch import scratch_folder
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), referring AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+              END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       NULL::VARCHAR AS error
+FROM referring
+"""
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +47,29 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled.select("doc_id", "kept", "n_features", "log_weight", "sample_key")
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and how well the best template is covered.
+
+    The base columns are about the names of the four most common licences alone.
+    """
+
+    def labels(findings: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{findings}.label")), ",")
+
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("findings", lambda finding: finding["kind"] == "common name")
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("findings").alias("labels"),
+        F.coalesce(F.array_max("findings.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the 2048-token sequences, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,6 +103,42 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", n_removed, "text")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from its language in the corpus, and if it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return divergence.apply_rules(docs, divergence.fit_references(docs)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reason",
+        "character_distance",
+        "word_distance",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC in a scratch folder, and list what reading the archives finds."""
+    folder = f"{scratch_folder(spark, 'warc')}/archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.list_captures(warc.read_archives(spark, folder))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct random segmentations of each document, one per row, with their scores."""
+    docs = read_table(spark, data_dir, "documents")
+    model = tokenizing.vocabulary_path(SENTENCEPIECE_MODEL)
+    drawn = segmentation.sample_segmentations(docs, model).select(
+        "doc_id", "is_lossless", F.posexplode_outer("samples").alias("sample", "drawn")
+    )
+    n_pieces = F.size("drawn.ids").cast("long").alias("n_pieces")
+    return drawn.select("doc_id", "sample", n_pieces, "drawn.*", "is_lossless")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's 4-word SimHash and its component under links of at most 4 bits."""
     groups = covering.near_duplicate_groups(read_table(spark, data_dir, "documents"))

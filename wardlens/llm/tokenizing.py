@@ -54,6 +54,8 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and the tokenizer would otherwise start a thread for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition.value)
