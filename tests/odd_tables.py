@@ -35,7 +35,16 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
             _catalog_row(draw, *entry) for entry in enumerate(labels.SUPPLY_MEASURES.values())
         ],
         "workbooks": [_workbook(n, content) for n, content in enumerate([b"", bed_workbook(A=1)])],
+        "archive_observations": [
+            {**draw.choice(cells[:60]), **_content(draw), "id": n, "year": draw.randrange(1995, 2014)}
+            for n in range(3000)
+        ],
+        "region_successions": [_succession(draw, number) for number in range(150)],
     }
+    write_tables(folder, tables)
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(getattr(schemas, name.upper())))
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -93,6 +102,17 @@ def _entry(draw, number: int) -> dict:
     return {"entry_id": number, "region": region, "as_of": as_of, **_attributes(draw, [None] * 3)}
 
 
+def _succession(draw, number: int) -> dict:
+    dates = [None, date(2000, 12, 31), *(date(year, 1, 1) for year in (2001, 2005, 2009, 2017))]
+    return {
+        "succession_id": number,
+        "publisher_id": draw.choice(PUBLISHERS),
+        **{end: draw.choice([*REGIONS[:6], None]) for end in ("old_region", "new_region")},
+        "effective_on": draw.choice(dates),
+        "population_share": draw.choice([None, 0.0, -1.0, 0.25, 0.5, 1.0, 1.0, 3.0]),
+    }
+
+
 def _workbook_rows(draw, number: int):
     def cell(texts):
         drawn = {"text": draw.choice(texts), "num": draw.choice([None] * 5 + [7.2])}

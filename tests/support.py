@@ -18,6 +18,7 @@ LARGE_INPUT_SETTINGS = {
     sizing.BROADCAST_BYTES.setting: "0",
     sizing.GROUP_ROWS.setting: "3",
     sizing.SOLVER_ROWS.setting: "3",
+    sizing.SHARD_ROWS.setting: "2000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

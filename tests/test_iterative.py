@@ -3,9 +3,11 @@
 import pytest
 
 from tests import brute_force
-from tests.support import nearly, tuples
+from tests.support import nearly, settings, tuples
 from wardlens.operators import graphs
+from wardlens.operators.iterative import solve_groups
 from wardlens.operators.raking import rake
+from wardlens.runtime.sizing import SOLVER_ROWS
 from wardlens.sources.tables import local_table
 
 EDGES = "graph bigint, node string, neighbour string"
@@ -85,3 +87,25 @@ def test_raking(spark, either_size):
             for cell, estimate in brute_force.raked(start, rows, columns, sweeps=2).items()
         }
     )
+
+
+def test_the_row_limit_holds_for_an_input_of_few_bytes_too(spark):
+    rows = spark.range(12).selectExpr("least(id, 1) AS graph", "'task' AS solver")
+    with settings(spark, {SOLVER_ROWS.setting: "3"}):
+        solved = solve_groups(
+            rows,
+            ["graph"],
+            "graph bigint, solver string",
+            in_task=lambda table: table.select(["graph", "solver"]),
+            with_joins=lambda large: large.selectExpr("graph", "'joins' AS solver"),
+        )
+    assert set(tuples(solved)) == {(0, "task"), (1, "joins")}
+
+
+def test_a_search_level_writes_one_table(spark, as_large, monkeypatch):
+    written, materialize = [], graphs.materialize
+    monkeypatch.setattr(graphs, "materialize", lambda rows: written.append(1) or materialize(rows))
+    monkeypatch.delattr(graphs, "lookup")
+    edges = local_table(spark, both_ways({1: ["abcde"]}), EDGES).selectExpr("*", "node = 'a' is_source")
+    assert tuples(graphs._search_by_levels(edges), "hops") == [(hops,) for hops in range(5)]
+    assert len(written) == 5

@@ -11,7 +11,7 @@ from tests.builders import boundary_files, collection, feature, square
 from tests.support import nearly, run_sql, tuples
 from wardlens.catalog import sql_statements
 from wardlens.plans.indicators.tables import regional_supply
-from wardlens.plans.maps import datasets, neighbours, outlines, queries
+from wardlens.plans.maps import collections, datasets, neighbours, outlines, queries
 from wardlens.plans.maps.simplification import simplify_boundaries
 from wardlens.sources.boundaries import read_features, unreadable_files
 from wardlens.sources.deliveries import BOUNDARY_FILES
@@ -60,7 +60,8 @@ def test_only_wholly_valid_files_are_read(spark, tmp_path):
         (0, 2, None, None),
         (0, 3, None, "X"),
     ]
-    assert tuples(unreadable_files(files), "file_id") == [(n + 2,) for n in range(len(damaged))]
+    unreadable = unreadable_files(files).union(BOUNDARY_FILES.skipped(spark, str(tmp_path)))
+    assert tuples(unreadable, "file_id") == [(n + 2,) for n in range(len(damaged))]
 
 
 def test_only_well_formed_areas_have_outlines(spark):
@@ -164,3 +165,45 @@ def test_an_enclave_still_fills_its_hole_exactly(spark):
     shapes = dict(tuples(simplify_boundaries(features, tolerance=0.1), "name", "coordinates"))
     hole, city = json.loads(shapes["Land"])[1], json.loads(shapes["City"])[0]
     assert sorted(hole[1:]) == sorted(city[1:]) == [[2, 2], [2, 4], [4, 2], [4, 4], [4.5, 3]]
+
+
+def test_a_written_collection_is_the_file_itself_with_two_more_properties(spark, tmp_path):
+    named = feature("Bremen", [square(0.25, 0)]) | {"id": 7}
+    nameless = {"type": "Feature", "properties": None, "geometry": None}
+    document = {"type": "FeatureCollection", "bbox": [0, 0, 2, 1], "features": [named, nameless]}
+    states = builders.states(spark, Bremen=1000)
+    for beds in (1.0, 5.0):
+        supply = regional_supply(builders.observations(spark, [{"value": beds}]), states)
+        files = boundary_files(spark, json.dumps(document), "{")
+        collections.publish_collections(files, supply, str(tmp_path))
+    named["properties"] |= {"metric": 500.0, "state": "Bremen"}
+    nameless["properties"] = {"metric": None, "state": None}
+    written = tmp_path / "collections/metric=beds_per_100k/file_id=1/collection.geojson"
+    assert json.loads(written.read_text("utf-8")) == document
+    assert tuples(collections.read_collections(spark, str(tmp_path))) == [
+        (1, "beds_per_100k", 1, "Bremen", "Polygon", 5, "Bremen", 500.0, 3),
+        (1, "beds_per_100k", 2, None, None, 0, None, None, 2),
+        (1, "icu_beds_per_100k", 1, "Bremen", "Polygon", 5, "Bremen", None, 3),
+        (1, "icu_beds_per_100k", 2, None, None, 0, None, None, 2),
+    ]
+    assert tuples(spark.read.parquet(f"{tmp_path}/unreadable_files"), "file_id") == [(2,)]
+
+
+def test_thinning_neither_cuts_nor_strands_a_hole(spark):
+    def land(x, *holes):
+        shell = [[0, 0], [5, -0.9], [10, 0], [10, 10], [5, 10.5], [0, 10], [0, 0]]
+        return [[[x + east, north] for east, north in ring] for ring in (shell, *holes)]
+
+    def triangle(x, y, side):
+        return [[x, y], [x + side, y], [x, y + side], [x, y]]
+
+    cut, stranded = triangle(4.8, -0.2, 0.4), triangle(4.9, -0.5, 0.2)
+    south = [[[0, 0], [0, -9], [10, -9], [10, 0], [5, -0.9], [0, 0]]]
+    areas = {"cut": land(0, cut), "south": south, "stranded": land(20, stranded), "plain": land(40)}
+    areas["only a hole"] = [[], triangle(60, 0, 1)]
+    features = features_of(spark, *(feature(name, rings) for name, rings in areas.items()))
+    thinned = tuples(simplify_boundaries(features, tolerance=1), "name", "coordinates")
+    for name, dropped in (("cut", [4]), ("stranded", [4]), ("plain", [4, 1])):
+        for vertex in dropped:
+            del areas[name][0][vertex]
+    assert {name: json.loads(coordinates) for name, coordinates in thinned} == areas

@@ -13,7 +13,6 @@ from wardlens.catalog import sql_statement
 from wardlens.operators.fitting import least_squares
 from wardlens.plans.models import nowcast, queries, staffing, typology
 from wardlens.sources.tables import Tables, local_table
-from wardlens.sources.versions import VersionedFolder
 
 KEY = ["publisher_id", "region"]
 
@@ -54,8 +53,7 @@ def test_staffing_model_is_least_squares_on_earlier_years(spark, data_dir, yearl
     expected = np.exp(design[current] @ weights)
     assert result.expected_fte.to_dict() == pytest.approx(expected.to_dict())
     assert np.allclose(result.staffing_ratio * result.expected_fte, rows.fte_nursing[current])
-    models = VersionedFolder(spark, str(tmp_path)).current()
-    saved = models.read("staffing_model", staffing.COEFFICIENTS)
+    saved = spark.read.schema(staffing.COEFFICIENTS).parquet(f"{tmp_path}/staffing_model")
     assert tuples(saved, "training_rows") == [(earlier.sum(),)] * 4
 
 
@@ -105,8 +103,8 @@ def test_nowcast_answers_without_any_history(spark, tmp_path):
     observations, states = builders.observations(spark, rows), builders.states(spark, Bremen=0)
     result = nowcast.nowcast_utilization(observations, states, str(tmp_path))
     assert tuples(result) == [(1, "Bremen", 62.0, 50.0)]
-    saved = VersionedFolder(spark, str(tmp_path)).current()
-    assert tuples(saved.read("nowcast_accuracy", nowcast.ACCURACY)) == [(1, 12.0)]
+    saved = spark.read.schema(nowcast.ACCURACY).parquet(f"{tmp_path}/nowcast_accuracy")
+    assert tuples(saved) == [(1, 12.0)]
 
 
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, data_dir, profiles):

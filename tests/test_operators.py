@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings, tuples
+from wardlens.operators import groups
 from wardlens.operators.constraints import ConstraintError, Constraints
-from wardlens.operators.groups import grouped
-from wardlens.operators.joins import lookup
-from wardlens.operators.numbering import with_row_number
+from wardlens.operators.groups import grouped, grouped_within
+from wardlens.operators.joins import hot_key_test, lookup
+from wardlens.operators.numbering import number_in_blocks, with_row_number
 from wardlens.runtime import sizing
 from wardlens.sources.tables import local_table
 
@@ -54,6 +55,40 @@ def test_lookup_broadcasts_only_below_the_measured_limit(spark, as_large):
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_evenly_spread_keys_are_never_hot(spark):
+    facts = spark.range(0, 123_457, 1, 4)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000", sizing.GROUP_ROWS.setting: "3"}):
+        assert hot_key_test(facts, ["id"]) is None
+
+
+def test_only_the_hot_rows_of_a_large_dimension_are_broadcast(spark, as_large):
+    facts = spark.range(8000).selectExpr("id", "if(id % 4 = 0, id, -1) AS key")
+    dimension = spark.range(-1, 4000).selectExpr("id AS key", "id * 2 AS twice")
+    with settings(spark, {sizing.BROADCAST_BYTES.setting: "1000"}):
+        joined = lookup(facts, dimension, ["key"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "_salt" not in plan
+    assert tuples(joined) == tuples(facts.join(dimension, "key", "left"))
+
+
+def test_rows_are_staged_only_under_owners_with_too_many_members(spark, as_large, monkeypatch):
+    rows = spark.range(12).selectExpr("id", "id % 4 AS even", "least(id, 1) AS skewed")
+    assert grouped_within(rows, ["skewed", "even"], rows.select("skewed")).oversized is None
+    assert grouped_within(rows, ["skewed"], rows.select("skewed")).oversized.count() == 11
+    monkeypatch.delattr(groups, "materialize")
+    assert grouped_within(rows, ["even", "skewed"], rows.select("even")).fitting is rows
+
+
+def test_blocks_number_one_huge_source_in_many_tasks(spark, either_size):
+    rows = spark.range(100_000).selectExpr("if(id < 9, NULL, 'hot') AS sheet", "id * 3 AS line")
+    with settings(spark, KEEP_PARTITIONS):
+        numbered = number_in_blocks(rows, ["sheet", "line"], "n", counted=["sheet"])
+        seen = numbered.rows.selectExpr("n = line / 3 + 1", "spark_partition_id()").distinct()
+        is_right, tasks = zip(*tuples(seen))
+    assert all(is_right) and len(tasks) > 1
+    assert (numbered.total, numbered.filled) == (100_000, {"sheet": 99_991})
+
+
 def test_only_groups_that_are_too_large_are_split(spark, as_large):
     rows = spark.range(12).selectExpr("id", "id % 4 AS even", "least(id, 1) AS skewed")
     assert grouped(rows, ["even"]).oversized is None
@@ -109,8 +144,8 @@ def test_row_numbers_have_no_gaps_across_ranges(spark, size):
 
 def test_results_survive_the_loss_of_all_shuffle_output(spark, as_large):
     rows = spark.range(0, 3000, 1, 6).selectExpr("id", "least(id % 7, 2) AS key")
-    groups = grouped(with_row_number(rows, [F.desc("id")], "number"), ["key"])
-    result = groups.with_place(["number"]).with_stats(size=F.count("*")).rows
+    by_key = grouped(with_row_number(rows, [F.desc("id")], "number"), ["key"])
+    result = by_key.with_place(["number"]).with_stats(size=F.count("*")).rows
     before = tuples(result)
     executor = spark.sparkContext._jsc.sc().env()
     executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())

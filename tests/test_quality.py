@@ -5,7 +5,6 @@ from tests.builders import BED_CELL
 from tests.support import table, tuples
 from wardlens import schemas
 from wardlens.plans.quality import catalog, integrity, profiles
-from wardlens.sources.versions import VersionedFolder
 
 
 def test_each_observation_is_either_accepted_unchanged_or_quarantined(spark, tmp_path):
@@ -28,8 +27,7 @@ def test_offending_rows_are_written_with_their_rule(spark, tmp_path):
     observations, revisions = builders.observations(spark, []), builders.revisions(spark, [])
     report = integrity.check_constraints(observations, states, revisions, str(tmp_path))
     assert tuples(report.where("NOT passed")) == [("states", "unique", "code", 3, 1, False)]
-    written = VersionedFolder(spark, str(tmp_path)).current()
-    offending = written.read("states", "region string, rule string, column_name string")
+    offending = spark.read.parquet(f"{tmp_path}/states").select("region", "rule", "column_name")
     assert tuples(offending) == [("HB", "unique", "code"), ("hb", "unique", "code")]
 
 

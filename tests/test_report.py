@@ -2,7 +2,6 @@
 
 import csv
 import json
-from pathlib import Path
 
 import pytest
 
@@ -14,9 +13,9 @@ from wardlens.labels import SUPPLY_MEASURES, TREND_MEASURES
 from wardlens.plans.indicators import tables
 from wardlens.plans.report import charts, findings, jobs, texts
 from wardlens.plans.report.dashboard import refresh_dashboard
+from wardlens.plans.report.yearly import publish_yearly_reports
 from wardlens.sources.store import Store
 from wardlens.sources.tables import federal_states
-from wardlens.sources.versions import VersionedFolder
 
 # Official national figures: hospitals, beds, cases, days of stay and occupancy.
 NATIONAL = {
@@ -64,9 +63,8 @@ def regional_rows(regions: dict) -> list[dict]:
     ]
 
 
-def published_text(spark, folder, name: str) -> str:
-    (path,) = VersionedFolder(spark, str(folder)).current().paths(name)
-    return "".join(file.read_text("utf-8") for file in sorted(Path(path).glob("part-*")))
+def published_text(folder, name: str) -> str:
+    return "".join(file.read_text("utf-8") for file in sorted(folder.glob(f"{name}/part-*")))
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +78,7 @@ def official_report(spark, tmp_path_factory):
 
 def test_official_rates_are_reproduced_in_place_order(spark, official_report):
     capacity, staffing = (
-        list(csv.DictReader(published_text(spark, official_report, name).splitlines()))
+        list(csv.DictReader(published_text(official_report, name).splitlines()))
         for name in ("capacity_by_state", "staffing_by_state")
     )
     for rows in (capacity, staffing):
@@ -96,7 +94,7 @@ def test_official_rates_are_reproduced_in_place_order(spark, official_report):
 
 
 def test_official_findings_are_reproduced(spark, official_report):
-    text = published_text(spark, official_report, "findings")
+    text = published_text(official_report, "findings")
     sections = {name: list(json.loads(text)[name].values()) for name in findings.SECTIONS}
     assert sections == {
         "period": [1991, 2023],
@@ -153,19 +151,19 @@ def test_a_missing_endpoint_stays_missing_but_moves_the_index_base(spark):
 def test_dashboard_copes_with_missing_exports(spark, official_report, tmp_path):
     def refresh(*files):
         boundaries = boundary_files(spark, *files)
-        views, states = str(tmp_path / "views"), federal_states(spark)
+        views = str(tmp_path / "views")
         expected = spark.range(1, 2).toDF("publisher_id")
-        return tuples(refresh_dashboard(spark, str(tmp_path), views, states, boundaries, expected))
+        return tuples(refresh_dashboard(spark, str(tmp_path), views, boundaries, expected))
 
     def deliver(name):
-        (tmp_path / f"{name}.csv").write_text(published_text(spark, official_report, name), "utf-8")
+        (tmp_path / f"{name}.csv").write_text(published_text(official_report, name), "utf-8")
 
     bremen = collection(feature("Bremen", [square(0, 0)]))
     deliver("staffing_by_state")
     assert refresh(bremen) == [(1, False, 0, 0, 0, 0, 0, 0)]
     deliver("national_trends")
     assert refresh(bremen) == [(1, True, 0, 6, 1, 16, 0, 16)]
-    document = json.loads(published_text(spark, official_report, "findings"))
+    document = json.loads(published_text(official_report, "findings"))
     (tmp_path / "findings.json").write_text(json.dumps(document, indent=2))
     assert refresh() == [(1, True, 5, 6, 0, 0, 0, 16)]
 
@@ -188,3 +186,69 @@ def test_a_restart_decodes_again_only_if_the_input_changed(spark, tmp_path, monk
     assert "Bremen 603.2 .. Bremen 603.2 (1.0x)" in run(forbidden="load_workbooks")
     (landing / "second.xlsx").write_bytes(bed_workbook(Bayern=74000))
     assert "Bavaria 553.5 .. Bremen 603.2 (1.09x)" in run()
+
+
+@pytest.fixture
+def two_years(spark, tmp_path):
+    """A store with two regions in 2022 and one in 2023, and their boundaries."""
+    years = {("A", 2022): (10.0, 1.0), ("B", 2022): (30.0, 3.0), ("A", 2023): (20.0, None)}
+    rows = [
+        row
+        for (region, year), values in years.items()
+        for row in figures(
+            SUPPLY_MEASURES, dict(zip(("beds", "icu_beds"), values)), region=region, year=year
+        )
+    ]
+    rows.append({"table_code": labels.STAFF_TABLE, "measure": "Ärzte", "region": "A", "value": 5.0})
+    store = Store(spark, str(tmp_path / "store"))
+    store.load(builders.observations(spark, rows), builders.states(spark, A=1000, B=1000))
+    shapes = collection(*(feature(name, [square(x, 0)]) for x, name in enumerate("ABC")))
+    return store, str(tmp_path / "out"), boundary_files(spark, shapes)
+
+
+def test_the_report_takes_a_year_labels_and_a_map_metric(spark, two_years):
+    store, output, boundaries = two_years
+    measures = {**SUPPLY_MEASURES, "icu_beds": SUPPLY_MEASURES["beds"]}
+    measures["beds"] = SUPPLY_MEASURES["icu_beds"]
+    jobs.publish_report(spark, store.root, output, boundaries, 2022, measures, "icu_beds_per_100k")
+    shaded = tuples(spark.read.parquet(f"{output}/choropleth_dataset"), "code", "value", "shade")
+    assert shaded == [(None, None, None), ("A", 1000.0, 0.0), ("B", 3000.0, 1.0)]
+
+
+def test_a_yearly_rerun_replaces_only_its_own_year(spark, tmp_path, two_years):
+    store, output, boundaries = two_years
+    with pytest.raises(LookupError):
+        publish_yearly_reports(spark, store.root, output, boundaries, metric="beds")
+    assert not (tmp_path / "out").exists()
+    summary = publish_yearly_reports(spark, store.root, output, boundaries, metric="icu_beds_per_100k")
+    assert tuples(summary) == [
+        (1, 2022, 2, 0, 0, 2, 0.5, "B", "A", 3.0, 2000.0, None, None),
+        (1, 2023, 1, 1, 0, 0, None, "A", "A", 1.0, 2000.0, None, None),
+    ]
+    earlier = sorted(tmp_path.glob("out/*/year=2022/part-*"))
+    measures = {**SUPPLY_MEASURES, "fte_physicians": labels.Measure(labels.STAFF_TABLE, ("x", "Ärzte"))}
+    again = publish_yearly_reports(spark, store.root, output, boundaries, [2023], measures)
+    assert tuples(again, "year", "staffing_rows", "physician_rows") == [(2023, 1, 1)]
+    assert earlier and sorted(tmp_path.glob("out/*/year=2022/part-*")) == earlier
+
+
+def test_republishing_lists_what_changed_and_leaves_one_report(spark, tmp_path, two_years):
+    store, output, boundaries = two_years
+    jobs.publish_report(spark, store.root, output, boundaries)
+    feed = builders.revisions(spark, [builders.revision(1, 0, region="B", value=40.0)])
+    compared = jobs.republish_report(store, feed, output, boundaries)
+    assert compared.count() == 25
+    assert tuples(spark.read.parquet(f"{output}/changed_findings").drop("publisher_id", "section")) == [
+        ("disparity_ratio", 1.0, 2.0, None, None),
+        ("highest_state", None, None, "A", "B"),
+        ("highest_value", 2000.0, 4000.0, None, None),
+        ("national_mean", 2000.0, 3000.0, None, None),
+    ]
+    assert len(published_text(tmp_path / "out", "findings").splitlines()) == 1
+
+
+def test_nine_of_the_sixteen_states_are_lean(spark):
+    rows = builders.observations(spark, regional_rows(REGIONAL))
+    bars = charts.staffing_ranking(tables.regional_supply(rows, federal_states(spark))).collect()
+    assert {bar.median_ratio for bar in bars} == {1.21}
+    assert sorted(bar.place for bar in bars if bar.lean) == list(range(8, 17))

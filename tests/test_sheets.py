@@ -25,7 +25,7 @@ ODD_SHEETS = {
 
 def test_tidy_rows_in_tab_and_row_order(spark, either_size):
     observations = number_observations(tidy_rows(sheet_rows(spark, ODD_SHEETS)))
-    assert tuples(observations, "id", *CONTENT) == [
+    assert tuples(observations.rows, "id", *CONTENT) == [
         (1, "23111-02", "", "Bremen", "first", None, "", 2023, "", 1234.5, None),
         (2, "23111-02", "", "Berlin", None, None, "", None, "", None, "missing"),
         (3, "23111-02", "", "Hessen", None, None, "", None, "Anzahl", None, "unparsed"),

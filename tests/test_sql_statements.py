@@ -3,9 +3,10 @@
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, settings
 from wardlens.catalog import all_queries, sql_statements
 from wardlens.runtime.scratch import scratch_scope
+from wardlens.runtime.sizing import SOLVER_ROWS
 
 QUERIES, STATEMENTS = all_queries(), sql_statements()
 
@@ -49,3 +50,13 @@ def test_query_matches_on_odd_rows(spark, odd_dir, name):
 def test_plan_for_large_data_matches_too(spark, odd_dir, as_large, name):
     with scratch_scope():
         assert_same(QUERIES[name](spark, odd_dir), run_sql(STATEMENTS[name], odd_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["undersupplied_clusters", "hops_to_icu_supply", "fill_map_gaps", "rake_ward_beds"]
+)
+def test_iterative_queries_agree_in_tasks_and_by_joins(spark, data_dir, name):
+    with scratch_scope():
+        in_tasks = QUERIES[name](spark, data_dir).toArrow()
+        with settings(spark, {SOLVER_ROWS.setting: "3"}):
+            assert_same(QUERIES[name](spark, data_dir), in_tasks)

@@ -12,12 +12,14 @@ from tests.builders import observations, states
 from tests.support import tuples
 from wardlens.operators.constraints import ConstraintError
 from wardlens.plans.ingest.jobs import describe_store
+from wardlens.runtime.filesystem import SharedPath
 from wardlens.runtime.scratch import Iteration, scratch_folder, scratch_scope, shared_root
-from wardlens.sources.exports import csv_writer, json_writer, read_csv, read_json
+from wardlens.sources.exports import csv_writer, import_csv, json_writer, read_csv, read_json
 from wardlens.sources.named_sql import run_named_query
+from wardlens.sources.outputs import OutputFolder, save_tables
 from wardlens.sources.store import Store
 from wardlens.sources.tables import local_table
-from wardlens.sources.versions import VersionedFolder, save_tables
+from wardlens.sources.versions import VersionedFolder
 
 ODD_CODES = ["007", "7", "", "a/b=c%20 ä", "2023-01-01", "[x]*{y}?"]
 
@@ -42,8 +44,8 @@ def test_a_load_replaces_everything_and_keeps_texts_as_they_are(spark, store):
 def test_one_table_code_is_read_without_the_others(spark, store):
     store.load(observations(spark, [{"table_code": "a"}, {"table_code": "b"}]))
     # The damage is made up for the test: reading this table would fail.
-    for file in Path(store.root).glob("observations/*/table_code=b/*.parquet"):
-        file.write_text("not Parquet")
+    (file,) = Path(store.root).glob("**/table_code=b/*/*.parquet")
+    file.write_text("not Parquet")
     assert tuples(store.observations().where("table_code = 'a'"), "id") == [(1,)]
 
 
@@ -51,8 +53,9 @@ def test_rewriting_some_tables_keeps_the_files_of_the_others(spark, store):
     store.load(observations(spark, [{"table_code": code, "value": 1.0} for code in ODD_CODES]))
     files_before = set(store.observations().inputFiles())
     for codes in ({"007", ""}, {"7"}):
+        slices = observations(spark, [{"table_code": code} for code in codes])
         with store.next_version() as draft:
-            store.rewrite_tables(draft, codes, lambda rows: rows.where("table_code = '007'"))
+            store.rewrite_around(draft, slices, lambda rows: rows.where("table_code = '007'"))
     assert tuples(store.observations(), "table_code") == sorted(zip(set(ODD_CODES) - {"", "7"}))
     assert len(files_before & set(store.observations().inputFiles())) == 3
 
@@ -81,25 +84,80 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 def test_replaced_folders_are_listed_as_retired_and_left_in_place(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
-    save_tables(folder.root, replaced=spark.range(1), kept=spark.range(1))
+    folder.publish(replaced=spark.range(1).write.parquet, kept=spark.range(1).write.parquet)
     earlier = folder.current().paths("replaced")
-    assert save_tables(folder.root, replaced=spark.range(2))["replaced"].count() == 2
+    folder.publish(replaced=spark.range(2).write.parquet)
+    assert folder.current().read("replaced", "id bigint").count() == 2
     assert folder.retired() == earlier
     assert Path(earlier[0]).exists()
 
 
+def test_the_current_version_is_found_in_a_few_probes(spark, tmp_path, monkeypatch):
+    (tmp_path / "_versions").mkdir()
+    for number in range(1, 3001):
+        (tmp_path / f"_versions/{number:010}.json").write_text(json.dumps({"number": number}))
+    probes, exists = [], SharedPath.exists
+    monkeypatch.setattr(SharedPath, "exists", lambda path: probes.append(path) or exists(path))
+    monkeypatch.delattr(SharedPath, "children")
+    assert VersionedFolder(spark, str(tmp_path)).current().number == 3000
+    assert len(probes) < 25
+
+
+def test_a_plain_reader_gets_only_the_latest_export(spark, tmp_path):
+    outputs = OutputFolder(spark, str(tmp_path))
+    for rows in (spark.range(16), spark.range(100, 103)):
+        outputs.publish(export=csv_writer(rows))
+    plain = spark.read.csv(f"{tmp_path}/export", header=True, recursiveFileLookup=True)
+    assert tuples(plain) == [("100",), ("101",), ("102",)]
+    assert spark.read.csv(f"{outputs.retired()[-1]}/replaced/export", header=True).count() == 16
+
+
+def test_a_run_that_fails_replaces_no_output(spark, tmp_path):
+    save_tables(str(tmp_path), numbers=spark.range(1))
+    failing = spark.range(1).select(F.raise_error("stopped").cast("int").alias("never"))
+    with pytest.raises(Exception, match="stopped"):
+        save_tables(str(tmp_path), numbers=spark.range(5), other=failing)
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 1
+
+
+def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):
+    (tmp_path / "trends.csv").write_text("beds,hospitals\n476924,1874\n")
+    rows = read_csv(OutputFolder(spark, str(tmp_path)), "trends", "hospitals int, beds int")
+    with pytest.raises(Exception, match="header does not conform"):
+        rows.collect()
+
+
+def test_an_import_binds_each_file_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'note,beds,year\r\n"x, ""y""\nz",5,2020\r\n,,2021\r\n')
+    (tmp_path / "b.csv").write_text("year,Beds\n2022,7\n")
+    (tmp_path / "c.csv").write_text("year,beds\n")
+    rows, files = import_csv(spark, str(tmp_path), "year int, beds double")
+    assert tuples(rows) == [(2020, 5.0), (2021, None), (2022, None)]
+    assert [row[1:] for row in tuples(files)] == [([], ["note"]), (["beds"], ["Beds"]), ([], [])]
+    absent = import_csv(spark, f"{tmp_path}/absent", rows.schema).rows
+    assert absent.isEmpty() and absent.dtypes == rows.dtypes
+
+
+@pytest.mark.parametrize("line, error", [("many", "wrong beds: many"), ("1,2", "too many fields")])
+def test_an_import_loses_no_value_in_silence(spark, tmp_path, line, error):
+    (tmp_path / "a.csv").write_text(f"beds\n{line}\n")
+    with pytest.raises(Exception, match=error):
+        import_csv(spark, str(tmp_path), "beds double").rows.collect()
+
+
 def test_csv_keeps_awkward_text_for_any_reader(spark, tmp_path):
     texts = [" ä ", "a,b", 'say "hi"', '"', "a\\", '\\"', "a\r\nb", "\r", "\n", "null", "#1"]
     rows = local_table(spark, enumerate([*texts, "", None]), "n int, text string").coalesce(1)
-    published = VersionedFolder(spark, str(tmp_path)).publish(export=csv_writer(rows))
+    published = OutputFolder(spark, str(tmp_path))
+    published.publish(export=csv_writer(rows))
     assert tuples(read_csv(published, "export", rows.schema)) == [*enumerate([*texts, None, None])]
-    (file,) = tmp_path.glob("export/*/*.csv")
+    (file,) = tmp_path.glob("export/*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         assert [row["text"] for row in csv.DictReader(lines)] == [*texts, "", ""]
 
 
 def test_missing_exports_read_as_empty_tables(spark, tmp_path):
-    nothing = VersionedFolder(spark, str(tmp_path / "absent")).current()
+    nothing = OutputFolder(spark, str(tmp_path / "absent"))
     for read in (read_csv, read_json):
         empty = read(nothing, "export", "n int, text string")
         assert empty.isEmpty() and empty.dtypes == [("n", "int"), ("text", "string")]
@@ -110,10 +168,11 @@ def test_json_is_read_indented_or_by_line(spark, tmp_path):
     documents = [{"n": n, "part": {"text": text}} for n, (text,) in expected]
     (tmp_path / "indented.json").write_text("\r\n".join(json.dumps(d, indent=2) for d in documents))
     by_line = json_writer(local_table(spark, expected, schema).coalesce(1))
-    published = VersionedFolder(spark, str(tmp_path)).publish(by_line=by_line)
+    published = OutputFolder(spark, str(tmp_path))
+    published.publish(by_line=by_line)
     for name in ("indented", "by_line"):
         assert tuples(read_json(published, name, schema)) == expected
-    (file,) = tmp_path.glob("by_line/*/*.json")
+    (file,) = tmp_path.glob("by_line/*.json")
     assert [json.loads(line) for line in file.read_text("utf-8").splitlines()] == documents
 
 

@@ -2,14 +2,17 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import builders
 from tests.builders import START, bed_workbook, revision
-from tests.support import tuples
+from tests.support import settings, tuples
+from wardlens.plans.ingest.jobs import load_workbooks
 from wardlens.plans.upkeep.revisions import QUARANTINE
 from wardlens.runtime.filesystem import SharedPath
+from wardlens.runtime.sizing import SHARD_ROWS
 from wardlens.sources.store import Store
 from wardlens.sources.tables import local_table
 from wardlens.sources.versions import VersionedFolder
@@ -56,15 +59,24 @@ def test_each_workbook_is_loaded_once_across_a_crash(spark, tmp_path, crash):
     landing.mkdir()
     store.load(builders.observations(spark, [{"value": 1.0}]))
     (landing / "a.xlsx").write_bytes(bed_workbook(Berlin=2))
-    # These two deliveries are damaged on purpose.
+    # The broken and the empty delivery are damaged on purpose.
     (landing / "broken.xlsx").write_bytes(b"no workbook")
+    crash(lambda: workbooks.follow_workbooks(str(landing), store))
     (landing / "empty.xlsx").write_bytes(b"")
+    (landing / "b.xlsx").write_bytes(bed_workbook(Hessen=3))
+    workbooks.follow_workbooks(str(landing), store).awaitTermination()
+    assert tuples(store.observations(), "id", "value") == [(1, 1.0), (2, 2.0), (3, 3.0)]
+    assert workbooks.unreadable_workbooks(store).count() == 2
 
-    crash(lambda: workbooks.follow_workbooks(str(landing), store))
+
+def test_following_a_loaded_folder_adds_only_what_is_new(spark, tmp_path):
+    landing, store = tmp_path / "in", Store(spark, str(tmp_path / "store"))
+    landing.mkdir()
+    (landing / "a ä.xlsx").write_bytes(bed_workbook(Berlin=1, Bremen=2))
+    load_workbooks(spark, str(landing), store.root, builders.states(spark))
     (landing / "b.xlsx").write_bytes(bed_workbook(Hessen=3))
     workbooks.follow_workbooks(str(landing), store).awaitTermination()
     assert tuples(store.observations(), "id", "value") == [(1, 1.0), (2, 2.0), (3, 3.0)]
-    assert workbooks.unreadable_workbooks(str(landing), store).count() == 2
 
 
 def test_each_alert_is_raised_once_across_a_crash(spark, folder, deliver, crash):
@@ -89,6 +101,36 @@ def test_a_late_older_figure_does_not_revive_a_withdrawn_cell(folder, deliver):
     assert tuples(folder.current().read("revision_quarantine", QUARANTINE), "revision_id") == [(5,)]
 
 
+def test_a_redelivered_reject_is_quarantined_once_across_a_crash(folder, deliver, crash):
+    feed = deliver(revision(1, None), revision(1, None))
+    crash(lambda: corrections.quarantine_invalid(feed, folder))
+    feed = deliver(revision(1, None), revision(2, 0, action=None))
+    corrections.quarantine_invalid(feed, folder).awaitTermination()
+    rejects = folder.current().read("revision_quarantine", QUARANTINE)
+    assert tuples(rejects, "revision_id") == [(1,), (2,)]
+
+
+def test_an_alert_batch_reads_only_its_own_shard(spark, folder, deliver, tmp_path, monkeypatch):
+    cells = [{"publisher_id": number, "value": 100.0} for number in range(1, 9)]
+    start_writing = corrections.start_writing
+
+    def start_with_other_shards_damaged(*arguments):
+        files = list(tmp_path.glob("cells/**/*.parquet"))
+        others = [f for f in files if 1 not in pq.read_table(f)["publisher_id"].to_pylist()]
+        assert len(others) == len(files) - 1 > 1
+        for file in others:
+            # The damage is made up for the test: reading this shard would fail.
+            file.write_text("not Parquet")
+        return start_writing(*arguments)
+
+    monkeypatch.setattr(corrections, "scratch_folder", lambda *_: str(tmp_path / "cells"))
+    monkeypatch.setattr(corrections, "start_writing", start_with_other_shards_damaged)
+    with settings(spark, {SHARD_ROWS.setting: "1"}):
+        feed, stored = deliver(revision(1, 0, value=1.0)), builders.observations(spark, cells)
+        corrections.raise_alerts(feed, stored, folder).awaitTermination()
+    assert tuples(corrections.read_alerts(folder), "revision_id") == [(1,)]
+
+
 def test_capacity_follows_each_batch(spark, folder, deliver):
     states = builders.states(spark, A=1000, B=1000, C=1000, D=1000)
     beds = [{"region": "A", "value": 9.0}, {"region": "B", "value": 5.0}]

@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from tests import builders
-from tests.builders import HEADER, revision, revisions
-from tests.support import table, tuples
+from tests.builders import BED_CELL, HEADER, START, bed_workbook, revision, revisions
+from tests.support import settings, table, tuples
 from wardlens.plans.upkeep import editions, register
+from wardlens.plans.upkeep.consolidation import consolidate
 from wardlens.plans.upkeep.revisions import QUARANTINE, apply_revisions
+from wardlens.runtime.sizing import SHARD_ROWS
 from wardlens.schemas import REGION_REGISTER
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables
@@ -47,10 +49,10 @@ def test_order_and_repetition_of_feeds_do_not_matter(spark, store, feeds):
     for feed in feeds:
         apply_revisions(store, revisions(spark, feed))
     assert tuples(store.observations(), "id", "revision_id", "region", "value", "value_flag") == [
-        (None, 8, "Bayern", 50.0, None),
         (1, 5, "Bremen", None, "nil"),
         (4, 7, "Hessen", 40.0, None),
         (5, None, "Bremen", 5.0, None),
+        (6, 8, "Bayern", 50.0, None),
     ]
     rejects = store.current().read("revision_quarantine", QUARANTINE)
     assert tuples(rejects, "revision_id", "reason") == [(4, "unknown_action"), (9, "no_issue_time")]
@@ -71,9 +73,59 @@ def test_an_edition_replaces_its_slices_and_a_second_load_adds_nothing(spark, st
     ]
     once = tuples(store.observations(), "id", "value")
     assert once == [(1, 1.0), (2, 2.0), (4, 4.0), (5, 5.0), (6, 7.0), (7, 8.0)]
+    files = set(store.observations().inputFiles())
     editions.reload_latest_edition(store, deliveries)
-    twice = tuples(store.observations(), "id", "value")
-    assert twice[:4] == once[:4] and [value for _, value in twice] == [value for _, value in once]
+    assert tuples(store.observations(), "id", "value") == once
+    assert set(store.observations().inputFiles()) == files
+
+
+def test_a_revision_holds_again_after_a_reload(spark, store):
+    feed = revisions(spark, [revision(1, 0, value=10.0)])
+    row = [BED_CELL[field] for field in ("region", "dimension_1", "measure", "year", "unit")]
+    edition = builders.sheet_rows(spark, {"csv-23111-09": [HEADER, [*row, 5]]})
+    apply_revisions(store, feed)
+    editions.reload_latest_edition(store, edition)
+    apply_revisions(store, feed)
+    cell = store.observations().where("table_code = '23111-09' AND year = 2023")
+    assert tuples(cell, "revision_id", "value") == [(1, 10.0)]
+
+
+def test_a_revision_rewrites_only_the_shard_of_its_publisher_and_year(spark, store):
+    cells = [{"publisher_id": p, "year": y, "value": 1.0} for p in range(4) for y in (2022, 2023)]
+    with settings(spark, {SHARD_ROWS.setting: "1"}):
+        store.load(builders.observations(spark, cells))
+    before = set(store.observations().inputFiles())
+    apply_revisions(store, revisions(spark, [revision(1, 0, value=10.0)]))
+    assert len(before) > 3 and len(before - set(store.observations().inputFiles())) == 1
+    assert tuples(store.observations(), "value") == [(1.0,)] * 7 + [(10.0,)]
+
+
+def test_consolidation_keeps_old_news_from_undoing_a_newer_edition(spark, tmp_path):
+    store, landing = Store(spark, str(tmp_path / "store")), tmp_path / "in"
+    stored = [("A", 1.0), ("S", None), ("S", 2.0), ("S", 2.0), ("W", 3.0)]
+    store.load(builders.observations(spark, [{"region": r, "value": v} for r, v in stored]))
+    landing.mkdir()
+    for number, edition, delay, beds in [(1, 2023, 0, {"A": 10, "B": 20}), (2, 2022, 9, {"A": 99, "C": "-"})]:
+        tags = f"edition={edition}.received={int(START.timestamp() * 1e6) + delay}.workbook_id={number}"
+        (landing / f"publisher_id=1.{tags}.xlsx").write_bytes(bed_workbook(**beds))
+    feed = [
+        revision(11, -1, region="A", action="withdraw"),
+        revision(12, 0, region="B", value=None),
+        revision(13, -1, region="W", action="withdraw"),
+        revision(14, -1, region="N", value=4.0),
+        *[revision(15, None)] * 2,
+    ]
+    for _ in range(2):
+        cells = consolidate(store, str(landing), revisions(spark, feed))
+        assert tuples(cells, "region", "value", "source", "source_id", "stale_revision_id") == [
+            ("A", 10.0, "workbook", 1, 11),
+            ("B", None, "revision", 12, None),
+            ("C", None, "workbook", 2, None),
+            ("N", 4.0, "revision", 14, None),
+            ("S", 2.0, "store", 3, None),
+        ]
+    assert tuples(store.observations(), "id") == [(1,), (3,), (6,), (7,), (8,)]
+    assert store.current().read("revision_quarantine", QUARANTINE).count() == 1
 
 
 def test_the_id_of_a_withdrawn_cell_is_not_given_out_again(spark, store):

@@ -9,16 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests import brute_force
-from tests.builders import HEADER, bed_workbook, xlsx
+from tests.builders import HEADER, bed_workbook, observations, xlsx
 from tests.support import assert_same, run_sql, tuples
 from wardlens import schemas
 from wardlens.catalog import all_queries, sql_statement
 from wardlens.plans.ingest.jobs import load_workbooks
-from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.store import LoadCounts, Store
-from wardlens.sources.tables import Tables, federal_states
-from wardlens.sources.unpacking import write_through_spark
-from wardlens.sources.workbooks import UNREADABLE_FILES, decode_workbooks, sheet_cells
+from wardlens.sources.tables import federal_states
+from wardlens.sources.workbooks import UNREADABLE_FILES, read_workbooks, sheet_cells
 
 QUERIES = all_queries()
 
@@ -34,7 +32,7 @@ STRINGS = """<si><t xml:space="preserve"> A &amp; B </t></si><si><t/></si>
 def scan(spark, folder, *contents: bytes):
     for number, content in enumerate(contents, start=1):
         (folder / f"workbook_id={number}.xlsx").write_bytes(content)
-    return decode_workbooks(WORKBOOK_FILES.read(spark, str(folder)))
+    return read_workbooks(spark, str(folder))
 
 
 def test_cell_types(spark, tmp_path):
@@ -109,16 +107,25 @@ def test_load_reads_tags_from_paths_and_reports_counts(spark, tmp_path):
     assert unreadable.path.endswith("empty.xlsx")
 
 
-def test_an_archive_unpacked_through_spark_decodes_alike(spark, data_dir, tmp_path):
-    archive = Tables(spark, data_dir).workbooks
-    WORKBOOK_FILES.unpack(archive, f"{tmp_path}/mounted")
-    write_through_spark(archive, ["publisher_id", "edition", "workbook_id"], f"{tmp_path}/remote")
-    mounted, remote = (
-        decode_workbooks(WORKBOOK_FILES.read(spark, f"{tmp_path}/{name}"))
-        for name in ("mounted", "remote")
-    )
-    assert tuples(mounted.sheet_rows) == tuples(remote.sheet_rows)
-    assert tuples(mounted.unreadable, "workbook_id") == tuples(remote.unreadable, "workbook_id")
+def test_every_workbook_is_read_or_listed(spark, tmp_path):
+    (tmp_path / "_drafts").mkdir()
+    for name in ("B.XLSX", "_c.xlsx", "_drafts/d.xlsx"):
+        (tmp_path / name).write_bytes(bed_workbook(Bremen=1))
+    sheet_rows, unreadable = read_workbooks(spark, str(tmp_path))
+    assert sheet_rows.count() == 2
+    listed = {row.path.rpartition("/")[2]: row.reason for row in unreadable.collect()}
+    assert listed == dict.fromkeys(("_c.xlsx", "d.xlsx"), "The name marks it as hidden")
+
+
+def test_a_folder_without_workbooks_leaves_the_store_as_it_is(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    store.load(observations(spark, [{}]))
+    (tmp_path / "mount").mkdir()
+    with pytest.raises(FileNotFoundError):
+        load_workbooks(spark, f"{tmp_path}/mount", store.root, federal_states(spark))
+    assert store.observations().count() == 1
+    load_workbooks(spark, f"{tmp_path}/mount", store.root, federal_states(spark), allow_empty=True)
+    assert store.observations().isEmpty()
 
 
 def test_a_missing_folder_fails_before_the_store_is_touched(spark, tmp_path):

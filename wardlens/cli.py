@@ -10,18 +10,22 @@ from wardlens import labels, schemas
 from wardlens.catalog import all_queries
 from wardlens.operators.constraints import ConstraintError
 from wardlens.plans.ingest.jobs import load_workbooks
+from wardlens.plans.maps.datasets import METRICS
 from wardlens.plans.report.dashboard import refresh_dashboard
-from wardlens.plans.report.jobs import publish_report, workbooks_to_report
+from wardlens.plans.report.jobs import publish_report, republish_report, workbooks_to_report
 from wardlens.plans.report.texts import summary_lines
+from wardlens.plans.report.yearly import publish_yearly_reports
+from wardlens.plans.upkeep import consolidation
 from wardlens.plans.upkeep.editions import reload_latest_edition
 from wardlens.plans.upkeep.revisions import apply_revisions
 from wardlens.runtime.session import build_session
-from wardlens.sources.deliveries import BOUNDARY_FILES, WORKBOOK_FILES
+from wardlens.sources.deliveries import BOUNDARY_FILES
 from wardlens.sources.named_sql import run_named_query
+from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.store import Store
 from wardlens.sources.tables import federal_states, local_table
-from wardlens.sources.versions import VersionedFolder, save_tables
-from wardlens.sources.workbooks import decode_workbooks
+from wardlens.sources.versions import VersionedFolder
+from wardlens.sources.workbooks import read_workbooks
 from wardlens.streaming import corrections, monitoring
 from wardlens.streaming.feed import read_feed
 from wardlens.streaming.workbooks import follow_workbooks
@@ -32,6 +36,15 @@ _OPTIONS = {
     "table": {"choices": ["cells", "quarantine", "capacity", "alerts", "activity", "releases"]},
     "--states": {"help": "Parquet table of regions (default: the 16 German states)"},
     "--boundaries": {"help": "folder of GeoJSON files (default: no maps)"},
+    "--year": {"type": int, "default": labels.REPORTING_YEAR},
+    "--years": {"type": int, "nargs": "+", "help": "the years to publish (default: all)"},
+    "--metric": {"choices": list(METRICS), "default": "beds_per_100k", "help": "shades the map"},
+    "--label": {
+        "action": "append",
+        "default": [],
+        "metavar": "COLUMN=LABEL",
+        "help": "read an indicator, such as fte_physicians, from another measure label",
+    },
     "--every": {"help": "keep looking at this interval, such as '5 minutes'"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--sql-folder": {"help": "folder of .sql files (default: the bundled ones)"},
@@ -45,25 +58,30 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
-    """Append to the store the workbooks that no earlier ``follow`` has seen."""
+    """Append to the store the workbooks that it does not hold yet."""
     follow_workbooks(args.workbooks, Store(spark, args.store), every=args.every).awaitTermination()
 
 
 def revise(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet table of corrections into the store."""
-    feed = spark.read.schema(schemas.REVISIONS).parquet(args.revisions)
-    apply_revisions(Store(spark, args.store), feed)
+    apply_revisions(Store(spark, args.store), _revisions(spark, args))
 
 
 def reload(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load each publisher's newest edition over just the tables and years that it covers."""
-    files = WORKBOOK_FILES.read(spark, args.workbooks)
-    sheet_rows, unreadable = decode_workbooks(files, labels.DATA_SHEET_PREFIX)
-    outcomes = reload_latest_edition(Store(spark, args.store), sheet_rows)
-    save_tables(args.store, unreadable_files=unreadable)
+    store = Store(spark, args.store)
+    sheet_rows, unreadable = read_workbooks(spark, args.workbooks, labels.DATA_SHEET_PREFIX)
+    outcomes = reload_latest_edition(store, sheet_rows)
+    store.publish(unreadable_files=unreadable.write.parquet)
     return outcomes.where("outcome != 'kept'")
 
 
+def consolidate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Leave one figure per cell, from the store, newer workbooks and corrections."""
+    store, feed = Store(spark, args.store), _revisions(spark, args)
+    return consolidation.consolidate(store, args.workbooks, feed).groupBy("source").count()
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Keep one table in the output folder up to date as Parquet files of corrections arrive."""
     store, feed = Store(spark, args.store), read_feed(spark, args.revisions)
@@ -91,20 +109,37 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the result tables, findings and chart datasets of a store."""
-    return publish_report(spark, args.store, args.output, _boundaries(spark, args))
+    choices = args.year, _measures(args), args.metric
+    return publish_report(spark, args.store, args.output, _boundaries(spark, args), *choices)
+
+
+def yearly(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the regional tables, findings and map of each reporting year."""
+    choices = args.years, _measures(args), args.metric
+    return publish_yearly_reports(spark, args.store, args.output, _boundaries(spark, args), *choices)
+
 
+def republish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge corrections, publish the report again and list the findings that changed."""
+    store, feed = Store(spark, args.store), _revisions(spark, args)
+    return republish_report(store, feed, args.output, _boundaries(spark, args)).where("changed")
 
-def run(spark: SparkSession, args: Arguments) -> DataFrame:
+
+def run(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Load the workbooks unless that is already done, publish the findings and sum them up."""
     states = _states(spark, args)
     findings = workbooks_to_report(spark, args.workbooks, args.store, args.output, states)
-    return summary_lines(findings).orderBy("publisher_id", "line_no")
+    summary = summary_lines(findings).orderBy("publisher_id", "line_no")
+    if args.save:
+        return summary
+    for line in summary.toLocalIterator():
+        print(*line, sep="\t")
+    return None
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the dashboard's views from a published report."""
-    states, boundaries = _states(spark, args), _boundaries(spark, args)
-    return refresh_dashboard(spark, args.exports, args.views, states, boundaries)
+    return refresh_dashboard(spark, args.exports, args.views, _boundaries(spark, args))
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -123,11 +158,11 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def locate(spark: SparkSession, args: Arguments) -> None:
-    """Print where each current dataset of a store or output folder is, and what is retired."""
+    """Print where each current dataset of a store or stream is, and what any folder retired."""
     folder = VersionedFolder(spark, args.folder)
     version = folder.current()
     listing = {name: version.paths(name) for name in version.folders}
-    listing["retired"] = folder.retired()
+    listing["retired"] = folder.retired() + OutputFolder(spark, args.folder).retired()
     for name, paths in listing.items():
         for path in paths:
             print(f"{name}\t{path}")
@@ -140,9 +175,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     reload: "workbooks store --save",
     watch: "table revisions store output --every",
     compact: "store",
-    report: "store output --boundaries --save",
+    consolidate: "workbooks revisions store --save",
+    report: "store output --boundaries --year --label --metric --save",
+    yearly: "store output --boundaries --years --label --metric --save",
+    republish: "revisions store output --boundaries --save",
     run: "workbooks store output --states --save",
-    dashboard: "exports views --states --boundaries --save",
+    dashboard: "exports views --boundaries --save",
     sql: "name store --param --sql-folder --save",
     query: "name data --save",
     locate: "folder",
@@ -169,6 +207,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.save)
     elif result is not None:
         result.show(truncate=False)
+        print("At most 20 rows are shown. Use --save for the whole result.")
+
+
+def _revisions(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.REVISIONS).parquet(args.revisions)
+
+
+def _measures(args: Arguments) -> dict[str, labels.Measure]:
+    usual, chosen = labels.SUPPLY_MEASURES, (pair.split("=", 1) for pair in args.label)
+    return usual | {column: usual[column]._replace(label=label) for column, label in chosen}
 
 
 def _states(spark: SparkSession, args: Arguments) -> DataFrame:

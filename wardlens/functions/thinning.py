@@ -1,4 +1,4 @@
-"""Douglas-Peucker thinning of lines, for a whole Arrow batch at a time."""
+"""Douglas-Peucker thinning of a feature's rings, and a check that their topology survives it."""
 
 import numpy as np
 import pyarrow as pa
@@ -9,27 +9,43 @@ from wardlens.runtime.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_RESULT = "rings array<array<array<double>>>, conflicts array<struct<x: double, y: double>>"
 
-def thinned(line: Column, pinned: Column, tolerance: float) -> Column:
-    """The ``[x, y]`` positions needed to stay within ``tolerance`` of a non-empty line of points.
 
-    Its ends and the points at the ``pinned`` indexes always stay. A stretch between two of those
-    is thinned alike in either direction.
+def thinned(rings: Column, pinned: Column, tolerance: float) -> Column:
+    """The ``rings`` of ``[x, y]`` positions needed to stay within ``tolerance`` of closed rings.
+
+    A ring's ends and the points at its ``pinned`` indexes always stay. A stretch between two of
+    those is thinned alike in either direction. ``conflicts`` lists the dropped points of each
+    shortcut that touches another edge of the feature or passes over one of its rings.
     """
 
-    def thin(lines: pa.Array, pins: pa.Array) -> pa.Array:
+    def thin(features: pa.Array, pins: pa.Array) -> pa.Array:
+        lines, pins = features.flatten(), pins.flatten()
         x, y = (lines.flatten().field(axis).to_numpy() for axis in "xy")
-        starts = np.append(0, lines.value_lengths().to_numpy().cumsum())
+        points, starts, first_rings = x + 1j * y, _offsets(lines), _offsets(features)
         keep = np.zeros(len(x), dtype=bool)
         keep[starts[:-1]] = keep[starts[1:] - 1] = True
         keep[starts[:-1].repeat(pins.value_lengths()) + pins.flatten().to_numpy()] = True
-        keep = _needed(x + 1j * y, keep, tolerance)
+        keep = _needed(points, keep, tolerance)
 
+        conflicts = []
+        for first, last in zip(first_rings, first_rings[1:]):
+            own = slice(starts[first], starts[last])
+            lost = _conflicts(points[own], keep[own], starts[first : last + 1] - own.start)
+            conflicts.append([{"x": point.real, "y": point.imag} for point in lost])
         numbers = np.column_stack([x[keep], y[keep]]).ravel()
-        positions = pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, 2), numbers)
-        return pa.ListArray.from_arrays(np.append(0, keep.cumsum())[starts], positions)
+        nested = pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, 2), numbers)
+        for offsets in (np.append(0, keep.cumsum())[starts], first_rings):
+            nested = pa.ListArray.from_arrays(offsets, nested)
+        fields = [nested, pa.array(conflicts, lines.type)]
+        return pa.StructArray.from_arrays(fields, ["rings", "conflicts"])
+
+    return F.arrow_udf(thin, _RESULT)(rings, pinned)
+
 
-    return F.arrow_udf(thin, "array<array<double>>")(line, pinned)
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    return np.append(0, lists.value_lengths().to_numpy().cumsum())
 
 
 def _needed(points: np.ndarray, keep: np.ndarray, tolerance: float) -> np.ndarray:
@@ -52,3 +68,50 @@ def _needed(points: np.ndarray, keep: np.ndarray, tolerance: float) -> np.ndarra
         keep[undecided] = too_far & (distance == farthest[stretch])
         undecided = undecided[too_far & ~keep[undecided]]
     return keep
+
+
+def _conflicts(points: np.ndarray, keep: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The dropped points of the shortcuts that change the topology of one feature's rings."""
+    if keep.all():
+        return points[:0]
+    kept, edge_of = np.flatnonzero(keep), keep.cumsum() - 1
+    edges = np.flatnonzero(~np.isin(kept + 1, starts))
+    tail, head = points[kept[edges]], points[kept[edges + 1]]
+    is_wrong = np.zeros(len(kept), dtype=bool)
+    is_wrong[edges] = _touching(tail, head)
+
+    # A ring lies between a shortcut and its stretch if a ray from it crosses the two an odd time.
+    for start, end in zip(starts, starts[1:]):
+        probe = (points[start] + points[kept[edge_of[start] + 1]]) / 2
+        crossings = np.bincount(edge_of[:-1], _above(probe, points[:-1], points[1:]), len(kept))
+        crossings[edges] += _above(probe, tail, head)
+        crossings[edge_of[start] : edge_of[end - 1]] = 0
+        is_wrong |= crossings % 2 == 1
+    return points[~keep & is_wrong[edge_of]]
+
+
+def _touching(tail: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """Which edges meet another one with which they share no end, by a sweep from west to east."""
+    west, east = np.sort([tail, head], axis=0)
+    order, touches = np.argsort(west), np.zeros(len(tail), dtype=bool)
+    west, east = west[order], east[order]
+    reach = np.searchsorted(west, east, "right")
+    own, step = np.arange(len(order)), 1
+    while len(own := own[own + step < reach[own]]):
+        a, b, c, d = west[own], east[own], west[own + step], east[own + step]
+        meet = (_side(a, b, c) * _side(a, b, d) <= 0) & (_side(c, d, a) * _side(c, d, b) <= 0)
+        hit = own[meet & (a != c) & (a != d) & (b != c) & (b != d)]
+        touches[order[hit]] = touches[order[hit + step]] = True
+        step += 1
+    return touches
+
+
+def _above(point: complex, tail: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """Which edges a ray to the north from the point crosses."""
+    west, east = np.sort([tail, head], axis=0)
+    return (west.real <= point.real) & (point.real < east.real) & (_side(west, east, point) < 0)
+
+
+def _side(start: np.ndarray, end: np.ndarray, point: np.ndarray | complex) -> np.ndarray:
+    """1 where the point is left of the line from start to end, -1 where right, and 0 on it."""
+    return np.sign((np.conj(end - start) * (point - start)).imag)

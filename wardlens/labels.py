@@ -22,10 +22,10 @@ CHANGE_UNIT = "Veränderung in Prozent"
 
 
 class Measure(NamedTuple):
-    """A measure label together with the table that publishes it."""
+    """A measure's label, or all its spellings, together with the table that publishes it."""
 
     table_code: str
-    label: str
+    label: str | tuple[str, ...]
 
 
 # Indicator columns and the measures that fill them.
@@ -50,6 +50,10 @@ SUPPLY_MEASURES = {
         STAFF_TABLE, "Vollkräfte im Jahresdurchschnitt Nichtärztliches Personal davon Pflegedienst"
     ),
 }
+PHYSICIANS_IN_BOTH_SPELLINGS = Measure(
+    STAFF_TABLE,
+    (SUPPLY_MEASURES["fte_physicians"].label, "Vollkräfte im Jahresdurchschnitt Ärztliches Personal"),
+)
 ADMISSIONS = Measure(BED_TABLE, "Aufnahmen im Berichtsjahr")
 BED_DAYS = Measure(TREND_TABLE, "Belegte Bettentage im Berichtsjahr")
 WARD_BEDS = Measure(WARD_TABLE, "Betten nach Stationsart")

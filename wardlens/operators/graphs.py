@@ -5,22 +5,17 @@ each edge once in either direction. Graphs that fit a task are solved there; lar
 solved by joins, with the state written to shared storage after every step.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators import kernels
 from wardlens.operators.iterative import solve_groups
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import hot_key_test, lookup, salted_join
 from wardlens.runtime.scratch import Iteration, materialize
 
 NODE = ("graph", "node")
 AREA = ("graph", "component")
 
-# Finished search levels are merged into one table this often, to keep the final plan shallow.
-_LEVELS_PER_TABLE = 32
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node with its ``component``: the smallest label that a chain of edges leads to."""
@@ -38,14 +33,18 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     The smallest label wins among sources at the same distance.
     """
+
+    def solve(rows: DataFrame, by: tuple[str, ...], with_joins) -> DataFrame:
+        schema = "graph bigint, node string, hops int, source string"
+        kernel = kernels.nearest_sources
+        return solve_groups(rows, by, schema, in_task=kernel, with_joins=with_joins)
+
+    def area_by_area(large: DataFrame) -> DataFrame:
+        areas = components_by_stars(large.drop("is_source"))
+        return solve(lookup(large, areas, NODE), AREA, _search_by_levels)
+
     marked = lookup(edges, sources.select(*NODE, F.lit(True).alias("is_source")), NODE)
-    return solve_groups(
-        marked.na.fill({"is_source": False}),
-        ["graph"],
-        "graph bigint, node string, hops int, source string",
-        in_task=kernels.nearest_sources,
-        with_joins=_search_by_levels,
-    )
+    return solve(marked.na.fill({"is_source": False}), ("graph",), area_by_area)
 
 
 def harmonic_values(edges: DataFrame) -> DataFrame:
@@ -115,23 +114,27 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _search_by_levels(edges: DataFrame) -> DataFrame:
-    """Breadth-first search from all sources at once, one join per level."""
-    sources = edges.where("is_source").select(*NODE).distinct()
-    frontier = behind = materialize(sources.selectExpr(*NODE, "0 AS hops", "node AS source"))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        reached = (
-            lookup(edges, frontier, NODE, "inner")
-            .groupBy("graph", F.col("neighbour").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+    """Breadth-first search from all sources at once, with one join and one table per level.
+
+    The table shrinks as the search goes on: an edge learns its node's ``source`` when the node is
+    reached, passes it on at the next level, and then gives way to a single row for the node.
+    """
+    is_hub, iteration, level = hot_key_test(edges, NODE), Iteration(), 0
+    state = edges.selectExpr(
+        *NODE, "neighbour", "if(is_source, 0, NULL) AS hops", "if(is_source, node, NULL) AS source"
+    )
+    while not (frontier := state.where(F.col("hops") == level)).isEmpty():
+        level += 1
+        reached = frontier.groupBy("graph", F.col("neighbour").alias("node")).agg(
+            F.lit(level).alias("hops"), F.min("source").alias("source")
         )
-        # In an undirected graph an edge leads back by one level at most.
-        seen = frontier.union(behind).select(*NODE)
-        frontier, behind = materialize(reached.join(seen, list(NODE), "left_anti")), frontier
-        levels.append(frontier)
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialize(reduce(DataFrame.union, levels))]
-    return reduce(DataFrame.union, levels)
+        waiting = state.where("hops IS NULL").select(*NODE, "neighbour")
+        settled = state.where("neighbour IS NULL").drop("neighbour")
+        done = settled.union(frontier.drop("neighbour").distinct())
+        with iteration.step():
+            informed = salted_join(waiting, reached, NODE, "left", is_hub)
+            state = materialize(informed.unionByName(done, allowMissingColumns=True))
+    return state.where("hops IS NOT NULL").drop("neighbour")
 
 
 def _conjugate_gradients(edges: DataFrame) -> DataFrame:
@@ -140,6 +143,7 @@ def _conjugate_gradients(edges: DataFrame) -> DataFrame:
     The number of steps grows with an area's width, where repeated averaging needs its square.
     """
     inner = materialize(edges.where("known IS NULL").select(*NODE, "neighbour"))
+    is_hub = hot_key_test(inner, NODE)
     bounds = edges.groupBy(*AREA).agg(
         F.min("known").alias("lowest"),
         F.max("known").alias("highest"),
@@ -159,7 +163,8 @@ def _conjugate_gradients(edges: DataFrame) -> DataFrame:
     while error > goal:
         direction = F.expr("residual / degree") + error / previous * F.col("direction")
         with iteration.step():
-            state = materialize(_with_effect(state.withColumn("direction", direction), inner))
+            moved = state.withColumn("direction", direction)
+            state = materialize(_with_effect(moved, inner, is_hub))
         step = error / _total(state, "direction * effect")
         state = state.withColumns(
             {
@@ -175,10 +180,10 @@ def _conjugate_gradients(edges: DataFrame) -> DataFrame:
     )
 
 
-def _with_effect(state: DataFrame, edges: DataFrame) -> DataFrame:
+def _with_effect(state: DataFrame, edges: DataFrame, is_hub: Column | None) -> DataFrame:
     """Multiply the nodes' ``direction`` by the graph Laplacian."""
     pulls = (
-        lookup(edges, state.select(*NODE, "direction"), NODE, "inner")
+        salted_join(edges, state.select(*NODE, "direction"), NODE, "inner", is_hub)
         .groupBy("graph", F.col("neighbour").alias("node"))
         .agg(F.sum("direction").alias("pull"))
     )

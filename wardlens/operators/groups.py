@@ -32,14 +32,27 @@ def grouped(rows: DataFrame, by: Sequence[str], members: DataFrame | None = None
     return Groups(by, *split_by_size(rows, by, GROUP_ROWS))
 
 
+def grouped_within(rows: DataFrame, by: Sequence[str], members: DataFrame) -> Groups:
+    """Like ``grouped``, for rows that are costly to compute and a narrow table of ``members``.
+
+    The members carry some of the ``by`` columns, and no group has more rows than there are members
+    with its values. Only the rows under values with too many members are staged and measured.
+    """
+    owner = [column for column in by if column in members.columns]
+    if (large := _oversized(members, owner, GROUP_ROWS)) is None:
+        return Groups(by, rows, None)
+    others = lookup(rows, large, owner, "left_anti", nulls_match=True)
+    suspect = lookup(rows, large, owner, "left_semi", nulls_match=True)
+    fitting, oversized = split_by_size(suspect, by, GROUP_ROWS)
+    return Groups(by, others.unionByName(fitting), oversized)
+
+
 def split_by_size(
     rows: DataFrame, by: Sequence[str], limit: Limit
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups within the limit, and those of the larger groups if there are any."""
     rows = materialize(rows)
-    sizes = rows.groupBy(*by).count()
-    large = materialize(sizes.where(F.col("count") > limit.of(rows.sparkSession)))
-    if large.isEmpty():
+    if (large := _oversized(rows, by, limit)) is None:
         return rows, None
     return (
         lookup(rows, large, by, "left_anti", nulls_match=True),
@@ -47,6 +60,11 @@ def split_by_size(
     )
 
 
+def _oversized(rows: DataFrame, by: Sequence[str], limit: Limit) -> DataFrame | None:
+    large = rows.groupBy(*by).count().where(F.col("count") > limit.of(rows.sparkSession))
+    return None if large.isEmpty() else materialize(large)
+
+
 @dataclass(frozen=True)
 class Groups:
     """The rows of groups that fit a task and of those that do not. Each method adds columns."""

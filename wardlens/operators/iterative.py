@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.operators.groups import split_by_size
 from wardlens.runtime.scratch import materialize
-from wardlens.runtime.sizing import SOLVER_ROWS, is_small
+from wardlens.runtime.sizing import SOLVER_ROWS
 
 
 def solve_groups(
@@ -20,16 +20,14 @@ def solve_groups(
     in_task: Callable[[pa.Table], pa.Table],
     with_joins: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Solve each group in the cheapest way that its size allows.
+    """Solve each group in the cheapest way that its counted rows allow.
 
     Groups that fit a task are shuffled once and solved, a bucket of them at a time, by ``in_task``.
     Larger ones go to ``with_joins``, which pays a shuffle per step but has no size limit.
     """
     spark = rows.sparkSession
-    fitting, oversized, buckets = rows, None, spark.sparkContext.defaultParallelism
-    if not is_small(rows):
-        fitting, oversized = split_by_size(rows, by, SOLVER_ROWS)
-        buckets += fitting.count() // SOLVER_ROWS.of(spark)
+    fitting, oversized = split_by_size(rows, by, SOLVER_ROWS)
+    buckets = spark.sparkContext.defaultParallelism + fitting.count() // SOLVER_ROWS.of(spark)
     bucketed = fitting.withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
     # Spark inspects the signature to decide what to pass; the lambda makes it the table alone.
     solved = bucketed.groupBy("_bucket").applyInArrow(lambda table: in_task(table), schema)

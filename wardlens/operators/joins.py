@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.runtime.scratch import reusable
-from wardlens.runtime.sizing import SHUFFLE_PARTITIONS, fits_broadcast, is_small
+from wardlens.runtime.sizing import GROUP_ROWS, SHUFFLE_PARTITIONS, fits_broadcast, is_small
 
 _MAX_HOT_KEYS = 1000
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 4
-_MAX_FILTER_VALUES = 1000
 
 
 def lookup(
@@ -24,16 +23,20 @@ def lookup(
 ) -> DataFrame:
     """A ``left``, ``inner``, ``left_semi`` or ``left_anti`` join that survives hot fact keys.
 
-    The dimension is broadcast only if its measured size allows. Beyond that both sides are
-    shuffled, with the hot keys salted over many tasks.
+    The dimension is broadcast only if its measured size allows. Beyond that only its rows for the
+    hot keys are, and the other facts are shuffled. If even those rows are too large, the hot keys
+    are salted over many tasks.
     """
     if is_small(facts) and is_small(dimension):
         return join_on(facts, dimension, on, how, nulls_match=nulls_match)
     dimension = reusable(dimension.select(*on) if how in ("left_semi", "left_anti") else dimension)
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, nulls_match=nulls_match)
-    facts, dimension = _salted(facts, dimension, on)
-    return join_on(facts, dimension, [*on, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+    is_hot = hot_key_test(facts, on)
+    if is_hot is None or not fits_broadcast(hot_rows := dimension.where(is_hot)):
+        return salted_join(facts, dimension, on, how, is_hot, nulls_match=nulls_match)
+    hot = join_on(facts.where(is_hot), F.broadcast(hot_rows), on, how, nulls_match=nulls_match)
+    return hot.union(join_on(facts.where(~is_hot), dimension, on, how, nulls_match=nulls_match))
 
 
 def join_on(
@@ -47,41 +50,42 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def narrowed(facts: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Before a join with ``wanted``, drop facts that cannot match, by filters that reach the scan.
+def hot_key_test(facts: DataFrame, on: Sequence[str]) -> Column | None:
+    """A test for the keys that hold too many facts for one task; None if there are none.
 
-    Spark then skips whole partitions and row groups. A column with many values adds no filter.
+    A sketch names candidates, among them many rare keys, and an exact count of those decides.
     """
-    if is_small(facts):
-        return facts
-    for column in columns:
-        values = [row[0] for row in wanted.select(column).distinct().take(_MAX_FILTER_VALUES + 1)]
-        if len(values) <= _MAX_FILTER_VALUES:
-            is_wanted = F.col(column).isin([value for value in values if value is not None])
-            facts = facts.where(is_wanted | F.col(column).isNull() if None in values else is_wanted)
-    return facts
+    spark = facts.sparkSession
+    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in on])
+    share = 1 / min(SHUFFLE_PARTITIONS.of(spark) * _SALTS_PER_TASK, _MAX_HOT_KEYS)
+    keys = facts.select(key_hash.alias("key"))
+    candidates = keys.stat.freqItems(["key"], share).first()[0]
+    candidate = F.when(F.col("key").isin(candidates), F.col("key"))
+    counts = dict(keys.groupBy(candidate).count().collect())
+    least = max(share * sum(counts.values()), GROUP_ROWS.of(spark))
+    hot = [key for key in candidates if counts.get(key, 0) > least]
+    return key_hash.isin(hot) if hot else None
 
 
-def _salted(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the facts of hot keys over all salts, and copy their dimension rows to each salt.
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    is_hot: Column | None,
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join without measuring anything, spreading the keys of a ``hot_key_test`` over many tasks.
 
-    The salt is the fact's input partition. A hash of the row would keep identical rows together,
-    and a random number would change when a lost task is run again.
+    The salt is the fact's input partition, so a task gets about as many hot rows as one read. A
+    hash of the row would keep identical rows together, and a random number would change when a
+    lost task is run again.
     """
+    if is_hot is None:
+        return join_on(facts, dimension, on, how, nulls_match=nulls_match)
     salts = SHUFFLE_PARTITIONS.of(facts.sparkSession) * _SALTS_PER_TASK
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in on])
-    is_hot = _is_frequent(facts, key_hash, share=1 / min(salts, _MAX_HOT_KEYS))
-    fact_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    facts = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    return (
-        facts.withColumn("_salt", fact_salt),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
-    )
-
-
-def _is_frequent(rows: DataFrame, key_hash: Column, share: float) -> Column:
-    """A test for the at most ``1 / share`` keys that may hold that share of the rows."""
-    frequent = rows.select(key_hash.alias("key")).stat.freqItems(["key"], share).first()[0]
-    return key_hash.isin(frequent)
+    dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return join_on(facts, dimension, [*on, "_salt"], how, nulls_match=nulls_match).drop("_salt")

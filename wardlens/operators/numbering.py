@@ -1,15 +1,51 @@
 """Numbering a whole table without moving it through one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.groups import Order
+from wardlens.operators.groups import Order, grouped
 from wardlens.runtime.scratch import materialize
 
 # ``monotonically_increasing_id`` puts the partition above this many bits of row position.
 _POSITION_BITS = 33
+_BLOCK_BITS = 14
+
+
+class Numbered(NamedTuple):
+    """Numbered ``rows``, their ``total``, and how many of them have a value in some columns."""
+
+    rows: DataFrame
+    total: int
+    filled: dict[str, int]
+
+
+def number_in_blocks(
+    rows: DataFrame, order: Sequence[str], name: str, counted: Sequence[str] = ()
+) -> Numbered:
+    """Number all rows 1..N in an order that ends with a position, such as a line in its file.
+
+    The positions are cut into blocks, so that even one huge file is numbered by many tasks. Only
+    the blocks' counts are sorted and staged; the rows are shuffled once, when they are read.
+    """
+    *sources, position = order
+    block = [*sources, "_block"]
+    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    filled = [F.count(column).alias(column) for column in counted]
+    sizes = materialize(blocked.groupBy(*block).agg(F.count("*").alias("_rows"), *filled))
+    total, *counts = (count or 0 for count in sizes.groupBy().sum("_rows", *counted).first())
+
+    whole = grouped(sizes.withColumn("_all", F.col("_rows") > 0), ["_all"])
+    ends = whole.with_running_sum(block, "_rows", "_end").rows
+    starts = ends.selectExpr(*block, "_end - _rows AS _before")
+    within = F.row_number().over(Window.partitionBy("_key").orderBy(position))
+    keyed = blocked.withColumn("_key", F.struct(*block)).withColumn(name, within)
+    starts = starts.select(F.struct(*block).alias("_key"), "_before")
+    numbered = keyed.join(starts, "_key").withColumn(name, F.col("_before") + F.col(name))
+    return Numbered(numbered.drop("_key", "_block", "_before"), total, dict(zip(counted, counts)))
 
 
 def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:

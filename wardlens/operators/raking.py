@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import kernels
 from wardlens.operators.iterative import solve_groups
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import hot_key_test, salted_join
 from wardlens.runtime.scratch import Iteration, materialize
 
 
@@ -23,12 +23,13 @@ def rake(cells: DataFrame, by: Sequence[str], sweeps: int) -> DataFrame:
 
     def with_joins(large: DataFrame) -> DataFrame:
         iteration, fitted = Iteration(), large.withColumn("estimate", F.col("start"))
+        is_long = {side: hot_key_test(large, [*by, side]) for side in ("row", "column")}
         for side in ("row", "column") * sweeps:
             sums = fitted.groupBy(*by, side).agg(F.sum("estimate").alias("line_sum"))
             estimate = F.expr(f"estimate / line_sum * {side}_target")
             with iteration.step():
-                scaled = lookup(fitted, sums, [*by, side]).withColumn("estimate", estimate)
-                fitted = materialize(scaled.drop("line_sum"))
+                summed = salted_join(fitted, sums, [*by, side], "left", is_long[side])
+                fitted = materialize(summed.withColumn("estimate", estimate).drop("line_sum"))
         return fitted.select(*result)
 
     return solve_groups(

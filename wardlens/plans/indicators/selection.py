@@ -16,7 +16,8 @@ def cell_values(observations: DataFrame, *carried: str) -> DataFrame:
 
 
 def is_measure(measure: Measure) -> Column:
-    return (F.col("table_code") == measure.table_code) & (F.col("measure") == measure.label)
+    spellings = [measure.label] if isinstance(measure.label, str) else list(measure.label)
+    return (F.col("table_code") == measure.table_code) & F.col("measure").isin(spellings)
 
 
 def measure_tests(measures: Mapping[str, Measure]) -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """The three result tables that findings, charts and maps are built from."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,18 +66,19 @@ def pivot_measures(
 def regional_supply(
     observations: DataFrame,
     states: DataFrame,
-    year: int = labels.REPORTING_YEAR,
+    year: int | None = labels.REPORTING_YEAR,
     measures: Mapping[str, Measure] = labels.SUPPLY_MEASURES,
 ) -> DataFrame:
     """The ``CAPACITY`` and ``STAFFING`` columns of each known region that reports beds in a year.
 
     Both tables come from one scan and need no join with each other. ``has_capacity`` and
-    ``has_staffing`` say in which of them the region has a row.
+    ``has_staffing`` say in which of them the region has a row. Without a ``year``, a region has a
+    row for each of its years.
     """
-    totals = observations.where(in_tables_of(measures) & (F.col("year") == year) & is_owner_total())
+    totals = observations.where(in_tables_of(measures) & is_owner_total())
     wide = pivot_largest(
-        totals,
-        REGION,
+        totals if year is None else totals.where(F.col("year") == year),
+        (*REGION, "year") if year is None else REGION,
         measure_tests(measures),
         F.bool_or(F.col("table_code") == labels.BED_TABLE).alias("has_capacity"),
         F.bool_or(F.col("table_code") == labels.STAFF_TABLE).alias("has_staffing"),
@@ -110,13 +111,18 @@ def league_order(metric: Column) -> list[Column | str]:
     return [metric, "code", "region"]
 
 
-def capacity_by_state(capacity: DataFrame, states: DataFrame | None = None) -> DataFrame:
-    """The capacity table with each publisher's regions placed by beds per inhabitant."""
-    publishers = grouped(capacity.select(*CAPACITY), PUBLISHER, members=states)
-    return publishers.with_place(league_order(F.desc_nulls_last("beds_per_100k"))).rows
+def capacity_by_state(
+    capacity: DataFrame, states: DataFrame | None = None, by: Sequence[str] = PUBLISHER
+) -> DataFrame:
+    """The capacity table with the regions of each ``by`` placed by beds per inhabitant."""
+    leagues = grouped(capacity.select(*dict.fromkeys([*CAPACITY, *by])), by, members=states)
+    return leagues.with_place(league_order(F.desc_nulls_last("beds_per_100k"))).rows
 
 
-def staffing_by_state(supply: DataFrame, states: DataFrame | None = None) -> DataFrame:
-    """The staffing table with each publisher's regions placed by nurses per bed."""
-    publishers = grouped(supply.where("has_staffing").select(*STAFFING), PUBLISHER, members=states)
-    return publishers.with_place(league_order(F.desc_nulls_last("nursing_fte_per_bed"))).rows
+def staffing_by_state(
+    supply: DataFrame, states: DataFrame | None = None, by: Sequence[str] = PUBLISHER
+) -> DataFrame:
+    """The staffing table with the regions of each ``by`` placed by nurses per bed."""
+    staffed = supply.where("has_staffing").select(*dict.fromkeys([*STAFFING, *by]))
+    leagues = grouped(staffed, by, members=states)
+    return leagues.with_place(league_order(F.desc_nulls_last("nursing_fte_per_bed"))).rows

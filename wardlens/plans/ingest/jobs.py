@@ -8,7 +8,7 @@ from wardlens.plans.ingest.sheets import number_observations, tidy_rows
 from wardlens.runtime.scratch import scratch_scope
 from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.store import LoadCounts, Store
-from wardlens.sources.workbooks import decode_workbooks
+from wardlens.sources.workbooks import read_workbooks
 
 
 def load_sheet_rows(sheet_rows: DataFrame, store_path: str) -> LoadCounts:
@@ -24,18 +24,26 @@ def load_workbooks(
     store_path: str,
     states: DataFrame,
     source: str | None = None,
+    *,
+    allow_empty: bool = False,
 ) -> LoadCounts:
     """Replace the store with the data sheets of all workbooks in a folder, and with ``states``.
 
-    A missing folder fails before the store is touched. Files that cannot be read are listed in
-    the store's ``unreadable_files``. ``source`` is remembered for ``Store.holds_load_of``.
+    A folder that is missing or has no readable data sheet fails before the store is touched, unless
+    an empty one is allowed. Files that cannot be read are listed in the store's
+    ``unreadable_files``. ``source`` is remembered for ``Store.holds_load_of``.
     """
-    files = WORKBOOK_FILES.read(spark, workbook_folder)
     with scratch_scope():
-        sheet_rows, unreadable = decode_workbooks(files, labels.DATA_SHEET_PREFIX)
-        observations = number_observations(tidy_rows(sheet_rows))
-        store = Store(spark, store_path)
-        return store.load(observations, states, source, unreadable_files=unreadable)
+        sheet_rows, unreadable = read_workbooks(
+            spark, workbook_folder, labels.DATA_SHEET_PREFIX, allow_empty=allow_empty
+        )
+        return Store(spark, store_path).load(
+            number_observations(tidy_rows(sheet_rows)),
+            states,
+            source,
+            unreadable_files=unreadable,
+            loaded_workbooks=sheet_rows.select("workbook_id").distinct(),
+        )
 
 
 def source_fingerprint(spark: SparkSession, workbook_folder: str, states: DataFrame) -> str:

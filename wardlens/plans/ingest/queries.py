@@ -8,10 +8,10 @@ from wardlens.runtime.scratch import scratch_folder
 from wardlens.schemas import CONTENT, OBSERVATIONS
 from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.exports import csv_writer, read_csv
+from wardlens.sources.outputs import OutputFolder, save_tables
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables
-from wardlens.sources.versions import VersionedFolder, save_tables
-from wardlens.sources.workbooks import decode_workbooks, sheet_cells
+from wardlens.sources.workbooks import read_workbooks, sheet_cells
 
 _LOADED_COLUMNS = ("id", "workbook_id", "publisher_id", *CONTENT)
 
@@ -20,7 +20,7 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the typed cells of every sheet in the delivered workbooks."""
     folder = scratch_folder(spark, "workbooks")
     WORKBOOK_FILES.unpack(Tables(spark, data_dir).workbooks, f"{folder}/landing")
-    decoded = decode_workbooks(WORKBOOK_FILES.read(spark, f"{folder}/landing"))
+    decoded = read_workbooks(spark, f"{folder}/landing", allow_empty=True)
     save_tables(folder, unreadable_files=decoded.unreadable)
     return sheet_cells(decoded.sheet_rows)
 
@@ -29,8 +29,9 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered workbooks into a store and return the stored observations."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "load")
     WORKBOOK_FILES.unpack(tables.workbooks, f"{folder}/landing")
-    jobs.load_workbooks(spark, f"{folder}/landing", f"{folder}/store", tables.states)
-    return Store(spark, f"{folder}/store").observations().select(*_LOADED_COLUMNS)
+    store = Store(spark, f"{folder}/store")
+    jobs.load_workbooks(spark, f"{folder}/landing", store.root, tables.states, allow_empty=True)
+    return store.observations().select(*_LOADED_COLUMNS)
 
 
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all observations as CSV and read them back in their own types."""
-    exports = VersionedFolder(spark, scratch_folder(spark, "export"))
+    exports = OutputFolder(spark, scratch_folder(spark, "export"))
     observations = spread(Tables(spark, data_dir).observations, "id")
-    published = exports.publish(observations=csv_writer(observations))
-    return read_csv(published, "observations", OBSERVATIONS)
+    exports.publish(observations=csv_writer(observations))
+    return read_csv(exports, "observations", OBSERVATIONS)

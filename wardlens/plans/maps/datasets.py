@@ -1,5 +1,7 @@
 """Boundary features joined to regional figures. Features without a figure stay, unshaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +24,30 @@ _NAMED_REGION = ("publisher_id", "name")
 
 
 def choropleth(
-    features: DataFrame, supply: DataFrame, states: DataFrame, metric: str = "beds_per_100k"
+    features: DataFrame,
+    supply: DataFrame,
+    states: DataFrame,
+    metric: str = "beds_per_100k",
+    by: Sequence[str] = PUBLISHER,
 ) -> DataFrame:
-    """Everything needed to draw the map of each publisher that has a value of ``metric``.
+    """Everything needed to draw a map for each publisher, or finer ``by``, that has a ``metric``.
 
-    Shades span all the publisher's values, also those of regions that lack a boundary.
+    Shades span all the values of a map, also those of regions that lack a boundary.
     """
-    values = supply.selectExpr("publisher_id", "region AS name", f"{metric} AS value")
+    if metric not in METRICS:
+        raise LookupError(f"Unknown map metric {metric!r}. Choose from: {', '.join(METRICS)}")
+    values = supply.selectExpr(*by, "region AS name", f"{metric} AS value")
     values = reusable(values.where("value IS NOT NULL"))
     outlined = materialize(outlines.with_rings(features).select(*FEATURE, *_NAMED_REGION, "rings"))
     maps = (
-        values.groupBy("publisher_id")
+        values.groupBy(*by)
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
         .join(outlines.map_extents(outlined), "publisher_id", "left")
     )
-    valued = lookup(outlines.with_label(outlined, states), values, _NAMED_REGION)
-    return lookup(valued, maps, PUBLISHER, "inner").select(
+    on_maps = lookup(outlines.with_label(outlined, states), maps, PUBLISHER, "inner")
+    return lookup(on_maps, values, [*by, "name"]).select(
         *FEATURE,
-        "publisher_id",
+        *by,
         "code",
         "value",
         unit_scaled("value", "low", "high").alias("shade"),

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.geometry import position_count
 from wardlens.plans.indicators.tables import regional_capacity, regional_supply
-from wardlens.plans.maps import datasets, neighbours, outlines, simplification
+from wardlens.plans.maps import collections, datasets, neighbours, outlines, simplification
 from wardlens.runtime.scratch import materialize, scratch_folder
 from wardlens.sources.boundaries import read_features, unreadable_files
 from wardlens.sources.deliveries import BOUNDARY_FILES
+from wardlens.sources.outputs import OutputFolder, save_tables
 from wardlens.sources.tables import Tables
-from wardlens.sources.versions import VersionedFolder, save_tables
 
 
 def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,8 @@ def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "boundaries")
     BOUNDARY_FILES.unpack(Tables(spark, data_dir).boundary_files, f"{folder}/landing")
     files = BOUNDARY_FILES.read(spark, f"{folder}/landing")
-    save_tables(folder, unreadable_files=unreadable_files(files))
+    skipped = BOUNDARY_FILES.skipped(spark, f"{folder}/landing")
+    save_tables(folder, unreadable_files=unreadable_files(files).union(skipped))
     features = read_features(files).drop("feature")
     return features.withColumn("position_count", position_count(F.col("coordinates")))
 
@@ -52,11 +53,19 @@ def metric_map(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Tables(spark, data_dir)
     supply = regional_supply(data.observations, data.states)
     mapped = materialize(datasets.metric_map(read_features(data.boundary_files), supply))
-    layers = VersionedFolder(spark, scratch_folder(spark, "map"))
+    layers = OutputFolder(spark, scratch_folder(spark, "map"))
     layers.publish(features=datasets.geojson_writer(mapped))
     return mapped.drop("feature")
 
 
+def map_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each boundary file as a FeatureCollection per metric, and read its features back."""
+    data, folder = Tables(spark, data_dir), scratch_folder(spark, "map")
+    supply = regional_supply(data.observations, data.states)
+    collections.publish_collections(data.boundary_files, supply, folder)
+    return collections.read_collections(spark, folder)
+
+
 def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find regions that the map would leave out, leave unshaded or draw twice."""
     data = Tables(spark, data_dir)

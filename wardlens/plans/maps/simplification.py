@@ -2,7 +2,8 @@
 
 Rings thinned one by one would each keep different points of a common border. So the points where
 borders meet or part are found first, across all of a publisher's files, and pinned. Between two
-pins neighbours then hold the same stretch and thin it in the same way.
+pins neighbours then hold the same stretch and thin it in the same way. Where that would
+make a feature's rings cross, the points of the stretch are pinned too, for all who share them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from wardlens.functions.thinning import thinned
 from wardlens.operators.joins import lookup
 from wardlens.operators.reshape import with_computed_once
 from wardlens.plans.maps.outlines import with_polygons
-from wardlens.runtime.scratch import materialize
+from wardlens.runtime.scratch import Iteration, materialize
 from wardlens.schemas import FEATURE
 
 _RING = (*FEATURE, "polygon_at", "ring_at")
@@ -24,20 +25,27 @@ def simplify_boundaries(features: DataFrame, tolerance: float = 0.05) -> DataFra
     """Every feature with thinned GeoJSON ``coordinates``, and its positions before and after.
 
     No dropped vertex lies more than ``tolerance`` degrees from the new outline. Every ring, hole
-    and island survives, closed and without heights. Features that are no areas pass unchanged.
+    and island survives in its place, closed and without heights, and no rings of a feature come to
+    cross. Features that are no areas pass unchanged.
     """
     features = materialize(features.drop("feature"))
-    rings = materialize(_open_rings(features))
-    corners = rings.selectExpr(*_RING, "publisher_id", "posexplode(ring) AS (vertex_at, point)")
-    pins = (
-        lookup(corners.select("*", "point.*"), _pinned_points(rings), _POINT, "left_semi")
-        .groupBy(*_RING)
-        .agg(F.collect_list("vertex_at").alias("pins"))
-    )
-    closed = F.expr("array_append(ring, ring[0])")
+    all_rings = materialize(_open_rings(features))
+    rings = all_rings.where("size(ring) > 0")
+    iteration, pinned = Iteration(), _pinned_points(rings)
+    while True:
+        with iteration.step():
+            pinned = materialize(pinned)
+            outlines = materialize(_thinned_features(rings, pinned, tolerance))
+        conflicts = outlines.selectExpr("publisher_id", "inline(conflicts)")
+        if conflicts.isEmpty():
+            break
+        pinned = pinned.union(conflicts)
+
+    placed = outlines.selectExpr(*FEATURE, "inline(arrays_zip(polygon_at, ring_at, rings))")
+    empty = all_rings.where("size(ring) = 0").select(*_RING, F.array())
     shapes = (
-        rings.join(pins, list(_RING))
-        .select(*_RING, thinned(closed, F.col("pins"), tolerance).alias("ring"))
+        placed.union(empty)
+        .toDF(*_RING, "ring")
         .repartition(*FEATURE)
         .groupBy(*FEATURE, "polygon_at")
         .agg(F.expr("sort_array(collect_list(struct(ring_at, ring))).ring AS polygon"))
@@ -57,14 +65,30 @@ def simplify_boundaries(features: DataFrame, tolerance: float = 0.05) -> DataFra
     )
 
 
+def _thinned_features(rings: DataFrame, pinned: DataFrame, tolerance: float) -> DataFrame:
+    """Per feature, its thinned ``rings`` with their places, and the points in ``conflicts``."""
+    corners = rings.selectExpr(*_RING, "publisher_id", "posexplode(ring) AS (vertex_at, point)")
+    pins = (
+        lookup(corners.select("*", "point.*"), pinned, _POINT, "left_semi")
+        .groupBy(*_RING)
+        .agg(F.collect_list("vertex_at").alias("pins"))
+    )
+    part = F.expr("struct(polygon_at, ring_at, array_append(ring, ring[0]) AS closed, pins)")
+    whole = rings.join(pins, list(_RING)).groupBy(*FEATURE, "publisher_id")
+    return (
+        whole.agg(F.collect_list(part).alias("parts"))
+        .withColumn("thin", thinned(F.col("parts.closed"), F.col("parts.pins"), tolerance))
+        .select(*FEATURE, "publisher_id", "parts.polygon_at", "parts.ring_at", "thin.*")
+    )
+
+
 def _open_rings(features: DataFrame) -> DataFrame:
-    """Every non-empty ring as a cycle of points, none of which repeats the one before it."""
+    """Every ring as a cycle of points, none of which repeats the one before it."""
     parts = F.posexplode(geometry.drawable(F.col("polygons"))).alias("polygon_at", "polygon")
     raw = (
         with_polygons(features)
         .select(*FEATURE, "publisher_id", parts)
         .selectExpr("*", "posexplode(polygon) AS (ring_at, positions)")
-        .where("size(positions) > 0")
     )
     moves = "filter(given, (point, i) -> point != given[(i + 1) % size(given)])"
     cycles = with_computed_once(raw, "given", geometry.as_ring(F.col("positions")))

@@ -16,10 +16,10 @@ from wardlens.plans.indicators.selection import is_count, is_measure, is_owner_t
 from wardlens.plans.models.staffing import COEFFICIENTS
 from wardlens.runtime.scratch import materialize
 from wardlens.schemas import REGION
+from wardlens.sources.outputs import save_tables
 from wardlens.sources.tables import local_table
-from wardlens.sources.versions import save_tables
 
-ACCURACY = "known_regions bigint, median_absolute_error double"
+ACCURACY = "known_regions bigint, approx_median_error double"
 
 _FEATURES = ("zeroifnull(implied_step)", "double(implied_step IS NULL)")
 # Admissions per bed that jump by more than this are a typing error rather than news.
@@ -53,7 +53,7 @@ def nowcast_utilization(
         nowcast_model=local_table(states.sparkSession, saved, COEFFICIENTS),
         nowcast_accuracy=predictions.selectExpr(
             "count(actual_pct) AS known_regions",
-            "percentile_approx(abs(predicted_pct - actual_pct), 0.5) AS median_absolute_error",
+            "percentile_approx(abs(predicted_pct - actual_pct), 0.5) AS approx_median_error",
         ),
     )
     return predictions

@@ -9,8 +9,8 @@ from wardlens.plans.indicators.regions import in_known_regions
 from wardlens.plans.indicators.selection import is_owner_total
 from wardlens.plans.indicators.tables import pivot_measures
 from wardlens.schemas import REGION
+from wardlens.sources.outputs import save_tables
 from wardlens.sources.tables import local_table
-from wardlens.sources.versions import save_tables
 
 COEFFICIENTS = "term string, coefficient double, training_rows bigint"
 

@@ -8,8 +8,8 @@ from wardlens.operators.fitting import Scaling, first_component, fit_scaling
 from wardlens.operators.numbering import with_row_number
 from wardlens.runtime.scratch import materialize
 from wardlens.schemas import REGION
+from wardlens.sources.outputs import save_tables
 from wardlens.sources.tables import local_table
-from wardlens.sources.versions import save_tables
 
 FEATURES = ("beds_per_100k", "icu_beds_per_100k", "utilization_pct", "nursing_fte_per_bed")
 

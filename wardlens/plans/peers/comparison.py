@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import per_100k, unit_scaled
-from wardlens.operators.groups import grouped
+from wardlens.operators.groups import Groups, grouped_within
 from wardlens.operators.reshape import first_and_last
 from wardlens.plans.indicators.regions import in_populated_regions
 from wardlens.plans.indicators.selection import cell_values, is_count
 from wardlens.plans.indicators.tables import league_order
-from wardlens.schemas import CELL, without
+from wardlens.runtime.sizing import GROUP_ROWS
+from wardlens.schemas import CELL, REGION, without
 
 PEER_GROUP = without(CELL, "region")
 
@@ -56,21 +57,21 @@ def regional_extremes(observations: DataFrame, states: DataFrame) -> DataFrame:
 
 def rank_regions(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each member's place from the highest score down, and the size of its group."""
-    groups = grouped(member_scores(observations, states), PEER_GROUP, members=states)
+    groups = _peer_groups(member_scores(observations, states), observations, states)
     placed = groups.with_place(league_order(F.desc("score"))).with_stats(regions=F.count("*"))
     return placed.rows.drop("code")
 
 
 def median_split(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each member with its group's exact median, and whether it reaches that."""
-    groups = grouped(member_scores(observations, states).drop("code"), PEER_GROUP, members=states)
+    groups = _peer_groups(member_scores(observations, states).drop("code"), observations, states)
     rows = groups.with_median("score", "median_score").rows
     return rows.withColumn("upper_half", F.expr("score >= median_score"))
 
 
 def minmax_scale(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each score as a shade from 0 to 1 within its group. Flagged regions stay, unshaded."""
-    groups = grouped(region_scores(observations, states).drop("code"), PEER_GROUP, members=states)
+    groups = _peer_groups(region_scores(observations, states).drop("code"), observations, states)
     rows = groups.with_stats(low=F.min("score"), high=F.max("score")).rows
     return rows.withColumn("shade", unit_scaled("score", "low", "high")).drop("low", "high")
 
@@ -87,3 +88,10 @@ def rate_quantiles(observations: DataFrame, states: DataFrame, accuracy: int = 1
     groups = counts.groupBy(*key).agg(F.count("*").alias("rate_count"), sketch.alias("quantiles"))
     named = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
     return groups.selectExpr(*key, "rate_count", *named)
+
+
+def _peer_groups(scores: DataFrame, observations: DataFrame, states: DataFrame) -> Groups:
+    """A group has at most one row per known region, and per region of its publisher."""
+    if states.count() <= GROUP_ROWS.of(states.sparkSession):
+        return Groups(PEER_GROUP, scores, None)
+    return grouped_within(scores, PEER_GROUP, observations.select(*REGION).distinct())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.operators.joins import lookup
-from wardlens.sources.versions import save_tables
+from wardlens.sources.outputs import save_tables
 
 MEASURE = ("table_code", "measure")
 

@@ -12,8 +12,8 @@ from wardlens.operators.constraints import Constraints
 from wardlens.operators.joins import lookup
 from wardlens.operators.reshape import with_computed_once
 from wardlens.runtime.scratch import reusable
+from wardlens.sources.outputs import save_tables
 from wardlens.sources.store import OBSERVATION_RULES, STATE_RULES
-from wardlens.sources.versions import save_tables
 
 # Repeated codes and redelivered revisions are worth reporting, but they stop no load.
 _REPORTED_STATE_RULES = replace(STATE_RULES, unique=("region", "code"))

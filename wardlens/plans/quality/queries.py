@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans.quality import catalog, integrity, profiles, reconciliation
+from wardlens.plans.quality import catalog, integrity, profiles, reconciliation, repair
 from wardlens.runtime.scratch import scratch_folder
 from wardlens.sources.tables import Tables
 
@@ -72,3 +72,10 @@ def region_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace respelled region labels, which exact joins drop, back to known regions."""
     data = Tables(spark, data_dir)
     return integrity.region_label_repair(data.observations, data.states)
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a cleaned store with repaired labels and one plausible row per cell, and return it."""
+    data, folder = Tables(spark, data_dir), scratch_folder(spark, "cleaned")
+    cleaned = repair.repair_store(data.observations, data.states, data.measure_catalog, folder)
+    return cleaned.observations.drop("statistic")

@@ -26,10 +26,11 @@ def owner_totals(observations: DataFrame) -> DataFrame:
     return _reconcile(counts, "dimension_1", labels.ALL_OWNERS, part="owner")
 
 
-def derived_rates(observations: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def derived_rates(observations: DataFrame, tolerance: float = 0.005, digits: int = 1) -> DataFrame:
     """The national length of stay and occupancy against what occupied bed days imply.
 
-    The relative ``tolerance`` leaves room for rounding and for the extra day of a leap year.
+    A figure published with ``digits`` decimals may be off by half a unit of the last. On top of
+    that, the relative ``tolerance`` leaves room for rounded counts and the day of a leap year.
     """
     years = national_trends(observations, {**labels.TREND_MEASURES, "bed_days": labels.BED_DAYS})
     implied = {
@@ -39,9 +40,10 @@ def derived_rates(observations: DataFrame, tolerance: float = 0.005) -> DataFram
     lines = [(name, F.col(name), value) for name, value in implied.items()]
     names = ["indicator", "published", "implied"]
     rates = stack_rows(years, ["publisher_id", "year"], names, lines)
+    rounding = 0.5 / 10**digits
     status = F.expr(f"""CASE
         WHEN published IS NULL OR implied IS NULL THEN 'incomplete'
-        WHEN abs(implied - published) <= abs(published) * {tolerance}d THEN 'match'
+        WHEN abs(implied - published) <= abs(published) * {tolerance}d + {rounding}d THEN 'match'
         ELSE 'mismatch'
     END""")
     return rates.where("year IS NOT NULL").withColumn("status", status)

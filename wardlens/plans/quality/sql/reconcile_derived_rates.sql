@@ -3,7 +3,7 @@ SELECT
     *,
     CASE
         WHEN published IS NULL OR implied IS NULL THEN 'incomplete'
-        WHEN abs(implied - published) <= abs(published) * 0.005 THEN 'match'
+        WHEN abs(implied - published) <= abs(published) * 0.005 + 0.05 THEN 'match'
         ELSE 'mismatch'
     END AS status
 FROM (

@@ -13,7 +13,7 @@ from wardlens.plans.report.results import read_documents, read_table
 from wardlens.runtime.scratch import reusable
 from wardlens.schemas import PUBLISHER
 from wardlens.sources.boundaries import read_features
-from wardlens.sources.versions import VersionedFolder, save_tables
+from wardlens.sources.outputs import OutputFolder, save_tables
 
 # Each view and the status column that counts its rows.
 _COUNT_COLUMNS = {
@@ -30,7 +30,6 @@ def refresh_dashboard(
     spark: SparkSession,
     export_folder: str,
     view_folder: str,
-    states: DataFrame,
     boundary_files: DataFrame,
     expected_publishers: DataFrame | None = None,
 ) -> DataFrame:
@@ -39,7 +38,7 @@ def refresh_dashboard(
     Only a publisher with national trends is ready and gets views; the league table beside the map
     also needs a boundary file. ``expected_publishers`` are reported even if they have no export.
     """
-    exports = VersionedFolder(spark, export_folder).current()
+    exports = OutputFolder(spark, export_folder)
     trends = read_table(exports, "national_trends")
     ready = reusable(trends.select("publisher_id").distinct())
 
@@ -60,9 +59,9 @@ def refresh_dashboard(
         kpi_tiles=texts.kpi_tiles(if_ready(headlines)),
         trend_dataset=charts.trend_dataset(trends),
         metric_map=metric_map(read_features(boundary_files), supply),
-        metric_ranking=charts.metric_ranking(mapped, states),
-        capacity_ranking=charts.capacity_ranking(capacity, states),
-        staffing_ranking=charts.staffing_ranking(staffing, states),
+        metric_ranking=charts.metric_ranking(mapped),
+        capacity_ranking=charts.capacity_ranking(capacity),
+        staffing_ranking=charts.staffing_ranking(staffing),
     )
     listed = {"ready": ready, **views}
     if expected_publishers is not None:

@@ -1,11 +1,14 @@
 """Each publisher's headline numbers, as flat tables and as one nested document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import pct_change, round_half_even, whole_count
 from wardlens.operators.reshape import first_and_last
 from wardlens.plans.indicators.tables import league_order
+from wardlens.schemas import PUBLISHER
 
 COUNTS = ("hospitals", "beds", "cases")
 LEVELS = {"stay": "avg_length_of_stay_days", "occupancy": "bed_occupancy_pct"}
@@ -73,7 +76,7 @@ def trend_findings(trends: DataFrame) -> DataFrame:
     return periods.select("publisher_id", "first_year", "last_year", *shown)
 
 
-def regional_findings(supply: DataFrame) -> DataFrame:
+def regional_findings(supply: DataFrame, by: Sequence[str] = PUBLISHER) -> DataFrame:
     """Each publisher's best and worst supplied regions, and its leanest and richest staffing.
 
     ``national_mean`` is the unweighted mean of the regional rates. They are summed as decimals,
@@ -89,7 +92,7 @@ def regional_findings(supply: DataFrame) -> DataFrame:
         ["name_en"],
         where=F.col("beds_per_nursing_fte").isNotNull(),
     )
-    ends = supply.groupBy("publisher_id").agg(
+    ends = supply.groupBy(*by).agg(
         highest.alias("highest"),
         lowest.alias("lowest"),
         richest.alias("richest"),
@@ -100,7 +103,7 @@ def regional_findings(supply: DataFrame) -> DataFrame:
     disparity = round_half_even("try_divide(highest.beds_per_100k, lowest.beds_per_100k)", 2)
     mean = round_half_even("try_divide(rate_sum, rates)", 1)
     return ends.withColumns({"disparity_ratio": disparity, "national_mean": mean}).selectExpr(
-        "publisher_id",
+        *by,
         "highest.name_en AS highest_state",
         "highest.beds_per_100k AS highest_value",
         "lowest.name_en AS lowest_state",

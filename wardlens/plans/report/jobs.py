@@ -1,18 +1,23 @@
-"""Jobs that publish the report. Each publishes all of its outputs in one step."""
+"""Jobs that publish the report. Each writes all of its outputs before it replaces any."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens import labels
+from wardlens.labels import Measure
 from wardlens.plans.ingest.jobs import load_workbooks, source_fingerprint
 from wardlens.plans.maps.datasets import choropleth
 from wardlens.plans.report import charts, findings
 from wardlens.plans.report.results import Analysis, read_documents, read_table
-from wardlens.runtime.scratch import scratch_scope
+from wardlens.plans.upkeep.revisions import apply_revisions
+from wardlens.runtime.scratch import materialize, scratch_scope
 from wardlens.sources.boundaries import read_features
+from wardlens.sources.outputs import OutputFolder, save_tables
 from wardlens.sources.store import Store
-from wardlens.sources.versions import VersionedFolder, parquet_writers
+from wardlens.sources.versions import parquet_writers
 
 # The column of each output that the manifest summarises.
 _HEADLINES = {
@@ -29,29 +34,38 @@ _HEADLINES = {
 
 
 def publish_report(
-    spark: SparkSession, store_path: str, output_folder: str, boundary_files: DataFrame
+    spark: SparkSession,
+    store_path: str,
+    output_folder: str,
+    boundary_files: DataFrame,
+    year: int = labels.REPORTING_YEAR,
+    measures: Mapping[str, Measure] = labels.SUPPLY_MEASURES,
+    metric: str = "beds_per_100k",
 ) -> DataFrame:
     """Publish the result tables, the findings and the chart datasets of a store.
 
+    The regional outputs are for ``year`` and read the labels in ``measures``, and the map is shaded
+    by ``metric``. The sections of the findings keep their names whatever the year.
+
     A missing store fails before anything is written. The returned manifest is read from the
     published files: rows, filled headline values and the top one, per publisher and output.
     """
+    published, features = OutputFolder(spark, output_folder), read_features(boundary_files)
     with scratch_scope():
-        analysis = Analysis(Store(spark, store_path))
+        analysis = Analysis(Store(spark, store_path), year, measures)
         trends, supply, states = analysis.trends, analysis.supply, analysis.states
         datasets = {
             "trend_dataset": charts.trend_dataset(trends),
             "stay_length_dataset": charts.stay_length_dataset(trends),
             "capacity_ranking": charts.capacity_ranking(supply, states),
             "staffing_ranking": charts.staffing_ranking(supply, states),
-            "choropleth_dataset": choropleth(read_features(boundary_files), supply, states),
+            "choropleth_dataset": choropleth(features, supply, states, metric),
         }
-        writers = analysis.result_writers() | parquet_writers(datasets)
-        published = VersionedFolder(spark, output_folder).publish(**writers)
+        published.publish(**analysis.result_writers(), **parquet_writers(datasets))
 
     def written(name: str) -> DataFrame:
         if name in datasets:
-            return published.read(name, datasets[name].schema)
+            return spark.read.schema(datasets[name].schema).parquet(published.path(name))
         if name == "findings":
             return findings.document_fields(read_documents(published))
         return read_table(published, name)
@@ -72,25 +86,55 @@ def publish_report(
     )
 
 
+def republish_report(
+    store: Store, feed: DataFrame, output_folder: str, boundary_files: DataFrame
+) -> DataFrame:
+    """Merge the corrections into the store and publish its report again at the same paths.
+
+    Returns every findings field of the earlier and the new report side by side. Those that
+    ``changed`` are also published, as ``changed_findings``.
+    """
+    published, field = OutputFolder(store.spark, output_folder), ["publisher_id", "section", "field"]
+
+    def fields(run: str) -> DataFrame:
+        listed = findings.document_fields(read_documents(published))
+        return materialize(listed.toDF(*field, f"{run}_number", f"{run}_text"))
+
+    old = fields("old")
+    apply_revisions(store, feed)
+    publish_report(store.spark, store.root, output_folder, boundary_files)
+    compared = old.join(fields("new"), field, "full").selectExpr(
+        *field,
+        "old_number",
+        "new_number",
+        "old_text",
+        "new_text",
+        "NOT (old_number <=> new_number AND old_text <=> new_text) AS changed",
+    )
+    save_tables(output_folder, changed_findings=compared.where("changed").drop("changed"))
+    return compared
+
+
 def workbooks_to_report(
     spark: SparkSession,
     workbook_folder: str,
     store_path: str,
     output_folder: str,
     states: DataFrame,
+    *,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Load the workbooks, then publish the result tables and findings from the store.
 
     The load is skipped if the store already holds a finished load of the very same input, so a
     restarted run decodes nothing. Returns each publisher's load counts and published findings.
     """
-    store = Store(spark, store_path)
+    store, published = Store(spark, store_path), OutputFolder(spark, output_folder)
     source = source_fingerprint(spark, workbook_folder, states)
     if not store.holds_load_of(source):
-        load_workbooks(spark, workbook_folder, store_path, states, source)
+        load_workbooks(spark, workbook_folder, store_path, states, source, allow_empty=allow_empty)
     with scratch_scope():
-        results = Analysis(store).result_writers()
-        published = VersionedFolder(spark, output_folder).publish(**results)
+        published.publish(**Analysis(store).result_writers())
     loaded = (
         store.observations()
         .groupBy("publisher_id")

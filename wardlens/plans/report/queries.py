@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens import labels
 from wardlens.plans.indicators.tables import national_trends, regional_capacity, regional_supply
-from wardlens.plans.report import charts, dashboard, findings, jobs, texts
+from wardlens.plans.report import charts, dashboard, findings, jobs, texts, yearly
 from wardlens.plans.report.results import Analysis, read_documents
 from wardlens.runtime.scratch import scratch_folder
 from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.exports import json_writer
+from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables
-from wardlens.sources.versions import VersionedFolder
 
 
 def trend_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,9 @@ def regional_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each publisher's findings as a JSON document, and list its fields as read back."""
     documents = findings.to_documents(_all_findings(Tables(spark, data_dir)))
-    exports = VersionedFolder(spark, scratch_folder(spark, "findings"))
-    published = exports.publish(findings=json_writer(documents))
-    return findings.document_fields(read_documents(published))
+    exports = OutputFolder(spark, scratch_folder(spark, "findings"))
+    exports.publish(findings=json_writer(documents))
+    return findings.document_fields(read_documents(exports))
 
 
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +77,32 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_report(spark, data_dir, scratch_folder(spark, "report"), boundary_files)
 
 
+def republish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report before and after merging the corrections, and compare the findings."""
+    data, folder = Tables(spark, data_dir), scratch_folder(spark, "report")
+    jobs.publish_report(spark, data_dir, f"{folder}/report", data.boundary_files)
+    store = Store(spark, f"{folder}/store", seed=data_dir)
+    return jobs.republish_report(store, data.revisions, f"{folder}/report", data.boundary_files)
+
+
+def yearly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the regional report of every year with an intensive-care map, and sum each up."""
+    return yearly.publish_yearly_reports(
+        spark,
+        data_dir,
+        scratch_folder(spark, "report"),
+        Tables(spark, data_dir).boundary_files,
+        measures={**labels.SUPPLY_MEASURES, "fte_physicians": labels.PHYSICIANS_IN_BOTH_SPELLINGS},
+        metric="icu_beds_per_100k",
+    )
+
+
 def workbooks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the delivered workbooks to published findings, and return the main ones."""
     data, folder = Tables(spark, data_dir), scratch_folder(spark, "run")
     WORKBOOK_FILES.unpack(data.workbooks, f"{folder}/landing")
-    outcome = jobs.workbooks_to_report(
-        spark, f"{folder}/landing", f"{folder}/store", f"{folder}/report", data.states
-    )
+    paths = (f"{folder}/{name}" for name in ("landing", "store", "report"))
+    outcome = jobs.workbooks_to_report(spark, *paths, data.states, allow_empty=True)
     return outcome.select(
         "publisher_id",
         "loaded_rows",
@@ -103,10 +123,10 @@ def workbooks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the results, build the dashboard's views from those files, and count their rows."""
     data, folder = Tables(spark, data_dir), scratch_folder(spark, "dashboard")
-    exports = VersionedFolder(spark, f"{folder}/exports")
+    exports = OutputFolder(spark, f"{folder}/exports")
     exports.publish(**Analysis(Store(spark, data_dir)).result_writers())
     return dashboard.refresh_dashboard(
-        spark, exports.root, f"{folder}/views", data.states, data.boundary_files, data.observations
+        spark, exports.root, f"{folder}/views", data.boundary_files, data.observations
     )
 
 

@@ -1,14 +1,19 @@
 """The result files that the analysis hands to the dashboard and to other tools."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from wardlens import labels
+from wardlens.labels import Measure
 from wardlens.plans.indicators import tables
 from wardlens.plans.report import findings
 from wardlens.runtime.parallel import run_together
 from wardlens.runtime.scratch import materialize
 from wardlens.sources.exports import csv_writer, json_writer, read_csv, read_json
+from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.store import Store
-from wardlens.sources.versions import Version, Writer
+from wardlens.sources.versions import Writer
 
 _REGION_NAMES = "publisher_id bigint, region string, code string, name_en string"
 TABLE_SCHEMAS = {
@@ -25,13 +30,18 @@ TABLE_SCHEMAS = {
 class Analysis:
     """The national and the regional table of a store, each computed once for all outputs."""
 
-    def __init__(self, store: Store):
-        observations, self.states = store.observations(), store.states()
+    def __init__(
+        self,
+        store: Store,
+        year: int = labels.REPORTING_YEAR,
+        measures: Mapping[str, Measure] = labels.SUPPLY_MEASURES,
+    ):
+        facts, self.states = store.observations(), store.states()
         self.trends, self.supply = run_together(
             store.spark,
             [
-                lambda: materialize(tables.national_trends(observations)),
-                lambda: materialize(tables.regional_supply(observations, self.states)),
+                lambda: materialize(tables.national_trends(facts)),
+                lambda: materialize(tables.regional_supply(facts, self.states, year, measures)),
             ],
         )
 
@@ -48,11 +58,11 @@ class Analysis:
         }
 
 
-def read_table(exports: Version, name: str) -> DataFrame:
+def read_table(exports: OutputFolder, name: str) -> DataFrame:
     """One of the three exported tables; empty if it is missing."""
     return read_csv(exports, name, TABLE_SCHEMAS[name])
 
 
-def read_documents(exports: Version) -> DataFrame:
+def read_documents(exports: OutputFolder) -> DataFrame:
     """The exported findings documents; none if they are missing."""
     return read_json(exports, "findings", findings.DOCUMENT_SCHEMA)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans.series import yearly
+from wardlens.plans.series import territory, yearly
+from wardlens.runtime.scratch import scratch_folder
 from wardlens.sources.tables import Tables
 
 
@@ -34,3 +35,17 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's value of every series by its linear trend."""
     return yearly.forecast(Tables(spark, data_dir).observations)
+
+
+def carry_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All counts of the store and its archive, recast to today's regions."""
+    data, folder = Tables(spark, data_dir), scratch_folder(spark, "series")
+    pooled = data.observations.union(data.archive_observations)
+    return territory.carry_series(pooled, data.region_successions, folder)
+
+
+def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in which a series of the store and its archive shifts to a new level for good."""
+    data = Tables(spark, data_dir)
+    pooled = data.observations.union(data.archive_observations)
+    return territory.series_breaks(pooled, data.region_successions)

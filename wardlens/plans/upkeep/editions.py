@@ -7,8 +7,8 @@ from wardlens.operators.joins import lookup
 from wardlens.operators.reshape import pivot_largest
 from wardlens.plans.ingest.sheets import number_observations, tidy_rows
 from wardlens.runtime.scratch import materialize
-from wardlens.schemas import CELL, PUBLISHER, SLICE
-from wardlens.sources.store import Store, table_codes_of
+from wardlens.schemas import CELL, CONTENT, PUBLISHER, SLICE
+from wardlens.sources.store import Store
 
 
 def with_newest_editions(sheet_rows: DataFrame) -> DataFrame:
@@ -47,22 +47,36 @@ def edition_diff(sheet_rows: DataFrame) -> DataFrame:
 def reload_latest_edition(store: Store, sheet_rows: DataFrame) -> DataFrame:
     """Replace each publisher's stored table and year that its newest edition covers.
 
-    Other rows keep their ids, and new rows are numbered after the highest stored one. Returns
-    every slice of the store as read back, with what happened to it.
+    A slice that already holds exactly the delivered rows is left alone, so loading an edition again
+    changes nothing. Other rows keep their ids too, and new rows are numbered after the highest so
+    far. Returns every slice of the store as read back, with what happened to it.
     """
-    with store.next_version() as draft:
-        before = store.observations()
-        newest = with_newest_editions(sheet_rows).where("edition = new_edition")
-        delivered = number_observations(newest, after_id=store.last_id())
-        slices = materialize(delivered.select(*SLICE).distinct())
+    before = store.observations()
+    newest = with_newest_editions(sheet_rows).where("edition = new_edition")
+    delivered = materialize(_slice_digests(newest))
+    stored = _slice_digests(store.observations_around(delivered))
+    changed = materialize(delivered.subtract(stored))
+    if not changed.isEmpty():
+        last_id = store.last_id()
+        fresh = lookup(newest, changed, SLICE, "left_semi", nulls_match=True)
+        numbered = number_observations(fresh, after_id=last_id)
 
-        def replace_slices(stored: DataFrame) -> DataFrame:
-            kept = lookup(stored, slices, SLICE, "left_anti", nulls_match=True)
-            return kept.unionByName(delivered, allowMissingColumns=True)
+        def replace_slices(rows: DataFrame) -> DataFrame:
+            kept = lookup(rows, changed, SLICE, "left_anti", nulls_match=True)
+            return kept.unionByName(numbered.rows, allowMissingColumns=True)
 
-        store.reserve_ids(draft, delivered)
-        store.rewrite_tables(draft, table_codes_of(slices), replace_slices)
-    return _outcomes(before, slices, store.observations())
+        with store.next_version() as draft:
+            draft.notes["last_id"] = last_id + numbered.total
+            store.rewrite_around(draft, changed, replace_slices)
+            draft.append(loaded_workbooks=fresh.select("workbook_id").distinct().write.parquet)
+    return _outcomes(before, delivered, store.observations())
+
+
+def _slice_digests(rows: DataFrame) -> DataFrame:
+    """Each slice's number of rows and a sum of their hashes, which no order of rows changes."""
+    row_hash = F.xxhash64(*CONTENT, *(F.col(column).isNull() for column in CONTENT))
+    digest = F.sum(row_hash.cast("decimal(28)")).alias("digest")
+    return rows.groupBy(*SLICE).agg(F.count("*").alias("rows"), digest)
 
 
 def _outcomes(before: DataFrame, delivered_slices: DataFrame, after: DataFrame) -> DataFrame:

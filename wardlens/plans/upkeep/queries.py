@@ -1,13 +1,14 @@
 """The upkeep jobs, run on a data folder. Changes go to a new store that starts from its tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.plans.upkeep import editions, register, revisions
+from wardlens.plans.upkeep import consolidation, editions, register, revisions
 from wardlens.runtime.scratch import scratch_folder
 from wardlens.schemas import CELL
+from wardlens.sources.outputs import save_tables
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables
-from wardlens.sources.versions import save_tables
 
 
 def apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,15 @@ def reload_latest_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.reload_latest_edition(_store_from(spark, data_dir), sheet_rows)
 
 
+def consolidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine stored figures, workbooks and corrections into one current figure per cell."""
+    data, landing = Tables(spark, data_dir), f"{scratch_folder(spark, 'workbooks')}/landing"
+    dated = data.workbooks.withColumn("received", F.unix_micros("received_at"))
+    consolidation.DATED_WORKBOOK_FILES.unpack(dated, landing)
+    store = _store_from(spark, data_dir)
+    return consolidation.consolidate(store, landing, data.revisions, allow_empty=True)
+
+
 def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each publisher changed between its two newest editions."""
     return editions.edition_diff(Tables(spark, data_dir).sheet_rows)

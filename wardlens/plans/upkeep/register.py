@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardlens import labels
 from wardlens.runtime.scratch import materialize, reusable
 from wardlens.sources.store import Store
-from wardlens.sources.versions import save_tables
 
 ATTRIBUTES = ("code", "name_en", "population")
 
@@ -35,12 +34,11 @@ def build_dimension(register: DataFrame, store_path: str) -> DataFrame:
     """
     absent = F.array(*[F.when(F.col(name).isNull(), name) for name in ATTRIBUTES])
     regions = reusable(newest_attributes(register)).withColumn("lacks", F.array_compact(absent))
-    written = save_tables(
-        store_path,
-        states=regions.where("size(lacks) = 0").select("region", *ATTRIBUTES, "population_as_of"),
-        incomplete_regions=regions.where("size(lacks) > 0").select("region", "lacks"),
-    )
-    return written["states"]
+    states = regions.where("size(lacks) = 0").select("region", *ATTRIBUTES, "population_as_of")
+    incomplete = regions.where("size(lacks) > 0").select("region", "lacks")
+    store = Store(register.sparkSession, store_path)
+    store.replace_states(states, incomplete_regions=incomplete)
+    return store.current().read("states", states.schema)
 
 
 def merged_states(

@@ -1,9 +1,13 @@
 """Small file operations through Hadoop, so that any path Spark can read works here too."""
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILE_STATUS = re.compile(r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+))", re.DOTALL)
+
 
 class SharedPath:
     """A file or folder on any file system that the session is configured for."""
@@ -25,6 +29,26 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The path and size of every file below this folder, holding one folder's list at a time."""
+        as_path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        as_text = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        folders = [str(self)]
+        while folders:
+            # A listing is fetched as one text, since each call for a single field is a round trip.
+            listing = as_text(self._fs.listStatus(as_path(folders.pop())))
+            for path, size in _FILE_STATUS.findall(listing):
+                if size:
+                    yield path, int(size)
+                else:
+                    folders.append(path)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder. An existing target is never replaced."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{target} was written by another job in the meantime")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -60,9 +84,6 @@ class TemporaryFolder(SharedPath):
         self._fs.delete(self._path, True)
 
 
-def listed_files(frame: DataFrame) -> DataFrame:
-    """``frame.inputFiles()`` as a table of ``path``, without fetching the names into Python."""
-    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
-    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
+def file_count(frame: DataFrame) -> int:
+    """``len(frame.inputFiles())``, without fetching the names into Python."""
+    return len(frame._jdf.inputFiles())

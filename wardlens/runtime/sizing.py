@@ -25,13 +25,14 @@ SMALL_INPUT_BYTES = Limit("spark.wardlens.smallInputBytes", 16 << 20)
 BROADCAST_BYTES = Limit("spark.wardlens.broadcastBytes", 64 << 20)
 GROUP_ROWS = Limit("spark.wardlens.groupRows", 200_000)
 SOLVER_ROWS = Limit("spark.wardlens.solverRows", 1_000_000)
+SHARD_ROWS = Limit("spark.wardlens.shardRows", 20_000_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 
 def is_small(frame: DataFrame) -> bool:
     """Whether all files behind ``frame`` together are less than a single task reads anyway.
 
-    No group of such an input can overwhelm a task, so it needs no measuring.
+    Such an input is cheap to compute again. Its size says nothing about its number of rows.
     """
     return input_bytes(frame) < SMALL_INPUT_BYTES.of(frame.sparkSession)
 

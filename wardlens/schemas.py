@@ -14,6 +14,9 @@ REVISIONS = f"""revision_id bigint, publisher_id bigint, {_CONTENT},
     action string, issued_at timestamp, received_at timestamp"""
 REGION_REGISTER = """entry_id bigint, region string, as_of date, code string, name_en string,
     population bigint"""
+REGION_SUCCESSIONS = """succession_id bigint, publisher_id bigint, old_region string,
+    new_region string, effective_on date, population_share double"""
+ARCHIVE_OBSERVATIONS = OBSERVATIONS
 MEASURE_CATALOG = """measure_id bigint, table_code string, measure string, unit string,
     min_value double, max_value double"""
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.reshape import with_computed_once
 from wardlens.runtime.parallel import spread
-from wardlens.sources.deliveries import BOUNDARY_FILES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "documents array<struct<features: array<string>>>, closed boolean"
@@ -14,14 +13,14 @@ _ENVELOPE = "documents array<struct<features: array<string>>>, closed boolean"
 _FEATURE = "properties struct<name: string>, geometry struct<type: string, coordinates: string>"
 
 
-def read_features(files: DataFrame) -> DataFrame:
+def read_features(files: DataFrame, *carried: str) -> DataFrame:
     """One row per feature of each readable file, given as ``file_id, publisher_id, content``.
 
-    ``feature`` is the feature's whole JSON text, for writers that must pass it on unchanged.
+    ``feature`` is the feature's whole JSON text, for writers that must pass it on unchanged. The
+    ``carried`` columns of a file are repeated on its features.
     """
-    features = spread(files, "file_id").select(
-        "file_id", "publisher_id", F.posexplode(_feature_texts()).alias("offset", "feature")
-    )
+    listed = F.posexplode(_feature_texts()).alias("offset", "feature")
+    features = spread(files, "file_id").select("file_id", "publisher_id", *carried, listed)
     return with_computed_once(features, "parsed", F.from_json("feature", _FEATURE)).selectExpr(
         "file_id",
         "offset + 1 AS feature_index",
@@ -30,15 +29,15 @@ def read_features(files: DataFrame) -> DataFrame:
         "parsed.geometry.type AS geometry_type",
         "parsed.geometry.coordinates",
         "feature",
+        *carried,
     )
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files of ``BOUNDARY_FILES.read`` that hold no feature list, with the reason."""
+    """The files, with a ``path``, that hold no feature list, and the reason."""
     damaged = files.where(_feature_texts().isNull()).select("file_id", "publisher_id", "path")
-    empty = BOUNDARY_FILES.empty_files(files).withColumn("reason", F.lit("The file is empty"))
     reason = "The file is not one JSON document with a features array"
-    return damaged.withColumn("reason", F.lit(reason)).unionByName(empty)
+    return damaged.withColumn("reason", F.lit(reason))
 
 
 def _feature_texts() -> Column:

@@ -1,31 +1,38 @@
 """Folders of delivered files, whose paths say who sent them.
 
-A path carries tags such as ``publisher_id=7``, as folder names or separated by dots in the file
-name. An untagged file belongs to publisher 0 and edition 0, and its id is a hash of its path.
+A path carries tags such as ``publisher_id=7`` or ``publisher_id_7``, as folder names or separated
+by dots. An untagged file belongs to publisher 0 and edition 0, and its id is a hash of its path.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.runtime.filesystem import SharedPath, listed_files
-from wardlens.sources import unpacking
+from wardlens.runtime.filesystem import SharedPath
+from wardlens.runtime.parallel import spread
+from wardlens.sources.tables import local_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_UNPACKED_FILES = "part-*.txt"
+
+# Spark's readers pass over files and folders with such names, and over files without content.
+_HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*)(/|$)")
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """A kind of delivered file: its name endings, its id column and its other tags with types."""
+    """A kind of delivered file: its name endings in any case, its id column and its other tags."""
 
     suffixes: tuple[str, ...]
     id_column: str
     tags: Mapping[str, str]
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The tags, ``path``, ``length``, ``modified_at`` and ``content`` of non-empty files."""
+        """The tags, ``path``, ``length``, ``modified_at`` and ``content`` of all but ``skipped``."""
         return self._load(spark, spark.read, folder)
 
     def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -33,30 +40,43 @@ class FileKind:
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         return self._load(spark, reader, folder)
 
-    def empty_files(self, files: DataFrame) -> DataFrame:
-        """The tags and ``path`` of the zero-byte files, which ``read`` lists but Spark skips."""
-        listed = listed_files(files).select(F.regexp_replace("path", ":///", ":/").alias("path"))
-        return listed.join(files, "path", "left_anti").select(*self._tag_columns(), "path")
+    def skipped(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The id, publisher, ``path`` and ``reason`` of the files that Spark does not read."""
+        root, patterns, found = SharedPath(spark, folder), self._patterns(), []
+        prefix = str(root)
+        for path, size in root.walk():
+            is_hidden = _HIDDEN.search(path.removeprefix(prefix))
+            name = path.rpartition("/")[2]
+            if (is_hidden or not size) and any(fnmatchcase(name, own) for own in patterns):
+                found.append((path, "The name marks it as hidden" if size else "The file is empty"))
+        listed = local_table(spark, found, "path string, reason string")
+        tagged = listed.select(*self._tag_columns(), "*")
+        return tagged.select(self.id_column, "publisher_id", "path", "reason")
 
     def unpack(self, archive: DataFrame, folder: str) -> None:
-        """Restore archived deliveries, one row of tags and ``content`` each, into a new folder."""
-        tags, target = [*self.tags, self.id_column], SharedPath(archive.sparkSession, folder)
-        if str(target).startswith("file:"):
-            target.create_folder()
-            mounted = str(target).removeprefix("file:")
-            unpacking.write_to_mount(archive, tags, self.suffixes[0], mounted)
-        else:
-            unpacking.write_through_spark(archive, tags, folder)
+        """Restore archived deliveries, one row of tags and ``content`` each, into a new folder.
+
+        Spark has no binary sink, but its text sink passes bytes through on any file system. It
+        ends each file with a line break, which zip and JSON readers ignore.
+        """
+        tags = (F.concat(F.lit(f"{tag}_"), tag) for tag in (*self.tags, self.id_column))
+        files = spread(archive, self.id_column).select(
+            F.concat_ws(".", *tags).alias("delivery"), F.col("content").cast("string")
+        )
+        files.write.partitionBy("delivery").text(folder)
+
+    def _patterns(self) -> list[str]:
+        any_case = ("".join(f"[{c}{c.upper()}]" for c in suffix) for suffix in self.suffixes)
+        return [*(f"*.{suffix}" for suffix in any_case), _UNPACKED_FILES]
 
     def _load(self, spark: SparkSession, reader, folder: str) -> DataFrame:
         if not SharedPath(spark, folder).exists():
             raise FileNotFoundError(f"There are no deliveries at {folder}")
-        names = [*(f"*.{suffix}" for suffix in self.suffixes), unpacking.PART_FILES]
         files = reader.load(
             folder,
             format="binaryFile",
             schema=_BINARY_FILE,
-            pathGlobFilter="{" + ",".join(names) + "}",
+            pathGlobFilter="{" + ",".join(self._patterns()) + "}",
             recursiveFileLookup=True,
         )
         described = files.selectExpr(
@@ -66,7 +86,7 @@ class FileKind:
 
     def _tag_columns(self) -> list[Column]:
         def tag(name: str, data_type: str, default: Column) -> Column:
-            text = F.regexp_extract("path", rf".*[/.]{name}=(-?[0-9]+)[/.]", 1)
+            text = F.regexp_extract("path", rf".*[/.=]{name}[=_](-?[0-9]+)[/.]", 1)
             return F.coalesce(text.try_cast(data_type), default).alias(name)
 
         others = [tag(name, data_type, F.lit(0)) for name, data_type in self.tags.items()]

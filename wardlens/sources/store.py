@@ -1,26 +1,43 @@
-"""The observation store: the long fact table, partitioned by table code, and its regions."""
+"""The observation store: the long fact table and its regions.
+
+The facts are partitioned by table code and by *shard*, a hash of publisher and year. A store gets
+as many shards as its size calls for, and a change rewrites only the partitions that it touches.
+"""
 
 import logging
-from collections.abc import Callable, Collection
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import schemas
-from wardlens.operators.constraints import Constraints
+from wardlens.operators.constraints import ConstraintError, Constraints
+from wardlens.operators.numbering import Numbered
 from wardlens.runtime.filesystem import SharedPath
+from wardlens.runtime.sizing import SHARD_ROWS
+from wardlens.sources.tables import local_table
 from wardlens.sources.versions import Version, VersionedFolder, Writer, parquet_writers
 
 log = logging.getLogger(__name__)
 
-OBSERVATION_RULES = Constraints("observations", ("id", "table_code", "region", "measure"), ("id",))
+REQUIRED_CONTENT = ("table_code", "region", "measure")
+OBSERVATION_RULES = Constraints("observations", ("id", *REQUIRED_CONTENT), ("id",))
 STATE_RULES = Constraints("states", ("region", "code", "name_en", "population"), ("region",))
 
 # Side tables that describe the stored observations, and so start afresh with each load.
-_ABOUT_THE_LOAD = ("unreadable_files", "revision_ledger", "revision_quarantine")
-
+_ABOUT_THE_LOAD = (
+    "loaded_workbooks",
+    "unreadable_files",
+    "revision_ledger",
+    "revision_quarantine",
+    "stale_revisions",
+)
+
+_MAX_SHARDS = 4096
+_PARTITION = re.compile(r"/table_code=([^/]*)/shard=(\d+)")
 # Spark files an empty partition value under this name and reads it back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,15 +65,18 @@ class Store(VersionedFolder):
 
     def observations(self) -> DataFrame:
         """The fact table as it is now. Later changes do not show in the returned DataFrame."""
+        version = self.current()
+        if "observations" in version.folders:
+            return self._read(version.folders["observations"])
         reader = self.spark.read.schema(schemas.STORED_OBSERVATIONS)
+        return reader.parquet(self._seed_path("observations"))
+
+    def observations_around(self, slices: DataFrame) -> DataFrame:
+        """The partitions that hold the publishers' tables and years which ``slices`` names."""
         version = self.current()
-        if "observations" not in version.folders:
-            return reader.parquet(self._seed_path("observations"))
-        if not version.folders["observations"]:
-            return version.read("observations", schemas.STORED_OBSERVATIONS)
-        reader = reader.option("basePath", f"{self.root}/observations")
-        rows = reader.parquet(*version.paths("observations")).drop("version")
-        return rows.withColumn("table_code", F.coalesce("table_code", F.lit("")))
+        if "observations" in version.folders:
+            return self._read(self._split_partitions(version, slices)[0])
+        return self.observations()
 
     def states(self) -> DataFrame:
         """The region dimension as it is now."""
@@ -66,11 +86,7 @@ class Store(VersionedFolder):
     def last_id(self) -> int:
         """The highest id given out since the last load, even if its row is gone; else 0."""
         noted = self.current().notes.get("last_id")
-        return _highest_id(self.observations()) if noted is None else noted
-
-    def reserve_ids(self, draft: Version, rows: DataFrame) -> None:
-        """Record that the ids of ``rows``, and all given out before, must not be used again."""
-        draft.notes["last_id"] = max(self.last_id(), _highest_id(rows))
+        return (self.observations().agg(F.max("id")).first()[0] or 0) if noted is None else noted
 
     def holds_load_of(self, source: str) -> bool:
         """Whether the last change to the store was a finished ``load`` from ``source``."""
@@ -79,87 +95,117 @@ class Store(VersionedFolder):
 
     def load(
         self,
-        observations: DataFrame,
+        observations: DataFrame | Numbered,
         states: DataFrame | None = None,
         source: str | None = None,
         **side_tables: DataFrame,
     ) -> LoadCounts:
         """Check the tables, then replace the stored ones and the ``side_tables`` with them.
 
-        Without ``states``, the stored states stay.
+        Rows just ``Numbered`` from 1 bring their counts along, so they are read only to be written.
+        Their ids are checked by sum before the load takes effect. Without ``states``, the stored
+        states stay.
         """
-        writers = {"observations": observation_writer(observations), **parquet_writers(side_tables)}
-        given = OBSERVATION_RULES.enforce(
-            observations,
-            F.count("*").alias("rows"),
-            F.count("value").alias("numeric"),
-            F.max("id").alias("last_id"),
-        )
+        is_numbered = isinstance(observations, Numbered)
+        rows, total, filled = observations if is_numbered else _checked(observations)
+        if lacking := [column for column in REQUIRED_CONTENT if filled[column] < total]:
+            raise ConstraintError(f"observations.{lacking[0]} breaks not_null")
+        writers = parquet_writers(side_tables)
         if states is not None:
             STATE_RULES.enforce(states)
             writers["states"] = states.write.parquet
         with self.next_version() as draft:
             draft.folders.update({name: [] for name in _ABOUT_THE_LOAD})
-            draft.replace(**writers)
-            draft.notes["load"] = {"source": source, "version": draft.number}
-            draft.notes["last_id"] = given.last_id or 0
-        stored = self.observations().count()
-        counts = LoadCounts(given.rows, given.numeric, given.rows - given.numeric, stored)
+            draft.notes["shards"] = shard_count(self.spark, total)
+            draft.replace(observations=_observation_writer(rows, draft), **writers)
+            ids = F.count("id"), F.max("id"), F.sum(F.col("id").cast("decimal(28)"))
+            stored, last_id, id_sum = self._read(draft.folders["observations"]).agg(*ids).first()
+            if is_numbered and 2 * int(id_sum or 0) != total * (total + 1):
+                raise ConstraintError("observations.id does not run from 1 without a gap")
+            draft.notes.update(load={"source": source, "version": draft.number}, last_id=last_id or 0)
+        counts = LoadCounts(total, filled["value"], total - filled["value"], stored)
         log.info("Loaded %s: %s", self.root, counts)
         return counts
 
     def open_for_appends(self) -> None:
         """Give the store a fact table of its own if it has none: the seed's rows, or no rows."""
-        if "observations" not in self.current().folders:
+        if "observations" in self.current().folders:
+            return
+        if self._has_seed("observations"):
+            self.compact()
+        else:
             with self.next_version() as draft:
-                draft.folders["observations"] = []
-                if self._has_seed("observations"):
-                    draft.append(observations=observation_writer(self.observations()))
+                draft.folders["observations"], draft.notes["shards"] = [], 1
 
-    def append(self, draft: Version, observations: DataFrame, **side_tables: DataFrame) -> None:
+    def append(self, draft: Version, observations: Numbered, **side_tables: DataFrame) -> None:
         """Add observations numbered on from ``last_id``, and add rows to the ``side_tables``."""
-        self.reserve_ids(draft, observations)
-        draft.append(observations=observation_writer(observations), **parquet_writers(side_tables))
+        draft.notes["last_id"] = self.last_id() + observations.total
+        writer = _observation_writer(observations.rows, draft)
+        draft.append(observations=writer, **parquet_writers(side_tables))
 
     def compact(self) -> None:
-        """Rewrite the observations into one folder, after many appends have left small files."""
+        """Merge the small files that appends leave, and choose the number of shards anew."""
         with self.next_version() as draft:
-            draft.replace(observations=observation_writer(self.observations()))
-
-    def replace_states(self, states: DataFrame) -> None:
-        """Check the dimension, then replace the stored one."""
+            appended = {
+                name: self.spark.read.parquet(*draft.paths(name))
+                for name in _ABOUT_THE_LOAD
+                if len(draft.paths(name)) > 1
+            }
+            self.rewrite_all(draft, self.observations(), **appended)
+
+    def replace_states(self, states: DataFrame, **side_tables: DataFrame) -> None:
+        """Check the dimension, then replace the stored one and the ``side_tables``."""
         STATE_RULES.enforce(states)
-        self.publish(states=states.write.parquet)
+        self.publish(states=states.write.parquet, **parquet_writers(side_tables))
 
-    def rewrite_tables(
+    def rewrite_all(self, draft: Version, rows: DataFrame, **side_tables: DataFrame) -> None:
+        """Replace the observations with rows that are cheap to count, and the ``side_tables``."""
+        draft.notes["shards"] = shard_count(self.spark, rows.count())
+        draft.replace(observations=_observation_writer(rows, draft), **parquet_writers(side_tables))
+
+    def rewrite_around(
         self,
         draft: Version,
-        table_codes: Collection[str],
+        slices: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         **side_tables: DataFrame,
     ) -> None:
-        """Put the rows of some table codes through ``change``, and replace the ``side_tables``.
+        """Put ``observations_around`` the slices through ``change``; replace the ``side_tables``.
 
-        Other table codes keep their files.
+        All other partitions keep their files.
         """
-        before = self.observations()
         if "observations" in draft.folders:
-            before = before.where(F.col("table_code").isin(*table_codes))
-        untouched = [
-            folder for folder, code in self._partitions(draft).items() if code not in table_codes
-        ]
-        after = observation_writer(change(before))
+            touched, untouched = self._split_partitions(draft, slices)
+            before = self._read(touched)
+        else:
+            before, untouched = self.observations(), []
+            draft.notes["shards"] = shard_count(self.spark, before.count())
+        after = _observation_writer(change(before), draft)
         draft.replace(observations=after, **parquet_writers(side_tables))
         draft.folders["observations"] += untouched
 
-    def _partitions(self, version: Version) -> dict[str, str]:
-        """The table code of each partition folder in use."""
-        partitions = []
-        for folder in version.folders.get("observations", []):
-            names = [] if "/table_code=" in folder else self._path(folder).children()
-            partitions += [folder, *(f"{folder}/{name}" for name in names)]
-        codes = {p: p.partition("/table_code=")[2] for p in partitions if "/table_code=" in p}
-        return {p: "" if code == _EMPTY_PARTITION else unquote(code) for p, code in codes.items()}
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], schemas.STORED_OBSERVATIONS)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schemas.STORED_OBSERVATIONS)
+        rows = reader.option("basePath", paths[0].rpartition("/version=")[0]).parquet(*paths)
+        table_code = F.coalesce("table_code", F.lit(""))
+        return rows.drop("version", "shard").withColumn("table_code", table_code)
+
+    def _split_partitions(self, version: Version, slices: DataFrame) -> tuple[list, list]:
+        """The partition folders in use that the slices lie in, and all the others."""
+        codes = F.when(F.col("table_code") == "", _EMPTY_PARTITION).otherwise(F.col("table_code"))
+        wanted = set(slices.select(codes, shard_of(version.notes["shards"])).distinct().collect())
+        touched, untouched, folders = [], [], list(version.folders["observations"])
+        for folder in folders:
+            if found := _PARTITION.search(folder):
+                is_wanted = (unquote(found[1]), int(found[2])) in wanted
+                (touched if is_wanted else untouched).append(folder)
+            else:
+                names = self._path(folder).children()
+                folders += [f"{folder}/{name}" for name in names if "=" in name]
+        return touched, untouched
 
     def _has_seed(self, table: str) -> bool:
         return SharedPath(self.spark, f"{self._seed}/{table}.parquet").exists()
@@ -170,19 +216,31 @@ class Store(VersionedFolder):
         return f"{self._seed}/{table}.parquet"
 
 
-def observation_writer(rows: DataFrame) -> Writer:
-    """Write one folder per table code, sorted so that readers can skip years and publishers.
+def shard_count(spark: SparkSession, rows: int) -> int:
+    """Into how many shards a fact table of this many rows is cut."""
+    return min(rows // SHARD_ROWS.of(spark) + 1, _MAX_SHARDS)
 
-    There is no shuffle, so a table that holds most of the rows is written by all tasks.
-    """
-    ordered = rows.sortWithinPartitions("table_code", "year", "publisher_id")
-    return ordered.write.partitionBy("table_code").parquet
+
+def shard_of(shards: int) -> Column:
+    """The ``shard`` of a row, which all rows of one publisher and year have in common."""
+    digest = F.xxhash64(F.col("publisher_id").cast("long"), F.col("year").cast("int"))
+    return F.pmod(digest, F.lit(shards)).cast("int").alias("shard")
+
+
+def by_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """Add ``shard`` and gather each one's rows, so that it gets few files. Large ones are split."""
+    sharded = rows.withColumn("shard", shard_of(shards))
+    return sharded.hint("rebalance", "shard") if shards > 1 else sharded
 
 
-def table_codes_of(rows: DataFrame) -> set[str]:
-    """The partitions that ``rows`` belong to: as many values as the store has folders for them."""
-    return {row.table_code for row in rows.select("table_code").distinct().collect()}
+def _observation_writer(rows: DataFrame, draft: Version) -> Writer:
+    """Write the partitions sorted, so that readers can skip years and publishers within them."""
+    sharded = by_shard(rows, draft.notes["shards"])
+    ordered = sharded.sortWithinPartitions("table_code", "shard", "year", "publisher_id")
+    return ordered.write.partitionBy("table_code", "shard").parquet
 
 
-def _highest_id(rows: DataFrame) -> int:
-    return rows.agg(F.max("id")).first()[0] or 0
+def _checked(observations: DataFrame) -> Numbered:
+    filled = [F.count(column).alias(column) for column in (*REQUIRED_CONTENT, "value")]
+    counts = OBSERVATION_RULES.enforce(observations, F.count("*").alias("total"), *filled)
+    return Numbered(observations, counts.total, counts.asDict())

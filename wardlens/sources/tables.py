@@ -55,6 +55,16 @@ class Tables:
         """Dated entries that each give some attribute of a region."""
         return self._read("region_register", schemas.REGION_REGISTER)
 
+    @cached_property
+    def archive_observations(self) -> DataFrame:
+        """Back series, each figure by the definition and the territory of its own year."""
+        return self._read("archive_observations", schemas.ARCHIVE_OBSERVATIONS)
+
+    @cached_property
+    def region_successions(self) -> DataFrame:
+        """Changes of territory: the share of a region's people that passed to another, and when."""
+        return self._read("region_successions", schemas.REGION_SUCCESSIONS)
+
     @cached_property
     def measure_catalog(self) -> DataFrame:
         """The expected measure labels of each table, with their plausible ranges."""

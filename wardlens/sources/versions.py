@@ -1,8 +1,8 @@
 """Replacing several datasets in one step, so that a stopped job leaves the old ones in force.
 
-Spark writes each dataset to a folder of its own. A small numbered file in ``_versions`` then says
-which folders are current, and readers follow the highest number. Nothing is overwritten or
-deleted: ``retired`` lists what a retention job may remove.
+Spark writes each dataset to a new folder under ``_data``, where no plain reader takes old and new
+for one table. A small numbered file in ``_versions`` then says which folders are current. Nothing
+is overwritten or deleted: ``retired`` lists what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class Version:
 
     def append(self, **writers: Writer) -> None:
         """Add a new folder to each named dataset. The writers run side by side."""
-        fresh = {name: f"{name}/version={self.number}-{uuid4().hex[:8]}" for name in writers}
+        fresh = {name: f"_data/{name}/version={self.number}-{uuid4().hex[:8]}" for name in writers}
         writes = [partial(writers[name], f"{self.root}/{fresh[name]}") for name in writers]
         run_together(self.spark, writes)
         for name, folder in fresh.items():
@@ -63,11 +63,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._newest_seen = 0
 
     def current(self) -> Version:
         """The last published version; an empty version 0 if there is none."""
-        names = self._version_files()
-        saved = json.loads(self._path(names[-1]).read_text()) if names else {}
+        number = self._newest_seen = self._newest_number()
+        saved = json.loads(self._version_file(number).read_text()) if number else {}
         return Version(self.spark, self.root, **saved)
 
     @contextmanager
@@ -77,7 +78,7 @@ class VersionedFolder:
         draft = replace(current, number=current.number + 1)
         yield draft
         saved = {"number": draft.number, "folders": draft.folders, "notes": draft.notes}
-        self._path(f"_versions/{draft.number:010}.json").create_text(json.dumps(saved, indent=1))
+        self._version_file(draft.number).create_text(json.dumps(saved, indent=1))
 
     def publish(self, **writers: Writer) -> Version:
         """Replace the named datasets together and keep all others."""
@@ -88,14 +89,23 @@ class VersionedFolder:
     def retired(self) -> list[str]:
         """The folders that earlier versions or stopped jobs left and that are no longer in use."""
         current = self.current()
-        used = {"/".join(f.split("/")[:2]) for held in current.folders.values() for f in held}
-        present = [f"{name}/{f}" for name in current.folders for f in self._path(name).children()]
+        used = {"/".join(f.split("/")[:3]) for held in current.folders.values() for f in held}
+        datasets = [f"_data/{name}" for name in current.folders]
+        present = [f"{name}/{f}" for name in datasets for f in self._path(name).children()]
         in_progress = f"/version={current.number + 1}-"
         return [f"{self.root}/{f}" for f in present if f not in used and in_progress not in f]
 
-    def _version_files(self) -> list[str]:
-        names = self._path("_versions").children()
-        return [f"_versions/{name}" for name in names if name.endswith(".json")]
+    def _newest_number(self) -> int:
+        """Numbers have no gaps, so a few probes find the last, however many versions there are."""
+        number, step = self._newest_seen, 1
+        while self._version_file(number + step).exists():
+            number, step = number + step, step * 2
+        while step := step // 2:
+            number += step * self._version_file(number + step).exists()
+        return number
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self._path(f"_versions/{number:010}.json")
 
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{relative}")
@@ -103,10 +113,3 @@ class VersionedFolder:
 
 def parquet_writers(tables: Mapping[str, DataFrame]) -> dict[str, Writer]:
     return {name: table.write.parquet for name, table in tables.items()}
-
-
-def save_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Replace the named Parquet datasets of ``folder`` together, and return them as read back."""
-    spark = next(iter(tables.values())).sparkSession
-    version = VersionedFolder(spark, folder).publish(**parquet_writers(tables))
-    return {name: version.read(name, table.schema) for name, table in tables.items()}

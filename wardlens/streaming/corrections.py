@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens import labels, schemas
-from wardlens.operators.joins import lookup, narrowed
+from wardlens.operators.joins import lookup
+from wardlens.plans.indicators.selection import cell_values
 from wardlens.plans.indicators.tables import capacity_by_state, capacity_cells, regional_capacity
 from wardlens.plans.report.results import TABLE_SCHEMAS
 from wardlens.plans.upkeep import revisions
-from wardlens.runtime.scratch import materialize, scratch_scope
-from wardlens.schemas import CELL, PUBLISHER, REGION, SLICE
+from wardlens.runtime.scratch import materialize, scratch_folder, scratch_scope
+from wardlens.schemas import CELL, PUBLISHER, REGION
+from wardlens.sources.store import by_shard, shard_count, shard_of
 from wardlens.sources.versions import Version, VersionedFolder
 from wardlens.streaming.feed import first_deliveries
 from wardlens.streaming.sinks import KeyedTable, start_writing
@@ -40,12 +42,13 @@ def read_current_cells(folder: VersionedFolder) -> DataFrame:
 def quarantine_invalid(
     feed: DataFrame, folder: VersionedFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Append each delivery that cannot be applied to ``revision_quarantine``, with the reason."""
+    """Append each revision that cannot be applied to ``revision_quarantine``, once and with why."""
 
     def append(rejects: DataFrame, draft: Version) -> None:
         draft.append(revision_quarantine=rejects.write.parquet)
 
-    return start_writing(revisions.invalid_revisions(feed), folder, "quarantine", append, every)
+    rejects = first_deliveries(revisions.invalid_revisions(feed))
+    return start_writing(rejects, folder, "quarantine", append, every)
 
 
 def track_capacity(
@@ -95,17 +98,21 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` each correction that moves a stored figure by more than a tenth.
 
-    To look its cells up, a batch reads only the tables, years and publishers that it names.
+    The facts are reduced once per start to a value per cell, laid out by publisher and year like
+    the store. A batch reads only the shards that it names.
     """
+    spark = folder.spark
+    shards, path = shard_count(spark, observations.count()), f"{scratch_folder(spark, 'cells')}/rows"
+    known = cell_values(observations.where("value IS NOT NULL"))
+    sharded = by_shard(known.withColumnRenamed("value", "stored_value"), shards)
+    sharded.write.partitionBy("shard").parquet(path)
+    cells = spark.read.schema(sharded.schema).parquet(path)
 
     def append(batch: DataFrame, draft: Version) -> None:
-        news = materialize(batch, folder.spark)
-        cells = news.select(*CELL).distinct()
-        stored = (
-            lookup(narrowed(observations, news, SLICE), cells, CELL, "left_semi", nulls_match=True)
-            .groupBy(*CELL)
-            .agg(F.max("value").alias("stored_value"))
-        )
+        news = materialize(batch, spark)
+        named = [row.shard for row in news.select(shard_of(shards)).distinct().collect()]
+        near = cells.where(F.col("shard").isin(named))
+        stored = lookup(near, news.select(*CELL).distinct(), CELL, "left_semi", nulls_match=True)
         compared = lookup(news, stored, CELL, "inner", nulls_match=True)
         alerts = compared.where("abs(value - stored_value) * 10 > abs(stored_value)").selectExpr(
             "revision_id", *REGION, "measure", "year", "stored_value", "value AS new_value"

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import schemas
-from wardlens.runtime.filesystem import listed_files
+from wardlens.runtime.filesystem import file_count
 
 _MAX_ROWS_PER_FILE = 5_000_000
+_SALTS = 64
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -22,15 +23,15 @@ def replay(revisions: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     spark = revisions.sparkSession
     rows_per_file = min(ceil(revisions.count() / batches), _MAX_ROWS_PER_FILE)
     revisions.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = listed_files(spark.read.schema(schemas.REVISIONS).parquet(folder)).count()
+    files = file_count(spark.read.schema(schemas.REVISIONS).parquet(folder))
     return read_feed(spark, folder, files_per_batch=ceil(files / batches))
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch where it first arrives. Needs update mode.
+    """Each revision once, in the batch where it first arrives. The state holds only the ids.
 
-    ``dropDuplicates`` would send every copy of a much repeated row to one task. An aggregate
-    combines the copies before the shuffle. In a stream, the current timestamp names the batch.
+    Copies are first dropped within a salt, so that no task gets all of a much repeated revision.
     """
-    seen = stream.withColumn("batch", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg(F.expr("min(batch) = max(batch) AS is_new")).where("is_new").drop("is_new")
+    salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS)
+    thinned = salted.dropDuplicates(["revision_id", "salt"]).drop("salt")
+    return thinned.dropDuplicates(["revision_id"])

@@ -5,43 +5,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens import labels
+from wardlens.operators.joins import lookup
 from wardlens.plans.ingest.sheets import number_observations, tidy_rows
-from wardlens.runtime.scratch import materialize
 from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.store import Store
 from wardlens.sources.versions import Version
-from wardlens.sources.workbooks import (
-    UNREADABLE_FILES,
-    decode_rows,
-    empty_workbooks,
-    separate_failures,
-)
+from wardlens.sources.workbooks import UNREADABLE_FILES, decode_workbooks
 from wardlens.streaming.sinks import start_writing
 
+_WORKBOOK = ["workbook_id"]
+
 
 def follow_workbooks(
     landing_folder: str, store: Store, files_per_batch: int = 1000, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving file's observations to the store exactly once, with unused ids.
 
-    Files must appear whole, by a rename or an upload. A damaged one does not stop the stream.
+    A workbook that the store already holds, also from a full load, adds nothing. Files must appear
+    whole, by a rename or an upload. A damaged one does not stop the stream, but goes to the store's
+    ``unreadable_files``. So do empty and hidden files, which start no batch: they are looked for at
+    the start and, if the stream keeps running, with every batch.
     """
+    spark = store.spark
+
+    def newly_skipped(version: Version) -> DataFrame:
+        listed = version.read("unreadable_files", UNREADABLE_FILES)
+        return WORKBOOK_FILES.skipped(spark, landing_folder).subtract(listed)
 
     def append(batch: DataFrame, draft: Version) -> None:
-        sheet_rows, unreadable = separate_failures(materialize(batch, store.spark))
-        observations = number_observations(tidy_rows(sheet_rows), after_id=store.last_id())
-        store.append(draft, observations, unreadable_files=unreadable)
+        sheet_rows, unreadable = decode_workbooks(batch, labels.DATA_SHEET_PREFIX, spark)
+        loaded = draft.read("loaded_workbooks", "workbook_id bigint")
+        arrived = sheet_rows.select(*_WORKBOOK).distinct()
+        known = lookup(loaded, arrived, _WORKBOOK, "left_semi")
+        fresh = lookup(sheet_rows, known, _WORKBOOK, "left_anti")
+        store.append(
+            draft,
+            number_observations(tidy_rows(fresh), after_id=store.last_id()),
+            unreadable_files=unreadable.union(newly_skipped(draft)) if every else unreadable,
+            loaded_workbooks=arrived,
+        )
 
-    files = WORKBOOK_FILES.read_stream(store.spark, landing_folder, files_per_batch)
+    files = WORKBOOK_FILES.read_stream(spark, landing_folder, files_per_batch)
     store.open_for_appends()
-    decoded = decode_rows(files, labels.DATA_SHEET_PREFIX)
-    return start_writing(decoded, store, "workbook_stream", append, every)
+    if not (skipped := newly_skipped(store.current())).isEmpty():
+        with store.next_version() as start:
+            start.append(unreadable_files=skipped.write.parquet)
+    return start_writing(files, store, "workbook_stream", append, every)
 
 
-def unreadable_workbooks(landing_folder: str, store: Store) -> DataFrame:
-    """The files that the stream could not read, and the empty ones that Spark never hands it."""
-    empty = empty_workbooks(WORKBOOK_FILES.read(store.spark, landing_folder))
-    return store.current().read("unreadable_files", UNREADABLE_FILES).unionByName(empty).distinct()
+def unreadable_workbooks(store: Store) -> DataFrame:
+    """The files that the last load and the stream since then could not read, with the reason."""
+    return store.current().read("unreadable_files", UNREADABLE_FILES).distinct()
 
 
 def rows_by_workbook(store: Store) -> DataFrame:
