@@ -77,13 +77,13 @@ def test_short_texts_are_not_judged_by_their_histograms(spark, references):
 @pytest.mark.parametrize("lang", [None, "unheard of"])
 def test_an_unknown_language_takes_the_nearest_reference(spark, references, lang):
     judged = apply_rules(documents(spark, [prose(1, 300), prose(2, 300).upper()], lang), references)
-    assert tuples(judged, "doc_id", "reference_lang", "kept") == [(0, "en", True), (1, "loud", True)]
+    assert tuples(judged.where("kept"), "doc_id", "reference_lang") == [(0, "en"), (1, "loud")]
 
 
 def test_odd_rows(spark):
     rng = Random(0)
     signs = ["a", "b", "é", "😀", "#", "<", " ", " ", "\n", "\r", "\v", "\x1f", "\xa0"]
-    rows = [(None, "a b c a b c"), (1, None), (2, ""), (3, "a a"), (3, "a a"), (4, prose(4, 200_000))]
+    rows = [(None, "a b c a b c"), (1, None), (2, ""), *[(3, "a a")] * 2, (4, prose(4, 200_000))]
     rows += [(i, "".join(rng.choices(signs, k=rng.randrange(900)))) for i in range(5, 60)]
     docs = with_clashing_columns(documents(spark, rows))
     judged = apply_rules(docs, fit_references(docs))
@@ -100,8 +100,10 @@ def test_corpus_without_text(spark, texts):
 
 def test_query(spark, data_dir):
     verdicts, texts = queries.quality_verdicts(spark, data_dir), stored_texts(data_dir)
-    assert tuples(verdicts, "doc_id", *COUNTS) == [(i, *plain_counts(texts[i])) for i in sorted(texts)]
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, data_dir, "labels"), "doc_id")
+    expected = [(i, *plain_counts(texts[i])) for i in sorted(texts)]
+    assert tuples(verdicts, "doc_id", *COUNTS) == expected
+    labels = read_table(spark, data_dir, "labels")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     outcomes = Counter(tuples(labelled, "quality", "kept"))
     assert outcomes[1, False] < 0.02 * outcomes[1, True]
     assert outcomes[0, True] < 0.1 * outcomes[0, False]

@@ -31,7 +31,8 @@ def distance(left, right):
 def fingerprint(text):
     votes = [0] * 64
     for word, count in Counter(re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())).items():
-        bits, weight = xxhash.xxh64_intdigest(word.encode(), 42), min(len(word), 12) * count.bit_length()
+        bits = xxhash.xxh64_intdigest(word.encode(), 42)
+        weight = min(len(word), 12) * count.bit_length()
         votes = [vote + (weight if bits >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
@@ -64,7 +65,8 @@ def test_search_matches_all_pairs(spark, radius, blocks, tile_rows):
 def test_search_with_nulls_and_repeated_rows(spark):
     rows = [(None, 0, "a", "b"), (1, None, "a", "b"), (2, 1, "a", "b"), (2, 1, "a", "b")]
     found = with_close_documents(local_table(spark, rows, f"{PRINTS}, salt string, n_close string"))
-    assert tuples(found) == [(None, 0, "a", 2, 2), (1, None, "a", None, None), *[(2, 1, "a", 2, 2)] * 2]
+    expected = [(None, 0, "a", 2, 2), (1, None, "a", None, None), *[(2, 1, "a", 2, 2)] * 2]
+    assert tuples(found) == expected
 
 
 def test_empty_corpus(spark):

@@ -39,7 +39,7 @@ def test_query_keeps_the_share_of_good_labels(spark, data_dir):
 
 def test_draws_follow_the_weights_on_any_partitioning(spark):
     def drawn(partitions, seed):
-        rows = spark.range(40_000, numPartitions=partitions).selectExpr("id AS doc_id", "'' AS text")
+        rows = spark.range(0, 40_000, 1, partitions).selectExpr("id AS doc_id", "'' AS text")
         weighted = rows.withColumn("log_weight", F.col("doc_id") % 2 * math.log(3))
         return {row.doc_id for row in gumbel_top_k(weighted, 0.05, seed).where("kept").collect()}
 

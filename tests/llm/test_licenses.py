@@ -26,7 +26,7 @@ def findings(text, scanner=None):
 
 
 def common_suffix(left, right):
-    return max(n for n in range(min(len(left), len(right)) + 1) if right.endswith(left[len(left) - n :]))
+    return max(len(left) - at for at in range(len(left) + 1) if right.endswith(left[at:]))
 
 
 def test_matching_statistics_and_occurrences():
@@ -41,7 +41,8 @@ def test_matching_statistics_and_occurrences():
                 for own_end in range(1, len(template) + 1)
             ]
             assert length == max(place[2] for place in places)
-            assert sorted(automaton.occurrences(state, length, 2)) == [p for p in places if p[2] > 1]
+            long_enough = [place for place in places if place[2] >= 2]
+            assert sorted(automaton.occurrences(state, length, 2)) == long_enough
 
 
 @pytest.mark.parametrize("notice", NOTICES, ids=lambda notice: notice.label)

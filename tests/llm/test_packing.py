@@ -20,12 +20,14 @@ from wardlens.sources.tables import local_table
 
 def optimum(sizes, capacity):
     """The fewest (bins, fill of the last) for every subset of the items."""
+
+    def add(bins, fill, size):
+        return (bins, fill + size) if fill + size <= capacity else (bins + 1, size)
+
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
-        steps = ((best[subset ^ 1 << i], size) for i, size in enumerate(sizes) if subset >> i & 1)
-        best.append(
-            min((n, fill + size) if fill + size <= capacity else (n + 1, size) for (n, fill), size in steps)
-        )
+        members = (i for i in range(len(sizes)) if subset >> i & 1)
+        best.append(min(add(*best[subset ^ 1 << i], sizes[i]) for i in members))
     return best[-1][0]
 
 

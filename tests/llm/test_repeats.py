@@ -69,7 +69,7 @@ def test_crowded_anchors_and_many_partitions_lose_nothing(spark, monkeypatch):
 
 
 def test_threshold_borders_and_odd_rows(spark):
-    whole, short, split, twice = (prose(i, 200).encode("ascii", "ignore").decode() for i in range(4))
+    whole, short, split, twice = (ascii(prose(i, 200))[1:] for i in range(4))
     long = prose(9, 150_000)
     rows = [
         (None, "1" + whole[:400]),

@@ -91,7 +91,8 @@ def test_decoding_agrees_with_sentencepiece(spark, model_file):
     ids = [1, *model.encode(" Grüße\n🫠"), 2]
     rows = [(0, ids), (1, None), (2, [None, *ids]), (3, [model.piece_to_id("<0xFF>")])]
     decoded = with_decoded_text(local_table(spark, rows, "n int, ids array<int>"), model_file)
-    assert dict(tuples(decoded, "n", "text")) == {0: model.decode(ids), 1: "", 2: " Grüße\n🫠", 3: "�"}
+    expected = [model.decode(ids), "", " Grüße\n🫠", "\ufffd"]
+    assert tuples(decoded, "n", "text") == list(enumerate(expected))
 
 
 def test_query(spark, data_dir, model_file):

@@ -235,7 +235,7 @@ def _measure(rows: pa.RecordBatch, references: dict[str, Reference], classes: np
         "n_words": np.bincount(owner, minlength=len(rows)),
         "word_chars": n_code_points - characters[:, _SPACE],
         "n_symbols": characters[:, _SYMBOL],
-        "n_dup_lines": [_repeated_lines(text) for text in rows["text"].cast(pa.binary()).to_pylist()],
+        "n_dup_lines": list(map(_repeated_lines, rows["text"].cast(pa.binary()).to_pylist())),
         "n_repeat_words": _repeated_words(coded.indices.to_numpy(), owner, len(rows)),
         "n_code_points": n_code_points,
         **_distances(rows["lang"].to_pylist(), characters, coded, owner, references),

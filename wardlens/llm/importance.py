@@ -79,7 +79,8 @@ def with_importance_weights(
         owner, bucket = hashed_ngrams(rows["text"], len(log_ratios))
         count = np.bincount(owner, minlength=len(rows))
         mean = np.bincount(owner, log_ratios[bucket], len(rows)) / np.maximum(count, 1)
-        return {"n_features": count, "log_weight": pa.array(mean * example_features, mask=count < 1)}
+        log_weight = pa.array(mean * example_features, mask=count == 0)
+        return {"n_features": count, "log_weight": log_weight}
 
     return with_measures(docs, "n_features bigint, log_weight double", weigh)
 

@@ -159,7 +159,8 @@ def _chains(matches: list[Match], template_size: int, max_gap: int) -> Iterator[
             text_gap = match.start - before.start - before.length
             template_gap = match.template_start - before.template_start - before.length
             overlap = max(0, -text_gap, -template_gap)
-            rest = Match(match.start + overlap, match.template_start + overlap, match.length - overlap)
+            starts = match.start + overlap, match.template_start + overlap
+            rest = Match(*starts, match.length - overlap)
             can_follow = rest.length > 0 and max(text_gap, template_gap) + overlap <= max_gap
             if can_follow and covered[other] + rest.length > best[0]:
                 best = covered[other] + rest.length, other, rest

@@ -62,7 +62,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "length",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, own: F.concat(ids, own)).alias("ids"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -128,5 +129,5 @@ def _is_wordwise(definition: dict) -> bool:
         normalizers == _WORDWISE_NORMALIZERS
         and splitters[:1] == [_WORDWISE_SPLIT]
         and all(splitter["type"] == "ByteLevel" for splitter in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )

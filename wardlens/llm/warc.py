@@ -19,7 +19,9 @@ from wardlens.llm.salting import join_back, salted, summarize
 
 _PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URI_SIGNS = "%:/?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
@@ -91,7 +93,7 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
 def list_captures(records: DataFrame) -> DataFrame:
     """Each response, revisit and error of ``read_archives``, with its page and full payload.
 
-    ``payload_bytes`` and the SHA-256 ``payload_digest`` are measured on the response as it was read.
+    ``payload_bytes`` and the SHA-256 ``payload_digest`` are measured on the response as read.
     A revisit takes them from the response that it ``refers_to``; they are null if that is missing.
     """
     is_response = F.col("record_type") == "response"

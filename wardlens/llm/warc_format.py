@@ -97,7 +97,7 @@ def read_archive(content: bytes | memoryview, max_record_bytes: int) -> Iterator
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers and payload of exactly one record, with its fields, length and digests checked."""
+    """The headers and payload of exactly one record. Its fields, length and digests are checked."""
     head, _, rest = record.partition(_END)
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     if version not in _VERSIONS:
