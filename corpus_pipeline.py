@@ -21,6 +21,9 @@ from wardlens.runtime.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# A passage of over 50 words is longer than this, even if its words are short.
+MIN_PASSAGE_BYTES = 200
+
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws. Those without text never are."""
@@ -39,8 +42,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove all passages of 400 bytes or more that repeat, and documents this leaves blank."""
-    return _shortened(repeats.without_spans(repeats.with_repeated_spans(docs)), "spans")
+    """Remove every occurrence of a long repeated passage, and documents that this leaves blank."""
+    marked = repeats.with_repeated_spans(docs, MIN_PASSAGE_BYTES)
+    return _shortened(repeats.without_spans(marked), "spans")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, discarding scratch tables once they are used."""
+    """Apply the stages to a folder's ``documents``, discarding each scratch table after use."""
     docs, iteration = read_table(spark, sf_dir, "documents"), Iteration()
     for _, function in STAGES:
         with iteration.step():
