@@ -36,7 +36,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         ],
         "workbooks": [_workbook(n, content) for n, content in enumerate([b"", bed_workbook(A=1)])],
         "archive_observations": [
-            {**draw.choice(cells[:60]), **_content(draw), "id": n, "year": draw.randrange(1995, 2014)}
+            draw.choice(cells[:60]) | _content(draw) | {"id": n, "year": draw.randrange(1995, 2014)}
             for n in range(3000)
         ],
         "region_successions": [_succession(draw, number) for number in range(150)],

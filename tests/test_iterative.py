@@ -106,6 +106,7 @@ def test_a_search_level_writes_one_table(spark, as_large, monkeypatch):
     written, materialize = [], graphs.materialize
     monkeypatch.setattr(graphs, "materialize", lambda rows: written.append(1) or materialize(rows))
     monkeypatch.delattr(graphs, "lookup")
-    edges = local_table(spark, both_ways({1: ["abcde"]}), EDGES).selectExpr("*", "node = 'a' is_source")
+    chain = local_table(spark, both_ways({1: ["abcde"]}), EDGES)
+    edges = chain.selectExpr("*", "node = 'a' AS is_source")
     assert tuples(graphs._search_by_levels(edges), "hops") == [(hops,) for hops in range(5)]
     assert len(written) == 5

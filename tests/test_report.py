@@ -220,13 +220,15 @@ def test_a_yearly_rerun_replaces_only_its_own_year(spark, tmp_path, two_years):
     with pytest.raises(LookupError):
         publish_yearly_reports(spark, store.root, output, boundaries, metric="beds")
     assert not (tmp_path / "out").exists()
-    summary = publish_yearly_reports(spark, store.root, output, boundaries, metric="icu_beds_per_100k")
+    metric = "icu_beds_per_100k"
+    summary = publish_yearly_reports(spark, store.root, output, boundaries, metric=metric)
     assert tuples(summary) == [
         (1, 2022, 2, 0, 0, 2, 0.5, "B", "A", 3.0, 2000.0, None, None),
         (1, 2023, 1, 1, 0, 0, None, "A", "A", 1.0, 2000.0, None, None),
     ]
     earlier = sorted(tmp_path.glob("out/*/year=2022/part-*"))
-    measures = {**SUPPLY_MEASURES, "fte_physicians": labels.Measure(labels.STAFF_TABLE, ("x", "Ärzte"))}
+    physicians = labels.Measure(labels.STAFF_TABLE, ("another label", "Ärzte"))
+    measures = {**SUPPLY_MEASURES, "fte_physicians": physicians}
     again = publish_yearly_reports(spark, store.root, output, boundaries, [2023], measures)
     assert tuples(again, "year", "staffing_rows", "physician_rows") == [(2023, 1, 1)]
     assert earlier and sorted(tmp_path.glob("out/*/year=2022/part-*")) == earlier
@@ -238,7 +240,8 @@ def test_republishing_lists_what_changed_and_leaves_one_report(spark, tmp_path,
     feed = builders.revisions(spark, [builders.revision(1, 0, region="B", value=40.0)])
     compared = jobs.republish_report(store, feed, output, boundaries)
     assert compared.count() == 25
-    assert tuples(spark.read.parquet(f"{output}/changed_findings").drop("publisher_id", "section")) == [
+    changed = spark.read.parquet(f"{output}/changed_findings")
+    assert tuples(changed.drop("publisher_id", "section")) == [
         ("disparity_ratio", 1.0, 2.0, None, None),
         ("highest_state", None, None, "A", "B"),
         ("highest_value", 2000.0, 4000.0, None, None),

@@ -105,8 +105,9 @@ def test_consolidation_keeps_old_news_from_undoing_a_newer_edition(spark, tmp_pa
     stored = [("A", 1.0), ("S", None), ("S", 2.0), ("S", 2.0), ("W", 3.0)]
     store.load(builders.observations(spark, [{"region": r, "value": v} for r, v in stored]))
     landing.mkdir()
-    for number, edition, delay, beds in [(1, 2023, 0, {"A": 10, "B": 20}), (2, 2022, 9, {"A": 99, "C": "-"})]:
-        tags = f"edition={edition}.received={int(START.timestamp() * 1e6) + delay}.workbook_id={number}"
+    for number, edition, beds in [(1, 2023, {"A": 10, "B": 20}), (2, 2022, {"A": 99, "C": "-"})]:
+        received = int(START.timestamp() * 1e6) + number - 1
+        tags = f"edition={edition}.received={received}.workbook_id={number}"
         (landing / f"publisher_id=1.{tags}.xlsx").write_bytes(bed_workbook(**beds))
     feed = [
         revision(11, -1, region="A", action="withdraw"),

@@ -76,7 +76,7 @@ def folder(spark, tmp_path_factory) -> str:
     deliveries = [(2022, b"x"), (2023, b"y"), (2022, b"x")]
     tables = {
         "observations": [{**BED_CELL, "id": n, **row} for n, row in enumerate(rows)],
-        "states": [{"region": r, "code": r, "name_en": r, "population": p} for r, p in people.items()],
+        "states": [{"region": r, "code": r, "name_en": r, "population": people[r]} for r in people],
         "boundary_files": [{"file_id": 1, "publisher_id": 1, "content": shapes}],
         "region_register": [
             {"entry_id": n, "region": "A", "as_of": day, "population": counts[day]}
@@ -275,7 +275,7 @@ EXAMPLES = {
         "region status",
         [("A", "shaded"), ("C", "repeated_outline"), ("D", "no_outline"), ("X", "no_rate")],
     ),
-    "supply_autocorrelation": ("true", "regions borders morans_i expected_i", [(3, 2, -0.25, -0.5)]),
+    "supply_autocorrelation": ("true", "borders morans_i expected_i", [(2, -0.25, -0.5)]),
 }
 
 

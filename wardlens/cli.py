@@ -116,7 +116,8 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
 def yearly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the regional tables, findings and map of each reporting year."""
     choices = args.years, _measures(args), args.metric
-    return publish_yearly_reports(spark, args.store, args.output, _boundaries(spark, args), *choices)
+    boundaries = _boundaries(spark, args)
+    return publish_yearly_reports(spark, args.store, args.output, boundaries, *choices)
 
 
 def republish(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -52,7 +52,10 @@ SUPPLY_MEASURES = {
 }
 PHYSICIANS_IN_BOTH_SPELLINGS = Measure(
     STAFF_TABLE,
-    (SUPPLY_MEASURES["fte_physicians"].label, "Vollkräfte im Jahresdurchschnitt Ärztliches Personal"),
+    (
+        "Vollkräfte im Jahresdurchschnitt ärztliches Personal",
+        "Vollkräfte im Jahresdurchschnitt Ärztliches Personal",
+    ),
 )
 ADMISSIONS = Measure(BED_TABLE, "Aufnahmen im Berichtsjahr")
 BED_DAYS = Measure(TREND_TABLE, "Belegte Bettentage im Berichtsjahr")

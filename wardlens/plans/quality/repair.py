@@ -40,7 +40,8 @@ def repair_store(
         suggested = measure_label_audit(observations, catalog).where(F.col("distance") <= max_edits)
         by_label = suggested.groupBy(*MEASURE, "suggested_measure")
         measures = materialize(by_label.agg(F.sum("observation_rows").alias("observation_rows")))
-        repairs = regions.selectExpr("'region'", "region", "matched_region", "observation_rows").union(
+        of_regions = regions.selectExpr("'region'", "region", "matched_region", "observation_rows")
+        repairs = of_regions.union(
             measures.selectExpr("'measure'", "measure", "suggested_measure", "observation_rows")
         )
 
@@ -71,6 +72,5 @@ def repair_store(
 def _one_row_per_cell(rows: DataFrame) -> DataFrame:
     best = "min(struct(value IS NULL, -value, id, statistic, value, value_flag, repaired)) AS best"
     cells = rows.groupBy(*CELL).agg(F.expr(best), F.count("*").alias("copies"))
-    return cells.select(
-        "best.id", *CELL, "best.statistic", "best.value", "best.value_flag", "copies", "best.repaired"
-    )
+    figure = ("best.statistic", "best.value", "best.value_flag")
+    return cells.select("best.id", *CELL, *figure, "copies", "best.repaired")

@@ -94,7 +94,8 @@ def republish_report(
     Returns every findings field of the earlier and the new report side by side. Those that
     ``changed`` are also published, as ``changed_findings``.
     """
-    published, field = OutputFolder(store.spark, output_folder), ["publisher_id", "section", "field"]
+    published = OutputFolder(store.spark, output_folder)
+    field = ["publisher_id", "section", "field"]
 
     def fields(run: str) -> DataFrame:
         listed = findings.document_fields(read_documents(published))

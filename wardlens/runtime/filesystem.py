@@ -30,7 +30,7 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def walk(self) -> Iterator[tuple[str, int]]:
-        """The path and size of every file below this folder, holding one folder's list at a time."""
+        """The path and size of every file below this folder, listing one folder at a time."""
         as_path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
         as_text = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         folders = [str(self)]

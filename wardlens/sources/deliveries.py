@@ -32,7 +32,7 @@ class FileKind:
     tags: Mapping[str, str]
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The tags, ``path``, ``length``, ``modified_at`` and ``content`` of all but ``skipped``."""
+        """The tags, ``path``, ``length``, ``modified_at`` and ``content`` of files not skipped."""
         return self._load(spark, spark.read, folder)
 
     def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

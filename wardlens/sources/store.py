@@ -122,7 +122,8 @@ class Store(VersionedFolder):
             stored, last_id, id_sum = self._read(draft.folders["observations"]).agg(*ids).first()
             if is_numbered and 2 * int(id_sum or 0) != total * (total + 1):
                 raise ConstraintError("observations.id does not run from 1 without a gap")
-            draft.notes.update(load={"source": source, "version": draft.number}, last_id=last_id or 0)
+            draft.notes["load"] = {"source": source, "version": draft.number}
+            draft.notes["last_id"] = last_id or 0
         counts = LoadCounts(total, filled["value"], total - filled["value"], stored)
         log.info("Loaded %s: %s", self.root, counts)
         return counts

@@ -102,7 +102,8 @@ def raise_alerts(
     the store. A batch reads only the shards that it names.
     """
     spark = folder.spark
-    shards, path = shard_count(spark, observations.count()), f"{scratch_folder(spark, 'cells')}/rows"
+    shards = shard_count(spark, observations.count())
+    path = f"{scratch_folder(spark, 'cells')}/rows"
     known = cell_values(observations.where("value IS NOT NULL"))
     sharded = by_shard(known.withColumnRenamed("value", "stored_value"), shards)
     sharded.write.partitionBy("shard").parquet(path)
