@@ -16,8 +16,6 @@ from wardlens.sources.outputs import OutputFolder
 
 ship_with_tasks(__name__)
 
-_FILE_NAME = "collection.geojson"
-
 
 def publish_collections(boundary_files: DataFrame, supply: DataFrame, folder: str) -> None:
     """Write ``collections/metric=M/file_id=N/collection.geojson`` for each file and its metrics.
@@ -34,10 +32,7 @@ def publish_collections(boundary_files: DataFrame, supply: DataFrame, folder: st
 
     def write(path: str) -> None:
         documents.write.partitionBy("metric", "file_id").text(path)
-        for file, _ in SharedPath(spark, path).walk():
-            parent, _, name = file.rpartition("/")
-            if name.startswith("part-"):
-                SharedPath(spark, file).move_to(SharedPath(spark, f"{parent}/{_FILE_NAME}"))
+        SharedPath(spark, path).name_parts(lambda _: "collection.geojson")
 
     unreadable = unreadable_files(boundary_files).write.parquet
     OutputFolder(spark, folder).publish(collections=write, unreadable_files=unreadable)

@@ -1,7 +1,7 @@
 """Small file operations through Hadoop, so that any path Spark can read works here too."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,14 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
+    def name_parts(self, name_for: Callable[[str], str]) -> None:
+        """Give the part files that Spark's text sink has just written here their proper names."""
+        for path, _ in self.walk():
+            folder, _, name = path.rpartition("/")
+            if name.startswith("part-"):
+                renamed = f"{folder}/{name_for(name.removesuffix('.txt'))}"
+                SharedPath(self._spark, path).move_to(SharedPath(self._spark, renamed))
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
