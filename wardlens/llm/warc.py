@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from wardlens.llm import warc_format
 from wardlens.llm.documents import stage
 from wardlens.llm.salting import join_back, salted, summarize
+from wardlens.runtime.filesystem import SharedPath
 
 _PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,15 +37,15 @@ def write_archives(
     folder: str,
     fetched_at: datetime | None = None,
     min_revisit_bytes: int = 100,
-    archive_bytes: int = 16 << 20,
+    archive_bytes: int = 32 << 20,
     level: int = 3,
 ) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to archives in a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
-    a response and the others are revisits of it. An archive is closed once it holds
-    ``archive_bytes`` of records. Spark's text sink commits the files, so they are safe from failed
-    tasks on any file system; it names them ``part-*.txt``, but each is a valid ``.warc.zst``.
+    a response and the others are revisits of it. An archive is closed once it has
+    ``archive_bytes``. Spark's text sink commits the files, so they are safe from failed tasks on
+    any file system, and they are then renamed to ``*.warc.zst``.
 
     A null html is an empty payload, a null url is ``about:blank``, and a null id sorts first. Rows
     that agree in id, url and html give equal records. Other columns are ignored, and an empty
@@ -72,6 +73,7 @@ def write_archives(
     build = partial(_build_archives, date=date, archive_bytes=archive_bytes, level=level)
     archives = captures.mapInArrow(build, "content binary").select(F.col("content").cast("string"))
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+    SharedPath(pages.sparkSession, folder).name_parts(lambda part: f"{part}.warc.zst")
 
 
 def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> DataFrame:
@@ -131,21 +133,11 @@ def _header(name: str) -> Column:
 def _build_archives(
     batches: Iterable[pa.RecordBatch], date: str, archive_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    def closed(records: list[bytes]) -> pa.RecordBatch:
+    slices = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
+    records = (_capture_record(date=date, **row) for some in slices for row in some.to_pylist())
+    for archive in warc_format.compress_archives(records, archive_bytes, level):
         # The sink ends each file with a line feed, which becomes the content of a skippable frame.
-        content = warc_format.compress_archive(records, level) + warc_format.padding_header(1)
-        return pa.record_batch({"content": [content]})
-
-    records, size = [], 0
-    for batch in batches:
-        for capture in batch.to_pylist():
-            records.append(_capture_record(date=date, **capture))
-            size += len(records[-1])
-            if size >= archive_bytes:
-                yield closed(records)
-                records, size = [], 0
-    if records:
-        yield closed(records)
+        yield pa.record_batch({"content": [archive + warc_format.padding_header(1)]})
 
 
 def _capture_record(

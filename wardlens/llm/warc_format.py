@@ -8,7 +8,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -30,7 +30,7 @@ _REQUIRED_FIELDS = {
 _END = b"\r\n\r\n"
 
 _DICTIONARY_BYTES = 32 << 10
-_TRAINING_RECORDS = 400
+_TRAINING_BYTES = 2 << 20
 # Frames are fed in steps this small, so that one step cannot inflate to an unbounded size.
 _FEED_BYTES = 2048
 
@@ -57,17 +57,31 @@ def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     return "\r\n".join([_VERSIONS[-1], *lines]).encode() + _END + block + _END
 
 
-def compress_archive(records: Sequence[bytes], level: int) -> bytes:
-    """An archive with a dictionary trained on its records, unless they are too few for one."""
-    frames, dictionary = [], None
-    spread = records[:: len(records) // _TRAINING_RECORDS + 1]
-    with suppress(zstandard.ZstdError):
-        samples = [record[:_DICTIONARY_BYTES] for record in spread]
-        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=level)
-        packed = zstandard.compress(dictionary.as_bytes())
-        frames.append(struct.pack(_SKIPPABLE_HEADER, _DICTIONARY_MAGIC, len(packed)) + packed)
-    compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
-    return b"".join([*frames, *map(compressor.compress, records)])
+def compress_archives(records: Iterable[bytes], archive_bytes: int, level: int) -> Iterator[bytes]:
+    """Archives of about ``archive_bytes``, each with a dictionary trained on its first records.
+
+    An archive with too few records to train on goes without one.
+    """
+    records = iter(records)
+    while opening := _take_bytes(records, min(_TRAINING_BYTES, archive_bytes)):
+        frames, dictionary = [], None
+        samples = [record[:_DICTIONARY_BYTES] for record in opening]
+        with suppress(zstandard.ZstdError):
+            dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8)
+            packed = zstandard.compress(dictionary.as_bytes())
+            frames.append(struct.pack(_SKIPPABLE_HEADER, _DICTIONARY_MAGIC, len(packed)) + packed)
+        compress = zstandard.ZstdCompressor(level, dictionary, write_checksum=True).compress
+        frames += map(compress, opening)
+        frames += _take_bytes(map(compress, records), archive_bytes - sum(map(len, frames)))
+        yield b"".join(frames)
+
+
+def _take_bytes(items: Iterator[bytes], size: int) -> list[bytes]:
+    taken = []
+    while size > 0 and (item := next(items, None)):
+        taken.append(item)
+        size -= len(item)
+    return taken
 
 
 def padding_header(size: int) -> bytes:
