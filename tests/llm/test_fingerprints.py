@@ -32,7 +32,7 @@ def fingerprint(text):
     votes = [0] * 64
     for word, count in Counter(re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())).items():
         bits = xxhash.xxh64_intdigest(word.encode(), 42)
-        weight = min(len(word), 12) * count.bit_length()
+        weight = min(len(word), 12) * min(count, 3)
         votes = [vote + (weight if bits >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 

@@ -14,43 +14,38 @@ from wardlens.llm.documents import bound, stage, whole_text
 from wardlens.llm.salting import join_back, salted, summarize
 
 _LONGEST_WEIGHTED_TERM = 12
+_HIGHEST_WEIGHTED_COUNT = 3
 
 
 def fingerprint_documents(docs: DataFrame, *carried: str) -> DataFrame:
     """One row per document: ``doc_id``, the ``carried`` columns and its 64-bit ``fingerprint``.
 
-    The terms are the distinct lower-cased words. A term weighs its length, up to 12, times
-    ``1 + floor(log2(count))``. Length stands in for rarity, so that function words do not decide
-    the bits and a fingerprint still depends on nothing but its own text.
+    The terms are the distinct lower-cased words. A term weighs its count, up to 3, times its
+    length, up to 12. Length stands in for rarity, so that function words do not decide the bits
+    and a fingerprint still depends on nothing but its own text.
 
     A null, empty or blank text gets 0. Rows that agree in id, text and the carried columns give
     one row. Other odd input follows the rules in ``documents``. The result is staged, so it is
     cheap to read repeatedly.
     """
     kept = F.struct(*(name for name in ("doc_id", *carried) if name != "fingerprint"))
-    terms = bound(F.sort_array(simhash.words(F.lower(whole_text()))), _weighted_terms)
-    identified = docs.select(kept.alias("kept"), F.xxhash64(whole_text()).alias("digest"), "text")
-    votes = identified.select("kept", "digest", F.inline_outer(terms))
+    terms = bound(F.sort_array(simhash.words(F.lower(whole_text()))), _first_occurrences)
+    listed = docs.select(kept, F.xxhash64(whole_text()), terms).toDF("kept", "digest", "terms")
+    votes = listed.select("kept", "digest", F.explode_outer("terms").alias("term")).withColumns(
+        {
+            "hash": F.when(F.col("term").isNotNull(), F.xxhash64("term")),
+            "weight": F.least(F.length("term"), F.lit(_LONGEST_WEIGHTED_TERM)),
+        }
+    )
     return stage(simhash.vote(votes, ["kept", "digest"]).select("kept.*", "fingerprint"))
 
 
-def _weighted_terms(words: Column) -> Column:
-    """The ``hash`` and ``weight`` of each distinct word in a sorted array."""
-    ends = F.array_compact(
-        F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at + 1))
+def _first_occurrences(words: Column) -> Column:
+    """Sorted words without the occurrences that add no more weight."""
+    return F.filter(
+        words, lambda word, at: ~word.eqNullSafe(F.get(words, at - _HIGHEST_WEIGHTED_COUNT))
     )
 
-    def terms(ends: Column) -> Column:
-        def term(end: Column, number: Column) -> Column:
-            word, count = words[end - 1], end - F.coalesce(F.get(ends, number - 1), F.lit(0))
-            length = F.least(F.length(word), F.lit(_LONGEST_WEIGHTED_TERM))
-            weight = length * F.length(F.bin(count))
-            return F.struct(F.xxhash64(word).alias("hash"), weight.alias("weight"))
-
-        return F.transform(ends, term)
-
-    return bound(ends, terms)
-
 
 def block_masks(radius: int, blocks: int) -> list[int]:
     """The leading bits of each table, where the fingerprint is cut into ``blocks`` blocks.
