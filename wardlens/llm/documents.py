@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlens.llm.arrays import text_chunks
+from wardlens.llm.arrays import CHUNK_BYTES, text_chunks
 from wardlens.runtime.scratch import materialize
 
 _STAGING_SETTINGS = {
@@ -61,7 +61,11 @@ def attach(docs: DataFrame, results: DataFrame, result: Column, name: str) -> Da
 
 
 def with_measures(
-    docs: DataFrame, schema: str, measure: Callable[[pa.RecordBatch], dict], *inputs: Column
+    docs: DataFrame,
+    schema: str,
+    measure: Callable[[pa.RecordBatch], dict],
+    *inputs: Column,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes for a chunk of rows at a time.
 
@@ -71,7 +75,7 @@ def with_measures(
     arrow_schema = to_arrow_schema(fields)
 
     def measure_all(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, rows)):
+        for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, rows), chunk_bytes):
             yield pa.record_batch(measure(chunk), arrow_schema).to_struct_array()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.

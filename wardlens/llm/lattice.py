@@ -10,8 +10,9 @@ from wardlens.llm import arrays
 
 _SPACE_MARK = "▁"
 _SPACE = ord(" ")
-# Log-probabilities are rounded to this grid, so that their sums are exact in any order.
-_GRID = 2.0**24
+# Probabilities and their logs are rounded to these grids, so that sums are exact in any order.
+_CHANCE_GRID = 2.0**32
+_LOG_GRID = 2.0**24
 
 
 class Vocabulary:
@@ -44,17 +45,27 @@ class Vocabulary:
         self._build_trie(pieces)
 
     def _build_trie(self, pieces: dict[int, bytes]) -> None:
-        """Number the prefixes in breadth-first order, in which the keys of their edges ascend."""
+        """Give each (prefix, next byte) a bit. The n-th set bit leads to the n-th prefix."""
         prefixes = {piece[:end] for piece in pieces.values() for end in range(len(piece) + 1)}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(ordered)}
-        keys = [nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in ordered[1:]]
-        self.trie_keys = np.array([-1, *keys, len(nodes) << 8], dtype=np.int64)
+        has_child = np.zeros(len(nodes) << 8, dtype=bool)
+        has_child[[nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in ordered[1:]]] = True
+        self._bits = np.packbits(has_child, bitorder="little").view("<i8")
+        self._bits_before = arrays.offsets_of(np.bitwise_count(self._bits.view(np.uint64)))
         self.trie_pieces = np.full(len(nodes), -1, dtype=np.int32)
         self.trie_pieces[[nodes[piece] for piece in pieces.values()]] = list(pieces)
         self.joins = np.zeros(1 << 16, dtype=bool)
         self.joins[[prefix[-2] << 8 | prefix[-1] for prefix in ordered if len(prefix) > 1]] = True
 
+    def children(self, prefixes: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which prefixes can go on with the following byte, and the prefixes that this makes."""
+        keys = prefixes << 8 | following
+        up_to_key = self._bits.take(keys >> 6) << (~keys & 63)
+        found = np.flatnonzero(up_to_key < 0)
+        within_word = np.bitwise_count(up_to_key[found].view(np.uint64))
+        return found, self._bits_before.take(keys[found] >> 6) + within_word
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells. A null list and a null id spell nothing."""
         data, ends = arrays.byte_view(self.spellings.take(ids.flatten()).fill_null(b""))
@@ -110,12 +121,10 @@ class Lattice:
             to_end[nodes] = np.logaddexp.reduceat(through, firsts)
             nodes = nodes[remaining[nodes - 1] > 1] - 1
         log_prob = scores + to_end[target] - to_end[node]
-        self.log_prob = np.rint(log_prob * _GRID) / _GRID
+        self.log_prob = np.rint(log_prob * _LOG_GRID) / _LOG_GRID
 
-        self._cumulative = np.exp(log_prob)
-        for place in range(1, degree.max(initial=0)):
-            edges = self.first_edge[:-1][degree > place] + place
-            self._cumulative[edges] += self._cumulative[edges - 1]
+        before = arrays.offsets_of(np.rint(np.exp(log_prob) * _CHANCE_GRID).astype(np.int64))
+        self._cumulative = (before[1:] - before[self.first_edge[node]]) / _CHANCE_GRID
         self._cumulative[self.first_edge[1:] - 1] = np.inf
 
     def draw(self, positions: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
@@ -137,10 +146,8 @@ def _edges(vocabulary: Vocabulary, data: np.ndarray, remaining: np.ndarray) -> t
     start, state, length = np.arange(len(data)), np.zeros(len(data), dtype=np.int64), 0
     is_spelled, character = np.zeros(len(data), dtype=bool), np.cumsum(data & 0xC0 != 0x80)
     while len(start):
-        keys = state << 8 | data[start + length]
-        state, length = np.searchsorted(vocabulary.trie_keys, keys), length + 1
-        exists = vocabulary.trie_keys[state] == keys
-        start, state = start[exists], state[exists]
+        exists, state = vocabulary.children(state, data[start + length])
+        start, length = start[exists], length + 1
         piece = vocabulary.trie_pieces[state]
         whole = start[piece >= 0]
         found.append((whole, np.full(len(whole), length), piece[piece >= 0]))

@@ -23,6 +23,8 @@ _SAMPLES = """
     samples array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>,
     is_lossless boolean
 """
+# The more text shares a lattice, the fewer of its words are new.
+_LATTICE_BYTES = 3 << 19
 # Branches this far down a path hold less of its mass than the noise of a double can make up for.
 _NEGLIGIBLE_LOG_SHARE = -45.0
 _BRANCH = np.dtype(
@@ -49,7 +51,8 @@ def sample_segmentations(
     if k < 1:
         raise ValueError("k must be at least 1")
     sample = partial(_sample, vocabulary=Vocabulary(model_file), k=k, alpha=alpha)
-    return with_measures(docs, _SAMPLES, sample, F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
+    row_seed = F.xxhash64(F.lit(seed), "doc_id").alias("seed")
+    return with_measures(docs, _SAMPLES, sample, row_seed, chunk_bytes=_LATTICE_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, model_file: str | Path) -> DataFrame:
