@@ -34,9 +34,10 @@ def number_in_blocks(
     *sources, position = order
     block = [*sources, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    filled = [F.count(column).alias(column) for column in counted]
-    sizes = materialize(blocked.groupBy(*block).agg(F.count("*").alias("_rows"), *filled))
-    total, *counts = (count or 0 for count in sizes.groupBy().sum("_rows", *counted).first())
+    filled = {f"_filled_{column}": column for column in counted}
+    tallies = (F.count(column).alias(tally) for tally, column in filled.items())
+    sizes = materialize(blocked.groupBy(*block).agg(F.count("*").alias("_rows"), *tallies))
+    total, *counts = (count or 0 for count in sizes.groupBy().sum("_rows", *filled).first())
 
     whole = grouped(sizes.withColumn("_all", F.col("_rows") > 0), ["_all"])
     ends = whole.with_running_sum(block, "_rows", "_end").rows

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens import labels
-from wardlens.operators.joins import lookup
 from wardlens.plans.ingest.sheets import number_observations, tidy_rows
 from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.store import Store
@@ -13,7 +12,7 @@ from wardlens.sources.versions import Version
 from wardlens.sources.workbooks import UNREADABLE_FILES, decode_workbooks
 from wardlens.streaming.sinks import start_writing
 
-_WORKBOOK = ["workbook_id"]
+_ID = "workbook_id"
 
 
 def follow_workbooks(
@@ -33,16 +32,16 @@ def follow_workbooks(
         return WORKBOOK_FILES.skipped(spark, landing_folder).subtract(listed)
 
     def append(batch: DataFrame, draft: Version) -> None:
-        sheet_rows, unreadable = decode_workbooks(batch, labels.DATA_SHEET_PREFIX, spark)
         loaded = draft.read("loaded_workbooks", "workbook_id bigint")
-        arrived = sheet_rows.select(*_WORKBOOK).distinct()
-        known = lookup(loaded, arrived, _WORKBOOK, "left_semi")
-        fresh = lookup(sheet_rows, known, _WORKBOOK, "left_anti")
+        # A batch has at most ``files_per_batch`` ids, which bounds both broadcasts.
+        known = loaded.join(F.broadcast(batch.select(_ID)), _ID, "left_semi").distinct()
+        fresh = batch.join(F.broadcast(known), _ID, "left_anti")
+        sheet_rows, unreadable = decode_workbooks(fresh, labels.DATA_SHEET_PREFIX, spark)
         store.append(
             draft,
-            number_observations(tidy_rows(fresh), after_id=store.last_id()),
+            number_observations(tidy_rows(sheet_rows), after_id=store.last_id()),
             unreadable_files=unreadable.union(newly_skipped(draft)) if every else unreadable,
-            loaded_workbooks=arrived,
+            loaded_workbooks=sheet_rows.select(_ID).distinct(),
         )
 
     files = WORKBOOK_FILES.read_stream(spark, landing_folder, files_per_batch)
