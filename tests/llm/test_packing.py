@@ -6,12 +6,13 @@ from itertools import chain
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, stored_texts, with_clashing_columns
 from tests.support import tuples
-from wardlens.llm import queries
+from wardlens.llm import queries, tokenizing
 from wardlens.llm.bin_completion import best_fit_decreasing, fewest_bins, lower_bound
 from wardlens.llm.packing import assemble_sequences, pack
 from wardlens.llm.tokenizing import token_pieces, vocabulary_path
@@ -83,6 +84,18 @@ def test_odd_rows(spark, vocabulary):
         assert sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids)
 
 
+def test_remembering_words_gives_the_tokenizers_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5000)
+    path, rng = vocabulary_path(queries.PACKING_VOCABULARY), Random(3)
+    encoder, tokenizer = tokenizing.Encoder(path.read_text("utf-8")), Tokenizer.from_file(str(path))
+    signs = [*"aAbsStéÉßЯİΣ語'',.!=<1_   \n\xa0\u0301\u0338", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for _ in range(20):
+        texts = ["".join(rng.choices(signs, k=rng.randrange(300))) for _ in range(20)]
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_shards_place_every_row_once(spark):
     rng = Random(2)
     rows = [(i, rng.randint(1, 100), "mine") for i in range(3000)]

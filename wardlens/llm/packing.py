@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardlens.llm import arrays
 from wardlens.llm.bin_completion import fewest_bins
 from wardlens.llm.documents import stage, unused_name
+from wardlens.runtime.sizing import SHUFFLE_PARTITIONS
 
 
 def pack(
@@ -40,7 +41,10 @@ def pack(
     place = partial(_place_shard, capacity=capacity, max_steps=shard_rows * steps_per_row)
     places = (
         short.select(F.col(item).alias("item"), "length")
-        .groupBy(F.pmod(F.xxhash64("item"), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
+        # Shards are small but costly to pack, so Spark must not merge them into a few tasks.
+        .repartition(min(shards, SHUFFLE_PARTITIONS.of(pieces.sparkSession)), "shard")
+        .groupBy("shard")
         .applyInArrow(lambda shard: place(shard), "item bigint, sequence_id bigint, offset bigint")
     )
     alone = {"sequence_id": F.col(item), "offset": F.lit(0).cast("long")}

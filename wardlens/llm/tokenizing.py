@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -17,9 +17,9 @@ from wardlens.llm import arrays
 from wardlens.llm.documents import whole_text
 
 _ID_TYPE = np.dtype("<u4")
-_CHUNK_BYTES = 2 << 20
-_REMEMBERED_BYTES = 12 << 20
-_WORDS_PER_CALL = 4096
+_CHUNK_BYTES = 6 << 20
+_REMEMBERED_BYTES = 8 << 20
+_WORDS_PER_CALL = 512
 
 # The text handling of word-level BPE vocabularies, under which no token spans or shows a space.
 _WORDWISE_NORMALIZERS = [
@@ -33,6 +33,9 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Under that handling these letters are one unit to encode, whatever ASCII sign follows them.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿА-я]+"
+_STEM_AND_REST = rf"(?s)^(?P<stem>{_LETTERS})(?P<rest>(?:[!-@].*)?)$"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -52,15 +55,17 @@ def token_pieces(
     A null or empty text gives one piece that holds just the end id. Every row is tokenized, also
     a repeated one. Other odd input follows the rules in ``documents``.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, and the tokenizer would otherwise start a thread for every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(chunk["text"])
+            # A Python worker keeps a broadcast value between tasks, and so the words it has seen.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["definition"])
+            ids, offsets = shared.value["encoder"].encode(chunk["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             count = -(-sizes // max_length)
             owner, piece = arrays.owners(count), arrays.ranges(0, count)
@@ -84,11 +89,15 @@ def token_pieces(
 class Encoder:
     """A tokenizer that encodes each distinct word once, where its definition makes that exact."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_json: str):
+        definition, self._tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_wordwise = _is_wordwise(json.loads(definition))
+        self._is_wordwise = _is_wordwise(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix := definition["model"].get("end_of_word_suffix"):
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -102,18 +111,37 @@ class Encoder:
         first_words = np.searchsorted(owner, np.arange(len(texts) + 1))
         return data.view(_ID_TYPE), offsets[first_words] // _ID_TYPE.itemsize
 
-    def _word_ids(self, distinct: pa.Array) -> pa.Array:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, from its stem and what follows, which recur more often."""
+        parts = pc.extract_regex(words, _STEM_AND_REST)
+        stems = pc.ascii_lower(pc.struct_field(parts, "stem")).fill_null("")
+        rests = pc.coalesce(pc.struct_field(parts, "rest"), words)
+        stem_ids = self._remembered(stems, self._encode_stems)
+        rest_ids = self._remembered(rests, self._encode_each)
+        return pc.binary_join_element_wise(stem_ids, rest_ids, b"")
+
+    def _remembered(self, units: pa.Array, encode: Callable[[list[str]], tuple]) -> pa.Array:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
+        self._known[""] = b""
+        coded = pc.dictionary_encode(units)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        new, added = distinct[found.is_null().to_numpy(zero_copy_only=False)].tolist(), [found[:0]]
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
-            ids, offsets = self._encode_each(some)
-            packed = arrays.from_bytes(ids.view(np.uint8), offsets * _ID_TYPE.itemsize)
-            self._known.update(zip(some, packed.to_numpy(zero_copy_only=False)))
+            ids, offsets = encode(some)
+            added.append(arrays.from_bytes(ids.view(np.uint8), offsets * _ID_TYPE.itemsize))
+            self._known.update(zip(some, added[-1].to_numpy(zero_copy_only=False)))
             self._known_bytes += ids.nbytes
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
+        complete = pc.replace_with_mask(found, found.is_null(), pa.concat_arrays(added))
+        return complete.take(coded.indices)
+
+    def _encode_stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One long text is much faster than many short ones. Word-end tokens show where to cut."""
+        ids, _ = self._encode_each([" ".join(stems)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(stems) else self._encode_each(stems)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
