@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force, builders
 from tests.builders import boundary_files, collection, feature, square
-from tests.support import nearly, run_sql, tuples
+from tests.support import assert_same, nearly, run_sql, tuples
 from wardlens.catalog import sql_statements
 from wardlens.plans.indicators.tables import regional_supply
 from wardlens.plans.maps import collections, datasets, neighbours, outlines, queries
@@ -189,6 +189,11 @@ def test_a_written_collection_is_the_file_itself_with_two_more_properties(spark,
     assert tuples(spark.read.parquet(f"{tmp_path}/unreadable_files"), "file_id") == [(2,)]
 
 
+def test_map_collections(spark, data_dir):
+    expected = run_sql(sql_statements()["metric_map"], data_dir).drop_columns("publisher_id")
+    assert_same(queries.map_collections(spark, data_dir).select(*expected.column_names), expected)
+
+
 def test_thinning_neither_cuts_nor_strands_a_hole(spark):
     def land(x, *holes):
         shell = [[0, 0], [5, -0.9], [10, 0], [10, 10], [5, 10.5], [0, 10], [0, 0]]

@@ -7,11 +7,12 @@ import pytest
 
 from tests import builders
 from tests.builders import bed_workbook, boundary_files, collection, feature, figures, square
-from tests.support import tuples
+from tests.support import assert_same, run_sql, tuples
 from wardlens import cli, labels
+from wardlens.catalog import sql_statement
 from wardlens.labels import SUPPLY_MEASURES, TREND_MEASURES
 from wardlens.plans.indicators import tables
-from wardlens.plans.report import charts, findings, jobs, texts
+from wardlens.plans.report import charts, findings, jobs, queries, texts
 from wardlens.plans.report.dashboard import refresh_dashboard
 from wardlens.plans.report.yearly import publish_yearly_reports
 from wardlens.sources.store import Store
@@ -250,6 +251,26 @@ def test_republishing_lists_what_changed_and_leaves_one_report(spark, tmp_path,
     assert len(published_text(tmp_path / "out", "findings").splitlines()) == 1
 
 
+def test_republish_report(spark, data_dir):
+    compared = queries.republish_report(spark, data_dir)
+    merged = run_sql(sql_statement("apply_revisions"), data_dir)
+    filled = "number_value IS NOT NULL OR text_value IS NOT NULL"
+    statement = f"FROM ({sql_statement('published_findings')}) WHERE {filled}"
+    for run, replaced in (("old", {}), ("new", {"observations": merged})):
+        values = f"{run}_number AS number_value", f"{run}_text AS text_value"
+        fields = compared.selectExpr("publisher_id", "section", "field", *values)
+        assert_same(fields.where(filled), run_sql(statement, data_dir, **replaced))
+
+
+def test_yearly_reports(spark, data_dir):
+    as_latest = "SELECT * REPLACE (2023 AS year) FROM observations WHERE year = 2019"
+    moved = run_sql(as_latest, data_dir)
+    expected = run_sql(sql_statement("regional_findings"), data_dir, observations=moved)
+    summary = queries.yearly_reports(spark, data_dir).where("year = 2019")
+    shared = [column for column in summary.columns if column in expected.column_names]
+    assert_same(summary.select(*shared), expected.select(shared))
+
+
 def test_nine_of_the_sixteen_states_are_lean(spark):
     rows = builders.observations(spark, regional_rows(REGIONAL))
     bars = charts.staffing_ranking(tables.regional_supply(rows, federal_states(spark))).collect()

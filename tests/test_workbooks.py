@@ -171,3 +171,9 @@ def test_workbooks_to_report(spark, data_dir, delivered_observations):
     result = QUERIES["workbooks_to_report"](spark, data_dir)
     statement = sql_statement("loaded_findings")
     assert_same(result, run_sql(statement, data_dir, observations=delivered_observations))
+
+
+def test_consolidate_store(spark, data_dir, delivered_observations):
+    statement = sql_statement("consolidated_cells")
+    expected = run_sql(statement, data_dir, delivered=delivered_observations)
+    assert_same(QUERIES["consolidate_store"](spark, data_dir), expected)

@@ -103,6 +103,8 @@ def republish_report(
 
     old = fields("old")
     apply_revisions(store, feed)
+    if not store.current().paths("states"):
+        store.replace_states(store.states())
     publish_report(store.spark, store.root, output_folder, boundary_files)
     compared = old.join(fields("new"), field, "full").selectExpr(
         *field,
