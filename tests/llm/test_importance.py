@@ -28,20 +28,29 @@ def test_accuracy_on_held_out_labels(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
     sampled = select_like_labelled(docs, labels.where("doc_id % 2 = 0"))
     held_out = tuples(sampled.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept")
-    assert sum(quality == kept for quality, kept in held_out) > 0.95 * len(held_out)
+    assert sum(quality == kept for quality, kept in held_out) > 0.98 * len(held_out)
 
 
-def test_query_keeps_the_share_of_good_labels(spark, data_dir):
-    share = read_table(spark, data_dir, "labels").agg(F.avg("quality")).first()[0]
-    rows = [row for row in queries.importance_sample(spark, data_dir).collect() if row.n_features]
-    assert sum(row.kept for row in rows) == round(share * len(rows))
+def test_query_keeps_the_largest_keys(spark, data_dir):
+    sampled = queries.importance_sample(spark, data_dir)
+    kept = [is_kept for _, is_kept in tuples(sampled, "sample_key", "kept")]
+    assert kept == sorted(kept) and 0.7 < sum(kept) / len(kept) < 0.95
+
+
+def test_clean_documents_stay_even_if_the_labels_are_mostly_of_junk(spark):
+    # The junk is made up for the test.
+    texts = [prose(i, 2000) for i in range(20)]
+    texts[:4] = ["### ".join(text.upper().split()) for text in texts[:4]]
+    labels = local_table(spark, [(i, int(i >= 4)) for i in range(7)], LABELS)
+    sampled = select_like_labelled(documents(spark, texts), labels)
+    assert tuples(sampled, "doc_id", "kept") == [(i, i >= 4) for i in range(20)]
 
 
 def test_draws_follow_the_weights_on_any_partitioning(spark):
     def drawn(partitions, seed):
         rows = spark.range(0, 40_000, 1, partitions).selectExpr("id AS doc_id", "'' AS text")
         weighted = rows.withColumn("log_weight", F.col("doc_id") % 2 * math.log(3))
-        return {row.doc_id for row in gumbel_top_k(weighted, 0.05, seed).where("kept").collect()}
+        return {row.doc_id for row in gumbel_top_k(weighted, 2000, seed).where("kept").collect()}
 
     sample = drawn(2, seed=0)
     assert len(sample) == 2000

@@ -6,7 +6,7 @@ bigrams. A document's weight is the ratio of its two likelihoods, and the k larg
 Gumbel noise are a sample without replacement in proportion to them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,22 +34,20 @@ def select_like_labelled(
 ) -> DataFrame:
     """Resample ``docs`` towards those that ``labels`` (doc_id, quality) marks with quality 1.
 
-    Adds ``n_features``, ``log_weight``, ``sample_key`` and ``kept``. As large a share of the corpus
-    is kept as is good among the labels. The raw model counts all documents; the target model those
-    of at most ``max_target_docs`` ids, chosen by hash.
+    Adds ``n_features``, ``log_weight``, ``sample_key`` and ``kept``. The sample has the size that
+    agrees best with the labels. The raw model counts all documents; the target model those of at
+    most ``max_target_docs`` ids, chosen by hash.
 
-    Labels with a null are ignored, and without any label every document with text is kept. Null,
+    Labels with a null are ignored, and without a good label every document with text is kept. Null,
     empty and blank texts have no weight and are never kept. Repeated rows count once each and
     share their fate. Other odd input follows the rules in ``documents``.
     """
-    is_good = F.col("quality") == 1
     labels = labels.select("doc_id", "quality").na.drop()
-    good = labels.where(is_good).select("doc_id").distinct()
+    good = labels.where("quality = 1").select("doc_id").distinct()
     chosen = good.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_target_docs)
     target = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    share = labels.agg(F.avg(is_good.cast("int"))).first()[0]
     weighted = with_importance_weights(docs, fit_log_ratios(target, docs))
-    return gumbel_top_k(weighted, share=1.0 if share is None else share, seed=seed)
+    return gumbel_top_k(weighted, partial(_best_size, labels=labels), seed)
 
 
 def fit_log_ratios(
@@ -85,19 +83,22 @@ def with_importance_weights(
     return with_measures(docs, "n_features bigint, log_weight double", weigh)
 
 
-def gumbel_top_k(weighted: DataFrame, share: float, seed: int = 0) -> DataFrame:
-    """Add ``sample_key`` and ``kept``, which marks the given share of the rows with a weight.
+def gumbel_top_k(
+    weighted: DataFrame, k: int | Callable[[DataFrame], int], seed: int = 0
+) -> DataFrame:
+    """Add ``sample_key`` and ``kept``, which marks ``k`` of the rows with a weight, or all of them.
+
+    ``k`` may also be a function of the table of ``doc_id`` and ``sample_key``.
 
     The noise is a function of the seed and the document, so the sample is the same on any
     partitioning and after a retry. Only the keys are sorted, to find the k-th largest. The texts
     are not shuffled, and rows that tie with the k-th are kept too.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("The share must lie between 0 and 1")
     uniform = (F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 12) + 0.5) / 2**52
     keyed = weighted.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform)))
-    keys = stage(keyed.select("sample_key").na.drop())
-    if not (k := round(share * keys.count())):
+    keys = stage(keyed.select("doc_id", "sample_key").na.drop(subset="sample_key"))
+    k = min(k(keys) if callable(k) else k, keys.count())
+    if k < 1:
         return keyed.withColumn("kept", F.lit(False))
     ranked = with_row_number(keys, [F.desc("sample_key")], "place")
     threshold = ranked.where(F.col("place") == k).first()["sample_key"]
@@ -126,6 +127,20 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([owner, owner[1:][follows]]), bucket.view(np.int64)
 
 
+def _best_size(keys: DataFrame, labels: DataFrame) -> int:
+    """The largest sample size at which good labels lead bad ones by the most.
+
+    Sizes are tried at whole-numbered keys. Their range does not grow with the corpus.
+    """
+    votes = labels.groupBy("doc_id").agg(F.expr("sum(if(quality = 1, 1, -1)) AS vote"))
+    steps = keys.join(votes, "doc_id", "left").groupBy(F.floor("sample_key").alias("step"))
+    counted = steps.agg(F.count("*").alias("rows"), F.zeroifnull(F.sum("vote")).alias("lead"))
+    histogram = counted.toArrow().sort_by([("step", "descending")])
+    size, lead = (histogram[name].to_numpy().cumsum() for name in ("rows", "lead"))
+    best = lead.max(initial=0)
+    return int((size[lead == best] if best else size).max(initial=0))
+
+
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     count = partial(_count_buckets, buckets=buckets)
     partial_counts = docs.select(whole_text()).mapInArrow(count, "bucket bigint, n bigint")
