@@ -115,9 +115,12 @@ def _seed_ranks(regions: DataFrame, width: int) -> DataFrame:
     )
     segments = salted(segments.withColumn("digest", F.xxhash64("text")), "region")
     distinct = summarize(segments, [*key, "text"], F.min("position").alias("position"))
-    in_order = distinct.repartitionByRange(*key).sortWithinPartitions(*key)
-    rank = partial(rank_runs.rank_seeds, width=width)
-    ranked = in_order.mapInArrow(rank, f"anchor bigint, digest bigint, {_RANKED}")
+    rank, iteration = partial(rank_runs.rank_seeds, width=width), Iteration()
+    # These are the two widest shuffles, so each is released before the next one is written.
+    with iteration.step():
+        in_order = stage(distinct).repartitionByRange(*key).sortWithinPartitions(*key)
+    with iteration.step():
+        ranked = stage(in_order.mapInArrow(rank, f"anchor bigint, digest bigint, {_RANKED}"))
     return _in_text_order(segments, ranked, key)
 
 
