@@ -52,11 +52,16 @@ def test_each_stage_catches_its_own_case(spark, tmp_path):
         ("best_fit_packing", {None, 1, 2, 3, 4}),
     ],
 )
-def test_odd_rows_and_no_rows(spark, tmp_path, name, kept_ids):
+def test_odd_rows_lost_shuffles_and_no_rows(spark, tmp_path, name, kept_ids):
     rows = [(None, "no id"), (1, None), (2, ""), *[(3, prose(3, 200))] * 2, (4, prose(4, 50_000))]
     plain, function = documents(spark, rows, lang=None), dict(corpus_pipeline.STAGES)[name]
     write_labels(spark, tmp_path, [(4, 1)])
     result = function(spark, with_clashing_columns(plain), str(tmp_path))
     assert {row.doc_id for row in result.collect()} == kept_ids
     assert result.dtypes == plain.dtypes or name == "best_fit_packing"
+
+    before = tuples(result)
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert tuples(result) == before
     assert function(spark, documents(spark, []), str(tmp_path)).collect() == []
