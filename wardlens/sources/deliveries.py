@@ -18,6 +18,8 @@ from wardlens.sources.tables import local_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _UNPACKED_FILES = "part-*.txt"
+# Unpacked files are dealt over this many folders, which keeps each listing short.
+_UNPACKED_FOLDERS = 24
 
 # Spark's readers pass over files and folders with such names, and over files without content.
 _HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*)(/|$)")
@@ -61,9 +63,11 @@ class FileKind:
         """
         tags = (F.concat(F.lit(f"{tag}_"), tag) for tag in (*self.tags, self.id_column))
         files = spread(archive, self.id_column).select(
-            F.concat_ws(".", *tags).alias("delivery"), F.col("content").cast("string")
+            F.pmod(F.hash(self.id_column), F.lit(_UNPACKED_FOLDERS)).alias("part"),
+            F.concat_ws(".", *tags).alias("delivery"),
+            F.col("content").cast("string"),
         )
-        files.write.partitionBy("delivery").text(folder)
+        files.write.partitionBy("part", "delivery").text(folder)
 
     def _patterns(self) -> list[str]:
         any_case = ("".join(f"[{c}{c.upper()}]" for c in suffix) for suffix in self.suffixes)
