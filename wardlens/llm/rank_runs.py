@@ -18,7 +18,7 @@ Batches = Iterable[pa.RecordBatch]
 
 # Runs are cut at multiples of this many ranks. That bounds the distinct runs that can overlap.
 RANK_BLOCK = 256
-# The most segments with one anchor that are held back in order to be ranked together.
+# The most distinct segments with one anchor that a task ranks together.
 ANCHOR_ROWS = 10_000
 
 # A position is a task's number above this many bits of offset. Ranks from hashes lie beyond all.
@@ -76,26 +76,14 @@ def seed_segments(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
 
 
 def rank_seeds(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
-    """Rank the seeds of distinct segments that are range-partitioned and sorted by anchor.
+    """Rank the seeds of distinct segments, which are partitioned and sorted by anchor."""
+    for rows in arrays.whole_groups(batches, "anchor"):
+        yield _seeds_by_content(rows, width)
 
-    The first and last anchor of a task may go on in another task, and any anchor may be too
-    common to hold. Their seeds are named by a hash, on which all tasks agree without meeting.
-    """
-    held, open_anchor = [], None
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*held, batch])
-        anchors = rows["anchor"].to_numpy()
-        open_anchor = anchors[0] if open_anchor is None else open_anchor
-        lead = np.searchsorted(anchors, open_anchor, "right")
-        tail = max(lead, np.searchsorted(anchors, anchors[-1]))
-        if lead:
-            yield _seeds_by_hash(rows[:lead], width)
-        if lead < tail:
-            yield _seeds_by_content(rows[lead:tail], width)
-        held = [rows[tail:]]
-        if len(rows) - tail > ANCHOR_ROWS:
-            open_anchor = anchors[-1]
-    for rows in filter(len, held):
+
+def name_seeds(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
+    """Name the seeds under crowded anchors by a hash, on which tasks agree without meeting."""
+    for rows in filter(len, batches):
         yield _seeds_by_hash(rows, width)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wardlens.llm import rank_runs
 from wardlens.llm.documents import attach, document_key, stage, whole_text, with_measures
 from wardlens.llm.salting import join_back, salted, summarize
+from wardlens.operators.joins import lookup
 from wardlens.runtime.scratch import Iteration
 
 _RANKED = "salts array<smallint>, runs array<struct<offset: bigint, length: bigint, rank: bigint>>"
@@ -115,12 +116,19 @@ def _seed_ranks(regions: DataFrame, width: int) -> DataFrame:
     )
     segments = salted(segments.withColumn("digest", F.xxhash64("text")), "region")
     distinct = summarize(segments, [*key, "text"], F.min("position").alias("position"))
-    rank, iteration = partial(rank_runs.rank_seeds, width=width), Iteration()
+    schema, iteration = f"anchor bigint, digest bigint, {_RANKED}", Iteration()
     # These are the two widest shuffles, so each is released before the next one is written.
     with iteration.step():
-        in_order = stage(distinct).repartitionByRange(*key).sortWithinPartitions(*key)
+        distinct = stage(distinct)
+        sizes = distinct.groupBy("anchor").count()
+        crowded = stage(sizes.where(F.col("count") > rank_runs.ANCHOR_ROWS))
     with iteration.step():
-        ranked = stage(in_order.mapInArrow(rank, f"anchor bigint, digest bigint, {_RANKED}"))
+        common = lookup(distinct, crowded, ["anchor"], "left_semi")
+        usual = lookup(distinct, crowded, ["anchor"], "left_anti")
+        in_order = usual.repartition("anchor").sortWithinPartitions("anchor")
+        ranked = in_order.mapInArrow(partial(rank_runs.rank_seeds, width=width), schema)
+        named = common.mapInArrow(partial(rank_runs.name_seeds, width=width), schema)
+        ranked = stage(ranked.union(named))
     return _in_text_order(segments, ranked, key)
 
 
