@@ -77,7 +77,8 @@ def colliding_tiles(
     keyed = salted(keyed.withColumn("key", F.expr("key & fingerprint")), "fingerprint")
     shared = summarize(keyed, bucket).where("copies > 1")
     parts = shared.select(*bucket, "salts", F.ceil(F.col("copies") / tile_rows).alias("parts"))
-    placed = join_back(keyed, parts, bucket).select(
+    # Spark's size estimate ignores the copy per table, and would broadcast all those rows.
+    placed = join_back(keyed, parts.hint("merge"), bucket).select(
         *bucket,
         member.alias("member"),
         F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"),
