@@ -5,6 +5,7 @@ from hashlib import sha256
 from itertools import groupby
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, stored_texts, with_clashing_columns
@@ -68,6 +69,20 @@ def test_crowded_anchors_and_many_partitions_lose_nothing(spark, monkeypatch):
         assert found_spans(documents(spark, texts), 60, 30) == spans_by_counting(texts, 60)
 
 
+def test_what_a_crowd_shares_stays_one_run_in_every_task():
+    def runs(text):
+        row = {"anchor": 1, "digest": 0, "salts": [0], "text": text}
+        row["earliest"] = {"position": 100, "text": b"1abcdefgh"}
+        (named,) = rank_runs.name_seeds([pa.RecordBatch.from_pylist([row])], width=4)
+        return [tuple(run.values()) for run in named["runs"][0].as_py()]
+
+    assert runs(b"1abcdefgh") == [(0, 6, 100)]
+    (_, _, own), shared = runs(b"2abcdefgh")
+    assert shared == (1, 5, 101)
+    assert runs(b"2abcde") == [(0, 1, own), (1, 2, 101)]
+    assert runs(b"3abcde")[0][2] != own
+
+
 def test_threshold_borders_and_odd_rows(spark):
     whole, short, split, twice = (ascii(prose(i, 200))[1:] for i in range(4))
     long = prose(9, 150_000)

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 
@@ -82,9 +83,13 @@ def rank_seeds(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
 
 
 def name_seeds(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
-    """Name the seeds under crowded anchors by a hash, on which tasks agree without meeting."""
+    """Name the seeds under crowded anchors in a way that tasks agree on without meeting.
+
+    Each row brings the ``earliest`` segment of its anchor. A seed that occurs there takes that
+    position, which keeps what the crowd has in common in one run. Any other is named by its hash.
+    """
     for rows in filter(len, batches):
-        yield _seeds_by_hash(rows, width)
+        yield _seeds_by_earliest(rows, width)
 
 
 def pair_ranks(batches: Batches, offset: int) -> Iterator[pa.RecordBatch]:
@@ -159,16 +164,22 @@ def _anchored(data: np.ndarray, offsets: np.ndarray, width: int, gram: int) -> t
 
 def _seeds_by_content(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
     data, owner, offset, start = _seeds(rows, width)
-    copied = pa.py_buffer(sliding_window_view(data, width)[start])
-    seeds = pa.Array.from_buffers(pa.binary(width), len(start), [None, copied])
-    runs = _repeated_runs(rows, owner, offset, np.ones_like(offset), arrays.dense_ids(seeds))
+    kind = arrays.dense_ids(_windows(data, start, width))
+    runs = _repeated_runs(rows, owner, offset, np.ones_like(offset), kind)
     return rows.select(["anchor", "digest", "salts"]).append_column("runs", runs)
 
 
-def _seeds_by_hash(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _seeds_by_earliest(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    _, one_per_anchor = np.unique(rows["anchor"].to_numpy(), return_index=True)
+    earliest = pa.RecordBatch.from_struct_array(rows["earliest"].take(one_per_anchor))
+    data, owner, offset, start = _seeds(earliest, width)
+    known = _windows(data, start, width)
+    positions = pa.array(earliest["position"].to_numpy()[owner] + offset)
+
     data, owner, offset, start = _seeds(rows, width)
+    found = positions.take(pc.index_in(_windows(data, start, width), known))
     hashes = arrays.substring_hashes(data, start, start + width)
-    rank = (hashes >> 2).view(np.int64) + _FIRST_HASH_RANK
+    rank = pc.coalesce(found, pa.array((hashes >> 2).view(np.int64) + _FIRST_HASH_RANK)).to_numpy()
     runs = _run_lists(len(rows), owner, offset, np.ones_like(offset), rank)
     return rows.select(["anchor", "digest", "salts"]).append_column("runs", runs)
 
@@ -181,6 +192,11 @@ def _seeds(rows: pa.RecordBatch, width: int) -> tuple:
     return data, owner, offset, offsets[owner] + offset
 
 
+def _windows(data: np.ndarray, start: np.ndarray, width: int) -> pa.Array:
+    copied = pa.py_buffer(sliding_window_view(data, width)[start])
+    return pa.Array.from_buffers(pa.binary(width), len(start), [None, copied])
+
+
 def _repeated_runs(rows: pa.RecordBatch, owner, offset, length, kind) -> pa.ListArray:
     """Rank parts of rows by the first position of their ``kind``, and drop those that are alone."""
     rank = np.full(kind.max() + 1, _FIRST_HASH_RANK)

@@ -120,10 +120,9 @@ def _seed_ranks(regions: DataFrame, width: int) -> DataFrame:
     # These are the two widest shuffles, so each is released before the next one is written.
     with iteration.step():
         distinct = stage(distinct)
-        sizes = distinct.groupBy("anchor").count()
-        crowded = stage(sizes.where(F.col("count") > rank_runs.ANCHOR_ROWS))
+        crowded = stage(_crowded_anchors(distinct))
     with iteration.step():
-        common = lookup(distinct, crowded, ["anchor"], "left_semi")
+        common = lookup(distinct, crowded, ["anchor"], "inner")
         usual = lookup(distinct, crowded, ["anchor"], "left_anti")
         in_order = usual.repartition("anchor").sortWithinPartitions("anchor")
         ranked = in_order.mapInArrow(partial(rank_runs.rank_seeds, width=width), schema)
@@ -132,6 +131,16 @@ def _seed_ranks(regions: DataFrame, width: int) -> DataFrame:
     return _in_text_order(segments, ranked, key)
 
 
+def _crowded_anchors(distinct: DataFrame) -> DataFrame:
+    """The anchors with too many distinct segments for one task, each with its ``earliest``."""
+    sizes = distinct.groupBy("anchor").agg(
+        F.count("*").alias("segments"), F.min("position").alias("position")
+    )
+    crowded = sizes.where(F.col("segments") > rank_runs.ANCHOR_ROWS)
+    earliest = lookup(distinct, stage(crowded.select("position")), ["position"], "left_semi")
+    return earliest.select("anchor", F.struct("position", "text").alias("earliest"))
+
+
 def _reranked(pairs: DataFrame) -> DataFrame:
     """Sort the distinct runs of rank pairs and give each position the rank of its pair."""
     pairs, key = salted(pairs, "region"), ["rank", "gap", "length"]
