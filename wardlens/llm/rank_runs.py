@@ -92,13 +92,14 @@ def name_seeds(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
         yield _seeds_by_earliest(rows, width)
 
 
-def pair_ranks(batches: Batches, offset: int) -> Iterator[pa.RecordBatch]:
+def pair_ranks(batches: Batches, offset: int, min_series: int) -> Iterator[pa.RecordBatch]:
     """Pair each rank with the one ``offset`` bytes on, where neither is known to be unique.
 
     A pair is given as its first ``rank`` and the ``gap`` to the second, which is constant in a run.
+    A repeat of full length spans ``min_series`` ranked positions, so shorter series are discarded.
     """
     for rows in arrays.whole_groups(batches, "region"):
-        region, start, end, rank = _absolute_runs(rows)
+        region, start, end, rank = _in_long_series(_absolute_runs(rows), min_series)
         lowest = np.searchsorted(end - offset, start, "right")
         count = np.searchsorted(start - offset, end) - lowest
         here, ahead = arrays.owners(count), arrays.ranges(lowest, count)
@@ -220,6 +221,14 @@ def _absolute_runs(rows: pa.RecordBatch) -> tuple:
     return region[first], start[first], start[first] + length, rank[first]
 
 
+def _in_long_series(runs: tuple, min_series: int) -> tuple:
+    """Those ``_absolute_runs`` that lie in an unbroken series of ``min_series`` positions."""
+    _, start, end, _ = runs
+    first, last = _united(start, end)
+    kept = np.repeat(end[last] - start[first] >= min_series, last - first + 1)
+    return tuple(column[kept] for column in runs)
+
+
 def _joined(owner, start, length, rank) -> tuple[np.ndarray, np.ndarray]:
     """The first run and the total length of each series of runs that continue one another."""
     before = arrays.offsets_of(length)

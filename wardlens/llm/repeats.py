@@ -45,7 +45,7 @@ def with_repeated_spans(docs: DataFrame, min_length: int = 400, seed_length: int
     width = min(seed_length, -(-min_length // 2))
     ranked, iteration = _seed_ranks(regions, width), Iteration()
     while offset := min(width, min_length - width):
-        pair = partial(rank_runs.pair_ranks, offset=offset)
+        pair = partial(rank_runs.pair_ranks, offset=offset, min_series=min_length - width + 1)
         with iteration.step():
             pairs = stage(ranked.mapInArrow(pair, f"region bigint, position bigint, {_PAIR}"))
         ranked, width = _reranked(pairs), width + offset
