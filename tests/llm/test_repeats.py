@@ -83,6 +83,28 @@ def test_what_a_crowd_shares_stays_one_run_in_every_task():
     assert runs(b"3abcde")[0][2] != own
 
 
+def test_periodic_text_matches_counting(spark):
+    units = ["x", "ab", "buy now, ", prose(1, 5)]
+    texts = [
+        f"{prose(size, 4)}{(unit * size)[size % 3 : size]}{prose(-size, 4)}"
+        for unit in units
+        for size in (39, 41, 44, 52, 300)
+    ]
+    assert found_spans(documents(spark, texts), 40, 10) == spans_by_counting(texts, 40)
+
+
+def test_pairing_gives_periods_one_row_and_short_series_none():
+    def paired(periods):
+        run = pa.record_batch({"offset": [0], "length": [9], "rank": [0]}).to_struct_array()
+        positions, runs = list(range(0, 9 * periods, 9)), pa.ListArray.from_arrays([0, 1], run)
+        rows = pa.record_batch({"region": [0], "positions": [positions], "runs": runs})
+        (pairs,) = rank_runs.pair_ranks([rows], offset=18, min_series=40)
+        return pairs["positions"].to_pylist()
+
+    assert paired(1000) == [list(range(0, 9 * 998, 9))]
+    assert paired(4) == []
+
+
 def test_threshold_borders_and_odd_rows(spark):
     whole, short, split, twice = (ascii(prose(i, 200))[1:] for i in range(4))
     long = prose(9, 150_000)

@@ -97,6 +97,7 @@ def pair_ranks(batches: Batches, offset: int, min_series: int) -> Iterator[pa.Re
 
     A pair is given as its first ``rank`` and the ``gap`` to the second, which is constant in a run.
     A repeat of full length spans ``min_series`` ranked positions, so shorter series are discarded.
+    Equal runs of a region share a row, or periodic text would make a row for each period.
     """
     for rows in arrays.whole_groups(batches, "region"):
         region, start, end, rank = _in_long_series(_absolute_runs(rows), min_series)
@@ -108,14 +109,12 @@ def pair_ranks(batches: Batches, offset: int, min_series: int) -> Iterator[pa.Re
         first = rank[here] + position - start[here]
         second = rank[ahead] + position + offset - start[ahead]
         part, skipped, length = _cut_at_multiples(first % RANK_BLOCK, length, RANK_BLOCK)
-        yield pa.record_batch(
-            {
-                "region": region[here][part],
-                "position": position[part] + skipped,
-                "rank": first[part] + skipped,
-                "gap": (second - first)[part],
-                "length": length,
-            }
+        yield _with_positions(
+            position[part] + skipped,
+            region=region[here][part],
+            rank=first[part] + skipped,
+            gap=(second - first)[part],
+            length=length,
         )
 
 
@@ -213,10 +212,22 @@ def _run_lists(size: int, owner, offset, length, rank) -> pa.ListArray:
     return arrays.as_lists(runs, np.bincount(owner[first], minlength=size))
 
 
+def _with_positions(position: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """The distinct rows of some columns, each with its ``positions`` in their given order."""
+    order = np.lexsort(list(columns.values())[::-1])
+    first = np.flatnonzero(arrays.changes(*(column[order] for column in columns.values())))
+    positions = arrays.as_lists(position[order], np.diff(np.append(first, len(order))))
+    distinct = {name: column[order[first]] for name, column in columns.items()}
+    return pa.record_batch(distinct | {"positions": positions})
+
+
 def _absolute_runs(rows: pa.RecordBatch) -> tuple:
-    """Region, start, end and rank of the longest runs in rows that are sorted by position."""
-    owner, offset, length, rank = _flat(rows["runs"])
-    region, start = rows["region"].to_numpy()[owner], rows["position"].to_numpy()[owner] + offset
+    """Region, start, end and rank of the longest runs in some whole regions, in text order."""
+    position = rows["positions"].flatten().to_numpy()
+    order = np.argsort(position)
+    row = arrays.owners(rows["positions"].value_lengths().to_numpy())[order]
+    owner, offset, length, rank = _flat(rows["runs"].take(row))
+    region, start = rows["region"].to_numpy()[row[owner]], position[order[owner]] + offset
     first, length = _joined(region, start, length, rank)
     return region[first], start[first], start[first] + length, rank[first]
 

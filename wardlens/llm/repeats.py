@@ -26,6 +26,7 @@ from wardlens.runtime.scratch import Iteration
 
 _RANKED = "salts array<smallint>, runs array<struct<offset: bigint, length: bigint, rank: bigint>>"
 _PAIR = "rank bigint, gap bigint, length bigint"
+_PLACED_PAIR = f"region bigint, {_PAIR}, positions array<bigint>"
 
 
 def with_repeated_spans(docs: DataFrame, min_length: int = 400, seed_length: int = 64) -> DataFrame:
@@ -47,7 +48,7 @@ def with_repeated_spans(docs: DataFrame, min_length: int = 400, seed_length: int
     while offset := min(width, min_length - width):
         pair = partial(rank_runs.pair_ranks, offset=offset, min_series=min_length - width + 1)
         with iteration.step():
-            pairs = stage(ranked.mapInArrow(pair, f"region bigint, position bigint, {_PAIR}"))
+            pairs = stage(ranked.mapInArrow(pair, _PLACED_PAIR))
         ranked, width = _reranked(pairs), width + offset
         if pairs.isEmpty():
             break
@@ -128,7 +129,7 @@ def _seed_ranks(regions: DataFrame, width: int) -> DataFrame:
         ranked = in_order.mapInArrow(partial(rank_runs.rank_seeds, width=width), schema)
         named = common.mapInArrow(partial(rank_runs.name_seeds, width=width), schema)
         ranked = stage(ranked.union(named))
-    return _in_text_order(segments, ranked, key)
+    return _in_text_order(segments.withColumn("positions", F.array("position")), ranked, key)
 
 
 def _crowded_anchors(distinct: DataFrame) -> DataFrame:
@@ -144,8 +145,10 @@ def _crowded_anchors(distinct: DataFrame) -> DataFrame:
 def _reranked(pairs: DataFrame) -> DataFrame:
     """Sort the distinct runs of rank pairs and give each position the rank of its pair."""
     pairs, key = salted(pairs, "region"), ["rank", "gap", "length"]
+    earliest = F.expr("min(positions[0]) AS position")
     in_order = (
-        summarize(pairs, key, F.min("position").alias("position"))
+        summarize(pairs, key, earliest, F.expr("sum(size(positions)) AS occurrences"))
+        .selectExpr(*key, "position", "salts", "occurrences AS copies")
         .withColumn("block", F.expr(f"rank div {rank_runs.RANK_BLOCK}"))
         .repartition("block", "gap")
         .sortWithinPartitions("block", "gap")
@@ -157,5 +160,5 @@ def _reranked(pairs: DataFrame) -> DataFrame:
 def _in_text_order(rows: DataFrame, ranked: DataFrame, key: list[str]) -> DataFrame:
     """Hand the new ranks to every copy of a row, and bring each region's runs together."""
     repeated = join_back(rows, ranked.where(F.size("runs") > 0), key)
-    runs = repeated.select("region", "position", "runs")
-    return runs.repartition("region").sortWithinPartitions("position")
+    runs = repeated.select("region", "positions", "runs")
+    return runs.repartition("region").sortWithinPartitions("region")
