@@ -9,10 +9,15 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import documents, prose, stored_texts, with_clashing_columns
-from tests.support import tuples
+from tests.support import settings, tuples
 from wardlens.llm import queries
 from wardlens.llm.covering import covering_masks, drop_near_duplicates, near_duplicate_groups
 
+ONE_TILE_PER_BATCH = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -34,6 +39,15 @@ def components_by_all_pairs(prints):
     return component
 
 
+def chained_copies(count):
+    """Near copies made up for the test: each differs from the one before it in one word."""
+    rng, words, texts = Random(2), prose(2, 400).split(), []
+    for step in range(count):
+        words[rng.randrange(400)] = f"edit{step}"
+        texts.append(" ".join(words))
+    return texts
+
+
 @pytest.mark.parametrize("radius", range(5))
 def test_some_mask_avoids_every_set_of_bits(radius):
     bits = [1 << bit for bit in range(64)]
@@ -57,6 +71,14 @@ def test_a_drifting_text_matches_all_pairs(spark, tile_rows):
     assert dict(tuples(groups, "doc_id", "component_id")) == expected
 
 
+def test_chains_hold_across_batches(spark):
+    texts = chained_copies(40)
+    expected = components_by_all_pairs(dict(enumerate(map(fingerprint, texts))))
+    with settings(spark, ONE_TILE_PER_BATCH):
+        groups = near_duplicate_groups(documents(spark, texts))
+        assert dict(tuples(groups, "doc_id", "component_id")) == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, " \n"), (3, "Two  WORDS"), (4, "two\twords"), (5, "É"), (6, "é")]

@@ -60,7 +60,10 @@ def near_duplicate_groups(
         distinct.select("fingerprint"), covering_masks(radius), F.col("fingerprint"), tile_rows
     )
     links = tiles.mapInArrow(partial(_spanning_links, radius=radius), "node long, neighbour long")
-    components = components_by_stars(stage(links.distinct().withColumn("graph", F.lit(0))))
+    links = stage(links.distinct().withColumn("graph", F.lit(0)))
+    # The least fingerprint of a batch is only a neighbour there, but needs its component too.
+    reverse = links.selectExpr("graph", "neighbour AS node", "node AS neighbour")
+    components = components_by_stars(links.unionByName(reverse))
 
     labelled = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "salts", F.coalesce("component", "fingerprint").alias("component")
