@@ -4,7 +4,13 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import tuples
+from tests.llm.test_covering import (
+    ONE_TILE_PER_BATCH,
+    chained_copies,
+    components_by_all_pairs,
+    fingerprint,
+)
+from tests.support import settings, tuples
 from wardlens.llm.documents import stage
 from wardlens.sources.tables import local_table
 
@@ -42,6 +48,14 @@ def test_each_stage_catches_its_own_case(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, str(tmp_path)), *pieces) == tuples(packed, *pieces)
 
 
+def test_one_near_copy_of_each_chain_survives_across_batches(spark, tmp_path):
+    texts = chained_copies(40)
+    firsts = set(components_by_all_pairs(dict(enumerate(map(fingerprint, texts)))).values())
+    with settings(spark, ONE_TILE_PER_BATCH):
+        kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), str(tmp_path))
+        assert tuples(kept, "doc_id", "text") == [(i, texts[i]) for i in sorted(firsts)]
+
+
 @pytest.mark.parametrize(
     "name, kept_ids",
     [
