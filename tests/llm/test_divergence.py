@@ -68,6 +68,18 @@ def test_each_rule_gives_its_reason(spark, references):
     ]
 
 
+def test_texts_without_common_words_are_rejected_from_the_least_judged_length(spark, references):
+    # The language and the keyword lists are made up for the test. 30 words cover 24% of it.
+    rare = list(dict.fromkeys(w for w in prose(30, 600).split() if w not in FUNCTION_WORDS))
+    common, counts = [rare.pop() for _ in range(30)], np.array([8] * 30 + [760])
+    language = references["en"]._replace(common_words=common, word_counts=counts)
+    sizes = (50, 100, 140)
+    keywords = [" ".join(rare[:n]) for n in sizes]
+    ordinary = [" ".join(Random(n).choices(common, k=n // 6) + rare[n // 6 : n]) for n in sizes]
+    judged = apply_rules(documents(spark, keywords + ordinary), {"en": language})
+    assert tuples(judged, "doc_id", "reason") == list(enumerate(["unusual words"] * 3 + [None] * 3))
+
+
 def test_short_texts_are_not_judged_by_their_histograms(spark, references):
     judged = apply_rules(documents(spark, [prose(1, 20).upper()]), references, Rules(min_words=5))
     (row,) = judged.collect()

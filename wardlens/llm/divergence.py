@@ -3,6 +3,9 @@
 Each language gets two reference histograms from the corpus, one of character classes and one of
 its most common words. A document's own histograms are compared with them by the Jensen-Shannon
 distance. Shouting, tables and symbol spam show in the first, and keyword lists in the second.
+
+A short text fills few of the word bins, so chance alone puts it far from the reference. The share
+of all common words together is far steadier, and is held to the same limit as a histogram of two.
 """
 
 import math
@@ -33,9 +36,11 @@ _CATEGORIES = {"Lu": "capital", "L": "letter", "M": "letter", "N": "digit", "P":
 _SPACE, _SYMBOL = CHARACTER_CLASSES.index("space"), CHARACTER_CLASSES.index("symbol")
 _COUNTS = "lang string, character_class int, per_mille int, word string, n bigint"
 _COUNTS_HELD = 1 << 19
+_DISTANCES = ("character_distance", "word_distance", "common_share_distance")
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
-    n_code_points bigint, reference_lang string, character_distance double, word_distance double
+    n_code_points bigint, reference_lang string, character_distance double, word_distance double,
+    common_share_distance double
 """
 
 
@@ -139,11 +144,14 @@ def apply_rules(
     odd_words = diverges(
         "word_distance", rules.max_word_distance, word_bins, "n_words", rules.min_words_to_judge
     )
+    odd_common_share = diverges(
+        "common_share_distance", rules.max_word_distance, 2, "n_words", rules.min_words_to_judge
+    )
     reason = (
         F.when(is_short, "too short")
         .when(repeats, "repetitive")
         .when(odd_characters, "unusual characters")
-        .when(odd_words, "unusual words")
+        .when(odd_words | odd_common_share, "unusual words")
     )
     verdict = {"base_failed": is_short | repeats, "kept": reason.isNull(), "reason": reason}
     return with_measures(docs, _MEASURES, measure, _language()).withColumns(verdict)
@@ -252,7 +260,7 @@ def _distances(
     """Each text's distances from its own language or, without one, from the nearest."""
     size = len(langs)
     is_open = np.array([not lang or lang not in references for lang in langs])
-    nearest, chosen = np.full((2, size), np.inf), np.full(size, None)
+    nearest, chosen = np.full((len(_DISTANCES), size), np.inf), np.full(size, None)
     for lang, reference in references.items():
         applies = is_open | [own == lang for own in langs]
         if not applies.any():
@@ -261,16 +269,23 @@ def _distances(
         word_bin = pc.index_in(words.dictionary, pa.array(reference.common_words))
         word_bin = word_bin.fill_null(bins - 1).to_numpy()[words.indices.to_numpy()[inside]]
         counts = np.bincount(owner[inside] * bins + word_bin, minlength=size * bins)
+        counts = counts.reshape(size, bins)
         distances = np.array(
             [
                 jensen_shannon(characters, reference.character_shares),
-                jensen_shannon(counts.reshape(size, bins), reference.word_counts),
+                jensen_shannon(counts, reference.word_counts),
+                jensen_shannon(_pooled(counts), _pooled(reference.word_counts)),
             ]
         )
-        is_nearer = distances.sum(axis=0) < nearest.sum(axis=0)
+        is_nearer = distances[:2].sum(axis=0) < nearest[:2].sum(axis=0)
         nearest[:, is_nearer], chosen[is_nearer] = distances[:, is_nearer], lang
     found = (pa.array(distance, mask=np.isinf(distance)) for distance in nearest)
-    return {"reference_lang": chosen, **dict(zip(("character_distance", "word_distance"), found))}
+    return {"reference_lang": chosen, **dict(zip(_DISTANCES, found))}
+
+
+def _pooled(word_counts: np.ndarray) -> np.ndarray:
+    """The counts in two bins: all common words, and all others."""
+    return np.stack([word_counts[..., :-1].sum(axis=-1), word_counts[..., -1]], axis=-1)
 
 
 def _repeated_lines(text: bytes) -> int:
