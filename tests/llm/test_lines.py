@@ -4,8 +4,10 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import tuples
+from wardlens.llm import queries
 from wardlens.llm.lines import drop_repeated_lines
 
 
@@ -60,6 +62,16 @@ def test_a_shared_variant_alone_is_not_enough_and_removed_lines_still_count(spar
     assert tuples(cleaned, "doc_id", "removed_lines") == [(0, []), (1, [1, 2])]
 
 
+def test_the_query_and_the_stage_remove_near_repeats_of_any_length(spark, tmp_path):
+    texts = ["Page 1\nRead more\na", "Page 2\nRead more!\nb\n\nown line"]
+    expected = [(0, texts[0]), (1, "\nown line")]
+    docs, folder = documents(spark, texts), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    staged = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    assert tuples(staged, "doc_id", "text") == expected
+    assert tuples(queries.deduplicated_lines(spark, folder), "doc_id", "text") == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 40_000)
     rows = [

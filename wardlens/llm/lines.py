@@ -39,13 +39,14 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"\S")
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1) -> DataFrame:
     """Remove from each ``text`` the lines within ``max_edits`` of an earlier line of the corpus.
 
     Lines end at a line feed and are ordered by document, then by number. An edit inserts, deletes
-    or replaces a code point. An earlier line counts even if it is removed itself. Lines of fewer
-    than ``min_length`` code points match only their exact copies, and blank lines always stay. A
-    line of n characters has about n ** max_edits variants, so long lines call for a bound of 1.
+    or replaces a code point. An earlier line counts even if it is removed itself. Blank lines
+    always stay. All others are compared, unless ``min_length`` is raised: lines of fewer code
+    points then match only their exact copies. A line of n characters has about n ** max_edits
+    variants, so long lines call for a bound of 1.
 
     Adds ``n_lines`` and ``removed_lines``, the numbers from 0 of those that went. A null text
     becomes an empty one, which is one blank line. Rows that agree in id and text are one document
