@@ -4,11 +4,12 @@ Repeated cells are reduced to one row per series and year before any window. A s
 longer than the calendar, so it fits a task however many copies were delivered.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.functions.numbers import indexed, pct_change, round_half_even
+from wardlens.operators.partitioning import hash_first
 from wardlens.operators.reshape import pivot_largest
 from wardlens.plans.indicators.selection import cell_values, is_count, is_level
 from wardlens.schemas import CELL, SERIES, without
@@ -29,7 +30,7 @@ def known_values(observations: DataFrame) -> DataFrame:
 def period_endpoints(observations: DataFrame) -> DataFrame:
     """Each series' first and last year and the change between them. No other year steps in."""
     # Structs compare by year first and put a null value lowest, so one aggregate finds both ends.
-    series = observations.where("year IS NOT NULL").groupBy(*_hash_first(SERIES))
+    series = observations.where("year IS NOT NULL").groupBy(*hash_first(SERIES))
     extremes = series.agg(
         F.expr("max(struct(-bigint(year), value, year)) AS earliest"),
         F.expr("max(struct(year, value)) AS latest"),
@@ -101,7 +102,7 @@ def fill_gaps(observations: DataFrame, max_span: int = 5) -> DataFrame:
 
 def value_outliers(observations: DataFrame, factor: float = 5.0) -> DataFrame:
     """Levels more than ``factor`` times above or below the positive median of their series."""
-    series = Window.partitionBy(*_hash_first(SERIES))
+    series = Window.partitionBy(*hash_first(SERIES))
     years = known_values(observations.where(is_level())).withColumns(
         {"median_value": F.median("value").over(series), "points": F.count("*").over(series)}
     )
@@ -139,9 +140,4 @@ def forecast(observations: DataFrame) -> DataFrame:
 
 
 def _by_year(key: tuple[str, ...]) -> WindowSpec:
-    return Window.partitionBy(*_hash_first(key)).orderBy("year")
-
-
-def _hash_first(key: tuple[str, ...]) -> list[Column | str]:
-    """The same groups, led by a hash that spares the sort most comparisons of long labels."""
-    return [F.xxhash64(*key), *key]
+    return Window.partitionBy(*hash_first(key)).orderBy("year")

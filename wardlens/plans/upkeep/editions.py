@@ -67,7 +67,7 @@ def reload_latest_edition(store: Store, sheet_rows: DataFrame) -> DataFrame:
 
         with store.next_version() as draft:
             draft.notes["last_id"] = last_id + numbered.total
-            store.rewrite_around(draft, changed, replace_slices)
+            store.rewrite_around(draft, changed, replace_slices, numbered.total)
             draft.append(loaded_workbooks=fresh.select("workbook_id").distinct().write.parquet)
     return _outcomes(before, delivered, store.observations())
 

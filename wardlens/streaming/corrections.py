@@ -12,7 +12,7 @@ from wardlens.plans.report.results import TABLE_SCHEMAS
 from wardlens.plans.upkeep import revisions
 from wardlens.runtime.scratch import materialize, scratch_folder, scratch_scope
 from wardlens.schemas import CELL, PUBLISHER, REGION
-from wardlens.sources.store import by_shard, shard_count, shard_of
+from wardlens.sources.store import SHARD_ORDER, by_shard, shard_count, shard_of
 from wardlens.sources.versions import Version, VersionedFolder
 from wardlens.streaming.feed import first_deliveries
 from wardlens.streaming.sinks import KeyedTable, start_writing
@@ -101,11 +101,11 @@ def raise_alerts(
     The facts are reduced once per start to a value per cell, laid out by publisher and year like
     the store. A batch reads only the shards that it names.
     """
-    spark = folder.spark
-    shards = shard_count(spark, observations.count())
+    spark, total = folder.spark, observations.count()
+    shards = shard_count(spark, total)
     path = f"{scratch_folder(spark, 'cells')}/rows"
     known = cell_values(observations.where("value IS NOT NULL"))
-    sharded = by_shard(known.withColumnRenamed("value", "stored_value"), shards)
+    sharded = by_shard(known.withColumnRenamed("value", "stored_value"), shards, total, SHARD_ORDER)
     sharded.write.partitionBy("shard").parquet(path)
     cells = spark.read.schema(sharded.schema).parquet(path)
 
