@@ -107,3 +107,10 @@ def test_unrevised_cells_stay_out_of_the_joins_of_a_merge(spark, odd_dir, filter
         merged = QUERIES["apply_revisions"](spark, odd_dir)
     assert_same(merged, run_sql(sql_statement("apply_revisions"), odd_dir))
     assert sum(spared > 0 for _, spared in filtered) == 2
+
+
+def test_unrevised_cells_stay_out_of_the_joins_for_alerts(spark, odd_dir, filtered):
+    with settings(spark, SMALL_BROADCASTS):
+        alerts = QUERIES["stream_revision_alerts"](spark, odd_dir)
+    assert_same(alerts, run_sql(sql_statement("stream_revision_alerts"), odd_dir))
+    assert filtered and all(passed < spared for passed, spared in filtered)

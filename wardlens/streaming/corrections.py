@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens import labels, schemas
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, sparse_lookup
+from wardlens.operators.partitioning import per_key
 from wardlens.plans.indicators.selection import cell_values
 from wardlens.plans.indicators.tables import capacity_by_state, capacity_cells, regional_capacity
 from wardlens.plans.report.results import TABLE_SCHEMAS
 from wardlens.plans.upkeep import revisions
-from wardlens.runtime.scratch import materialize, scratch_folder, scratch_scope
+from wardlens.runtime.scratch import materialize, reusable, scratch_folder, scratch_scope
 from wardlens.schemas import CELL, PUBLISHER, REGION
 from wardlens.sources.store import SHARD_ORDER, by_shard, shard_count, shard_of
 from wardlens.sources.versions import Version, VersionedFolder
@@ -98,22 +99,23 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` each correction that moves a stored figure by more than a tenth.
 
-    The facts are reduced once per start to a value per cell, laid out by publisher and year like
-    the store. A batch reads only the shards that it names.
+    The figures are copied once per start, laid out by publisher and year like the store. A batch
+    reads only the shards that it names, and shuffles only the rows of the cells that it names.
     """
     spark, total = folder.spark, observations.count()
     shards = shard_count(spark, total)
     path = f"{scratch_folder(spark, 'cells')}/rows"
-    known = cell_values(observations.where("value IS NOT NULL"))
-    sharded = by_shard(known.withColumnRenamed("value", "stored_value"), shards, total, SHARD_ORDER)
+    known = observations.where("value IS NOT NULL").select(*CELL, "value")
+    sharded = by_shard(known, shards, total, SHARD_ORDER)
     sharded.write.partitionBy("shard").parquet(path)
     cells = spark.read.schema(sharded.schema).parquet(path)
 
     def append(batch: DataFrame, draft: Version) -> None:
         news = materialize(batch, spark)
         named = [row.shard for row in news.select(shard_of(shards)).distinct().collect()]
-        near = cells.where(F.col("shard").isin(named))
-        stored = lookup(near, news.select(*CELL).distinct(), CELL, "left_semi", nulls_match=True)
+        near, revised = cells.where(F.col("shard").isin(named)), news.select(*CELL).distinct()
+        copies = reusable(sparse_lookup(near, revised, CELL, "left_semi", nulls_match=True))
+        stored = per_key(copies, CELL, cell_values).withColumnRenamed("value", "stored_value")
         compared = lookup(news, stored, CELL, "inner", nulls_match=True)
         alerts = compared.where("abs(value - stored_value) * 10 > abs(stored_value)").selectExpr(
             "revision_id", *REGION, "measure", "year", "stored_value", "value AS new_value"
