@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.geometry import position_count
 from wardlens.plans.maps.datasets import metric_map
-from wardlens.runtime.filesystem import SharedPath
 from wardlens.runtime.parallel import ship_with_tasks, spread
 from wardlens.sources.boundaries import read_features, unreadable_files
 from wardlens.sources.deliveries import BOUNDARY_FILES
+from wardlens.sources.documents import document_writer
 from wardlens.sources.outputs import OutputFolder
 
 ship_with_tasks(__name__)
@@ -27,13 +27,9 @@ def publish_collections(boundary_files: DataFrame, supply: DataFrame, folder: st
     entries = F.collect_list(F.struct("feature_index", "value", "display_name")).alias("entries")
     figures = metric_map(read_features(boundary_files), supply).groupBy("file_id", "metric")
     documents = spread(figures.agg(entries).join(boundary_files, "file_id"), "file_id").select(
-        "metric", "file_id", F.arrow_udf(_enriched, "string")("content", "entries")
+        "metric", "file_id", F.arrow_udf(_enriched, "string")("content", "entries").alias("text")
     )
-
-    def write(path: str) -> None:
-        documents.write.partitionBy("metric", "file_id").text(path)
-        SharedPath(spark, path).name_parts(lambda _: "collection.geojson")
-
+    write = document_writer(documents, ["metric", "file_id"], "collection.geojson")
     unreadable = unreadable_files(boundary_files).write.parquet
     OutputFolder(spark, folder).publish(collections=write, unreadable_files=unreadable)
 
