@@ -114,3 +114,11 @@ def test_unrevised_cells_stay_out_of_the_joins_for_alerts(spark, odd_dir, filter
         alerts = QUERIES["stream_revision_alerts"](spark, odd_dir)
     assert_same(alerts, run_sql(sql_statement("stream_revision_alerts"), odd_dir))
     assert filtered and all(passed < spared for passed, spared in filtered)
+
+
+def test_republishing_merges_without_joining_unrevised_cells(spark, odd_dir, filtered):
+    with settings(spark, {sizing.SMALL_INPUT_BYTES.setting: str(sizing.SMALL_INPUT_BYTES.default)}):
+        direct = QUERIES["republish_report"](spark, odd_dir).toArrow()
+    with settings(spark, {sizing.BROADCAST_BYTES.setting: "10000"}):
+        assert_same(QUERIES["republish_report"](spark, odd_dir), direct)
+    assert sum(spared > 0 for _, spared in filtered) == 2
