@@ -11,6 +11,7 @@ from tests.support import assert_same, run_sql, settings, tuples
 from wardlens.catalog import all_queries, sql_statement
 from wardlens.operators import joins
 from wardlens.operators.partitioning import per_key
+from wardlens.plans.upkeep import consolidation
 from wardlens.runtime import sizing
 from wardlens.sources.store import Store
 
@@ -122,3 +123,18 @@ def test_republishing_merges_without_joining_unrevised_cells(spark, odd_dir, fil
     with settings(spark, {sizing.BROADCAST_BYTES.setting: "10000"}):
         assert_same(QUERIES["republish_report"](spark, odd_dir), direct)
     assert sum(spared > 0 for _, spared in filtered) == 2
+
+
+def test_consolidation_compares_its_sources_in_one_sized_shuffle(spark, tmp_path, monkeypatch):
+    store, landing, staged = Store(spark, f"{tmp_path}/store"), tmp_path / "in", []
+    store.load(builders.observations(spark, [{"region": f"R{n}"} for n in range(1000)]))
+    landing.mkdir()
+    (landing / "publisher_id=1.workbook_id=1.xlsx").write_bytes(builders.bed_workbook(R1=5))
+    feed = builders.revisions(spark, [builders.revision(7, 0, region="R2", value=6.0)])
+    stage = consolidation.materialize
+    monkeypatch.setattr(consolidation, "materialize", lambda own: staged.append(own) or stage(own))
+    cells = consolidation.consolidate(store, str(landing), feed)
+    assert [shuffles(rows) for rows in staged] == [["REPARTITION_BY_NUM"]]
+    assert cells.count() == 1000
+    restated = tuples(cells.where("source != 'store'"), "region", "value", "source")
+    assert restated == [("R1", 5.0, "workbook"), ("R2", 6.0, "revision")]
