@@ -138,3 +138,17 @@ def test_consolidation_compares_its_sources_in_one_sized_shuffle(spark, tmp_path
     assert cells.count() == 1000
     restated = tuples(cells.where("source != 'store'"), "region", "value", "source")
     assert restated == [("R1", 5.0, "workbook"), ("R2", 6.0, "revision")]
+
+
+GROUPED = (
+    "duplicate_cells",
+)
+
+
+@pytest.mark.parametrize("name", GROUPED)
+def test_groups_are_formed_by_one_sized_shuffle(spark, data_dir, odd_dir, name):
+    with settings(spark, {sizing.TASK_ROWS.setting: "10000"}):
+        assert shuffles(QUERIES[name](spark, data_dir)) == ["REPARTITION_BY_NUM"]
+    # A line through values from zero to ten million cancels seven of a double's sixteen digits.
+    tolerance = 1e-7 if name == "series_forecast" else 1e-9
+    assert_same(QUERIES[name](spark, odd_dir), run_sql(sql_statement(name), odd_dir), tolerance)

@@ -5,6 +5,7 @@ partition. Neither is limited in rows, and labels take far more room in memory t
 """
 
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,19 @@ def per_key(
     return work(rows.where(~is_hot).repartition(tasks, *key)).unionByName(work(rows.where(is_hot)))
 
 
+def keyed_by(key: Sequence[str]) -> Callable:
+    """Make a function run ``per_key`` on the table that is its first argument."""
+
+    def decorate(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(work)
+        def run(observations: DataFrame, *args, **options) -> DataFrame:
+            return per_key(observations, key, lambda rows: work(rows, *args, **options))
+
+        return run
+
+    return decorate
+
+
 def hash_first(key: Sequence[str]) -> list[Column | str]:
     """The same groups, led by a hash that spares the sort most comparisons of long labels."""
     return [F.xxhash64(*key), *key]

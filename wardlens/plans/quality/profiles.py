@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import labels
+from wardlens.operators.partitioning import keyed_by
 from wardlens.schemas import CELL, SERIES
 
 # 2^14 registers give a standard error of 0.8 % in 8 to 16 KB per group.
@@ -24,6 +25,7 @@ def load_profile(observations: DataFrame) -> DataFrame:
     )
 
 
+@keyed_by(SERIES)
 def duplicate_cells(observations: DataFrame) -> DataFrame:
     """Cells that were delivered more than once, and whether their copies disagree."""
     cells = observations.groupBy(*CELL).agg(
