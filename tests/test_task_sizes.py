@@ -142,6 +142,9 @@ def test_consolidation_compares_its_sources_in_one_sized_shuffle(spark, tmp_path
 
 GROUPED = (
     "duplicate_cells",
+    "index_to_base",
+    "series_forecast",
+    "series_breaks",
 )
 
 

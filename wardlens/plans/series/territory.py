@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
+from wardlens.operators.partitioning import keyed_by
 from wardlens.plans.indicators.selection import is_count, is_level
 from wardlens.plans.series.yearly import yearly_values
 from wardlens.runtime.scratch import Iteration, materialize, scratch_scope
@@ -85,6 +86,7 @@ def _fates(moves: DataFrame, dates: DataFrame) -> DataFrame:
     return paths.drop("heir_due_on")
 
 
+@keyed_by(SERIES)
 def series_breaks(
     observations: DataFrame, successions: DataFrame, min_jump: float = 1.2
 ) -> DataFrame:

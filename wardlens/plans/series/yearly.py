@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.functions.numbers import indexed, pct_change, round_half_even
-from wardlens.operators.partitioning import hash_first
+from wardlens.operators.partitioning import hash_first, keyed_by
 from wardlens.operators.reshape import pivot_largest
 from wardlens.plans.indicators.selection import cell_values, is_count, is_level
 from wardlens.schemas import CELL, SERIES, without
@@ -51,6 +51,7 @@ def period_endpoints(observations: DataFrame) -> DataFrame:
     )
 
 
+@keyed_by(SERIES)
 def index_to_base(observations: DataFrame) -> DataFrame:
     """Every value as an index on its series' first value; null throughout if that one is 0."""
     so_far = _by_year(SERIES).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -117,6 +118,7 @@ def value_outliers(observations: DataFrame, factor: float = 5.0) -> DataFrame:
     )
 
 
+@keyed_by(SERIES)
 def forecast(observations: DataFrame) -> DataFrame:
     """The least-squares line of each long enough level series, at its last year and the next."""
     lines = (
