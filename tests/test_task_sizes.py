@@ -13,6 +13,7 @@ from wardlens.operators import joins
 from wardlens.operators.partitioning import per_key
 from wardlens.plans.upkeep import consolidation
 from wardlens.runtime import sizing
+from wardlens.sources import outputs
 from wardlens.sources.store import Store
 
 QUERIES = all_queries()
@@ -51,6 +52,19 @@ def filtered(monkeypatch) -> list[tuple[int, int]]:
     return sizes
 
 
+@pytest.fixture
+def saved(monkeypatch) -> dict[str, list[str]]:
+    """The ``shuffles`` behind each table that is saved."""
+    found, writers = {}, outputs.parquet_writers
+
+    def noting(tables):
+        found.update({name: shuffles(rows) for name, rows in tables.items()})
+        return writers(tables)
+
+    monkeypatch.setattr(outputs, "parquet_writers", noting)
+    return found
+
+
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -155,3 +169,10 @@ def test_groups_are_formed_by_one_sized_shuffle(spark, data_dir, odd_dir, name):
     # A line through values from zero to ten million cancels seven of a double's sixteen digits.
     tolerance = 1e-7 if name == "series_forecast" else 1e-9
     assert_same(QUERIES[name](spark, odd_dir), run_sql(sql_statement(name), odd_dir), tolerance)
+
+
+def test_repeats_are_dropped_from_a_repaired_store_in_one_sized_shuffle(spark, data_dir, saved):
+    with settings(spark, {sizing.TASK_ROWS.setting: "10000"}):
+        cleaned = QUERIES["repair_store"](spark, data_dir)
+    assert_same(cleaned, run_sql(sql_statement("repair_store"), data_dir))
+    assert saved["observations.parquet"] == ["REPARTITION_BY_NUM"]

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
+from wardlens.operators.partitioning import hash_first, keyed_by
 from wardlens.plans.quality.catalog import MEASURE, measure_label_audit, with_failure_reason
 from wardlens.plans.quality.integrity import region_label_repair
 from wardlens.runtime.scratch import materialize, scratch_scope
-from wardlens.schemas import CELL
+from wardlens.schemas import CELL, SERIES
 from wardlens.sources.outputs import save_tables
 
 log = logging.getLogger(__name__)
@@ -69,8 +70,9 @@ def repair_store(
     return result
 
 
+@keyed_by(SERIES)
 def _one_row_per_cell(rows: DataFrame) -> DataFrame:
     best = "min(struct(value IS NULL, -value, id, statistic, value, value_flag, repaired)) AS best"
-    cells = rows.groupBy(*CELL).agg(F.expr(best), F.count("*").alias("copies"))
+    cells = rows.groupBy(*hash_first(CELL)).agg(F.expr(best), F.count("*").alias("copies"))
     figure = ("best.statistic", "best.value", "best.value_flag")
     return cells.select("best.id", *CELL, *figure, "copies", "best.repaired")
