@@ -159,6 +159,7 @@ GROUPED = (
     "index_to_base",
     "series_forecast",
     "series_breaks",
+    "value_outliers",
 )
 
 

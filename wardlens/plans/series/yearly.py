@@ -101,6 +101,7 @@ def fill_gaps(observations: DataFrame, max_span: int = 5) -> DataFrame:
     )
 
 
+@keyed_by(SERIES)
 def value_outliers(observations: DataFrame, factor: float = 5.0) -> DataFrame:
     """Levels more than ``factor`` times above or below the positive median of their series."""
     series = Window.partitionBy(*hash_first(SERIES))
