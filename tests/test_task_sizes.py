@@ -160,6 +160,7 @@ GROUPED = (
     "series_forecast",
     "series_breaks",
     "value_outliers",
+    "year_over_year",
 )
 
 

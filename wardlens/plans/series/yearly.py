@@ -61,6 +61,7 @@ def index_to_base(observations: DataFrame) -> DataFrame:
     return based.withColumn("index_value", indexed("value", "base")).drop("base")
 
 
+@keyed_by(without(SERIES, "unit"))
 def year_over_year(observations: DataFrame, tolerance: float = 0.15) -> DataFrame:
     """The change of each count on the calendar year before, beside the published change."""
     key = without(SERIES, "unit")
