@@ -161,6 +161,7 @@ GROUPED = (
     "series_breaks",
     "value_outliers",
     "year_over_year",
+    "series_gap_fill",
 )
 
 

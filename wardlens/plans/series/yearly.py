@@ -80,6 +80,7 @@ def year_over_year(observations: DataFrame, tolerance: float = 0.15) -> DataFram
     ).withColumn("agrees", agrees)
 
 
+@keyed_by(SERIES)
 def fill_gaps(observations: DataFrame, max_span: int = 5) -> DataFrame:
     """Straight-line estimates for the years between two values at most ``max_span`` years apart."""
     later = _by_year(SERIES).rowsBetween(1, max_span)
