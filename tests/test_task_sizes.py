@@ -162,6 +162,7 @@ GROUPED = (
     "value_outliers",
     "year_over_year",
     "series_gap_fill",
+    "minmax_scale",
 )
 
 

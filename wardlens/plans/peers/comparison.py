@@ -4,11 +4,14 @@ A peer group is one publisher's figure for one year across its populated regions
 compared per 100,000 inhabitants, and all other units as they are.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import per_100k, unit_scaled
 from wardlens.operators.groups import Groups, grouped_within
+from wardlens.operators.partitioning import per_key
 from wardlens.operators.reshape import first_and_last
 from wardlens.plans.indicators.regions import in_populated_regions
 from wardlens.plans.indicators.selection import cell_values, is_count
@@ -18,19 +21,36 @@ from wardlens.schemas import CELL, REGION, without
 
 PEER_GROUP = without(CELL, "region")
 
+# Work on scores that keeps the peer groups apart.
+Comparison = Callable[[DataFrame], DataFrame]
+
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
-def region_scores(observations: DataFrame, states: DataFrame) -> DataFrame:
-    """Each region's ``code`` and ``score`` in each peer group; null if all cells are flagged."""
+def region_scores(
+    observations: DataFrame, states: DataFrame, compare: Comparison | None = None
+) -> DataFrame:
+    """Each region's ``code`` and ``score`` in each peer group; null if all cells are flagged.
+
+    ``compare`` is applied to the scores in the tasks that compute them, without another shuffle.
+    """
+
+    def of_groups(rows: DataFrame) -> DataFrame:
+        cells = cell_values(rows, "code")
+        scores = cells.selectExpr(*PEER_GROUP, "region", "code", "value AS score")
+        return compare(scores) if compare else scores
+
     score = F.when(is_count(), per_100k("value")).otherwise(F.col("value"))
-    scored = in_populated_regions(observations, states).withColumn("value", score)
-    return cell_values(scored, "code").selectExpr(*PEER_GROUP, "region", "code", "value AS score")
+    figures = observations.select(*CELL, "value")
+    scored = in_populated_regions(figures, states).withColumn("value", score)
+    return per_key(scored, PEER_GROUP, of_groups, measured=observations)
 
 
-def member_scores(observations: DataFrame, states: DataFrame) -> DataFrame:
+def member_scores(
+    observations: DataFrame, states: DataFrame, compare: Comparison | None = None
+) -> DataFrame:
     """``region_scores`` of only the regions that have one."""
-    return region_scores(observations.where("value IS NOT NULL"), states)
+    return region_scores(observations.where("value IS NOT NULL"), states, compare)
 
 
 def regional_extremes(observations: DataFrame, states: DataFrame) -> DataFrame:
@@ -71,8 +91,12 @@ def median_split(observations: DataFrame, states: DataFrame) -> DataFrame:
 
 def minmax_scale(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each score as a shade from 0 to 1 within its group. Flagged regions stay, unshaded."""
-    groups = _peer_groups(region_scores(observations, states).drop("code"), observations, states)
-    rows = groups.with_stats(low=F.min("score"), high=F.max("score")).rows
+
+    def with_range(scores: DataFrame) -> DataFrame:
+        groups = _peer_groups(scores.drop("code"), observations, states)
+        return groups.with_stats(low=F.min("score"), high=F.max("score")).rows
+
+    rows = region_scores(observations, states, with_range)
     return rows.withColumn("shade", unit_scaled("score", "low", "high")).drop("low", "high")
 
 
