@@ -6,11 +6,14 @@ from uuid import uuid4
 import pytest
 
 from tests import builders
-from tests.builders import boundary_files, collection, feature, square
+from tests.builders import bed_workbook, boundary_files, collection, feature, square
+from tests.support import settings
 from wardlens.plans.indicators.tables import regional_supply
 from wardlens.plans.maps import collections
 from wardlens.runtime.filesystem import SharedPath
 from wardlens.sources import documents
+from wardlens.sources.store import Store
+from wardlens.streaming.workbooks import follow_workbooks
 
 FILES = 200
 
@@ -61,3 +64,21 @@ def test_documents_are_the_same_on_any_file_system(spark, tmp_path, monkeypatch)
 def test_a_task_that_cannot_see_the_folder_writes_nothing(tmp_path):
     with pytest.raises(FileNotFoundError, match="not mounted"):
         list(documents._write_files(iter([]), f"{tmp_path}/absent"))
+
+
+@pytest.fixture
+def landing(tmp_path) -> str:
+    for number in range(FILES):
+        folder = tmp_path / "in" / f"workbook_id={number}"
+        folder.mkdir(parents=True)
+        (folder / "beds.xlsx").write_bytes(bed_workbook(Bremen=number))
+    return f"{tmp_path}/in"
+
+
+def test_a_batch_of_workbooks_is_listed_and_decoded_in_few_tasks(spark, tmp_path, landing):
+    store = Store(spark, f"{tmp_path}/store")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        stream = follow_workbooks(landing, store)
+        stream.awaitTermination()
+    assert store.observations().count() == FILES
+    assert max(stage_sizes_of(spark, stream.runId)) < FILES / 4
