@@ -163,6 +163,7 @@ GROUPED = (
     "year_over_year",
     "series_gap_fill",
     "minmax_scale",
+    "median_split",
 )
 
 

@@ -84,8 +84,12 @@ def rank_regions(observations: DataFrame, states: DataFrame) -> DataFrame:
 
 def median_split(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each member with its group's exact median, and whether it reaches that."""
-    groups = _peer_groups(member_scores(observations, states).drop("code"), observations, states)
-    rows = groups.with_median("score", "median_score").rows
+
+    def with_median(scores: DataFrame) -> DataFrame:
+        groups = _peer_groups(scores.drop("code"), observations, states)
+        return groups.with_median("score", "median_score").rows
+
+    rows = member_scores(observations, states, with_median)
     return rows.withColumn("upper_half", F.expr("score >= median_score"))
 
 
