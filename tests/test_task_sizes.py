@@ -164,6 +164,7 @@ GROUPED = (
     "series_gap_fill",
     "minmax_scale",
     "median_split",
+    "rank_regions",
 )
 
 

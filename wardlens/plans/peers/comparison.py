@@ -77,9 +77,13 @@ def regional_extremes(observations: DataFrame, states: DataFrame) -> DataFrame:
 
 def rank_regions(observations: DataFrame, states: DataFrame) -> DataFrame:
     """Each member's place from the highest score down, and the size of its group."""
-    groups = _peer_groups(member_scores(observations, states), observations, states)
-    placed = groups.with_place(league_order(F.desc("score"))).with_stats(regions=F.count("*"))
-    return placed.rows.drop("code")
+
+    def with_places(scores: DataFrame) -> DataFrame:
+        groups = _peer_groups(scores, observations, states)
+        placed = groups.with_place(league_order(F.desc("score"))).with_stats(regions=F.count("*"))
+        return placed.rows.drop("code")
+
+    return member_scores(observations, states, with_places)
 
 
 def median_split(observations: DataFrame, states: DataFrame) -> DataFrame:
