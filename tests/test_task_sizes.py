@@ -165,6 +165,7 @@ GROUPED = (
     "minmax_scale",
     "median_split",
     "rank_regions",
+    "period_endpoints",
 )
 
 

@@ -27,6 +27,7 @@ def known_values(observations: DataFrame) -> DataFrame:
     return yearly_values(observations.where("value IS NOT NULL"))
 
 
+@keyed_by(SERIES)
 def period_endpoints(observations: DataFrame) -> DataFrame:
     """Each series' first and last year and the change between them. No other year steps in."""
     # Structs compare by year first and put a null value lowest, so one aggregate finds both ends.
