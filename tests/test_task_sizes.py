@@ -166,6 +166,8 @@ GROUPED = (
     "median_split",
     "rank_regions",
     "period_endpoints",
+    "reconcile_region_totals",
+    "reconcile_breakdowns",
 )
 
 

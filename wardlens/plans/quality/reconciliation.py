@@ -1,11 +1,14 @@
 """Checking published totals and rates against the counts that they are made of."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import labels
 from wardlens.functions.numbers import ratio
 from wardlens.operators.joins import lookup
+from wardlens.operators.partitioning import per_key
 from wardlens.operators.reshape import stack_rows
 from wardlens.plans.indicators.selection import cell_values, is_count
 from wardlens.plans.indicators.tables import national_trends
@@ -17,13 +20,15 @@ def region_totals(observations: DataFrame, states: DataFrame) -> DataFrame:
     listed = states.select("region", F.lit(True).alias("listed"))
     counts = lookup(observations.where(is_count()), listed, ["region"])
     counted = counts.where(F.col("listed") | (F.col("region") == labels.NATION))
-    return _reconcile(counted, "region", labels.NATION, part="region")
+    reconcile = partial(_reconcile, axis="region", total_label=labels.NATION, part="region")
+    return per_key(counted, without(CELL, "region"), reconcile, measured=observations)
 
 
 def owner_totals(observations: DataFrame) -> DataFrame:
     """The figure for all hospitals against the sum of the owner types."""
     counts = observations.where(is_count() & F.col("dimension_1").isNotNull())
-    return _reconcile(counts, "dimension_1", labels.ALL_OWNERS, part="owner")
+    reconcile = partial(_reconcile, axis="dimension_1", total_label=labels.ALL_OWNERS, part="owner")
+    return per_key(counts, without(CELL, "dimension_1"), reconcile)
 
 
 def derived_rates(observations: DataFrame, tolerance: float = 0.005, digits: int = 1) -> DataFrame:
