@@ -168,6 +168,7 @@ GROUPED = (
     "period_endpoints",
     "reconcile_region_totals",
     "reconcile_breakdowns",
+    "regional_extremes",
 )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import per_100k, unit_scaled
 from wardlens.operators.groups import Groups, grouped_within
-from wardlens.operators.partitioning import per_key
+from wardlens.operators.partitioning import hash_first, per_key
 from wardlens.operators.reshape import first_and_last
 from wardlens.plans.indicators.regions import in_populated_regions
 from wardlens.plans.indicators.selection import cell_values, is_count
@@ -56,13 +56,16 @@ def member_scores(
 def regional_extremes(observations: DataFrame, states: DataFrame) -> DataFrame:
     """The top and bottom of each league table, their ratio and the unweighted mean."""
     top, bottom = first_and_last(league_order(-F.col("score")), ["score"])
-    groups = member_scores(observations, states).groupBy(*PEER_GROUP)
-    ends = groups.agg(
-        F.count("*").alias("regions"),
-        top.alias("top"),
-        bottom.alias("bottom"),
-        F.avg("score").alias("mean_score"),
-    )
+
+    def extremes(scores: DataFrame) -> DataFrame:
+        return scores.groupBy(*hash_first(PEER_GROUP)).agg(
+            F.count("*").alias("regions"),
+            top.alias("top"),
+            bottom.alias("bottom"),
+            F.avg("score").alias("mean_score"),
+        )
+
+    ends = member_scores(observations, states, extremes)
     return ends.selectExpr(
         *PEER_GROUP,
         "regions",
