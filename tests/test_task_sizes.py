@@ -186,3 +186,12 @@ def test_repeats_are_dropped_from_a_repaired_store_in_one_sized_shuffle(spark, d
         cleaned = QUERIES["repair_store"](spark, data_dir)
     assert_same(cleaned, run_sql(sql_statement("repair_store"), data_dir))
     assert saved["observations.parquet"] == ["REPARTITION_BY_NUM"]
+
+
+def test_counts_are_recast_in_one_sized_shuffle(spark, data_dir, saved):
+    with settings(spark, {sizing.SMALL_INPUT_BYTES.setting: str(sizing.SMALL_INPUT_BYTES.default)}):
+        direct = QUERIES["carry_series"](spark, data_dir).toArrow()
+    limits = {sizing.TASK_ROWS.setting: "10000", sizing.BROADCAST_BYTES.setting: "5000"}
+    with settings(spark, limits):
+        assert_same(QUERIES["carry_series"](spark, data_dir), direct)
+    assert saved["series"] == ["REPARTITION_BY_NUM"]

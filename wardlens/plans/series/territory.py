@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, sparse_lookup
 from wardlens.operators.partitioning import keyed_by
-from wardlens.plans.indicators.selection import is_count, is_level
+from wardlens.plans.indicators.selection import cell_values, is_count, is_level
 from wardlens.plans.series.yearly import yearly_values
-from wardlens.runtime.scratch import Iteration, materialize, scratch_scope
+from wardlens.runtime.scratch import Iteration, materialize, reusable, scratch_scope
 from wardlens.schemas import CELL, REGION, SERIES, without
 from wardlens.sources.outputs import save_tables
 
@@ -42,23 +42,36 @@ def carry_series(observations: DataFrame, successions: DataFrame, folder: str) -
             {"old_region": "region", "effective_on": "due_on"}
         )
         dates = materialize(moves.groupBy(*REGION).agg(F.collect_set("due_on").alias("dates")))
-        counts = lookup(yearly_values(observations.where(is_count())), dates, REGION)
-        first_due = F.expr("array_min(filter(dates, due -> year(due) > year))")
-        parts = lookup(counts.withColumn("due_on", first_due), _fates(moves, dates), _HANDOVER)
-        recast = (
-            parts.withColumn("region", F.coalesce("heir", "region"))
-            .groupBy(*without(CELL, "unit"))
-            .agg(
-                F.sum(F.expr("value * coalesce(share, 1)")).alias("value"),
-                F.count("*").alias("sources"),
-                F.count_if(F.col("value").isNull()).alias("null_sources"),
-            )
-            .withColumn("value", F.expr("if(null_sources = 0, value, NULL)"))
+        counts = observations.where(is_count()).where("year IS NOT NULL").select(*CELL, "value")
+        first_due = "array_min(filter(dates, due -> year(due) > year)) AS due_on"
+        due = sparse_lookup(counts, dates, REGION).selectExpr(*counts.columns, first_due)
+        parts = sparse_lookup(due, _fates(moves, dates), _HANDOVER).selectExpr(
+            *without(CELL, "region"),
+            "coalesce(heir, region) AS region",
+            "if(heir != region, region, NULL) AS former_region",
+            "share",
+            "value",
         )
+        recast = _sum_of_parts(reusable(parts))
         ignored = judged.where("reason IS NOT NULL")
         return save_tables(folder, series=recast, ignored_successions=ignored)["series"]
 
 
+@keyed_by(without(SERIES, "unit"))
+def _sum_of_parts(parts: DataFrame) -> DataFrame:
+    """Add up what ends in each cell. Copies of a cell go the same way and count once there."""
+    return (
+        cell_values(parts, "former_region", "share")
+        .groupBy(*without(CELL, "unit"))
+        .agg(
+            F.sum(F.expr("value * coalesce(share, 1)")).alias("value"),
+            F.count("*").alias("sources"),
+            F.count_if(F.col("value").isNull()).alias("null_sources"),
+        )
+        .withColumn("value", F.expr("if(null_sources = 0, value, NULL)"))
+    )
+
+
 def _fates(moves: DataFrame, dates: DataFrame) -> DataFrame:
     """For each handover, the ``share`` that each ``heir`` holds after all later changes.
 
@@ -83,7 +96,7 @@ def _fates(moves: DataFrame, dates: DataFrame) -> DataFrame:
             both = paths.where("heir_due_on IS NULL").union(longer)
             by_end = both.groupBy(*_HANDOVER, "heir", "heir_due_on")
             paths = materialize(by_end.agg(F.sum("share").alias("share")))
-    return paths.drop("heir_due_on")
+    return paths.groupBy(*_HANDOVER, "heir").agg(F.sum("share").alias("share"))
 
 
 @keyed_by(SERIES)
