@@ -10,9 +10,11 @@ from tests.builders import bed_workbook, boundary_files, collection, feature, sq
 from tests.support import settings
 from wardlens.plans.indicators.tables import regional_supply
 from wardlens.plans.maps import collections
+from wardlens.plans.report.jobs import workbooks_to_report
 from wardlens.runtime.filesystem import SharedPath
 from wardlens.sources import documents
 from wardlens.sources.store import Store
+from wardlens.sources.tables import federal_states
 from wardlens.streaming.workbooks import follow_workbooks
 
 FILES = 200
@@ -82,3 +84,11 @@ def test_a_batch_of_workbooks_is_listed_and_decoded_in_few_tasks(spark, tmp_path
         stream.awaitTermination()
     assert store.observations().count() == FILES
     assert max(stage_sizes_of(spark, stream.runId)) < FILES / 4
+
+
+def test_a_report_from_workbooks_starts_no_task_per_folder(spark, tmp_path, landing):
+    folders = landing, f"{tmp_path}/store", f"{tmp_path}/report"
+    with stage_sizes(spark) as tasks:
+        (publisher,) = workbooks_to_report(spark, *folders, federal_states(spark)).collect()
+    assert publisher.loaded_rows == FILES
+    assert max(tasks) < FILES / 4
