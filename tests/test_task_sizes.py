@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import builders
@@ -12,6 +13,7 @@ from wardlens.catalog import all_queries, sql_statement
 from wardlens.operators import joins
 from wardlens.operators.partitioning import per_key
 from wardlens.plans.upkeep import consolidation
+from wardlens.plans.upkeep.revisions import apply_revisions
 from wardlens.runtime import sizing
 from wardlens.sources import outputs
 from wardlens.sources.store import Store
@@ -124,6 +126,39 @@ def test_unrevised_cells_stay_out_of_the_joins_of_a_merge(spark, odd_dir, filter
     assert sum(spared > 0 for _, spared in filtered) == 2
 
 
+@pytest.mark.parametrize("open_files, gathered", [(200, False), (8, True)])
+def test_a_merge_copies_a_seed_without_shuffling_it(
+    spark, tmp_path, monkeypatch, open_files, gathered
+):
+    cells = [{"publisher_id": n, "table_code": "ab"[n % 2]} for n in range(1000)]
+    seed = builders.observations(spark, [{**cell, "value": 1.0} for cell in cells])
+    seed.write.parquet(f"{tmp_path}/observations.parquet")
+    feed = [builders.revision(n, 0, **cell, value=2.0) for n, cell in enumerate(cells[:100])]
+    plans, partition_by = [], DataFrameWriter.partitionBy
+    joined, lookup = [], joins.lookup
+
+    def noting_plan(writer, *columns):
+        plans.append(plan_of(writer._df))
+        return partition_by(writer, *columns)
+
+    def noting_join(facts, dimension, on, how, **options):
+        joined.extend([how] * ("action" not in facts.columns))
+        return lookup(facts, dimension, on, how, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting_plan)
+    monkeypatch.setattr(joins, "lookup", noting_join)
+    store = Store(spark, f"{tmp_path}/store", seed=str(tmp_path))
+    limits = {sizing.SHARD_ROWS.setting: "300", "spark.wardlens.openFiles": str(open_files)}
+    with settings(spark, SMALL_BROADCASTS | limits):
+        apply_revisions(store, builders.revisions(spark, feed))
+    assert ["rangepartitioning" in plan for plan in plans] == [gathered]
+    assert joined == ["left_anti"]
+    merged = tuples(store.observations(), "publisher_id", "value")
+    assert merged == [(n, 2.0 if n < 100 else 1.0) for n in range(1000)]
+    near = tuples(store.observations_around(seed.where("publisher_id = 7")), "publisher_id")
+    assert (7,) in near and len(near) < 200
+
+
 def test_unrevised_cells_stay_out_of_the_joins_for_alerts(spark, odd_dir, filtered):
     with settings(spark, SMALL_BROADCASTS):
         alerts = QUERIES["stream_revision_alerts"](spark, odd_dir)
