@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests import builders
 from tests.builders import bed_workbook, boundary_files, collection, feature, square
@@ -11,6 +12,7 @@ from tests.support import settings
 from wardlens.plans.indicators.tables import regional_supply
 from wardlens.plans.maps import collections
 from wardlens.plans.report.jobs import workbooks_to_report
+from wardlens.plans.upkeep.consolidation import consolidate
 from wardlens.runtime.filesystem import SharedPath
 from wardlens.sources import documents
 from wardlens.sources.store import Store
@@ -92,3 +94,21 @@ def test_a_report_from_workbooks_starts_no_task_per_folder(spark, tmp_path, land
         (publisher,) = workbooks_to_report(spark, *folders, federal_states(spark)).collect()
     assert publisher.loaded_rows == FILES
     assert max(tasks) < FILES / 4
+
+
+def test_each_job_has_the_workbooks_listed_once(spark, tmp_path, monkeypatch):
+    store, folder = Store(spark, f"{tmp_path}/store"), tmp_path / "in"
+    folder.mkdir()
+    (folder / "beds.xlsx").write_bytes(bed_workbook(Bremen=5))
+    listed, load = [], DataFrameReader.load
+
+    def noting(reader, path, **options):
+        listed.append(path)
+        return load(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", noting)
+    folders = str(folder), store.root, f"{tmp_path}/report"
+    assert workbooks_to_report(spark, *folders, federal_states(spark)).first().loaded_rows == 1
+    assert listed.count(str(folder)) == 1
+    assert consolidate(store, str(folder), builders.revisions(spark, [])).first().value == 5
+    assert listed.count(str(folder)) == 2

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardlens import labels
 from wardlens.plans.ingest.sheets import number_observations, tidy_rows
 from wardlens.runtime.scratch import scratch_scope
-from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.store import LoadCounts, Store
 from wardlens.sources.workbooks import read_workbooks
 
@@ -26,16 +25,18 @@ def load_workbooks(
     source: str | None = None,
     *,
     allow_empty: bool = False,
+    files: DataFrame | None = None,
 ) -> LoadCounts:
     """Replace the store with the data sheets of all workbooks in a folder, and with ``states``.
 
     A folder that is missing or has no readable data sheet fails before the store is touched, unless
     an empty one is allowed. Files that cannot be read are listed in the store's
-    ``unreadable_files``. ``source`` is remembered for ``Store.holds_load_of``.
+    ``unreadable_files``. ``source`` is remembered for ``Store.holds_load_of``. If the folder's
+    ``files`` are given, Spark does not list them again.
     """
     with scratch_scope():
         sheet_rows, unreadable = read_workbooks(
-            spark, workbook_folder, labels.DATA_SHEET_PREFIX, allow_empty=allow_empty
+            spark, workbook_folder, labels.DATA_SHEET_PREFIX, allow_empty=allow_empty, files=files
         )
         return Store(spark, store_path).load(
             number_observations(tidy_rows(sheet_rows)),
@@ -46,9 +47,8 @@ def load_workbooks(
         )
 
 
-def source_fingerprint(spark: SparkSession, workbook_folder: str, states: DataFrame) -> str:
+def source_fingerprint(files: DataFrame, states: DataFrame) -> str:
     """A digest of a load's input that changes with any file or region. No workbook is opened."""
-    files = WORKBOOK_FILES.read(spark, workbook_folder)
     hashes = files.select(F.xxhash64("path", "length", "modified_at").alias("hash"))
     hashes = hashes.union(states.select(F.xxhash64("*")))
     count, digest = hashes.agg(F.count("*"), F.bit_xor("hash")).first()

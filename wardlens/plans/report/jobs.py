@@ -15,6 +15,7 @@ from wardlens.plans.report.results import Analysis, read_documents, read_table
 from wardlens.plans.upkeep.revisions import apply_revisions
 from wardlens.runtime.scratch import materialize, scratch_scope
 from wardlens.sources.boundaries import read_features
+from wardlens.sources.deliveries import WORKBOOK_FILES
 from wardlens.sources.outputs import OutputFolder, save_tables
 from wardlens.sources.store import Store
 from wardlens.sources.versions import parquet_writers
@@ -133,9 +134,12 @@ def workbooks_to_report(
     restarted run decodes nothing. Returns each publisher's load counts and published findings.
     """
     store, published = Store(spark, store_path), OutputFolder(spark, output_folder)
-    source = source_fingerprint(spark, workbook_folder, states)
+    files = WORKBOOK_FILES.read(spark, workbook_folder)
+    source = source_fingerprint(files, states)
     if not store.holds_load_of(source):
-        load_workbooks(spark, workbook_folder, store_path, states, source, allow_empty=allow_empty)
+        load_workbooks(
+            spark, workbook_folder, store_path, states, source, allow_empty=allow_empty, files=files
+        )
     with scratch_scope():
         published.publish(**Analysis(store).result_writers())
     loaded = (
