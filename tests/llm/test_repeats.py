@@ -1,5 +1,6 @@
 """Prefix doubling finds exactly the bytes that counting every string finds."""
 
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
@@ -83,6 +84,42 @@ def test_what_a_crowd_shares_stays_one_run_in_every_task():
     assert runs(b"3abcde")[0][2] != own
 
 
+@pytest.mark.parametrize("rank", [rank_runs.rank_seeds, rank_runs.name_seeds])
+def test_the_seeds_of_a_large_batch_are_ranked_in_little_memory(rank):
+    texts = [Random(n // 2).randbytes(127) for n in range(10_000)]
+    common = {"digest": 0, "salts": [0], "copies": 1}
+    rows = [
+        {"anchor": n // 2, "position": 128 * n, "text": text, **common}
+        | {"earliest": {"position": 256 * (n // 2), "text": text}}
+        for n, text in enumerate(texts)
+    ]
+    batch = pa.RecordBatch.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        ranked = pa.Table.from_batches(rank([batch], width=64))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    runs = [[{"offset": 0, "length": 64, "rank": row["earliest"]["position"]}] for row in rows]
+    assert ranked["runs"].to_pylist() == runs
+    assert peak < 16 << 20
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    find, setting = rank_runs.stretches, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def checking(batches, width):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes")
+            yield from find([batch], width)
+
+    monkeypatch.setattr(rank_runs, "stretches", checking)
+    texts, before = [Random(n).randbytes(50_000).hex() for n in range(60)], spark.conf.get(setting)
+    assert found_spans(documents(spark, texts).coalesce(1)) == [[]] * 60
+    assert spark.conf.get(setting) == before
+
+
 def test_periodic_text_matches_counting(spark):
     units = ["x", "ab", "buy now, ", prose(1, 5)]
     texts = [
