@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, stored_texts, with_clashing_columns
 from tests.support import settings, tuples
-from wardlens.llm import queries, rank_runs
+from wardlens.llm import queries, rank_runs, repeats
 from wardlens.llm.repeats import with_kept_bytes, with_repeated_spans, without_spans
 
 
@@ -120,6 +120,37 @@ def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
     assert spark.conf.get(setting) == before
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_files_follow_the_size_of_the_corpus_not_its_tasks(spark, monkeypatch, tmp_path, files):
+    stage, written = repeats.stage, []
+
+    def counting(frame):
+        staged = stage(frame)
+        written.append(len(staged.inputFiles()))
+        return staged
+
+    monkeypatch.setattr(repeats, "stage", counting)
+    texts = [f"{prose(i, 20)} {prose(100 + i % 15, 90)} {prose(200 + i, 20)}" for i in range(40)]
+    corpus, result = tmp_path / "documents.parquet", tmp_path / "result"
+    documents(spark, texts).repartition(8).write.parquet(str(corpus))
+    size = sum(file.stat().st_size for file in corpus.glob("*.parquet"))
+    many_tasks = {
+        "spark.wardlens.fileBytes": str(size // files + 1),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        before = spark.conf.getAll
+        queries.repeated_passages(spark, str(tmp_path)).write.parquet(str(result))
+        after = spark.conf.getAll
+    assert max(written) == len(list(result.glob("*.parquet"))) == files
+    assert after == before
+    assert tuples(spark.read.parquet(str(result)), "doc_id", "n_removed") == [
+        (doc_id, sum(end - start for start, end in spans))
+        for doc_id, spans in enumerate(spans_by_counting(texts, 400))
+    ]
+
+
 def test_periodic_text_matches_counting(spark):
     units = ["x", "ab", "buy now, ", prose(1, 5)]
     texts = [
